@@ -52,3 +52,24 @@ def skill_vs_persistence(ledger: DataFrame, daily: DataFrame) -> DataFrame:
         "persistence_mae",
         F.when(F.col("persistence_mae") != 0, 1 - F.col("model_mae") / F.col("persistence_mae")).alias("skill"),
     )
+
+
+# Reference SQL (DuckDB) over views named after the tables, used to cross-check these plans.
+
+
+def _pairs_sql() -> str:
+    from stratocast.operators.series import daily_series_sql
+
+    return f"""(SELECT t.location, t.date AS target_date, abs(t.temperature_c - y.temperature_c) AS err
+      FROM {daily_series_sql()} t JOIN {daily_series_sql()} y
+        ON t.location = y.location AND y.date = t.date - 1
+      WHERE t.temperature_c IS NOT NULL AND y.temperature_c IS NOT NULL)"""
+
+
+PERSISTENCE_MAE_SQL = f"SELECT location, avg(err) AS mae, count(*) AS pairs FROM {_pairs_sql()} GROUP BY location"
+
+SKILL_VS_PERSISTENCE_SQL = f"""
+SELECT location, count(*) AS pairs, avg(abs_error_c) AS model_mae, avg(err) AS persistence_mae,
+       CASE WHEN avg(err) <> 0 THEN 1 - avg(abs_error_c) / avg(err) END AS skill
+FROM forecasts f JOIN {_pairs_sql()} p USING (location, target_date)
+WHERE f.abs_error_c IS NOT NULL GROUP BY location"""

@@ -214,3 +214,81 @@ __all__ = [
     "with_features",
     "with_gates",
 ]
+
+
+# Reference SQL (DuckDB) over views named after the tables, used to cross-check these plans.
+
+
+def feature_rows_sql(daily: str) -> str:
+    """Features and target of every row of the daily series subquery ``daily``."""
+    return f"""(SELECT location, date,
+        sin(2 * pi() * dayofyear(date) / 365.25) AS doy_sin,
+        cos(2 * pi() * dayofyear(date) / 365.25) AS doy_cos,
+        temperature_c, feels_like_c, humidity_pct, wind_speed_kmh, precipitation_mm, day_min_c, day_max_c,
+        lag(temperature_c, 1) OVER w AS lag_1, lag(temperature_c, 2) OVER w AS lag_2,
+        lag(temperature_c, 3) OVER w AS lag_3, lag(temperature_c, 5) OVER w AS lag_5,
+        lag(temperature_c, 7) OVER w AS lag_7,
+        CASE WHEN count(temperature_c) OVER w3 = 3 THEN avg(temperature_c) OVER w3 END AS rolling_mean_3,
+        CASE WHEN count(temperature_c) OVER w7 = 7 THEN avg(temperature_c) OVER w7 END AS rolling_mean_7,
+        CASE WHEN count(temperature_c) OVER w7 = 7 THEN stddev_samp(temperature_c) OVER w7 END AS rolling_std_7,
+        lead(temperature_c, 1) OVER w AS target,
+        conditions
+      FROM {daily}
+      WINDOW w AS (PARTITION BY location ORDER BY date),
+             w3 AS (PARTITION BY location ORDER BY date ROWS BETWEEN 3 PRECEDING AND 1 PRECEDING),
+             w7 AS (PARTITION BY location ORDER BY date ROWS BETWEEN 7 PRECEDING AND 1 PRECEDING))"""
+
+
+_BASE = ", ".join(BASE_FEATURE_COLUMNS)
+_COMPLETE_SQL = " AND ".join(f"{c} IS NOT NULL" for c in BASE_FEATURE_COLUMNS)
+
+
+def _daily_sql(as_of: str | None = None) -> str:
+    from stratocast.operators.series import daily_series_sql
+
+    source = "observations" if as_of is None else f"(SELECT * FROM observations WHERE date <= DATE '{as_of}')"
+    return daily_series_sql(source)
+
+
+FEATURE_TABLE_SQL = f"SELECT location, date, {_BASE}, target FROM {feature_rows_sql(_daily_sql())}"
+TEMPERATURE_LAGS_SQL = f"SELECT location, date, temperature_c, lag_1, lag_2, lag_3, lag_5, lag_7 FROM {feature_rows_sql(_daily_sql())}"
+ROLLING_MEANS_SQL = f"SELECT location, date, rolling_mean_3, rolling_mean_7 FROM {feature_rows_sql(_daily_sql())}"
+ROLLING_STDDEV_SQL = f"SELECT location, date, rolling_std_7 FROM {feature_rows_sql(_daily_sql())}"
+NEXT_READING_TARGET_SQL = f"SELECT location, date, target FROM {feature_rows_sql(_daily_sql())}"
+TRAINING_ROWS_SQL = f"SELECT location, date, {_BASE}, target FROM {feature_rows_sql(_daily_sql())} WHERE {_COMPLETE_SQL} AND target IS NOT NULL"
+LATEST_FEATURE_ROW_SQL = f"""
+SELECT location, date, {_BASE}, ({_COMPLETE_SQL}) AS complete
+FROM {feature_rows_sql(_daily_sql())} QUALIFY row_number() OVER (PARTITION BY location ORDER BY date DESC) = 1"""
+TODAYS_MODEL_INPUTS_SQL = f"""
+SELECT location, date, {_BASE}
+FROM {feature_rows_sql(_daily_sql('2025-12-31'))} QUALIFY row_number() OVER (PARTITION BY location ORDER BY date DESC) = 1"""
+
+
+def eligibility_sql(as_of: str) -> str:
+    return f"""(SELECT location, count(*) AS days,
+        count(*) FILTER (WHERE {_COMPLETE_SQL} AND target IS NOT NULL) AS training,
+        arg_max({_COMPLETE_SQL}, date) AS complete
+      FROM {feature_rows_sql(_daily_sql(as_of))} GROUP BY location)"""
+
+
+FORECAST_ELIGIBILITY_SQL = f"""
+SELECT location, days, training, complete,
+       CASE WHEN days < 10 THEN 'too_little_history' WHEN training < 5 THEN 'too_few_training_rows'
+            WHEN NOT complete THEN 'latest_row_incomplete' ELSE 'eligible' END AS status
+FROM {eligibility_sql('2025-12-31')}"""
+
+SEASONAL_ENCODING_SQL = """
+SELECT date, dayofyear(date)::INTEGER AS day_of_year,
+       sin(2 * pi() * dayofyear(date) / 365.25) AS doy_sin, cos(2 * pi() * dayofyear(date) / 365.25) AS doy_cos
+FROM (SELECT DISTINCT date FROM observations)"""
+
+CONDITION_VOCABULARY_SQL = f"""
+SELECT location, row_number() OVER (PARTITION BY location ORDER BY conditions)::INTEGER AS position,
+       conditions AS condition, 'cond_' || conditions AS column_name
+FROM (SELECT DISTINCT location, conditions FROM {_daily_sql()} WHERE conditions IS NOT NULL)"""
+
+ONE_HOT_CONDITIONS_SQL = f"""
+WITH d AS {_daily_sql()},
+     v AS (SELECT DISTINCT location, conditions AS condition FROM d WHERE conditions IS NOT NULL)
+SELECT d.location, d.date, v.condition, CASE WHEN d.conditions = v.condition THEN 1.0 ELSE 0.0 END AS value
+FROM d JOIN v ON d.location = v.location"""

@@ -120,3 +120,65 @@ def ledger_duplicate_keys(ledger: DataFrame) -> DataFrame:
         F.sum("_n").cast("bigint").alias("rows"), F.count(F.lit(1)).alias("distinct_rows")
     )
     return per_key.where(F.col("rows") > 1)
+
+
+# Reference SQL (DuckDB) over views named after the tables, used to cross-check these plans.
+
+
+def scored_ledger_sql(daily: str, ledger: str = "forecasts") -> str:
+    """The ledger with pending rows scored against the daily series subquery ``daily``."""
+    return f"""(SELECT f.location, f.predicted_on, f.target_date, f.predicted_temp_c,
+        CASE WHEN f.actual_temp_c IS NULL THEN d.temperature_c ELSE f.actual_temp_c END AS actual_temp_c,
+        CASE WHEN f.actual_temp_c IS NULL AND d.temperature_c IS NOT NULL
+             THEN round(abs(f.predicted_temp_c - d.temperature_c), 2) ELSE f.abs_error_c END AS abs_error_c
+      FROM {ledger} f
+      LEFT JOIN (SELECT location, date, temperature_c FROM {daily} WHERE temperature_c IS NOT NULL) d
+        ON f.actual_temp_c IS NULL AND f.location = d.location AND f.target_date = d.date)"""
+
+
+def _daily(as_of: str | None = None) -> str:
+    from stratocast.operators.series import daily_series_sql
+
+    source = "observations" if as_of is None else f"(SELECT * FROM observations WHERE date <= DATE '{as_of}')"
+    return daily_series_sql(source)
+
+
+PENDING_FORECASTS_SQL = "SELECT * FROM forecasts WHERE actual_temp_c IS NULL"
+SCORED_FORECASTS_SQL = "SELECT * FROM forecasts WHERE actual_temp_c IS NOT NULL"
+SCORE_FORECASTS_SQL = f"SELECT * FROM {scored_ledger_sql(_daily())}"
+ABSOLUTE_ERROR_SQL = """
+SELECT location, target_date, predicted_temp_c, actual_temp_c, round(abs(predicted_temp_c - actual_temp_c), 2) AS abs_error
+FROM forecasts WHERE predicted_temp_c IS NOT NULL AND actual_temp_c IS NOT NULL"""
+MAE_BY_LOCATION_SQL = """
+SELECT location, avg(abs_error_c) AS mae, count(*) AS scored FROM forecasts WHERE abs_error_c IS NOT NULL GROUP BY location"""
+MAE_OVERALL_SQL = "SELECT avg(abs_error_c) AS mae, count(abs_error_c) AS scored FROM forecasts WHERE actual_temp_c IS NOT NULL"
+ACCURACY_AFTER_SCORING_SQL = f"""
+SELECT location, avg(abs_error_c) AS mae, count(*) AS scored
+FROM {scored_ledger_sql(_daily())} WHERE abs_error_c IS NOT NULL GROUP BY location"""
+LEDGER_DUPLICATE_KEYS_SQL = """
+SELECT location, target_date, count(*) AS rows,
+       count(DISTINCT (location, predicted_on, target_date, predicted_temp_c, actual_temp_c, abs_error_c)) AS distinct_rows
+FROM forecasts GROUP BY location, target_date HAVING count(*) > 1"""
+LOCATIONS_DUE_SQL = """
+SELECT DISTINCT location FROM observations WHERE date <= DATE '2025-12-31'
+  AND location NOT IN (SELECT location FROM forecasts WHERE target_date = DATE '2026-01-01')"""
+
+
+def new_rows_sql(as_of: str, ledger: str = "forecasts") -> str:
+    """Persistence forecasts for due, eligible locations as pending ledger rows."""
+    from stratocast.operators.features import eligibility_sql
+
+    return f"""(SELECT e.location, DATE '{as_of}' AS predicted_on, DATE '{as_of}' + 1 AS target_date,
+        round(l.temperature_c, 2) AS predicted_temp_c, NULL::DOUBLE AS actual_temp_c, NULL::DOUBLE AS abs_error_c
+      FROM {eligibility_sql(as_of)} e
+      JOIN (SELECT location, temperature_c FROM {_daily(as_of)}
+            QUALIFY row_number() OVER (PARTITION BY location ORDER BY date DESC) = 1) l ON e.location = l.location
+      WHERE e.days >= 10 AND e.training >= 5 AND e.complete
+        AND e.location NOT IN (SELECT location FROM {ledger} WHERE target_date = DATE '{as_of}' + 1))"""
+
+
+NEW_FORECAST_ROWS_SQL = f"SELECT * FROM {new_rows_sql('2025-12-31')}"
+EXTEND_LEDGER_SQL = f"SELECT * FROM forecasts UNION ALL SELECT * FROM {new_rows_sql('2025-12-31')}"
+PERSISTENCE_FORECAST_CYCLE_SQL = f"""
+WITH scored AS {scored_ledger_sql(_daily('2025-12-31'))}
+SELECT * FROM scored UNION ALL SELECT * FROM {new_rows_sql('2025-12-31', 'scored')}"""

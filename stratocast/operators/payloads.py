@@ -173,3 +173,66 @@ def daily_series_from_payloads(payloads: DataFrame) -> DataFrame:
     first = F.min(F.struct("fetched_at", *rest)).alias("_first")
     daily = flat.groupBy("location", "date").agg(first)
     return daily.select(*[F.col(c) if c in ("location", "date") else F.col(f"_first.{c}").alias(c) for c in FLAT_COLUMNS])
+
+
+# Reference SQL (DuckDB) over views named after the tables, used to cross-check these plans.
+
+
+def _decode_sql(code: str) -> str:
+    from stratocast.schemas import UNKNOWN_CONDITION, WEATHER_CODES
+
+    arms = " ".join(f"WHEN {k} THEN '{v}'" for k, v in WEATHER_CODES.items())
+    return f"CASE {code} {arms} ELSE '{UNKNOWN_CONDITION}' END"
+
+
+def _present_sql(path: str) -> str:
+    return f"json_extract(jbody, '{path}') IS NOT NULL"
+
+
+# ``jbody`` is the body when it is one valid JSON object, else NULL; JSON functions only ever see valid text.
+_VALID_SQL = "(SELECT *, CASE WHEN coalesce(json_valid(body), false) THEN body END AS vbody FROM payloads)"
+_OBJECT_PAYLOADS_SQL = f"(SELECT * EXCLUDE (vbody), CASE WHEN json_type(vbody) = 'OBJECT' THEN vbody END AS jbody FROM {_VALID_SQL})"
+_REASON_SQL = f"""CASE
+    WHEN http_status IS NULL OR http_status <> 200 OR error IS NOT NULL THEN 'request_failed'
+    WHEN jbody IS NULL THEN 'malformed_json'
+    WHEN NOT ({" AND ".join(_present_sql(p) for p in required_paths())}) THEN 'missing_key'
+    WHEN json_array_length(jbody, '$.daily.{DAILY_MIN_KEY}') = 0 OR json_array_length(jbody, '$.daily.{DAILY_MAX_KEY}') = 0
+      THEN 'empty_daily'
+  END"""
+
+_CLASSIFIED_SQL = f"(SELECT *, {_REASON_SQL} AS reason FROM {_OBJECT_PAYLOADS_SQL})"
+
+_FLAT_SELECT_SQL = f"""payload_id, (fetched_at AT TIME ZONE 'UTC')::DATE AS date,
+    strftime(fetched_at AT TIME ZONE 'UTC', '%H:%M:%S') AS time_utc, location,
+    {", ".join(f"json_extract(jbody, '$.current.{k}')::DOUBLE AS {n}" for n, k in CURRENT_KEYS.items())},
+    json_extract(jbody, '$.daily.{DAILY_MIN_KEY}[0]')::DOUBLE AS day_min_c,
+    json_extract(jbody, '$.daily.{DAILY_MAX_KEY}[0]')::DOUBLE AS day_max_c,
+    {_decode_sql(f"json_extract(jbody, '$.current.{CODE_KEY}')::INTEGER")} AS conditions"""
+
+FLATTEN_PAYLOADS_SQL = f"SELECT {_FLAT_SELECT_SQL} FROM {_CLASSIFIED_SQL} WHERE reason IS NULL"
+INGEST_CYCLE_SQL = f"SELECT DISTINCT * FROM ({FLATTEN_PAYLOADS_SQL})"
+DEDUPE_PAYLOADS_SQL = "SELECT DISTINCT * FROM payloads"
+REJECT_BAD_PAYLOADS_SQL = f"SELECT DISTINCT payload_id, location, fetched_at, reason FROM {_CLASSIFIED_SQL} WHERE reason IS NOT NULL"
+REJECT_REASON_COUNTS_SQL = f"SELECT location, reason, count(*) AS rejects FROM ({REJECT_BAD_PAYLOADS_SQL}) GROUP BY ALL"
+LATEST_READING_PER_LOCATION_SQL = f"""
+SELECT location, fetched_at, temperature_c, conditions FROM (
+  SELECT p.location, p.fetched_at, p.payload_id,
+         json_extract(jbody, '$.current.temperature_2m')::DOUBLE AS temperature_c,
+         {_decode_sql(f"json_extract(jbody, '$.current.{CODE_KEY}')::INTEGER")} AS conditions
+  FROM {_CLASSIFIED_SQL} p WHERE reason IS NULL)
+QUALIFY row_number() OVER (PARTITION BY location ORDER BY fetched_at DESC, payload_id DESC) = 1"""
+DECODE_CONDITIONS_SQL = f"""
+SELECT DISTINCT payload_id, json_extract(jbody, '$.current.{CODE_KEY}')::INTEGER AS weather_code,
+       {_decode_sql(f"json_extract(jbody, '$.current.{CODE_KEY}')::INTEGER")} AS conditions
+FROM {_OBJECT_PAYLOADS_SQL} WHERE {_present_sql(f'$.current.{CODE_KEY}')}"""
+DAILY_EXTREMES_SQL = f"""
+SELECT DISTINCT payload_id, json_extract(jbody, '$.daily.{DAILY_MIN_KEY}[0]')::DOUBLE AS day_min_c,
+       json_extract(jbody, '$.daily.{DAILY_MAX_KEY}[0]')::DOUBLE AS day_max_c
+FROM {_OBJECT_PAYLOADS_SQL} WHERE json_type(jbody, '$.daily') = 'OBJECT'"""
+STAMP_UTC_SQL = """
+SELECT DISTINCT payload_id, fetched_at, (fetched_at AT TIME ZONE 'UTC')::DATE AS date,
+       strftime(fetched_at AT TIME ZONE 'UTC', '%H:%M:%S') AS time_utc
+FROM payloads"""
+DAILY_SERIES_FROM_PAYLOADS_SQL = f"""
+SELECT * EXCLUDE (fetched_at) FROM (SELECT {_FLAT_SELECT_SQL}, fetched_at FROM {_CLASSIFIED_SQL} WHERE reason IS NULL)
+QUALIFY row_number() OVER (PARTITION BY location, date ORDER BY fetched_at, payload_id) = 1"""

@@ -133,3 +133,51 @@ def registry_coverage(locations: DataFrame, observations: DataFrame) -> DataFram
 def observation_columns(df: DataFrame) -> list[Column]:
     """The 11 log columns in their fixed order."""
     return [F.col(c) for c in OBSERVATION_COLUMNS]
+
+
+# Reference SQL (DuckDB) over views named after the tables, used to cross-check these plans.
+
+_ORDER_OF_RUNS_SQL = (
+    "time_utc, temperature_c NULLS FIRST, feels_like_c NULLS FIRST, humidity_pct NULLS FIRST, "
+    "wind_speed_kmh NULLS FIRST, precipitation_mm NULLS FIRST, day_min_c NULLS FIRST, "
+    "day_max_c NULLS FIRST, conditions NULLS FIRST"
+)
+
+
+def daily_series_sql(source: str = "observations") -> str:
+    """The one-reading-per-day series over ``source`` as a DuckDB subquery."""
+    return f"""(SELECT * EXCLUDE (_rn) FROM (
+        SELECT *, row_number() OVER (PARTITION BY location, date ORDER BY {_ORDER_OF_RUNS_SQL}) AS _rn
+        FROM {source}) WHERE _rn = 1)"""
+
+
+FIRST_READING_PER_DAY_SQL = f"SELECT * FROM {daily_series_sql()}"
+
+DROPPED_REPEAT_READINGS_SQL = f"SELECT * FROM observations EXCEPT ALL SELECT * FROM {daily_series_sql()}"
+
+ORDERED_SERIES_SQL = f"""
+SELECT location,
+       row_number() OVER (PARTITION BY location ORDER BY date, {_ORDER_OF_RUNS_SQL}) AS seq,
+       date, time_utc, temperature_c
+FROM observations"""
+
+LOCATION_HISTORY_SUMMARY_SQL = """
+WITH per_day AS (SELECT location, date, count(*) AS runs FROM observations GROUP BY ALL)
+SELECT location, min(date) AS first_date, max(date) AS last_date,
+       datediff('day', min(date), max(date)) AS span_days,
+       sum(runs) AS readings, count(*) AS days, count(*) FILTER (WHERE runs > 1) AS multi_run_days,
+       datediff('day', min(date), max(date)) + 1 - count(*) AS missing_days
+FROM per_day GROUP BY location"""
+
+STALE_LOCATIONS_SQL = """
+SELECT location, max(date) AS last_date, datediff('day', max(date), DATE '2025-12-31') AS days_behind
+FROM observations WHERE date <= DATE '2025-12-31'
+GROUP BY location HAVING max(date) < DATE '2025-12-31'"""
+
+REGISTRY_COVERAGE_SQL = """
+WITH logged AS (SELECT location, count(*) AS readings, max(date) AS last_date FROM observations GROUP BY location)
+SELECT l.location, 'not_registered' AS status, l.readings, l.last_date
+FROM logged l WHERE l.location NOT IN (SELECT location FROM locations)
+UNION ALL
+SELECT r.location, 'never_logged', 0, NULL
+FROM (SELECT DISTINCT location FROM locations) r WHERE r.location NOT IN (SELECT location FROM logged)"""
