@@ -21,7 +21,7 @@ from stratocast.schemas import BASE_FEATURE_COLUMNS
 from stratocast.sources import ledger_store
 from stratocast.sources.log import read_log
 from stratocast.sources.storage import work_dir
-from stratocast.sources.tables import read_table
+from stratocast.sources.tables import read_table, stream_table
 
 AS_OF = dt.date(2025, 12, 31)
 REPLAY_START = dt.date(2025, 12, 1)
@@ -111,7 +111,7 @@ def forecast_eligibility(spark, tables_dir, as_of=AS_OF):
 def forest_forecast(spark, tables_dir, as_of=AS_OF):
     """Unrounded forest forecasts for every eligible location, made on ``as_of`` for the next day."""
     daily = _daily(spark, tables_dir, as_of)
-    gated = features.with_gates(features.with_features(daily)).where(F.col("status") == "eligible")
+    gated = features.with_gates(features.with_features(cycles.spread_locations(daily))).where(F.col("status") == "eligible")
     forecasts = forest_forecasts(gated)
     as_of_col = F.lit(cycles.as_date(as_of))
     return forecasts.select(
@@ -307,3 +307,77 @@ def daily_cycle(spark, tables_dir, as_of=AS_OF, out_dir: str | None = None):
     temperature.write.parquet(f"{out}/temperature_trend")
     del landed
     return spark.read.parquet(f"{out}/temperature_trend")
+
+
+# --- streams --------------------------------------------------------------------
+# Each reads its table as a file stream, drains it into a fresh work folder and
+# returns the maintained result.
+
+
+def _stream_dirs(spark, name: str) -> tuple[str, str]:
+    root = work_dir(spark, name)
+    return root, f"{root}/_checkpoint"
+
+
+def stream_ingest(spark, tables_dir):
+    from stratocast.streaming.ingest import read_landed, stream_ingest as run
+
+    root, checkpoint = _stream_dirs(spark, "stream_ingest")
+    run(stream_table(spark, tables_dir, "payloads"), f"{root}/landed", f"{root}/rejects", checkpoint)
+    return read_landed(spark, f"{root}/landed")
+
+
+def stream_reject_counts(spark, tables_dir):
+    from stratocast.streaming.ingest import read_reject_counts, stream_reject_counts as run
+
+    root, checkpoint = _stream_dirs(spark, "stream_reject_counts")
+    run(stream_table(spark, tables_dir, "payloads"), f"{root}/counts", checkpoint)
+    return read_reject_counts(spark, f"{root}/counts")
+
+
+def stream_latest_reading(spark, tables_dir):
+    from stratocast.streaming.ingest import read_latest_reading, stream_latest_reading as run
+
+    root, checkpoint = _stream_dirs(spark, "stream_latest_reading")
+    run(stream_table(spark, tables_dir, "payloads"), f"{root}/latest", checkpoint)
+    return read_latest_reading(spark, f"{root}/latest")
+
+
+def stream_daily_series(spark, tables_dir):
+    from stratocast.streaming.series import read_daily_series, stream_daily_series as run
+
+    root, checkpoint = _stream_dirs(spark, "stream_daily_series")
+    run(stream_table(spark, tables_dir, "observations"), f"{root}/candidates", checkpoint)
+    return read_daily_series(spark, f"{root}/candidates")
+
+
+def stream_weekly_means(spark, tables_dir):
+    from stratocast.streaming.series import read_weekly_means, stream_weekly_means as run
+
+    root, checkpoint = _stream_dirs(spark, "stream_weekly_means")
+    run(stream_table(spark, tables_dir, "observations"), f"{root}/weeks", checkpoint)
+    return read_weekly_means(spark, f"{root}/weeks")
+
+
+def stream_score_forecasts(spark, tables_dir):
+    from stratocast.streaming.ledger import stream_score_forecasts as run
+
+    root, checkpoint = _stream_dirs(spark, "stream_score_forecasts")
+    run(stream_table(spark, tables_dir, "observations"), _ledger(spark, tables_dir), f"{root}/ledger", f"{root}/candidates", checkpoint)
+    return ledger_store.read_ledger(spark, f"{root}/ledger")
+
+
+def stream_forecast_cycle(spark, tables_dir, as_of=AS_OF):
+    from stratocast.streaming.ledger import stream_forecast_cycle as run
+
+    root, checkpoint = _stream_dirs(spark, "stream_forecast_cycle")
+    run(stream_table(spark, tables_dir, "observations"), _ledger(spark, tables_dir), as_of, f"{root}/ledger", f"{root}/candidates", checkpoint)
+    return ledger_store.read_ledger(spark, f"{root}/ledger")
+
+
+def stream_persistence_cycle(spark, tables_dir, as_of=AS_OF):
+    from stratocast.streaming.ledger import stream_persistence_cycle as run
+
+    root, checkpoint = _stream_dirs(spark, "stream_persistence_cycle")
+    run(stream_table(spark, tables_dir, "observations"), _ledger(spark, tables_dir), as_of, f"{root}/ledger", f"{root}/candidates", checkpoint)
+    return ledger_store.read_ledger(spark, f"{root}/ledger")

@@ -39,49 +39,66 @@ def _node_rows(order: np.ndarray, keep: np.ndarray) -> np.ndarray:
     return order.T[mask.T].reshape(order.shape[1], k).T
 
 
-def _path_value(X, y, q, weights, order, rng) -> float:
+def _path_value(X, B, y, q, qb, weights, order, rng) -> float:
     """Grow one tree along the query's path only and return the leaf value it reaches.
 
-    ``order`` holds, per feature, the node's rows sorted by that feature. At a
-    node every split between two distinct consecutive values of every feature
-    is scored with the weighted squared-error proxy ``SL^2/WL + SR^2/WR``; the
-    best split's threshold is the midpoint of the two values.
+    ``X`` holds the numeric features and ``order`` their rows sorted per
+    feature, restricted at each node to the node's rows. At a node every split
+    between two distinct consecutive values is scored with the weighted
+    squared-error proxy ``SL^2/WL + SR^2/WR``, and the threshold is the
+    midpoint of the two values. ``B`` holds 0/1 features, whose one possible
+    split (at 0.5) is scored with two matrix-vector products.
     """
-    n_features = X.shape[1]
-    cols = np.arange(n_features)[None, :]
-    rows = _node_rows(order, weights > 0)
+    n_num = X.shape[1]
+    cols = np.arange(n_num)[None, :]
+    rows = _node_rows(order, weights > 0) if n_num else np.flatnonzero(weights > 0)[:, None]
     while True:
-        k = rows.shape[0]
         node = rows[:, 0]
+        k = node.size
         y_node = y[node]
         if k < 2 or y_node.min() == y_node.max():
             break
-        w_sorted = weights[rows]
-        y_sorted = y[rows]
-        x_sorted = X[rows, cols]
-        w_left = np.cumsum(w_sorted, axis=0)[:-1]
-        s_left = np.cumsum(w_sorted * y_sorted, axis=0)[:-1]
-        w_total = w_left[-1, 0] + w_sorted[-1, 0]
-        s_total = s_left[-1, 0] + w_sorted[-1, 0] * y_sorted[-1, 0]
-        w_right = w_total - w_left
-        s_right = s_total - s_left
-        proxy = np.where(
-            x_sorted[1:] > x_sorted[:-1], s_left * s_left / w_left + s_right * s_right / w_right, -np.inf
-        )
-        best_j = proxy.argmax(axis=0)
-        best_per_feature = proxy[best_j, np.arange(n_features)]
-        best = best_per_feature.max()
+        w_node = weights[node]
+        wy_node = w_node * y_node
+        w_total = w_node.sum()
+        s_total = wy_node.sum()
+        candidates = []
+        if n_num:
+            w_sorted = weights[rows]
+            x_sorted = X[rows, cols]
+            w_left = np.cumsum(w_sorted, axis=0)[:-1]
+            s_left = np.cumsum(w_sorted * y[rows], axis=0)[:-1]
+            w_right = w_total - w_left
+            s_right = s_total - s_left
+            proxy = np.where(x_sorted[1:] > x_sorted[:-1], s_left * s_left / w_left + s_right * s_right / w_right, -np.inf)
+            best_j = proxy.argmax(axis=0)
+            candidates.append(proxy[best_j, np.arange(n_num)])
+        if B.shape[1]:
+            b_node = B[node]
+            w_one = w_node @ b_node
+            s_one = wy_node @ b_node
+            w_zero = w_total - w_one
+            with np.errstate(divide="ignore", invalid="ignore"):
+                proxy_b = np.where(
+                    (w_one > 0) & (w_zero > 0), (s_total - s_one) ** 2 / w_zero + s_one * s_one / w_one, -np.inf
+                )
+            candidates.append(proxy_b)
+        scores = np.concatenate(candidates)
+        best = scores.max()
         if not np.isfinite(best):
             break
         # Ties between features go to a random one, as a random visiting order would.
-        tied = np.flatnonzero(best_per_feature == best)
+        tied = np.flatnonzero(scores == best)
         f = tied[rng.integers(tied.size)] if tied.size > 1 else tied[0]
-        j = best_j[f]
-        lo, hi = x_sorted[j, f], x_sorted[j + 1, f]
-        threshold = (lo + hi) / 2.0
-        if threshold == hi:
-            threshold = lo
-        keep = (X[:, f] <= threshold) == (q[f] <= threshold)
+        if f < n_num:
+            j = best_j[f]
+            lo, hi = x_sorted[j, f], x_sorted[j + 1, f]
+            threshold = (lo + hi) / 2.0
+            if threshold == hi:
+                threshold = lo
+            keep = (X[:, f] <= threshold) == (q[f] <= threshold)
+        else:
+            keep = B[:, f - n_num] == qb[f - n_num]
         rows = _node_rows(rows, keep)
     node = rows[:, 0]
     y_node = y[node]
@@ -94,8 +111,10 @@ def _path_value(X, y, q, weights, order, rng) -> float:
 def forest_predict(X: np.ndarray, y: np.ndarray, q: np.ndarray, n_trees: int = N_TREES, seed: int = SEED) -> float:
     """Mean leaf value over ``n_trees`` bootstrap trees for the single query row ``q``.
 
-    The result lies within ``[min(y), max(y)]`` and equals ``c`` when every
-    target equals ``c``.
+    Columns that are constant over the training rows can never split and are
+    set aside; columns holding only 0 and 1 take the indicator path. The
+    result lies within ``[min(y), max(y)]`` and equals ``c`` when every target
+    equals ``c``.
     """
     X = np.asarray(X, dtype=np.float64)
     y = np.asarray(y, dtype=np.float64)
@@ -103,12 +122,17 @@ def forest_predict(X: np.ndarray, y: np.ndarray, q: np.ndarray, n_trees: int = N
     n = X.shape[0]
     if y.min() == y.max():
         return float(y[0])
+    varying = X.min(axis=0) < X.max(axis=0)
+    binary = varying & np.all((X == 0.0) | (X == 1.0), axis=0) & ((q == 0.0) | (q == 1.0))
+    numeric = varying & ~binary
+    Xn, B = X[:, numeric], X[:, binary]
+    qn, qb = q[numeric], q[binary]
     rng = np.random.default_rng(seed)
-    order = np.argsort(X, axis=0, kind="stable")
+    order = np.argsort(Xn, axis=0, kind="stable")
     preds = np.empty(n_trees)
     for t in range(n_trees):
         weights = np.bincount(rng.integers(0, n, size=n), minlength=n).astype(np.float64)
-        preds[t] = _path_value(X, y, q, weights, order, rng)
+        preds[t] = _path_value(Xn, B, y, qn, qb, weights, order, rng)
     if preds.min() == preds.max():
         return float(preds[0])
     return float(np.clip(preds.mean(), y.min(), y.max()))

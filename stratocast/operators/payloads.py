@@ -39,6 +39,16 @@ def dedupe_payloads(payloads: DataFrame) -> DataFrame:
     return payloads.dropDuplicates(["payload_id"])
 
 
+def parse_once(payloads: DataFrame) -> DataFrame:
+    """Add ``_v``, the parsed body, computed exactly once per row.
+
+    The parse is the output of a one-element ``explode``. Filters on columns
+    derived from ``_v`` cannot be pushed below the generator, so the optimizer
+    never copies the parse into each predicate that uses it.
+    """
+    return payloads.select("*", F.explode(F.array(parse_body(F.col("body")))).alias("_v"))
+
+
 def with_parsed(payloads: DataFrame) -> DataFrame:
     """Add ``_v``, the parsed body, and ``reason``, the first rule a payload fails (NULL if accepted).
 
@@ -46,7 +56,7 @@ def with_parsed(payloads: DataFrame) -> DataFrame:
     required key is absent (an explicit JSON null is present); a daily array
     is empty.
     """
-    parsed = payloads.withColumn("_v", parse_body(F.col("body")))
+    parsed = parse_once(payloads)
     v = F.col("_v")
     failed = F.col("http_status").isNull() | (F.col("http_status") != 200) | F.col("error").isNotNull()
     missing = reduce(lambda a, b: a | b, [~has_path(v, p) for p in required_paths()])
@@ -127,7 +137,7 @@ def latest_reading_per_location(payloads: DataFrame) -> DataFrame:
 
 def decode_payload_conditions(payloads: DataFrame) -> DataFrame:
     """Weather code and its description for every parseable payload carrying ``current.weather_code``."""
-    parsed = payloads.select("payload_id", parse_body(F.col("body")).alias("_v"))
+    parsed = parse_once(payloads.select("payload_id", "body"))
     with_code = parsed.where(has_path(F.col("_v"), f"$.current.{CODE_KEY}"))
     code = current_reading(F.col("_v"), CODE_KEY, "int")
     return with_code.select("payload_id", code.alias("weather_code"), decode_conditions(code).alias("conditions")).dropDuplicates(
@@ -137,7 +147,7 @@ def decode_payload_conditions(payloads: DataFrame) -> DataFrame:
 
 def daily_extremes(payloads: DataFrame) -> DataFrame:
     """First elements of the daily min and max arrays for every parseable payload with a daily object."""
-    parsed = payloads.select("payload_id", parse_body(F.col("body")).alias("_v"))
+    parsed = parse_once(payloads.select("payload_id", "body"))
     daily_is_object = F.try_variant_get(F.col("_v"), "$.daily", "map<string,variant>").isNotNull()
     return (
         parsed.where(daily_is_object)

@@ -56,6 +56,13 @@ QUERIES: dict[str, str] = {
     "daily_extremes": payloads.DAILY_EXTREMES_SQL,
     "stamp_utc": payloads.STAMP_UTC_SQL,
     "daily_series_from_payloads": payloads.DAILY_SERIES_FROM_PAYLOADS_SQL,
+    "stream_ingest": payloads.INGEST_CYCLE_SQL,
+    "stream_reject_counts": payloads.REJECT_REASON_COUNTS_SQL,
+    "stream_latest_reading": payloads.LATEST_READING_PER_LOCATION_SQL,
+    "stream_daily_series": series.FIRST_READING_PER_DAY_SQL,
+    "stream_weekly_means": trends.WEEKLY_MEANS_SQL,
+    "stream_score_forecasts": ledger.SCORE_FORECASTS_SQL,
+    "stream_persistence_cycle": ledger.PERSISTENCE_FORECAST_CYCLE_SQL,
     "scan_history_csv": "SELECT * FROM observations",
     "scan_ledger_csv": "SELECT * FROM forecasts",
     "append_observations": "SELECT * FROM observations",

@@ -48,13 +48,25 @@ def up_to(observations: DataFrame, as_of) -> DataFrame:
     return observations.where(F.col("date") <= F.lit(as_date(as_of)))
 
 
+def spread_locations(daily: DataFrame) -> DataFrame:
+    """Hash-partition the daily series by location into the session's shuffle partition count.
+
+    The feature windows and the per-location model reuse this partitioning, so
+    it is the only exchange before the model. An explicit partition count is
+    kept as it is by adaptive execution, which would otherwise merge these
+    small-in-bytes but compute-heavy partitions into a few tasks.
+    """
+    partitions = int(daily.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return daily.repartition(partitions, "location")
+
+
 def forecast_candidates(daily: DataFrame, ledger: DataFrame, as_of) -> DataFrame:
     """Feature rows of every location that is due and passes the gates.
 
     The due test is an anti-join against ledger rows targeting ``as_of + 1``;
     the gates are window aggregates over the same location partitions.
     """
-    gated = feat.with_gates(feat.with_features(daily))
+    gated = feat.with_gates(feat.with_features(spread_locations(daily)))
     eligible = gated.where(F.col("status") == "eligible")
     return eligible.join(led.targets_of(ledger, as_of), "location", "left_anti")
 
@@ -72,7 +84,11 @@ class CycleResult:
 
 def next_ledger(observations: DataFrame, ledger: DataFrame, as_of, forecaster: Forecaster) -> tuple[DataFrame, DataFrame, DataFrame]:
     """Plan the scored ledger, the new rows and the extended ledger for one ``as_of``."""
-    daily = first_reading_per_day(up_to(observations, as_of))
+    return next_ledger_from_daily(first_reading_per_day(up_to(observations, as_of)), ledger, as_of, forecaster)
+
+
+def next_ledger_from_daily(daily: DataFrame, ledger: DataFrame, as_of, forecaster: Forecaster) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """As ``next_ledger``, from a daily series already limited to ``as_of``."""
     scored = led.score_forecasts(ledger, daily)
     candidates = forecast_candidates(daily, scored, as_of)
     new_rows = led.new_forecast_rows(forecaster(candidates), as_of)
