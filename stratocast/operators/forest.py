@@ -30,6 +30,8 @@ N_TREES = 300
 SEED = 42
 
 FORECAST_SCHEMA = "location string, predicted_temp_c double"
+# Relative difference below which two split scores count as tied.
+_TIE = 1e-12
 
 
 def _node_rows(order: np.ndarray, keep: np.ndarray) -> np.ndarray:
@@ -87,8 +89,8 @@ def _path_value(X, B, y, q, qb, weights, order, rng) -> float:
         best = scores.max()
         if not np.isfinite(best):
             break
-        # Ties between features go to a random one, as a random visiting order would.
-        tied = np.flatnonzero(scores == best)
+        # Ties between features (within rounding noise) go to a random one, as a random visiting order would.
+        tied = np.flatnonzero(scores >= best - _TIE * abs(best))
         f = tied[rng.integers(tied.size)] if tied.size > 1 else tied[0]
         if f < n_num:
             j = best_j[f]
@@ -162,10 +164,10 @@ def location_design(pdf: pd.DataFrame) -> tuple[np.ndarray, np.ndarray, np.ndarr
     return X[train], target[train], latest
 
 
-def _forecast_group(key, pdf: pd.DataFrame) -> pd.DataFrame:
+def _forecast_group(key: tuple, pdf: pd.DataFrame) -> pd.DataFrame:
     design = location_design(pdf)
     if design is None:
-        return pd.DataFrame({"location": [], "predicted_temp_c": []})
+        return pd.DataFrame({"location": pd.Series([], dtype=object), "predicted_temp_c": pd.Series([], dtype="float64")})
     X, y, q = design
     return pd.DataFrame({"location": [key[0]], "predicted_temp_c": [forest_predict(X, y, q)]})
 
