@@ -110,21 +110,20 @@ def training_rows(features: DataFrame) -> DataFrame:
 def with_gates(features: DataFrame) -> DataFrame:
     """Add per-location gate inputs to each feature row without a join.
 
-    ``days`` and ``training`` count over the whole location partition, and
-    ``is_latest`` marks the row with the greatest date. These windows reuse the
-    partitioning of the feature windows, so no extra exchange is planned.
+    ``days`` and ``training`` count over the whole location partition,
+    ``is_latest`` marks the row with the greatest date and
+    ``latest_complete`` carries that row's completeness to every row. All use
+    the feature windows' partitioning and date order, so Spark adds neither
+    an exchange nor another sort.
     """
-    whole = Window.partitionBy("location")
-    latest_first = Window.partitionBy("location").orderBy(F.col("date").desc())
-    latest_complete = F.first(complete_features()).over(
-        latest_first.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    )
+    w = series_window()
+    whole = w.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     return features.withColumns(
         {
             "days": F.count(F.lit(1)).over(whole),
             "training": F.count_if(trainable()).over(whole),
-            "is_latest": F.row_number().over(latest_first) == 1,
-            "latest_complete": latest_complete,
+            "is_latest": F.lead(F.col("date"), 1).over(w).isNull(),
+            "latest_complete": F.last(complete_features()).over(whole),
         }
     ).withColumn("status", gate_status(F.col("days"), F.col("training"), F.col("latest_complete")))
 

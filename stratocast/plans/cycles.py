@@ -27,10 +27,10 @@ from stratocast.operators import payloads as pay
 from stratocast.operators import trends
 from stratocast.operators.forest import forest_forecasts, persistence_forecasts
 from stratocast.operators.series import first_reading_per_day
-from stratocast.schemas import OBSERVATION_COLUMNS
+from stratocast.schemas import OBSERVATION_COLUMNS, OBSERVATIONS_SCHEMA
 from stratocast.sources import ledger_store
 from stratocast.sources.log import append_observations
-from stratocast.sources.storage import list_children
+from stratocast.sources.storage import exists, list_children
 
 Forecaster = Callable[[DataFrame], DataFrame]
 
@@ -107,15 +107,28 @@ def forecast_cycle(
     With no observations up to ``as_of`` nothing is written. The returned
     ledger is read back from the saved snapshot.
     """
-    spark = observations.sparkSession
-    if up_to(observations, as_of).isEmpty():
+    return forecast_cycle_on_daily(first_reading_per_day(up_to(observations, as_of)), ledger, as_of, store, forecaster)
+
+
+def forecast_cycle_on_daily(
+    daily: DataFrame,
+    ledger: DataFrame,
+    as_of,
+    store: str,
+    forecaster: Forecaster = forest_forecasts,
+) -> CycleResult:
+    """The forecast cycle from a daily series; rows after ``as_of`` are ignored."""
+    spark = daily.sparkSession
+    as_of_d = as_date(as_of)
+    daily = daily.where(F.col("date") <= F.lit(as_of_d))
+    if daily.isEmpty():
         empty = ledger.limit(0)
         return CycleResult(empty, led.mae_by_location(empty), led.mae_overall(empty), empty, None)
-    scored, _, extended = next_ledger(observations, ledger, as_of, forecaster)
+    _, _, extended = next_ledger_from_daily(daily, ledger, as_of_d, forecaster)
     version = ledger_store.save_ledger(extended, store)
     saved = ledger_store.read_ledger(spark, store, version)
-    tomorrow = F.date_add(F.lit(as_date(as_of)), 1)
-    new_rows = saved.where((F.col("predicted_on") == F.lit(as_date(as_of))) & (F.col("target_date") == tomorrow) & F.col("actual_temp_c").isNull())
+    tomorrow = F.date_add(F.lit(as_of_d), 1)
+    new_rows = saved.where((F.col("predicted_on") == F.lit(as_of_d)) & (F.col("target_date") == tomorrow) & F.col("actual_temp_c").isNull())
     return CycleResult(saved, led.mae_by_location(saved), led.mae_overall(saved), new_rows, version)
 
 
@@ -136,22 +149,42 @@ def replay_cycles(
 
     Every day's ledger is a snapshot in ``store``; the day a snapshot was made
     for is recorded in a marker folder, so a stopped replay resumes after the
-    last finished day and reaches the same final ledger. The daily series is
-    written once for the whole range, so each day's plan starts from it.
+    last finished day and reaches the same final ledger.
+
+    A day's earliest reading depends only on that day's runs, so the daily
+    series up to ``end`` is written once beside the snapshots and each day
+    reads it filtered to its ``as_of``, instead of reducing the raw log again.
     """
     spark = observations.sparkSession
     start_d, end_d = as_date(start), as_date(end)
+    daily = spark.read.schema(OBSERVATIONS_SCHEMA).parquet(_replay_daily_series(observations, store, end_d))
     done = _replayed_days(spark, store)
     day = start_d
     while day <= end_d:
         if day not in done:
-            current = ledger_store.read_ledger(spark, store) if done else ledger
-            result = forecast_cycle(observations, current, day, store, forecaster)
+            current = ledger_store.read_ledger(spark, store) if ledger_store.latest_version(spark, store) else ledger
+            result = forecast_cycle_on_daily(daily, current, day, store, forecaster)
             if result.version is not None:
                 _mark_replayed(spark, store, day, result.version)
             done[day] = result.version
         day += dt.timedelta(days=1)
-    return ledger_store.read_ledger(spark, store) if any(v is not None for v in done.values()) else ledger
+    return ledger_store.read_ledger(spark, store) if ledger_store.latest_version(spark, store) else ledger
+
+
+def _replay_daily_series(observations: DataFrame, store: str, end: dt.date) -> str:
+    """Path of a complete daily series up to ``end`` beside the snapshots, written once per replay.
+
+    A folder left incomplete by a stopped run is ignored, never removed; a new
+    one is written under a fresh name.
+    """
+    spark = observations.sparkSession
+    root = store.rstrip("/")
+    for name in list_children(spark, root):
+        if name.startswith(f"_daily-{end.isoformat()}-") and exists(spark, f"{root}/{name}/_SUCCESS"):
+            return f"{root}/{name}"
+    path = f"{root}/_daily-{end.isoformat()}-{uuid.uuid4().hex[:12]}"
+    first_reading_per_day(up_to(observations, end)).write.mode("errorifexists").parquet(path)
+    return path
 
 
 def _marker_root(store: str) -> str:
