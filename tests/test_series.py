@@ -1,7 +1,5 @@
 import datetime as dt
 
-from pyspark.sql import functions as F
-
 from stratocast.operators import series
 from tests.rows import D0, obs, observations
 
@@ -69,4 +67,3 @@ def test_registry_coverage_both_directions(spark):
 def test_daily_reduction_combines_map_side_before_one_shuffle(spark):
     plan = series.first_reading_per_day(observations(spark, [obs(D0)]))._jdf.queryExecution().executedPlan().toString()
     assert "partial_min" in plan
-    assert F is not None

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from stratocast.operators import ledger as led
 from stratocast.operators import payloads as pay
 from stratocast.operators import trends
-from stratocast.operators.forest import persistence_forecasts
 from stratocast.operators.series import first_reading_per_day
 from stratocast.plans import cycles
 from stratocast.sources import ledger_store
@@ -102,6 +101,5 @@ def test_stream_scoring_and_persistence_cycle(spark, small):
         stream_ledger.stream_persistence_cycle(s, start, AS_OF, f"{r}/ledger", f"{r}/cand", f"{r}/ck")
 
     root = _run_in_two_stops(spark, "observations", obs, cycle)
-    batch = cycles.persistence_forecast_cycle(obs, start, AS_OF, work_dir(spark, "test-batch-cycle"), ).ledger
+    batch = cycles.persistence_forecast_cycle(obs, start, AS_OF, work_dir(spark, "test-batch-cycle")).ledger
     _same(ledger_store.read_ledger(spark, f"{root}/ledger"), batch)
-    assert persistence_forecasts is not None
