@@ -9,7 +9,9 @@ group is one location's daily rows, bounded by the length of its history.
 Only one row is predicted per location, so a tree never needs to be grown in
 full: at every node only the branch the forecast row falls into is expanded.
 Rows are sorted once per feature; each node keeps those orders restricted to
-its own rows, so a split search is a few cumulative sums over them.
+its own rows, so a split search is a few cumulative sums over them. (Growing
+all trees level by level over the union of their nodes was measured slower:
+the union shrinks far more slowly than any one tree's node.)
 Rows are sorted by date and the random generator is seeded per location, so
 the result does not depend on row order or partitioning.
 """
@@ -35,79 +37,80 @@ _TIE = 1e-12
 
 
 def _node_rows(order: np.ndarray, keep: np.ndarray) -> np.ndarray:
-    """Restrict per-feature sorted row indices to the rows in ``keep``, preserving each order."""
+    """Restrict per-feature sorted row indices (features x rows) to the rows in ``keep``, preserving each order."""
     mask = keep[order]
-    k = int(mask[:, 0].sum())
-    return order.T[mask.T].reshape(order.shape[1], k).T
+    return order[mask].reshape(order.shape[0], -1)
 
 
-def _path_value(X, B, y, q, qb, weights, order, rng) -> float:
+def _path_value(XT, B, y, q, qb, weights, order, tie_keys) -> float:
     """Grow one tree along the query's path only and return the leaf value it reaches.
 
-    ``X`` holds the numeric features and ``order`` their rows sorted per
-    feature, restricted at each node to the node's rows. At a node every split
-    between two distinct consecutive values is scored with the weighted
-    squared-error proxy ``SL^2/WL + SR^2/WR``, and the threshold is the
-    midpoint of the two values. ``B`` holds 0/1 features, whose one possible
-    split (at 0.5) is scored with two matrix-vector products.
+    ``XT`` holds the numeric features as (features x rows) and ``order`` each
+    feature's rows in sorted order, restricted at each node to the node's
+    rows. At a node every split between two distinct consecutive values is
+    scored with the weighted squared-error proxy ``SL^2/WL + SR^2/WR``, and the
+    threshold is the midpoint of the two values. ``B`` holds 0/1 features,
+    whose one possible split (at 0.5) is scored with two matrix-vector
+    products. Ties between features, within rounding noise, are broken by the
+    tree's key for that depth, as a random visiting order would.
     """
-    n_num = X.shape[1]
-    cols = np.arange(n_num)[None, :]
-    rows = _node_rows(order, weights > 0) if n_num else np.flatnonzero(weights > 0)[:, None]
+    n_num = XT.shape[0]
+    feat = np.arange(n_num)[:, None]
+    wy = weights * y
+    alive = weights > 0
+    rows = _node_rows(order, alive) if n_num else np.flatnonzero(alive)[None, :]
+    depth = 0
     while True:
-        node = rows[:, 0]
+        node = rows[0]
         k = node.size
         y_node = y[node]
         if k < 2 or y_node.min() == y_node.max():
             break
         w_node = weights[node]
-        wy_node = w_node * y_node
         w_total = w_node.sum()
-        s_total = wy_node.sum()
+        s_total = wy[node].sum()
         candidates = []
         if n_num:
-            w_sorted = weights[rows]
-            x_sorted = X[rows, cols]
-            w_left = np.cumsum(w_sorted, axis=0)[:-1]
-            s_left = np.cumsum(w_sorted * y[rows], axis=0)[:-1]
+            x_sorted = XT[feat, rows]
+            w_left = np.cumsum(weights[rows], axis=1)[:, :-1]
+            s_left = np.cumsum(wy[rows], axis=1)[:, :-1]
             w_right = w_total - w_left
             s_right = s_total - s_left
-            proxy = np.where(x_sorted[1:] > x_sorted[:-1], s_left * s_left / w_left + s_right * s_right / w_right, -np.inf)
-            best_j = proxy.argmax(axis=0)
-            candidates.append(proxy[best_j, np.arange(n_num)])
+            proxy = s_left * s_left / w_left + s_right * s_right / w_right
+            proxy[x_sorted[:, 1:] == x_sorted[:, :-1]] = -np.inf
+            best_j = proxy.argmax(axis=1)
+            candidates.append(proxy[np.arange(n_num), best_j])
         if B.shape[1]:
             b_node = B[node]
             w_one = w_node @ b_node
-            s_one = wy_node @ b_node
+            s_one = wy[node] @ b_node
             w_zero = w_total - w_one
             with np.errstate(divide="ignore", invalid="ignore"):
-                proxy_b = np.where(
-                    (w_one > 0) & (w_zero > 0), (s_total - s_one) ** 2 / w_zero + s_one * s_one / w_one, -np.inf
+                candidates.append(
+                    np.where((w_one > 0) & (w_zero > 0), (s_total - s_one) ** 2 / w_zero + s_one * s_one / w_one, -np.inf)
                 )
-            candidates.append(proxy_b)
         scores = np.concatenate(candidates)
         best = scores.max()
         if not np.isfinite(best):
             break
-        # Ties between features (within rounding noise) go to a random one, as a random visiting order would.
         tied = np.flatnonzero(scores >= best - _TIE * abs(best))
-        f = tied[rng.integers(tied.size)] if tied.size > 1 else tied[0]
+        f = tied[tie_keys[depth] % tied.size]
+        depth += 1
         if f < n_num:
             j = best_j[f]
-            lo, hi = x_sorted[j, f], x_sorted[j + 1, f]
+            lo, hi = x_sorted[f, j], x_sorted[f, j + 1]
             threshold = (lo + hi) / 2.0
             if threshold == hi:
                 threshold = lo
-            keep = (X[:, f] <= threshold) == (q[f] <= threshold)
+            keep = (XT[f] <= threshold) == (q[f] <= threshold)
         else:
             keep = B[:, f - n_num] == qb[f - n_num]
         rows = _node_rows(rows, keep)
-    node = rows[:, 0]
+    node = rows[0]
     y_node = y[node]
     if y_node.min() == y_node.max():
         return float(y_node[0])
-    w_node = weights[node]
-    return float(np.dot(w_node, y_node) / w_node.sum())
+    return float(wy[node].sum() / weights[node].sum())
 
 
 def forest_predict(X: np.ndarray, y: np.ndarray, q: np.ndarray, n_trees: int = N_TREES, seed: int = SEED) -> float:
@@ -121,23 +124,33 @@ def forest_predict(X: np.ndarray, y: np.ndarray, q: np.ndarray, n_trees: int = N
     X = np.asarray(X, dtype=np.float64)
     y = np.asarray(y, dtype=np.float64)
     q = np.asarray(q, dtype=np.float64)
-    n = X.shape[0]
     if y.min() == y.max():
         return float(y[0])
+    XT, B, qn, qb, W, order, tie_keys = _prepare(X, y, q, n_trees, seed)
+    preds = np.array([_path_value(XT, B, y, qn, qb, W[t], order, tie_keys[t]) for t in range(n_trees)])
+    if preds.min() == preds.max():
+        return float(preds[0])
+    return float(np.clip(preds.mean(), y.min(), y.max()))
+
+
+def _prepare(X, y, q, n_trees, seed):
+    """Split columns into numeric and 0/1 ones, draw bootstrap weights and tie-breaking keys.
+
+    Numeric features are laid out feature-major with each feature's rows in
+    sorted order, so a node's restriction and cumulative sums run along
+    contiguous memory.
+    """
+    n = X.shape[0]
     varying = X.min(axis=0) < X.max(axis=0)
     binary = varying & np.all((X == 0.0) | (X == 1.0), axis=0) & ((q == 0.0) | (q == 1.0))
     numeric = varying & ~binary
-    Xn, B = X[:, numeric], X[:, binary]
-    qn, qb = q[numeric], q[binary]
+    XT = np.ascontiguousarray(X[:, numeric].T)
+    B = np.ascontiguousarray(X[:, binary])
     rng = np.random.default_rng(seed)
-    order = np.argsort(Xn, axis=0, kind="stable")
-    preds = np.empty(n_trees)
-    for t in range(n_trees):
-        weights = np.bincount(rng.integers(0, n, size=n), minlength=n).astype(np.float64)
-        preds[t] = _path_value(Xn, B, y, qn, qb, weights, order, rng)
-    if preds.min() == preds.max():
-        return float(preds[0])
-    return float(np.clip(preds.mean(), y.min(), y.max()))
+    W = np.stack([np.bincount(rng.integers(0, n, size=n), minlength=n) for _ in range(n_trees)]).astype(np.float64)
+    tie_keys = rng.integers(0, 2**31 - 1, size=(n_trees, n + 1))
+    order = np.ascontiguousarray(np.argsort(XT, axis=1, kind="stable"))
+    return XT, B, q[numeric], q[binary], W, order, tie_keys
 
 
 def location_design(pdf: pd.DataFrame) -> tuple[np.ndarray, np.ndarray, np.ndarray] | None:

@@ -10,13 +10,14 @@ from stratocast.plans.cycles import spread_locations
 from tests.rows import observations, series_rows
 
 
-def _brute_force_tree(X, y, w, q, rng):
+def _brute_force_tree(X, y, w, q, tie_keys):
     """Plain recursive regression tree on weighted rows, following the query only.
 
     Per feature the first best threshold wins; ties between features are
-    broken with the same random draws the forest uses.
+    broken with the same keys the forest uses.
     """
     rows = np.flatnonzero(w > 0)
+    depth = 0
     while True:
         ys = y[rows]
         if rows.size < 2 or ys.min() == ys.max():
@@ -38,7 +39,8 @@ def _brute_force_tree(X, y, w, q, rng):
         if not np.isfinite(top):
             break
         tied = np.flatnonzero(scores >= top - 1e-9 * abs(top))
-        f = tied[rng.integers(tied.size)] if tied.size > 1 else tied[0]
+        f = tied[tie_keys[depth] % tied.size]
+        depth += 1
         thr = per_feature[f][1]
         rows = rows[(X[rows, f] <= thr) == (q[f] <= thr)]
     ys = y[rows]
@@ -55,9 +57,11 @@ def test_single_tree_matches_brute_force(seed):
     y = rng.normal(size=n)
     q = np.round(rng.normal(size=4), 1)
     w = np.bincount(rng.integers(0, n, size=n), minlength=n).astype(float)
-    order = np.argsort(X, axis=0, kind="stable")
-    got = _path_value(X, np.empty((n, 0)), y, q, np.empty(0), w, order, np.random.default_rng(99))
-    assert got == pytest.approx(_brute_force_tree(X, y, w, q, np.random.default_rng(99)))
+    XT = np.ascontiguousarray(X.T)
+    order = np.argsort(XT, axis=1, kind="stable")
+    keys = np.random.default_rng(99).integers(0, 1000, size=n + 1)
+    got = _path_value(XT, np.empty((n, 0)), y, q, np.empty(0), w, order, keys)
+    assert got == pytest.approx(_brute_force_tree(X, y, w, q, keys))
 
 
 def test_laws_range_constant_and_repeatability():
