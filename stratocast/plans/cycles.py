@@ -30,7 +30,7 @@ from stratocast.operators.series import first_reading_per_day
 from stratocast.schemas import OBSERVATION_COLUMNS, OBSERVATIONS_SCHEMA
 from stratocast.sources import ledger_store
 from stratocast.sources.log import append_observations
-from stratocast.sources.storage import exists, list_children
+from stratocast.sources.storage import checkpoint_root, exists, list_children
 
 Forecaster = Callable[[DataFrame], DataFrame]
 
@@ -124,8 +124,13 @@ def forecast_cycle_on_daily(
     if daily.isEmpty():
         empty = ledger.limit(0)
         return CycleResult(empty, led.mae_by_location(empty), led.mae_overall(empty), empty, None)
-    _, _, extended = next_ledger_from_daily(daily, ledger, as_of_d, forecaster)
-    version = ledger_store.save_ledger(extended, store)
+    scored, new_rows, _ = next_ledger_from_daily(daily, ledger, as_of_d, forecaster)
+    # The model runs once: its rows are materialized in the shared checkpoint folder,
+    # checked against the ledger's keys, then saved with the scored ledger.
+    checkpoint_root(spark)
+    new_rows = new_rows.checkpoint()
+    led.validate_new_rows(scored, new_rows)
+    version = ledger_store.save_ledger(led.extend_ledger(scored, new_rows), store)
     saved = ledger_store.read_ledger(spark, store, version)
     tomorrow = F.date_add(F.lit(as_of_d), 1)
     new_rows = saved.where((F.col("predicted_on") == F.lit(as_of_d)) & (F.col("target_date") == tomorrow) & F.col("actual_temp_c").isNull())

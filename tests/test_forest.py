@@ -125,3 +125,23 @@ def test_spark_forecasts_do_not_depend_on_partitioning(spark):
     gated = features.with_gates(features.with_features(spread_locations(daily)))
     plan = forest_forecasts(gated)._jdf.queryExecution().executedPlan().toString()
     assert plan.count("Exchange") <= 2
+
+
+def test_close_to_spark_ml_forest_on_one_location(spark):
+    from pyspark.ml.linalg import Vectors
+    from pyspark.ml.regression import RandomForestRegressor
+
+    rng = np.random.default_rng(11)
+    n = 60
+    X = rng.normal(size=(n, 5))
+    y = 2.0 * X[:, 0] - X[:, 1] + 0.3 * rng.normal(size=n)
+    queries = rng.normal(size=(4, 5))
+    train = spark.createDataFrame([(Vectors.dense(row), float(t)) for row, t in zip(X, y)], ["features", "label"])
+    model = RandomForestRegressor(
+        numTrees=300, maxDepth=30, maxBins=n, featureSubsetStrategy="all", minInstancesPerNode=1, subsamplingRate=1.0, seed=42
+    ).fit(train)
+    spread = y.max() - y.min()
+    for q in queries:
+        ours = forest_predict(X, y, q)
+        theirs = model.predict(Vectors.dense(q))
+        assert abs(ours - theirs) < 0.1 * spread

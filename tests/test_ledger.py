@@ -106,3 +106,12 @@ def test_replay_resumes_to_the_same_final_ledger(spark):
     assert len(rows) == 7
     assert sum(r.actual_temp_c is not None for r in rows) == 6
     assert pytest.approx(sorted(r.predicted_on for r in rows)) == [start + i * DAY for i in range(7)]
+
+
+def test_new_rows_that_repeat_a_key_are_refused(spark):
+    existing = ledger(spark, [("A, x", D0, D0 + DAY, 1.0, None, None)])
+    clash = ledger(spark, [("A, x", D0, D0 + DAY, 2.0, None, None), ("B, y", D0, D0 + DAY, 2.0, None, None)])
+    assert [(r.location, r.target_date) for r in led.new_key_collisions(existing, clash).collect()] == [("A, x", D0 + DAY)]
+    with pytest.raises(ValueError):
+        led.validate_new_rows(existing, clash)
+    led.validate_new_rows(existing, clash.where("location = 'B, y'"))
