@@ -109,26 +109,28 @@ def mae_overall(ledger: DataFrame) -> DataFrame:
     return scored.agg(F.avg("abs_error_c").alias("mae"), F.count("abs_error_c").alias("scored"))
 
 
-def new_key_collisions(ledger: DataFrame, new_rows: DataFrame) -> DataFrame:
+def new_key_collisions(ledger: DataFrame, new_rows: DataFrame, target_dates: list | None = None) -> DataFrame:
     """Keys of new rows that repeat within the new rows or already exist in the ledger.
 
-    Only the ledger rows on the new rows' target dates are read, so the check
-    costs a filtered scan, not a pass over the whole ledger.
+    Only the ledger rows on the new rows' target dates are read (pass
+    ``target_dates`` when they are known, as for a day's forecasts), so the
+    check costs a filtered scan, not a pass over the whole ledger.
     """
     keys = new_rows.groupBy("location", "target_date").agg(F.count(F.lit(1)).alias("_new"))
-    targets = [r["target_date"] for r in keys.select("target_date").distinct().collect()]
+    if target_dates is None:
+        target_dates = [r["target_date"] for r in keys.select("target_date").distinct().collect()]
     existing = (
-        ledger.where(F.col("target_date").isin(targets)).groupBy("location", "target_date").agg(F.count(F.lit(1)).alias("_old"))
-        if targets
-        else ledger.limit(0).select("location", "target_date", F.lit(0).alias("_old"))
+        ledger.where(F.col("target_date").isin(target_dates))
+        .groupBy("location", "target_date")
+        .agg(F.count(F.lit(1)).alias("_old"))
     )
     joined = keys.join(existing, ["location", "target_date"], "left")
     return joined.where((F.col("_new") > 1) | F.col("_old").isNotNull()).select("location", "target_date")
 
 
-def validate_new_rows(ledger: DataFrame, new_rows: DataFrame) -> None:
+def validate_new_rows(ledger: DataFrame, new_rows: DataFrame, target_dates: list | None = None) -> None:
     """Raise if saving ``new_rows`` would give a forecast key a second row."""
-    clashes = new_key_collisions(ledger, new_rows).limit(5).collect()
+    clashes = new_key_collisions(ledger, new_rows, target_dates).limit(5).collect()
     if clashes:
         keys = ", ".join(f"({r['location']}, {r['target_date']})" for r in clashes)
         raise ValueError(f"new forecasts repeat existing ledger keys: {keys}")

@@ -27,10 +27,10 @@ from stratocast.operators import payloads as pay
 from stratocast.operators import trends
 from stratocast.operators.forest import forest_forecasts, persistence_forecasts
 from stratocast.operators.series import first_reading_per_day
-from stratocast.schemas import OBSERVATION_COLUMNS, OBSERVATIONS_SCHEMA
+from stratocast.schemas import LEDGER_SCHEMA, OBSERVATION_COLUMNS, OBSERVATIONS_SCHEMA
 from stratocast.sources import ledger_store
 from stratocast.sources.log import append_observations
-from stratocast.sources.storage import checkpoint_root, exists, list_children
+from stratocast.sources.storage import exists, list_children
 
 Forecaster = Callable[[DataFrame], DataFrame]
 
@@ -104,10 +104,19 @@ def forecast_cycle(
 ) -> CycleResult:
     """Score, report, forecast where due and eligible, and save the ledger as a new snapshot.
 
-    With no observations up to ``as_of`` nothing is written. The returned
-    ledger is read back from the saved snapshot.
+    With no observations up to ``as_of`` nothing is written. The daily series
+    is written once beside the snapshots, because scoring and the features
+    both read it; the returned ledger is read back from the saved snapshot.
     """
-    return forecast_cycle_on_daily(first_reading_per_day(up_to(observations, as_of)), ledger, as_of, store, forecaster)
+    spark = observations.sparkSession
+    as_of_d = as_date(as_of)
+    recent = up_to(observations, as_of_d)
+    if recent.isEmpty():
+        return _nothing_written(ledger)
+    path = _work_path(store, f"_daily-{as_of_d.isoformat()}")
+    first_reading_per_day(recent).write.mode("errorifexists").parquet(path)
+    daily = spark.read.schema(OBSERVATIONS_SCHEMA).parquet(path)
+    return forecast_cycle_on_daily(daily, ledger, as_of_d, store, forecaster, known_non_empty=True)
 
 
 def forecast_cycle_on_daily(
@@ -116,27 +125,38 @@ def forecast_cycle_on_daily(
     as_of,
     store: str,
     forecaster: Forecaster = forest_forecasts,
+    known_non_empty: bool = False,
 ) -> CycleResult:
-    """The forecast cycle from a daily series; rows after ``as_of`` are ignored."""
+    """The forecast cycle from a daily series; rows after ``as_of`` are ignored.
+
+    The model runs once: its rows are written beside the snapshots, checked
+    against the ledger's keys, then saved with the scored ledger.
+    """
     spark = daily.sparkSession
     as_of_d = as_date(as_of)
     daily = daily.where(F.col("date") <= F.lit(as_of_d))
-    if daily.isEmpty():
-        empty = ledger.limit(0)
-        return CycleResult(empty, led.mae_by_location(empty), led.mae_overall(empty), empty, None)
+    if not known_non_empty and daily.isEmpty():
+        return _nothing_written(ledger)
     scored, new_rows, _ = next_ledger_from_daily(daily, ledger, as_of_d, forecaster)
-    # The model runs once: its rows are materialized in the shared checkpoint folder,
-    # checked against the ledger's keys, then saved with the scored ledger.
-    checkpoint_root(spark)
-    new_rows = new_rows.checkpoint()
-    led.validate_new_rows(scored, new_rows)
+    path = _work_path(store, f"_new-{as_of_d.isoformat()}")
+    new_rows.write.mode("errorifexists").parquet(path)
+    new_rows = spark.read.schema(LEDGER_SCHEMA).parquet(path)
+    led.validate_new_rows(scored, new_rows, [as_of_d + dt.timedelta(days=1)])
     version = ledger_store.save_ledger(led.extend_ledger(scored, new_rows), store)
     saved = ledger_store.read_ledger(spark, store, version)
-    tomorrow = F.date_add(F.lit(as_of_d), 1)
-    new_rows = saved.where((F.col("predicted_on") == F.lit(as_of_d)) & (F.col("target_date") == tomorrow) & F.col("actual_temp_c").isNull())
     return CycleResult(saved, led.mae_by_location(saved), led.mae_overall(saved), new_rows, version)
 
 
+def _nothing_written(ledger: DataFrame) -> CycleResult:
+    empty = ledger.limit(0)
+    return CycleResult(empty, led.mae_by_location(empty), led.mae_overall(empty), empty, None)
+
+
+def _work_path(store: str, name: str) -> str:
+    """A new folder beside the ledger snapshots for one run's intermediate table."""
+    return f"{store.rstrip('/')}/{name}-{uuid.uuid4().hex[:12]}"
+
+
 def persistence_forecast_cycle(observations: DataFrame, ledger: DataFrame, as_of, store: str) -> CycleResult:
     """The forecast cycle with tomorrow forecast as the latest daily temperature."""
     return forecast_cycle(observations, ledger, as_of, store, forecaster=persistence_forecasts)
@@ -187,7 +207,7 @@ def _replay_daily_series(observations: DataFrame, store: str, end: dt.date) -> s
     for name in list_children(spark, root):
         if name.startswith(f"_daily-{end.isoformat()}-") and exists(spark, f"{root}/{name}/_SUCCESS"):
             return f"{root}/{name}"
-    path = f"{root}/_daily-{end.isoformat()}-{uuid.uuid4().hex[:12]}"
+    path = _work_path(root, f"_daily-{end.isoformat()}")
     first_reading_per_day(up_to(observations, end)).write.mode("errorifexists").parquet(path)
     return path
 
