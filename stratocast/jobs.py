@@ -211,6 +211,10 @@ def accuracy_after_scoring(spark, tables_dir):
     return ledger.mae_by_location(score_forecasts(spark, tables_dir))
 
 
+def forecast_error_by_condition(spark, tables_dir):
+    return ledger.forecast_error_by_condition(_ledger(spark, tables_dir), _daily(spark, tables_dir))
+
+
 def ledger_duplicate_keys(spark, tables_dir):
     return ledger.ledger_duplicate_keys(_ledger(spark, tables_dir))
 

@@ -136,6 +136,26 @@ def validate_new_rows(ledger: DataFrame, new_rows: DataFrame, target_dates: list
         raise ValueError(f"new forecasts repeat existing ledger keys: {keys}")
 
 
+def forecast_error_by_condition(ledger: DataFrame, daily: DataFrame) -> DataFrame:
+    """Mean absolute error of scored forecasts by the condition logged on their target day.
+
+    Shows which weather the model misses. A scored row counts when the daily
+    series has its target day with a non-null condition; repeats count each.
+    The join is an equi-join on (location, date), so the daily series keeps
+    its own partitioning.
+    """
+    conditions = daily.where(F.col("conditions").isNotNull()).select(
+        "location", F.col("date").alias("target_date"), F.col("conditions").alias("condition")
+    )
+    scored = ledger.where(F.col("abs_error_c").isNotNull()).select("location", "target_date", "abs_error_c")
+    joined = scored.join(conditions, ["location", "target_date"])
+    return joined.groupBy("condition").agg(
+        F.avg("abs_error_c").alias("mae"),
+        F.count(F.lit(1)).alias("scored"),
+        F.count_distinct("location").alias("locations"),
+    )
+
+
 def ledger_duplicate_keys(ledger: DataFrame) -> DataFrame:
     """Forecast keys held by more than one row, with how many distinct rows they carry.
 
@@ -186,6 +206,10 @@ LEDGER_DUPLICATE_KEYS_SQL = """
 SELECT location, target_date, count(*) AS rows,
        count(DISTINCT (location, predicted_on, target_date, predicted_temp_c, actual_temp_c, abs_error_c)) AS distinct_rows
 FROM forecasts GROUP BY location, target_date HAVING count(*) > 1"""
+FORECAST_ERROR_BY_CONDITION_SQL = f"""
+SELECT d.conditions AS condition, avg(f.abs_error_c) AS mae, count(*) AS scored, count(DISTINCT f.location) AS locations
+FROM forecasts f JOIN {_daily()} d ON f.location = d.location AND f.target_date = d.date
+WHERE f.abs_error_c IS NOT NULL AND d.conditions IS NOT NULL GROUP BY d.conditions"""
 LOCATIONS_DUE_SQL = """
 SELECT DISTINCT location FROM observations WHERE date <= DATE '2025-12-31'
   AND location NOT IN (SELECT location FROM forecasts WHERE target_date = DATE '2026-01-01')"""

@@ -44,6 +44,7 @@ QUERIES: dict[str, str] = {
     "mae_overall": ledger.MAE_OVERALL_SQL,
     "accuracy_after_scoring": ledger.ACCURACY_AFTER_SCORING_SQL,
     "ledger_duplicate_keys": ledger.LEDGER_DUPLICATE_KEYS_SQL,
+    "forecast_error_by_condition": ledger.FORECAST_ERROR_BY_CONDITION_SQL,
     "persistence_mae": baseline.PERSISTENCE_MAE_SQL,
     "skill_vs_persistence": baseline.SKILL_VS_PERSISTENCE_SQL,
     "dedupe_payloads": payloads.DEDUPE_PAYLOADS_SQL,

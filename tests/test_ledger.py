@@ -115,3 +115,10 @@ def test_new_rows_that_repeat_a_key_are_refused(spark):
     with pytest.raises(ValueError):
         led.validate_new_rows(existing, clash)
     led.validate_new_rows(existing, clash.where("location = 'B, y'"))
+
+
+def test_error_by_condition_of_the_target_day(spark):
+    daily = first_reading_per_day(observations(spark, [obs(D0 + DAY, conditions="Fog"), obs(D0 + 2 * DAY, conditions=None)]))
+    rows = [("Alpha, North", D0, D0 + DAY, 1.0, 2.0, 1.0), ("Alpha, North", D0, D0 + DAY, 1.0, 4.0, 3.0), ("Alpha, North", D0, D0 + 2 * DAY, 1.0, 2.0, 1.0)]
+    out = [(r.condition, r.mae, r.scored, r.locations) for r in led.forecast_error_by_condition(ledger(spark, rows), daily).collect()]
+    assert out == [("Fog", 2.0, 2, 1)]
