@@ -104,6 +104,10 @@ def todays_model_inputs(spark, tables_dir, as_of=AS_OF):
     return latest.select("location", "date", *BASE_FEATURE_COLUMNS)
 
 
+def eligibility_timeline(spark, tables_dir):
+    return features.eligibility_timeline(_daily(spark, tables_dir))
+
+
 def forecast_eligibility(spark, tables_dir, as_of=AS_OF):
     return features.forecast_eligibility(features.feature_table(_daily(spark, tables_dir, as_of)))
 

@@ -165,6 +165,36 @@ def forecast_eligibility(features: DataFrame) -> DataFrame:
     return agg.select("location", "days", "training", "complete", gate_status(F.col("days"), F.col("training"), F.col("complete")).alias("status"))
 
 
+def eligibility_timeline(daily: DataFrame) -> DataFrame:
+    """Per location, the first day each forecast gate would pass if that day were ``as_of``.
+
+    As of a daily row, the history is that row and the ones before it; a
+    training row is an earlier row with complete features whose next row (at
+    most the current one) has a temperature; the latest row is the current
+    one. Running counts over the feature window give every day's gate inputs
+    in one pass, so no day is replayed.
+    """
+    w = series_window()
+    before = w.rowsBetween(Window.unboundedPreceding, -1)
+    feats = with_features(daily)
+    learnable = complete_features() & F.col("target").isNotNull()
+    timeline = feats.select(
+        "location",
+        "date",
+        F.row_number().over(w).alias("_days"),
+        F.coalesce(F.sum(learnable.cast("int")).over(before), F.lit(0)).alias("_training"),
+        complete_features().alias("_complete"),
+    )
+    history = F.col("_days") >= MIN_HISTORY_DAYS
+    training = history & (F.col("_training") >= MIN_TRAINING_ROWS)
+    eligible = training & F.col("_complete")
+    return timeline.groupBy("location").agg(
+        F.min(F.when(history, F.col("date"))).alias("enough_history_on"),
+        F.min(F.when(training, F.col("date"))).alias("enough_training_on"),
+        F.min(F.when(eligible, F.col("date"))).alias("first_eligible_on"),
+    )
+
+
 def condition_vocabulary(daily: DataFrame) -> DataFrame:
     """Per location, its distinct non-null conditions, numbered in code-point order of the text."""
     distinct = daily.where(F.col("conditions").isNotNull()).select("location", "conditions").distinct()
@@ -249,6 +279,21 @@ def _daily_sql(as_of: str | None = None) -> str:
     return daily_series_sql(source)
 
 
+ELIGIBILITY_TIMELINE_SQL = f"""
+WITH f AS (SELECT *, ({_COMPLETE_SQL}) AS complete,
+                  ({_COMPLETE_SQL} AND target IS NOT NULL)::INTEGER AS learnable
+           FROM {feature_rows_sql(_daily_sql())}),
+     t AS (SELECT location, date, complete,
+                  row_number() OVER (PARTITION BY location ORDER BY date) AS days,
+                  coalesce(sum(learnable) OVER (PARTITION BY location ORDER BY date
+                           ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS training
+           FROM f)
+SELECT location,
+       min(date) FILTER (WHERE days >= 10) AS enough_history_on,
+       min(date) FILTER (WHERE days >= 10 AND training >= 5) AS enough_training_on,
+       min(date) FILTER (WHERE days >= 10 AND training >= 5 AND complete) AS first_eligible_on
+FROM t GROUP BY location"""
+
 FEATURE_TABLE_SQL = f"SELECT location, date, {_BASE}, target FROM {feature_rows_sql(_daily_sql())}"
 TEMPERATURE_LAGS_SQL = f"SELECT location, date, temperature_c, lag_1, lag_2, lag_3, lag_5, lag_7 FROM {feature_rows_sql(_daily_sql())}"
 ROLLING_MEANS_SQL = f"SELECT location, date, rolling_mean_3, rolling_mean_7 FROM {feature_rows_sql(_daily_sql())}"

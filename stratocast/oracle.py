@@ -26,6 +26,7 @@ QUERIES: dict[str, str] = {
     "latest_feature_row": features.LATEST_FEATURE_ROW_SQL,
     "todays_model_inputs": features.TODAYS_MODEL_INPUTS_SQL,
     "forecast_eligibility": features.FORECAST_ELIGIBILITY_SQL,
+    "eligibility_timeline": features.ELIGIBILITY_TIMELINE_SQL,
     "span_resolution": trends.SPAN_RESOLUTION_SQL,
     "forecast_span_resolution": trends.FORECAST_SPAN_RESOLUTION_SQL,
     "weekly_means": trends.WEEKLY_MEANS_SQL,

@@ -97,3 +97,20 @@ def test_feature_pipeline_needs_one_exchange_after_the_daily_reduction(spark):
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert plan.count("Exchange hashpartitioning") <= 2
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
+
+
+def test_eligibility_timeline_matches_day_by_day_gates(spark):
+    temps = [float(i % 5) for i in range(18)]
+    rows = series_rows(temps) + series_rows([2.0] * 9, location="Short, x")
+    rows[14] = obs(rows[14][0], t=4.0, humidity_pct=None)
+    daily = first_reading_per_day(observations(spark, rows))
+    timeline = {r.location: r for r in features.eligibility_timeline(daily).collect()}
+    first = {}
+    for i in range(18):
+        day = D0 + dt.timedelta(days=i)
+        for r in features.forecast_eligibility(features.feature_table(daily.where(daily.date <= day))).collect():
+            if r.status == "eligible":
+                first.setdefault(r.location, day)
+    assert timeline["Alpha, North"].first_eligible_on == first["Alpha, North"]
+    assert timeline["Alpha, North"].enough_history_on == D0 + dt.timedelta(days=9)
+    assert timeline["Short, x"].enough_history_on is None and "Short, x" not in first
