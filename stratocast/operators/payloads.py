@@ -34,9 +34,19 @@ REASONS = ("request_failed", "malformed_json", "missing_key", "empty_daily")
 FLAT_COLUMNS = ["payload_id", *OBSERVATION_COLUMNS]
 
 
+def drop_copies(rows: DataFrame) -> DataFrame:
+    """Drop re-delivered copies from payload rows or from rows derived from them.
+
+    Rows sharing a ``payload_id`` are copies, equal in every column, so whole
+    rows are deduplicated: a hash aggregate with map-side combine, where a
+    dedupe on the id alone would sort to pick one row per id.
+    """
+    return rows.distinct()
+
+
 def dedupe_payloads(payloads: DataFrame) -> DataFrame:
     """One row per ``payload_id``; retries under other ids are separate fetches and stay."""
-    return payloads.dropDuplicates(["payload_id"])
+    return drop_copies(payloads)
 
 
 def parse_once(payloads: DataFrame) -> DataFrame:
@@ -100,13 +110,13 @@ def flatten_payloads(payloads: DataFrame) -> DataFrame:
 
 def accepted_log_rows(payloads: DataFrame) -> DataFrame:
     """One flattened row per accepted ``payload_id``, deduplicated after projection."""
-    return accepted_rows(payloads).select(*FLAT_COLUMNS).dropDuplicates(["payload_id"])
+    return drop_copies(accepted_rows(payloads).select(*FLAT_COLUMNS))
 
 
 def reject_bad_payloads(payloads: DataFrame) -> DataFrame:
     """One row per rejected ``payload_id`` with its location, fetch time and first failing rule."""
     rejected = with_parsed(payloads).where(F.col("reason").isNotNull())
-    return rejected.select("payload_id", "location", "fetched_at", "reason").dropDuplicates(["payload_id"])
+    return drop_copies(rejected.select("payload_id", "location", "fetched_at", "reason"))
 
 
 def reject_reason_counts(payloads: DataFrame) -> DataFrame:
@@ -140,33 +150,27 @@ def decode_payload_conditions(payloads: DataFrame) -> DataFrame:
     parsed = parse_once(payloads.select("payload_id", "body"))
     with_code = parsed.where(has_path(F.col("_v"), f"$.current.{CODE_KEY}"))
     code = current_reading(F.col("_v"), CODE_KEY, "int")
-    return with_code.select("payload_id", code.alias("weather_code"), decode_conditions(code).alias("conditions")).dropDuplicates(
-        ["payload_id"]
-    )
+    return drop_copies(with_code.select("payload_id", code.alias("weather_code"), decode_conditions(code).alias("conditions")))
 
 
 def daily_extremes(payloads: DataFrame) -> DataFrame:
     """First elements of the daily min and max arrays for every parseable payload with a daily object."""
     parsed = parse_once(payloads.select("payload_id", "body"))
     daily_is_object = F.try_variant_get(F.col("_v"), "$.daily", "map<string,variant>").isNotNull()
-    return (
-        parsed.where(daily_is_object)
-        .select(
+    return drop_copies(
+        parsed.where(daily_is_object).select(
             "payload_id",
             daily_first(F.col("_v"), DAILY_MIN_KEY).alias("day_min_c"),
             daily_first(F.col("_v"), DAILY_MAX_KEY).alias("day_max_c"),
         )
-        .dropDuplicates(["payload_id"])
     )
 
 
 def stamp_utc(payloads: DataFrame) -> DataFrame:
     """UTC date and ``HH:MM:SS`` of each fetch, whatever the session time zone."""
     ts = F.col("fetched_at")
-    return (
-        payloads.select("payload_id", "fetched_at")
-        .dropDuplicates(["payload_id"])
-        .select("payload_id", "fetched_at", utc_date(ts).alias("date"), utc_time_text(ts).alias("time_utc"))
+    return drop_copies(payloads.select("payload_id", "fetched_at")).select(
+        "payload_id", "fetched_at", utc_date(ts).alias("date"), utc_time_text(ts).alias("time_utc")
     )
 
 

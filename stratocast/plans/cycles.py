@@ -240,8 +240,8 @@ def ingest_cycle(payloads: DataFrame, log_path: str, rejects_path: str) -> DataF
     """
     spark = payloads.sparkSession
     parsed = pay.with_parsed(payloads)
-    accepted = pay.flatten(parsed.where(F.col("reason").isNull())).select(*pay.FLAT_COLUMNS).dropDuplicates(["payload_id"])
-    rejected = parsed.where(F.col("reason").isNotNull()).select("payload_id", "location", "fetched_at", "reason").dropDuplicates(["payload_id"])
+    accepted = pay.drop_copies(pay.flatten(parsed.where(F.col("reason").isNull())).select(*pay.FLAT_COLUMNS))
+    rejected = pay.drop_copies(parsed.where(F.col("reason").isNotNull()).select("payload_id", "location", "fetched_at", "reason"))
     batch_dir = f"{log_path.rstrip('/')}_landed/batch-{uuid.uuid4().hex[:12]}"
     accepted.write.mode("errorifexists").parquet(batch_dir)
     landed = spark.read.parquet(batch_dir)

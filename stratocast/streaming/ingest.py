@@ -47,13 +47,10 @@ def stream_ingest(payload_stream: DataFrame, landed_path: str, rejects_path: str
     def handle(batch: DataFrame, epoch_id: int) -> None:
         spark = batch.sparkSession
         parsed = pay.with_parsed(batch).persist()
-        accepted = pay.flatten(parsed.where(F.col("reason").isNull())).select(*pay.FLAT_COLUMNS).dropDuplicates(["payload_id"])
-        rejected = (
-            parsed.where(F.col("reason").isNotNull())
-            .select("payload_id", "location", "fetched_at", "reason")
-            .dropDuplicates(["payload_id"])
-            .withColumn("date", utc_date(F.col("fetched_at")))
-        )
+        accepted = pay.drop_copies(pay.flatten(parsed.where(F.col("reason").isNull())).select(*pay.FLAT_COLUMNS))
+        rejected = pay.drop_copies(
+            parsed.where(F.col("reason").isNotNull()).select("payload_id", "location", "fetched_at", "reason")
+        ).withColumn("date", utc_date(F.col("fetched_at")))
         _new_only(spark, accepted, landed_path, "date").write.mode("append").parquet(landed_path)
         _new_only(spark, rejected, rejects_path, "date").write.mode("append").parquet(rejects_path)
         parsed.unpersist()
