@@ -54,7 +54,7 @@ def skill_vs_persistence(ledger: DataFrame, daily: DataFrame) -> DataFrame:
     )
 
 
-# Reference SQL (DuckDB) over views named after the tables, used to cross-check these plans.
+# Cross-check SQL (DuckDB) over views named after the tables, stating what these plans return.
 
 
 def _pairs_sql() -> str:

@@ -169,7 +169,7 @@ def ledger_duplicate_keys(ledger: DataFrame) -> DataFrame:
     return per_key.where(F.col("rows") > 1)
 
 
-# Reference SQL (DuckDB) over views named after the tables, used to cross-check these plans.
+# Cross-check SQL (DuckDB) over views named after the tables, stating what these plans return.
 
 
 def scored_ledger_sql(daily: str, ledger: str = "forecasts") -> str:

@@ -189,7 +189,7 @@ def daily_series_from_payloads(payloads: DataFrame) -> DataFrame:
     return daily.select(*[F.col(c) if c in ("location", "date") else F.col(f"_first.{c}").alias(c) for c in FLAT_COLUMNS])
 
 
-# Reference SQL (DuckDB) over views named after the tables, used to cross-check these plans.
+# Cross-check SQL (DuckDB) over views named after the tables, stating what these plans return.
 
 
 def _decode_sql(code: str) -> str:

@@ -128,7 +128,7 @@ def registry_coverage(locations: DataFrame, observations: DataFrame) -> DataFram
     )
 
 
-# Reference SQL (DuckDB) over views named after the tables, used to cross-check these plans.
+# Cross-check SQL (DuckDB) over views named after the tables, stating what these plans return.
 
 _ORDER_OF_RUNS_SQL = (
     "time_utc, temperature_c NULLS FIRST, feels_like_c NULLS FIRST, humidity_pct NULLS FIRST, "

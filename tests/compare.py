@@ -1,4 +1,4 @@
-"""Multiset comparison of a Spark result with DuckDB running the reference SQL."""
+"""Multiset comparison of a Spark result with DuckDB running the cross-check SQL."""
 
 from __future__ import annotations
 

@@ -1,4 +1,4 @@
-"""Every job with reference SQL returns the same multiset of rows as DuckDB on the same tables."""
+"""Every job with cross-check SQL returns the same multiset of rows as DuckDB on the same tables."""
 
 import pytest
 
@@ -10,10 +10,10 @@ JOBS = {name: getattr(jobs, name) for name in QUERIES if hasattr(jobs, name)}
 
 
 @pytest.mark.parametrize("name", sorted(JOBS))
-def test_matches_reference_sql(spark, sf001, name):
+def test_matches_cross_check_sql(spark, sf001, name):
     assert_same(JOBS[name](spark, sf001), sf001, QUERIES[name])
 
 
 @pytest.mark.parametrize("name", sorted(JOBS))
-def test_matches_reference_sql_on_odd_tables(spark, odd, name):
+def test_matches_cross_check_sql_on_odd_tables(spark, odd, name):
     assert_same(JOBS[name](spark, odd), odd, QUERIES[name])
