@@ -2,7 +2,8 @@
 
 Each micro-batch appends its daily candidates, then recomputes the ledger
 from the starting ledger and the daily series of everything seen so far, and
-saves it as a new snapshot. The ledger after the last batch is therefore the
+saves it as a new snapshot; forecasts are refitted only for the locations the
+batch touched. The ledger after the last batch is therefore the
 batch job's ledger over the same input, whatever the split or arrival order:
 an earliest reading that arrives late still decides, rows already scored in
 the starting ledger never change, and a replayed batch adds nothing.
@@ -10,13 +11,18 @@ the starting ledger never change, and a replayed batch adds nothing.
 
 from __future__ import annotations
 
+import datetime as dt
+import uuid
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stratocast.operators.forest import forest_forecasts, persistence_forecasts
-from stratocast.operators.ledger import score_forecasts
-from stratocast.plans.cycles import Forecaster, as_date, next_ledger_from_daily
+from stratocast.operators.ledger import extend_ledger, new_forecast_rows, score_forecasts, validate_new_rows
+from stratocast.plans.cycles import Forecaster, as_date, forecast_candidates
+from stratocast.schemas import LEDGER_SCHEMA
 from stratocast.sources import ledger_store
+from stratocast.sources.storage import exists, list_children
 from stratocast.streaming.runner import drain_foreach_batch
 from stratocast.streaming.series import append_daily_candidates, read_daily_series
 
@@ -41,18 +47,52 @@ def stream_forecast_cycle(
     checkpoint: str,
     forecaster: Forecaster = forest_forecasts,
 ) -> None:
-    """Score and forecast for a fixed ``as_of`` as readings arrive; one ledger snapshot per batch."""
+    """Score and forecast for a fixed ``as_of`` as readings arrive; one ledger snapshot per batch.
+
+    Only locations with rows in the batch can change their daily series, so
+    only they are refitted; every other location keeps the decision of the
+    previous batch (a forecast or none), read from that batch's saved new
+    rows. The due test reads the starting ledger, which never changes.
+    """
     as_of_d = as_date(as_of)
+    new_root = f"{store.rstrip('/')}/_new_rows"
+    tomorrow = as_of_d + dt.timedelta(days=1)
 
     def handle(batch: DataFrame, epoch_id: int) -> None:
         spark = batch.sparkSession
-        append_daily_candidates(batch.where(F.col("date") <= F.lit(as_of_d)), candidates_path)
+        recent = batch.where(F.col("date") <= F.lit(as_of_d)).persist()
+        append_daily_candidates(recent, candidates_path)
         daily = read_daily_series(spark, candidates_path)
-        _, _, ledger = next_ledger_from_daily(daily, starting_ledger, as_of_d, forecaster)
-        ledger_store.save_ledger(ledger, store)
+        scored = score_forecasts(starting_ledger, daily)
+        previous = _previous_new_rows(spark, new_root, epoch_id)
+        if previous is None:
+            new_rows = new_forecast_rows(forecaster(forecast_candidates(daily, scored, as_of_d)), as_of_d)
+        else:
+            touched = recent.select("location").distinct()
+            refitted = daily.join(touched, "location", "left_semi")
+            fresh = new_forecast_rows(forecaster(forecast_candidates(refitted, scored, as_of_d)), as_of_d)
+            new_rows = previous.join(touched, "location", "left_anti").unionByName(fresh)
+        path = f"{new_root}/epoch-{epoch_id:010d}-{uuid.uuid4().hex[:12]}"
+        new_rows.write.mode("errorifexists").parquet(path)
+        new_rows = spark.read.schema(LEDGER_SCHEMA).parquet(path)
+        validate_new_rows(scored, new_rows, [tomorrow])
+        ledger_store.save_ledger(extend_ledger(scored, new_rows), store)
+        recent.unpersist()
 
     drain_foreach_batch(observation_stream, handle, checkpoint)
 
 
+def _previous_new_rows(spark, new_root: str, epoch_id: int) -> DataFrame | None:
+    """New rows saved by the latest complete batch before ``epoch_id``; None before the first."""
+    best = None
+    for name in list_children(spark, new_root):
+        if not name.startswith("epoch-"):
+            continue
+        epoch = int(name.split("-")[1])
+        if epoch < epoch_id and exists(spark, f"{new_root}/{name}/_SUCCESS") and (best is None or epoch > best[0]):
+            best = (epoch, name)
+    return None if best is None else spark.read.schema(LEDGER_SCHEMA).parquet(f"{new_root}/{best[1]}")
+
+
 def stream_persistence_cycle(observation_stream, starting_ledger, as_of, store, candidates_path, checkpoint) -> None:
     stream_forecast_cycle(observation_stream, starting_ledger, as_of, store, candidates_path, checkpoint, persistence_forecasts)

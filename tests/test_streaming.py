@@ -103,3 +103,20 @@ def test_stream_scoring_and_persistence_cycle(spark, small):
     root = _run_in_two_stops(spark, "observations", obs, cycle)
     batch = cycles.persistence_forecast_cycle(obs, start, AS_OF, work_dir(spark, "test-batch-cycle")).ledger
     _same(ledger_store.read_ledger(spark, f"{root}/ledger"), batch)
+
+
+def test_stream_forest_cycle_refits_only_touched_locations(spark, small):
+    from stratocast.operators.forest import forest_forecasts
+
+    obs = read_table(spark, small, "observations")
+    start = read_table(spark, small, "forecasts").where(F.col("target_date") < F.lit("2025-12-20"))
+    as_of = "2025-12-20"
+
+    def cycle(s, r):
+        stream_ledger.stream_forecast_cycle(s, start, as_of, f"{r}/ledger", f"{r}/cand", f"{r}/ck", forest_forecasts)
+
+    root = _run_in_two_stops(spark, "observations", obs, cycle)
+    streamed = ledger_store.read_ledger(spark, f"{root}/ledger")
+    batch = cycles.forecast_cycle(obs, start, as_of, work_dir(spark, "test-batch-forest")).ledger
+    _same(streamed, batch)
+    assert streamed.where(F.col("predicted_on") == F.lit(as_of)).count() > 0
