@@ -196,14 +196,18 @@ def eligibility_timeline(daily: DataFrame) -> DataFrame:
 
 
 def condition_vocabulary(daily: DataFrame) -> DataFrame:
-    """Per location, its distinct non-null conditions, numbered in code-point order of the text."""
-    distinct = daily.where(F.col("conditions").isNotNull()).select("location", "conditions").distinct()
-    w = Window.partitionBy("location").orderBy("conditions")
-    return distinct.select(
+    """Per location, its distinct non-null conditions, numbered in code-point order of the text.
+
+    One grouped aggregate collects each location's set (a few dozen texts at
+    most), sorted in binary order, which is code-point order for UTF-8.
+    """
+    sets = daily.groupBy("location").agg(F.sort_array(F.collect_set("conditions")).alias("_vocab"))
+    numbered = sets.select("location", F.posexplode("_vocab").alias("_pos", "condition"))
+    return numbered.select(
         "location",
-        F.row_number().over(w).cast("int").alias("position"),
-        F.col("conditions").alias("condition"),
-        F.concat(F.lit("cond_"), F.col("conditions")).alias("column_name"),
+        (F.col("_pos") + 1).cast("int").alias("position"),
+        "condition",
+        F.concat(F.lit("cond_"), F.col("condition")).alias("column_name"),
     )
 
 
