@@ -219,6 +219,10 @@ def forecast_error_by_condition(spark, tables_dir):
     return ledger.forecast_error_by_condition(_ledger(spark, tables_dir), _daily(spark, tables_dir))
 
 
+def forecast_bias_by_location(spark, tables_dir):
+    return ledger.forecast_bias_by_location(_ledger(spark, tables_dir))
+
+
 def ledger_duplicate_keys(spark, tables_dir):
     return ledger.ledger_duplicate_keys(_ledger(spark, tables_dir))
 

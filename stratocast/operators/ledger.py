@@ -156,6 +156,21 @@ def forecast_error_by_condition(ledger: DataFrame, daily: DataFrame) -> DataFram
     )
 
 
+def forecast_bias_by_location(ledger: DataFrame) -> DataFrame:
+    """Mean signed error (forecast minus actual) per location over rows with both values.
+
+    A bias far from zero next to a small spread means the model runs warm or
+    cold at that place rather than being noisy.
+    """
+    both = ledger.where(F.col("predicted_temp_c").isNotNull() & F.col("actual_temp_c").isNotNull())
+    error = F.col("predicted_temp_c") - F.col("actual_temp_c")
+    return both.groupBy("location").agg(
+        F.avg(error).alias("bias"),
+        F.stddev_samp(error).alias("error_stddev"),
+        F.count(F.lit(1)).alias("scored"),
+    )
+
+
 def ledger_duplicate_keys(ledger: DataFrame) -> DataFrame:
     """Forecast keys held by more than one row, with how many distinct rows they carry.
 
@@ -210,6 +225,10 @@ FORECAST_ERROR_BY_CONDITION_SQL = f"""
 SELECT d.conditions AS condition, avg(f.abs_error_c) AS mae, count(*) AS scored, count(DISTINCT f.location) AS locations
 FROM forecasts f JOIN {_daily()} d ON f.location = d.location AND f.target_date = d.date
 WHERE f.abs_error_c IS NOT NULL AND d.conditions IS NOT NULL GROUP BY d.conditions"""
+FORECAST_BIAS_BY_LOCATION_SQL = """
+SELECT location, avg(predicted_temp_c - actual_temp_c) AS bias, stddev_samp(predicted_temp_c - actual_temp_c) AS error_stddev,
+       count(*) AS scored
+FROM forecasts WHERE predicted_temp_c IS NOT NULL AND actual_temp_c IS NOT NULL GROUP BY location"""
 LOCATIONS_DUE_SQL = """
 SELECT DISTINCT location FROM observations WHERE date <= DATE '2025-12-31'
   AND location NOT IN (SELECT location FROM forecasts WHERE target_date = DATE '2026-01-01')"""

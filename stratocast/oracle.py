@@ -46,6 +46,7 @@ QUERIES: dict[str, str] = {
     "accuracy_after_scoring": ledger.ACCURACY_AFTER_SCORING_SQL,
     "ledger_duplicate_keys": ledger.LEDGER_DUPLICATE_KEYS_SQL,
     "forecast_error_by_condition": ledger.FORECAST_ERROR_BY_CONDITION_SQL,
+    "forecast_bias_by_location": ledger.FORECAST_BIAS_BY_LOCATION_SQL,
     "persistence_mae": baseline.PERSISTENCE_MAE_SQL,
     "skill_vs_persistence": baseline.SKILL_VS_PERSISTENCE_SQL,
     "dedupe_payloads": payloads.DEDUPE_PAYLOADS_SQL,

@@ -122,3 +122,10 @@ def test_error_by_condition_of_the_target_day(spark):
     rows = [("Alpha, North", D0, D0 + DAY, 1.0, 2.0, 1.0), ("Alpha, North", D0, D0 + DAY, 1.0, 4.0, 3.0), ("Alpha, North", D0, D0 + 2 * DAY, 1.0, 2.0, 1.0)]
     out = [(r.condition, r.mae, r.scored, r.locations) for r in led.forecast_error_by_condition(ledger(spark, rows), daily).collect()]
     assert out == [("Fog", 2.0, 2, 1)]
+
+
+def test_bias_separates_warm_runs_from_noise(spark):
+    rows = [("A, x", D0, D0 + DAY, 12.0, 10.0, 2.0), ("A, x", D0, D0 + 2 * DAY, 13.0, 11.0, 2.0), ("B, y", D0, D0 + DAY, 9.0, 10.0, 1.0), ("B, y", D0, D0 + 2 * DAY, 11.0, 10.0, 1.0), ("B, y", D0, D0 + 3 * DAY, 11.0, None, None)]
+    out = {r.location: (r.bias, r.error_stddev, r.scored) for r in led.forecast_bias_by_location(ledger(spark, rows)).collect()}
+    assert out["A, x"] == (2.0, 0.0, 2)
+    assert out["B, y"][0] == 0.0 and out["B, y"][1] == pytest.approx(2 ** 0.5) and out["B, y"][2] == 2

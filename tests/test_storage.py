@@ -11,6 +11,7 @@ from tests.rows import D0, ledger, obs, observations
 
 
 def test_history_csv_round_trip_keeps_awkward_names(spark):
+    # Made-up place names for the test: quotes, apostrophes, non-ASCII letters, a line break, a long name.
     rows = [
         obs(D0, location='Quay "Old" Town, North'),
         obs(D0, location="O'Brien's Rest, Ærø"),
