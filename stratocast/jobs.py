@@ -311,7 +311,7 @@ def daily_cycle(spark, tables_dir, as_of=AS_OF, out_dir: str | None = None):
     beside it.
     """
     out = out_dir or work_dir(spark, "daily_cycle")
-    cycles.ingest_cycle(_payloads(spark, tables_dir), f"{out}/ingested", f"{out}/rejects")
+    cycles.ingest_cycle(_payloads(spark, tables_dir), f"{out}/ingested", f"{out}/rejects", existing_log=_obs(spark, tables_dir))
     log = _obs(spark, tables_dir).unionByName(read_log(spark, f"{out}/ingested"))
     result = cycles.forecast_cycle(log, _ledger(spark, tables_dir), cycles.as_date(as_of), f"{out}/ledger")
     temperature, forecast = cycles.trend_tables(log, result.ledger)

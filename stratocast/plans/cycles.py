@@ -231,16 +231,37 @@ def _mark_replayed(spark, store: str, day: dt.date, version: int) -> None:
     path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).mkdirs(path)
 
 
-def ingest_cycle(payloads: DataFrame, log_path: str, rejects_path: str) -> DataFrame:
+def not_yet_logged(rows: DataFrame, log: DataFrame) -> DataFrame:
+    """Rows with no exact copy (all 11 log columns, nulls equal) already in ``log``.
+
+    Only log rows within the rows' date range are compared; that filter
+    reaches the log's scan, so a day's ingest does not read all history.
+    """
+    bounds = rows.agg(F.min("date").alias("lo"), F.max("date").alias("hi")).first()
+    if bounds["lo"] is None:
+        return rows
+    existing = log.where(F.col("date").between(F.lit(bounds["lo"]), F.lit(bounds["hi"]))).select(*OBSERVATION_COLUMNS).distinct()
+    same = [rows[c].eqNullSafe(existing[c]) for c in OBSERVATION_COLUMNS]
+    condition = same[0]
+    for clause in same[1:]:
+        condition = condition & clause
+    return rows.join(existing, condition, "left_anti")
+
+
+def ingest_cycle(payloads: DataFrame, log_path: str, rejects_path: str, existing_log: DataFrame | None = None) -> DataFrame:
     """Validate landed payloads, append accepted rows to the log and set rejects aside.
 
-    Returns the appended rows with their ``payload_id``, read back from what
-    was written, which is also what the run reports (location, temperature
-    and conditions per row).
+    With ``existing_log``, rows already logged exactly are skipped, so running
+    the ingest again over the same landing appends nothing. Returns the
+    appended rows with their ``payload_id``, read back from what was written,
+    which is also what the run reports (location, temperature and conditions
+    per row).
     """
     spark = payloads.sparkSession
     parsed = pay.with_parsed(payloads)
     accepted = pay.drop_copies(pay.flatten(parsed.where(F.col("reason").isNull())).select(*pay.FLAT_COLUMNS))
+    if existing_log is not None:
+        accepted = not_yet_logged(accepted, existing_log)
     rejected = pay.drop_copies(parsed.where(F.col("reason").isNotNull()).select("payload_id", "location", "fetched_at", "reason"))
     batch_dir = f"{log_path.rstrip('/')}_landed/batch-{uuid.uuid4().hex[:12]}"
     accepted.write.mode("errorifexists").parquet(batch_dir)

@@ -87,3 +87,16 @@ def test_forest_cycle_differs_from_persistence_only_in_new_values(spark, sf001):
     for r in new:
         lo, hi = bounds[r.location]
         assert math.floor(lo * 100) / 100 - 1e-9 <= r.predicted_temp_c <= math.ceil(hi * 100) / 100 + 1e-9
+
+
+def test_ingest_skips_rows_already_logged(spark):
+    from stratocast.sources.log import read_log
+    from tests.rows import payloads
+    from tests.test_payloads import _body, _row
+
+    landing = payloads(spark, [_row(1, _body()), _row(2, _body(current__temperature_2m=5.0))])
+    out = work_dir(spark, "test-ingest")
+    first = cycles.ingest_cycle(landing, f"{out}/log", f"{out}/rejects")
+    assert first.count() == 2
+    again = cycles.ingest_cycle(landing, f"{out}/log", f"{out}/rejects", existing_log=read_log(spark, f"{out}/log"))
+    assert again.count() == 0 and read_log(spark, f"{out}/log").count() == 2

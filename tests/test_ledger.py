@@ -129,3 +129,4 @@ def test_bias_separates_warm_runs_from_noise(spark):
     out = {r.location: (r.bias, r.error_stddev, r.scored) for r in led.forecast_bias_by_location(ledger(spark, rows)).collect()}
     assert out["A, x"] == (2.0, 0.0, 2)
     assert out["B, y"][0] == 0.0 and out["B, y"][1] == pytest.approx(2 ** 0.5) and out["B, y"][2] == 2
+
