@@ -1,14 +1,16 @@
 """The pipeline's cycles: ingest landed payloads, score and forecast, rebuild trends.
 
-The forecast cycle is one Spark plan per run:
-
-1. the log up to ``as_of`` is reduced to one reading per location and day
-   (hash-partitioned on location and date, combined map-side);
-2. pending ledger rows are scored against it;
-3. features, gates and the due test are computed on the daily series,
-   partitioned by location, and only due, eligible locations reach the model;
-4. the model runs per location and the new rows join the scored ledger, which
-   is written once as a new snapshot, so the model is never evaluated twice.
+A forecast run:
+
+1. reduces the log up to ``as_of`` to one reading per location and day
+   (hash-partitioned on location and date, combined map-side) and writes it
+   beside the ledger snapshots, because scoring and the features both read it;
+2. scores pending ledger rows against it;
+3. computes features, gates and the due test on the daily series,
+   partitioned by location, so only due, eligible locations reach the model;
+4. runs the model per location and writes its rows once, checks their keys
+   against the ledger, and saves scored ledger plus new rows as a new
+   snapshot; the model is never evaluated twice.
 """
 
 from __future__ import annotations
