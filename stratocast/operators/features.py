@@ -78,8 +78,22 @@ def next_reading_target(daily: DataFrame) -> DataFrame:
     return daily.select("location", "date", target_column().alias("target"))
 
 
+def missing_readings(df: DataFrame) -> list[str]:
+    """Reading columns the model needs that ``df`` does not have."""
+    return [c for c in READING_COLUMNS if c not in df.columns]
+
+
 def with_features(daily: DataFrame) -> DataFrame:
-    """Add the 17 base features and ``target`` to every daily row; no row is dropped."""
+    """Add the 17 base features and ``target`` to every daily row; no row is dropped.
+
+    A reading column the series lacks is added as nulls, so the features
+    still compute, and ``_readings_present`` records the absence for
+    ``with_gates``, which then refuses every location.
+    """
+    absent = missing_readings(daily)
+    if absent:
+        daily = daily.withColumns({c: F.lit(None).cast("double") for c in absent})
+    daily = daily.withColumn("_readings_present", F.lit(not absent))
     d = F.col("date")
     cols: dict[str, Column] = {"doy_sin": doy_sin(d), "doy_cos": doy_cos(d)}
     cols.update(lag_columns())
@@ -118,6 +132,7 @@ def with_gates(features: DataFrame) -> DataFrame:
     """
     w = series_window()
     whole = w.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    columns_present = F.col("_readings_present") if "_readings_present" in features.columns else F.lit(not missing_readings(features))
     return features.withColumns(
         {
             "days": F.count(F.lit(1)).over(whole),
@@ -125,13 +140,15 @@ def with_gates(features: DataFrame) -> DataFrame:
             "is_latest": F.lead(F.col("date"), 1).over(w).isNull(),
             "latest_complete": F.last(complete_features()).over(whole),
         }
-    ).withColumn("status", gate_status(F.col("days"), F.col("training"), F.col("latest_complete")))
+    ).withColumn("status", gate_status(F.col("days"), F.col("training"), F.col("latest_complete"), columns_present))
 
 
-def gate_status(days: Column, training: Column, complete: Column) -> Column:
+def gate_status(days: Column, training: Column, complete: Column, columns_present: Column | None = None) -> Column:
     """The first gate that fails, else ``eligible``. Fewer than 13 days never pass."""
+    present = F.lit(True) if columns_present is None else columns_present
     return (
         F.when(days < MIN_HISTORY_DAYS, F.lit("too_little_history"))
+        .when(~present, F.lit("missing_columns"))
         .when(training < MIN_TRAINING_ROWS, F.lit("too_few_training_rows"))
         .when(~complete, F.lit("latest_row_incomplete"))
         .otherwise(F.lit("eligible"))

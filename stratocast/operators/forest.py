@@ -196,9 +196,12 @@ def forest_forecasts(features: DataFrame) -> DataFrame:
     """``(location, predicted_temp_c)`` for every location of ``features`` that passes the gates.
 
     ``features`` holds whole locations (all their daily rows with features and
-    ``target``, plus ``conditions``). Rows cross to Python through Arrow only
+    ``target``, plus ``conditions`` when logged; without it the forest has no
+    indicator columns). Rows cross to Python through Arrow only
     here; grouping reuses the location partitioning of the feature windows.
     """
+    if "conditions" not in features.columns:
+        features = features.withColumn("conditions", F.lit(None).cast("string"))
     return features.select(*FOREST_INPUT_COLUMNS).groupBy("location").applyInPandas(_forecast_group, FORECAST_SCHEMA)
 
 

@@ -114,3 +114,15 @@ def test_eligibility_timeline_matches_day_by_day_gates(spark):
     assert timeline["Alpha, North"].first_eligible_on == first["Alpha, North"]
     assert timeline["Alpha, North"].enough_history_on == D0 + dt.timedelta(days=9)
     assert timeline["Short, x"].enough_history_on is None and "Short, x" not in first
+
+
+def test_missing_reading_column_refuses_and_missing_conditions_still_forecasts(spark):
+    from stratocast.operators.forest import forest_forecasts
+
+    daily = first_reading_per_day(observations(spark, series_rows([float(i % 5) for i in range(20)])))
+    no_humidity = features.with_gates(features.with_features(daily.drop("humidity_pct")))
+    assert {r.status for r in no_humidity.collect()} == {"missing_columns"}
+    short = features.with_gates(features.with_features(daily.drop("humidity_pct").where(daily.date < D0 + dt.timedelta(days=5))))
+    assert {r.status for r in short.collect()} == {"too_little_history"}
+    no_conditions = features.with_gates(features.with_features(daily.drop("conditions")))
+    assert forest_forecasts(no_conditions.where("status = 'eligible'")).count() == 1
