@@ -41,6 +41,7 @@ def has_path(v: Column, path: str) -> Column:
 
 
 def current_reading(v: Column, key: str, type_: str = "double") -> Column:
+    """A ``current`` reading of the parsed body as ``type_``; NULL when absent or JSON null."""
     return F.try_variant_get(v, f"$.current.{key}", type_)
 
 
@@ -50,10 +51,12 @@ def daily_first(v: Column, key: str) -> Column:
 
 
 def daily_size(v: Column, key: str) -> Column:
+    """Length of a daily array; NULL when absent or not an array."""
     return F.array_size(F.try_variant_get(v, f"$.daily.{key}", "array<variant>"))
 
 
 def required_paths() -> list[str]:
+    """Paths a usable payload must carry: six current readings and two daily arrays."""
     return [f"$.current.{k}" for k in (*CURRENT_KEYS.values(), CODE_KEY)] + [
         f"$.daily.{DAILY_MIN_KEY}",
         f"$.daily.{DAILY_MAX_KEY}",

@@ -35,6 +35,7 @@ def utc_time_text(ts: Column) -> Column:
 
 
 def day_of_year(d: Column) -> Column:
+    """Day of the year, 1 for 1 January."""
     return F.dayofyear(d)
 
 

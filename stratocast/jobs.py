@@ -51,50 +51,62 @@ def _payloads(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def first_reading_per_day(spark, tables_dir):
+    """One log row per location and day: the day's earliest run."""
     return _daily(spark, tables_dir)
 
 
 def dropped_repeat_readings(spark, tables_dir):
+    """Log rows the daily reduction discards (later runs and extra copies), for auditing."""
     return series.dropped_repeat_readings(_obs(spark, tables_dir))
 
 
 def temperature_lags(spark, tables_dir):
+    """Temperatures 1, 2, 3, 5 and 7 daily rows back per location."""
     return features.temperature_lags(_daily(spark, tables_dir))
 
 
 def rolling_means(spark, tables_dir):
+    """Means of the previous 3 and 7 daily temperatures, null unless the window is full."""
     return features.rolling_means(_daily(spark, tables_dir))
 
 
 def rolling_stddev(spark, tables_dir):
+    """Sample standard deviation of the previous 7 daily temperatures, null unless full."""
     return features.rolling_stddev(_daily(spark, tables_dir))
 
 
 def next_reading_target(spark, tables_dir):
+    """The next daily row's temperature: what the model learns to forecast."""
     return features.next_reading_target(_daily(spark, tables_dir))
 
 
 def seasonal_encoding(spark, tables_dir):
+    """Day of year of every logged date, with its sine and cosine."""
     return features.seasonal_encoding(_obs(spark, tables_dir).select("date").distinct())
 
 
 def condition_vocabulary(spark, tables_dir):
+    """Each location's sorted condition texts, which name its indicator columns."""
     return features.condition_vocabulary(_daily(spark, tables_dir))
 
 
 def one_hot_conditions(spark, tables_dir):
+    """One 0/1 indicator per daily row and condition of the location's vocabulary."""
     return features.one_hot_conditions(_daily(spark, tables_dir))
 
 
 def feature_table(spark, tables_dir):
+    """The 17 base features and the next-day target of every daily row."""
     return features.feature_table(_daily(spark, tables_dir))
 
 
 def training_rows(spark, tables_dir):
+    """Daily rows with every base feature and the target present."""
     return features.training_rows(features.feature_table(_daily(spark, tables_dir)))
 
 
 def latest_feature_row(spark, tables_dir):
+    """Each location's last daily row with its features and whether they are complete."""
     return features.latest_feature_row(features.feature_table(_daily(spark, tables_dir)))
 
 
@@ -105,10 +117,12 @@ def todays_model_inputs(spark, tables_dir, as_of=AS_OF):
 
 
 def eligibility_timeline(spark, tables_dir):
+    """Per location, the first day each forecast gate would pass."""
     return features.eligibility_timeline(_daily(spark, tables_dir))
 
 
 def forecast_eligibility(spark, tables_dir, as_of=AS_OF):
+    """Per location, whether a forecast can be made as of ``as_of``, else the first failing gate."""
     return features.forecast_eligibility(features.feature_table(_daily(spark, tables_dir, as_of)))
 
 
@@ -127,18 +141,22 @@ def forest_forecast(spark, tables_dir, as_of=AS_OF):
 
 
 def location_history_summary(spark, tables_dir):
+    """Per location: first and last day, span, runs, logged, multi-run and missing days."""
     return series.location_history_summary(_obs(spark, tables_dir))
 
 
 def stale_locations(spark, tables_dir, as_of=AS_OF):
+    """Locations whose latest reading is older than ``as_of``, and by how many days."""
     return series.stale_locations(_obs(spark, tables_dir), cycles.as_date(as_of))
 
 
 def registry_coverage(spark, tables_dir):
+    """Places registered but never logged, and places logged but no longer registered."""
     return series.registry_coverage(read_table(spark, tables_dir, "locations"), _obs(spark, tables_dir))
 
 
 def ordered_series(spark, tables_dir):
+    """Each location's raw temperatures numbered in time order."""
     return series.ordered_series(_obs(spark, tables_dir))
 
 
@@ -146,26 +164,32 @@ def ordered_series(spark, tables_dir):
 
 
 def span_resolution(spark, tables_dir):
+    """The log's date span and the trend resolution it implies."""
     return trends.span_resolution(_obs(spark, tables_dir))
 
 
 def forecast_span_resolution(spark, tables_dir):
+    """The span of scored target dates and the resolution of the forecast trend."""
     return trends.span_resolution(ledger.scored_forecasts(_ledger(spark, tables_dir)), "target_date")
 
 
 def weekly_means(spark, tables_dir):
+    """Mean raw temperature per location and Monday-to-Sunday week, labelled by Sunday."""
     return trends.weekly_means(_obs(spark, tables_dir))
 
 
 def monthly_means(spark, tables_dir):
+    """Mean raw temperature per location and calendar month, labelled by its first day."""
     return trends.monthly_means(_obs(spark, tables_dir))
 
 
 def temperature_trend(spark, tables_dir):
+    """The temperature trend table at the resolution the log's span implies."""
     return trends.temperature_trend(_obs(spark, tables_dir))
 
 
 def forecast_vs_actual_trend(spark, tables_dir):
+    """Predicted and actual series of scored forecasts at the resolution of their span."""
     return trends.forecast_vs_actual_trend(_ledger(spark, tables_dir))
 
 
@@ -173,18 +197,22 @@ def forecast_vs_actual_trend(spark, tables_dir):
 
 
 def pending_forecasts(spark, tables_dir):
+    """Ledger rows still waiting for an actual temperature."""
     return ledger.pending_forecasts(_ledger(spark, tables_dir))
 
 
 def scored_forecasts(spark, tables_dir):
+    """Ledger rows that have an actual temperature."""
     return ledger.scored_forecasts(_ledger(spark, tables_dir))
 
 
 def score_forecasts(spark, tables_dir):
+    """The ledger with pending rows scored against the daily series."""
     return ledger.score_forecasts(_ledger(spark, tables_dir), _daily(spark, tables_dir))
 
 
 def locations_due(spark, tables_dir, as_of=AS_OF):
+    """Logged locations without a forecast for the day after ``as_of``."""
     return ledger.locations_due(_obs(spark, tables_dir), _ledger(spark, tables_dir), cycles.as_date(as_of))
 
 
@@ -196,42 +224,52 @@ def new_forecast_rows(spark, tables_dir, as_of=AS_OF):
 
 
 def extend_ledger(spark, tables_dir, as_of=AS_OF):
+    """The ledger plus the day's persistence-valued new rows."""
     return ledger.extend_ledger(_ledger(spark, tables_dir), new_forecast_rows(spark, tables_dir, as_of))
 
 
 def absolute_error(spark, tables_dir):
+    """Absolute error, recomputed to hundredths, of every row with both values."""
     return ledger.absolute_error(_ledger(spark, tables_dir))
 
 
 def mae_by_location(spark, tables_dir):
+    """Mean absolute error and count of scored rows per location."""
     return ledger.mae_by_location(_ledger(spark, tables_dir))
 
 
 def mae_overall(spark, tables_dir):
+    """One pooled mean absolute error over scored rows."""
     return ledger.mae_overall(_ledger(spark, tables_dir))
 
 
 def accuracy_after_scoring(spark, tables_dir):
+    """Per-location mean absolute error after scoring the ledger against the log."""
     return ledger.mae_by_location(score_forecasts(spark, tables_dir))
 
 
 def forecast_error_by_condition(spark, tables_dir):
+    """Mean absolute error by the condition logged on the target day."""
     return ledger.forecast_error_by_condition(_ledger(spark, tables_dir), _daily(spark, tables_dir))
 
 
 def forecast_bias_by_location(spark, tables_dir):
+    """Mean signed forecast error and its spread per location."""
     return ledger.forecast_bias_by_location(_ledger(spark, tables_dir))
 
 
 def ledger_duplicate_keys(spark, tables_dir):
+    """Forecast keys held by more than one ledger row."""
     return ledger.ledger_duplicate_keys(_ledger(spark, tables_dir))
 
 
 def persistence_mae(spark, tables_dir):
+    """Per location, the error of forecasting tomorrow as today's first reading."""
     return baseline.persistence_mae(_daily(spark, tables_dir))
 
 
 def skill_vs_persistence(spark, tables_dir):
+    """Model error against persistence error on the same target days, per location."""
     return baseline.skill_vs_persistence(_ledger(spark, tables_dir), _daily(spark, tables_dir))
 
 
@@ -239,38 +277,47 @@ def skill_vs_persistence(spark, tables_dir):
 
 
 def dedupe_payloads(spark, tables_dir):
+    """Landed payloads with re-delivered copies dropped."""
     return payloads.dedupe_payloads(_payloads(spark, tables_dir))
 
 
 def flatten_payloads(spark, tables_dir):
+    """Accepted payloads as log rows, one per landed row."""
     return payloads.flatten_payloads(_payloads(spark, tables_dir))
 
 
 def reject_bad_payloads(spark, tables_dir):
+    """Rejected payloads with the first rule each fails."""
     return payloads.reject_bad_payloads(_payloads(spark, tables_dir))
 
 
 def reject_reason_counts(spark, tables_dir):
+    """Rejected payload ids per location and reason."""
     return payloads.reject_reason_counts(_payloads(spark, tables_dir))
 
 
 def latest_reading_per_location(spark, tables_dir):
+    """Each location's most recently fetched accepted reading."""
     return payloads.latest_reading_per_location(_payloads(spark, tables_dir))
 
 
 def decode_conditions(spark, tables_dir):
+    """Weather code and description of every parseable payload carrying one."""
     return payloads.decode_payload_conditions(_payloads(spark, tables_dir))
 
 
 def daily_extremes(spark, tables_dir):
+    """The current local day's minimum and maximum from each payload's daily arrays."""
     return payloads.daily_extremes(_payloads(spark, tables_dir))
 
 
 def stamp_utc(spark, tables_dir):
+    """UTC date and time of day of every fetch."""
     return payloads.stamp_utc(_payloads(spark, tables_dir))
 
 
 def daily_series_from_payloads(spark, tables_dir):
+    """The one-reading-per-day series built straight from accepted payloads."""
     return payloads.daily_series_from_payloads(_payloads(spark, tables_dir))
 
 
@@ -290,16 +337,19 @@ def forecast_cycle(spark, tables_dir, as_of=AS_OF, store: str | None = None):
 
 
 def persistence_forecast_cycle(spark, tables_dir, as_of=AS_OF, store: str | None = None):
+    """One forecast run with persistence in place of the forest; returns the saved ledger."""
     store = store or work_dir(spark, "persistence_forecast_cycle")
     return cycles.persistence_forecast_cycle(_obs(spark, tables_dir), _ledger(spark, tables_dir), cycles.as_date(as_of), store).ledger
 
 
 def backfill_persistence_ledger(spark, tables_dir, start=REPLAY_START, end=REPLAY_END, store: str | None = None):
+    """Persistence forecast runs for every day of a range; returns the final ledger."""
     store = store or work_dir(spark, "backfill_persistence_ledger")
     return cycles.replay_cycles(_obs(spark, tables_dir), _ledger(spark, tables_dir), start, end, store, persistence_forecasts)
 
 
 def replay_forecast_cycles(spark, tables_dir, start=REPLAY_START, end=REPLAY_END, store: str | None = None):
+    """Forest forecast runs for every day of a range; returns the final ledger."""
     store = store or work_dir(spark, "replay_forecast_cycles")
     return cycles.replay_cycles(_obs(spark, tables_dir), _ledger(spark, tables_dir), start, end, store, forest_forecasts)
 
@@ -331,6 +381,7 @@ def _stream_dirs(spark, name: str) -> tuple[str, str]:
 
 
 def stream_ingest(spark, tables_dir):
+    """Landed payloads streamed into the landed log; returns the rows appended."""
     from stratocast.streaming.ingest import read_landed, stream_ingest as run
 
     root, checkpoint = _stream_dirs(spark, "stream_ingest")
@@ -339,6 +390,7 @@ def stream_ingest(spark, tables_dir):
 
 
 def stream_reject_counts(spark, tables_dir):
+    """Running reject counts kept by a stream; returns the final counts."""
     from stratocast.streaming.ingest import read_reject_counts, stream_reject_counts as run
 
     root, checkpoint = _stream_dirs(spark, "stream_reject_counts")
@@ -347,6 +399,7 @@ def stream_reject_counts(spark, tables_dir):
 
 
 def stream_latest_reading(spark, tables_dir):
+    """Latest accepted reading per location kept by a stream."""
     from stratocast.streaming.ingest import read_latest_reading, stream_latest_reading as run
 
     root, checkpoint = _stream_dirs(spark, "stream_latest_reading")
@@ -355,6 +408,7 @@ def stream_latest_reading(spark, tables_dir):
 
 
 def stream_daily_series(spark, tables_dir):
+    """The daily series kept by a stream of log rows."""
     from stratocast.streaming.series import read_daily_series, stream_daily_series as run
 
     root, checkpoint = _stream_dirs(spark, "stream_daily_series")
@@ -363,6 +417,7 @@ def stream_daily_series(spark, tables_dir):
 
 
 def stream_weekly_means(spark, tables_dir):
+    """Weekly means kept by a stream of log rows."""
     from stratocast.streaming.series import read_weekly_means, stream_weekly_means as run
 
     root, checkpoint = _stream_dirs(spark, "stream_weekly_means")
@@ -371,6 +426,7 @@ def stream_weekly_means(spark, tables_dir):
 
 
 def stream_score_forecasts(spark, tables_dir):
+    """The starting ledger kept scored by a stream of log rows."""
     from stratocast.streaming.ledger import stream_score_forecasts as run
 
     root, checkpoint = _stream_dirs(spark, "stream_score_forecasts")
@@ -379,6 +435,7 @@ def stream_score_forecasts(spark, tables_dir):
 
 
 def stream_forecast_cycle(spark, tables_dir, as_of=AS_OF):
+    """The forest forecast cycle kept current by a stream of log rows."""
     from stratocast.streaming.ledger import stream_forecast_cycle as run
 
     root, checkpoint = _stream_dirs(spark, "stream_forecast_cycle")
@@ -387,6 +444,7 @@ def stream_forecast_cycle(spark, tables_dir, as_of=AS_OF):
 
 
 def stream_persistence_cycle(spark, tables_dir, as_of=AS_OF):
+    """The persistence forecast cycle kept current by a stream of log rows."""
     from stratocast.streaming.ledger import stream_persistence_cycle as run
 
     root, checkpoint = _stream_dirs(spark, "stream_persistence_cycle")

@@ -28,6 +28,7 @@ FEATURE_TABLE_COLUMNS = ["location", "date", *BASE_FEATURE_COLUMNS, "target"]
 
 
 def series_window(key: str = "location", time: str = "date") -> Window:
+    """The window every feature shares: a location's daily rows in date order."""
     return Window.partitionBy(key).orderBy(time)
 
 
@@ -38,11 +39,13 @@ def _full_frame(value: Column, n: int, agg) -> Column:
 
 
 def lag_columns(temperature: str = "temperature_c") -> dict[str, Column]:
+    """``lag_n`` columns: the temperature ``n`` daily rows back."""
     t = F.col(temperature)
     return {f"lag_{n}": F.lag(t, n).over(series_window()) for n in LAGS}
 
 
 def rolling_columns(temperature: str = "temperature_c") -> dict[str, Column]:
+    """Rolling means over 3 and 7 previous rows and the 7-row sample deviation, null unless full."""
     t = F.col(temperature)
     cols = {f"rolling_mean_{n}": _full_frame(t, n, F.avg) for n in ROLLING_MEAN_WINDOWS}
     cols[f"rolling_std_{ROLLING_STD_WINDOW}"] = _full_frame(t, ROLLING_STD_WINDOW, F.stddev_samp)
@@ -61,20 +64,24 @@ def seasonal_encoding(dates: DataFrame) -> DataFrame:
 
 
 def temperature_lags(daily: DataFrame) -> DataFrame:
+    """Per daily row, its temperature and the temperatures 1, 2, 3, 5 and 7 rows back."""
     return daily.select("location", "date", "temperature_c", *[c.alias(n) for n, c in lag_columns().items()])
 
 
 def rolling_means(daily: DataFrame) -> DataFrame:
+    """Per daily row, the means of the previous 3 and 7 temperatures."""
     cols = rolling_columns()
     return daily.select("location", "date", *[cols[f"rolling_mean_{n}"].alias(f"rolling_mean_{n}") for n in ROLLING_MEAN_WINDOWS])
 
 
 def rolling_stddev(daily: DataFrame) -> DataFrame:
+    """Per daily row, the sample deviation of the previous 7 temperatures."""
     name = f"rolling_std_{ROLLING_STD_WINDOW}"
     return daily.select("location", "date", rolling_columns()[name].alias(name))
 
 
 def next_reading_target(daily: DataFrame) -> DataFrame:
+    """Per daily row, the next row's temperature."""
     return daily.select("location", "date", target_column().alias("target"))
 
 
@@ -118,6 +125,7 @@ def trainable() -> Column:
 
 
 def training_rows(features: DataFrame) -> DataFrame:
+    """Feature rows with all 17 base features and the target present."""
     return features.where(trainable()).select(*FEATURE_TABLE_COLUMNS)
 
 
@@ -330,6 +338,7 @@ FROM {feature_rows_sql(_daily_sql('2025-12-31'))} QUALIFY row_number() OVER (PAR
 
 
 def eligibility_sql(as_of: str) -> str:
+    """Per-location gate inputs as of ``as_of``, as a DuckDB subquery."""
     return f"""(SELECT location, count(*) AS days,
         count(*) FILTER (WHERE {_COMPLETE_SQL} AND target IS NOT NULL) AS training,
         arg_max({_COMPLETE_SQL}, date) AS complete

@@ -105,6 +105,7 @@ def accepted_rows(payloads: DataFrame) -> DataFrame:
 
 
 def flatten_payloads(payloads: DataFrame) -> DataFrame:
+    """Accepted payloads as ``payload_id`` plus the 11 log columns; copies give equal rows."""
     return accepted_rows(payloads).select(*FLAT_COLUMNS)
 
 

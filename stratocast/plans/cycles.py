@@ -38,6 +38,7 @@ Forecaster = Callable[[DataFrame], DataFrame]
 
 
 def as_date(value) -> dt.date:
+    """A date from a date, datetime or ISO text."""
     if isinstance(value, dt.datetime):
         return value.date()
     if isinstance(value, dt.date):
@@ -274,4 +275,5 @@ def ingest_cycle(payloads: DataFrame, log_path: str, rejects_path: str, existing
 
 
 def trend_tables(observations: DataFrame, ledger: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The temperature trend of the log and the forecast trend of the ledger."""
     return trends.temperature_trend(observations), trends.forecast_vs_actual_trend(ledger)

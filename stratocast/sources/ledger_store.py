@@ -25,6 +25,7 @@ def _versions(spark: SparkSession, store: str) -> list[int]:
 
 
 def snapshot_path(store: str, version: int) -> str:
+    """Folder of one ledger version."""
     return f"{store.rstrip('/')}/{_PREFIX}{version:0{_DIGITS}d}"
 
 

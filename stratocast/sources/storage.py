@@ -47,6 +47,7 @@ def _fs(spark: SparkSession, path: str):
 
 
 def exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists on the session's file system."""
     fs, hpath = _fs(spark, path)
     return bool(fs.exists(hpath))
 

@@ -59,12 +59,14 @@ def stream_ingest(payload_stream: DataFrame, landed_path: str, rejects_path: str
 
 
 def read_landed(spark: SparkSession, landed_path: str) -> DataFrame:
+    """Rows appended by ``stream_ingest``; empty before its first batch."""
     if not exists(spark, landed_path):
         return spark.createDataFrame([], LANDED_SCHEMA)
     return spark.read.schema(LANDED_SCHEMA).parquet(landed_path)
 
 
 def read_rejects(spark: SparkSession, rejects_path: str) -> DataFrame:
+    """Rejects set aside by ``stream_ingest``; empty before its first batch."""
     if not exists(spark, rejects_path):
         return spark.createDataFrame([], REJECTS_SCHEMA)
     return spark.read.parquet(rejects_path).select("payload_id", "location", "fetched_at", "reason")
@@ -104,6 +106,7 @@ def stream_reject_counts(payload_stream: DataFrame, updates_path: str, checkpoin
 
 
 def read_reject_counts(spark: SparkSession, updates_path: str) -> DataFrame:
+    """Current reject counts kept by ``stream_reject_counts``."""
     return _latest_per_key(spark, updates_path, ["location", "reason"], "location string, reason string, rejects bigint")
 
 
@@ -130,4 +133,5 @@ def stream_latest_reading(payload_stream: DataFrame, updates_path: str, checkpoi
 
 
 def read_latest_reading(spark: SparkSession, updates_path: str) -> DataFrame:
+    """Current latest readings kept by ``stream_latest_reading``."""
     return _latest_per_key(spark, updates_path, ["location"], "location string, fetched_at timestamp, temperature_c double, conditions string")

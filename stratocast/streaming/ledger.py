@@ -95,4 +95,5 @@ def _previous_new_rows(spark, new_root: str, epoch_id: int) -> DataFrame | None:
 
 
 def stream_persistence_cycle(observation_stream, starting_ledger, as_of, store, candidates_path, checkpoint) -> None:
+    """``stream_forecast_cycle`` with persistence in place of the forest."""
     stream_forecast_cycle(observation_stream, starting_ledger, as_of, store, candidates_path, checkpoint, persistence_forecasts)

@@ -25,6 +25,7 @@ def append_daily_candidates(batch: DataFrame, candidates_path: str) -> None:
 
 
 def read_daily_series(spark: SparkSession, candidates_path: str) -> DataFrame:
+    """The daily series of everything streamed so far, reduced from the candidates."""
     if not exists(spark, candidates_path):
         return spark.createDataFrame([], OBSERVATIONS_SCHEMA)
     return first_reading_per_day(spark.read.schema(OBSERVATIONS_SCHEMA).parquet(candidates_path))
@@ -54,5 +55,6 @@ def stream_weekly_means(observation_stream: DataFrame, updates_path: str, checkp
 
 
 def read_weekly_means(spark: SparkSession, updates_path: str) -> DataFrame:
+    """Current weekly means kept by ``stream_weekly_means``."""
     latest = _latest_per_key(spark, updates_path, ["location", "week_ending"], "location string, week_ending date, _sum double, _n bigint")
     return latest.select("location", "week_ending", (F.col("_sum") / F.col("_n")).alias("temperature_c"))
