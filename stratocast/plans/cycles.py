@@ -66,12 +66,14 @@ def spread_locations(daily: DataFrame) -> DataFrame:
 def forecast_candidates(daily: DataFrame, ledger: DataFrame, as_of) -> DataFrame:
     """Feature rows of every location that is due and passes the gates.
 
-    The due test is an anti-join against ledger rows targeting ``as_of + 1``;
-    the gates are window aggregates over the same location partitions.
+    The due test, an anti-join against ledger rows targeting ``as_of + 1``,
+    runs first: features are computed per location, so dropping whole
+    locations before the windows changes no value and spares their feature
+    work. The gates are window aggregates over the same location partitions.
     """
-    gated = feat.with_gates(feat.with_features(spread_locations(daily)))
-    eligible = gated.where(F.col("status") == "eligible")
-    return eligible.join(led.targets_of(ledger, as_of), "location", "left_anti")
+    due = spread_locations(daily).join(led.targets_of(ledger, as_of), "location", "left_anti")
+    gated = feat.with_gates(feat.with_features(due))
+    return gated.where(F.col("status") == "eligible")
 
 
 @dataclass
@@ -186,12 +188,13 @@ def replay_cycles(
     spark = observations.sparkSession
     start_d, end_d = as_date(start), as_date(end)
     daily = spark.read.schema(OBSERVATIONS_SCHEMA).parquet(_replay_daily_series(observations, store, end_d))
+    first_logged = daily.agg(F.min("date")).first()[0]
     done = _replayed_days(spark, store)
     day = start_d
     while day <= end_d:
-        if day not in done:
+        if day not in done and first_logged is not None and day >= first_logged:
             current = ledger_store.read_ledger(spark, store) if ledger_store.latest_version(spark, store) else ledger
-            result = forecast_cycle_on_daily(daily, current, day, store, forecaster)
+            result = forecast_cycle_on_daily(daily, current, day, store, forecaster, known_non_empty=True)
             if result.version is not None:
                 _mark_replayed(spark, store, day, result.version)
             done[day] = result.version
