@@ -183,6 +183,11 @@ def monthly_means(spark, tables_dir):
     return trends.monthly_means(_obs(spark, tables_dir))
 
 
+def monthly_error_trend(spark, tables_dir):
+    """Mean absolute error per location and month of target date."""
+    return trends.monthly_error_trend(_ledger(spark, tables_dir))
+
+
 def temperature_trend(spark, tables_dir):
     """The temperature trend table at the resolution the log's span implies."""
     return trends.temperature_trend(_obs(spark, tables_dir))

@@ -32,6 +32,7 @@ QUERIES: dict[str, str] = {
     "weekly_means": trends.WEEKLY_MEANS_SQL,
     "monthly_means": trends.MONTHLY_MEANS_SQL,
     "temperature_trend": trends.TEMPERATURE_TREND_SQL,
+    "monthly_error_trend": trends.MONTHLY_ERROR_TREND_SQL,
     "forecast_vs_actual_trend": trends.FORECAST_VS_ACTUAL_TREND_SQL,
     "pending_forecasts": ledger.PENDING_FORECASTS_SQL,
     "scored_forecasts": ledger.SCORED_FORECASTS_SQL,
