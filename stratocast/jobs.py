@@ -150,6 +150,11 @@ def stale_locations(spark, tables_dir, as_of=AS_OF):
     return series.stale_locations(_obs(spark, tables_dir), cycles.as_date(as_of))
 
 
+def location_gap_report(spark, tables_dir):
+    """Stretches of more than a week without a logged day, per location."""
+    return series.location_gap_report(_obs(spark, tables_dir))
+
+
 def registry_coverage(spark, tables_dir):
     """Places registered but never logged, and places logged but no longer registered."""
     return series.registry_coverage(read_table(spark, tables_dir, "locations"), _obs(spark, tables_dir))

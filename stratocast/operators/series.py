@@ -95,6 +95,24 @@ def location_history_summary(observations: DataFrame) -> DataFrame:
     )
 
 
+def location_gap_report(observations: DataFrame, min_missing_days: int = 7) -> DataFrame:
+    """Stretches of more than ``min_missing_days`` missing days between two logged days, per location.
+
+    Runs are first reduced to distinct (location, date) pairs with a map-side
+    combine, so the window by location sees one row per logged day.
+    """
+    days = observations.select("location", "date").distinct()
+    w = Window.partitionBy("location").orderBy("date")
+    with_prev = days.withColumn("_prev", F.lag("date").over(w))
+    missing = F.datediff("date", "_prev") - 1
+    return with_prev.where(missing > min_missing_days).select(
+        "location",
+        F.date_add("_prev", 1).alias("gap_start"),
+        F.date_sub("date", 1).alias("gap_end"),
+        missing.alias("missing_days"),
+    )
+
+
 def stale_locations(observations: DataFrame, as_of) -> DataFrame:
     """Locations whose latest reading on or before ``as_of`` is older than ``as_of``."""
     as_of_col = F.lit(as_of).cast("date")
@@ -167,6 +185,12 @@ SELECT location, max(date) AS last_date, datediff('day', max(date), DATE '2025-1
 FROM observations WHERE date <= DATE '2025-12-31'
 GROUP BY location HAVING max(date) < DATE '2025-12-31'"""
 
+LOCATION_GAP_REPORT_SQL = """
+SELECT location, prev + 1 AS gap_start, date - 1 AS gap_end, datediff('day', prev, date) - 1 AS missing_days
+FROM (SELECT location, date, lag(date) OVER (PARTITION BY location ORDER BY date) AS prev
+      FROM (SELECT DISTINCT location, date FROM observations))
+WHERE datediff('day', prev, date) - 1 > 7"""
+
 REGISTRY_COVERAGE_SQL = """
 WITH logged AS (SELECT location, count(*) AS readings, max(date) AS last_date FROM observations GROUP BY location)
 SELECT l.location, 'not_registered' AS status, l.readings, l.last_date

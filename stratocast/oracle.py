@@ -14,6 +14,7 @@ QUERIES: dict[str, str] = {
     "location_history_summary": series.LOCATION_HISTORY_SUMMARY_SQL,
     "stale_locations": series.STALE_LOCATIONS_SQL,
     "registry_coverage": series.REGISTRY_COVERAGE_SQL,
+    "location_gap_report": series.LOCATION_GAP_REPORT_SQL,
     "temperature_lags": features.TEMPERATURE_LAGS_SQL,
     "rolling_means": features.ROLLING_MEANS_SQL,
     "rolling_stddev": features.ROLLING_STDDEV_SQL,

@@ -1,6 +1,7 @@
 """Properties over generated logs: order independence, no look-ahead, idempotent scoring."""
 
 import datetime as dt
+import json
 
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
@@ -62,3 +63,32 @@ def test_scoring_twice_changes_nothing(spark, log, forecasts):
     once = led.score_forecasts(ledger, daily)
     assert sorted(led.score_forecasts(once, daily).collect()) == sorted(once.collect())
     assert once.count() == len(rows)
+
+
+# Made-up provider bodies for the test: valid objects, objects with keys dropped or nulled, cut-off text and noise.
+_KEYS = ["temperature_2m", "apparent_temperature", "relative_humidity_2m", "wind_speed_10m", "precipitation", "weather_code"]
+_VALUES = st.one_of(st.none(), st.integers(-50, 120), st.floats(-50, 50, allow_nan=False), st.text(max_size=3))
+_CURRENT = st.dictionaries(st.sampled_from(_KEYS), _VALUES)
+_DAILY = st.dictionaries(st.sampled_from(["temperature_2m_min", "temperature_2m_max", "time"]), st.lists(st.one_of(st.none(), st.floats(-40, 40, allow_nan=False)), max_size=3))
+_OBJECTS = st.fixed_dictionaries({}, optional={"current": _CURRENT, "daily": _DAILY}).map(json.dumps)
+_BODIES = st.one_of(_OBJECTS, _OBJECTS.map(lambda b: b[: len(b) // 2]), st.text(max_size=20), st.just("[1, 2]"), st.none())
+
+
+@SETTINGS
+@given(st.lists(st.tuples(_BODIES, st.sampled_from([200, 200, 200, 429, None])), min_size=1, max_size=25))
+def test_every_payload_is_accepted_or_rejected_exactly_once(spark, items):
+    from stratocast.operators import payloads as pay
+    from tests.rows import payloads
+
+    fetched = dt.datetime(2025, 7, 5, 12, 0, tzinfo=dt.timezone.utc)
+    rows = [(i, "A, x", fetched, status, body, None if status == 200 else "failed", fetched) for i, (body, status) in enumerate(items)]
+    df = payloads(spark, rows)
+    accepted = {r.payload_id for r in pay.flatten_payloads(df).collect()}
+    rejected = {r.payload_id: r.reason for r in pay.reject_bad_payloads(df).collect()}
+    assert accepted.isdisjoint(rejected)
+    assert accepted | set(rejected) == set(range(len(items)))
+    for i, (body, status) in enumerate(items):
+        if status != 200:
+            assert rejected[i] == "request_failed"
+        elif body is None:
+            assert rejected[i] == "malformed_json"

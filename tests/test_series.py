@@ -67,3 +67,11 @@ def test_registry_coverage_both_directions(spark):
 def test_daily_reduction_combines_map_side_before_one_shuffle(spark):
     plan = series.first_reading_per_day(observations(spark, [obs(D0)]))._jdf.queryExecution().executedPlan().toString()
     assert "partial_min" in plan
+
+
+def test_gap_report_lists_only_long_gaps(spark):
+    # Days 2-8 are 7 missing days (not more than a week); days 11-18 are 8.
+    days = [0, 1, 9, 10, 19, 19]
+    rows = [obs(D0 + dt.timedelta(days=d), f"0{i}:00:00") for i, d in enumerate(days)]
+    out = [(r.gap_start, r.gap_end, r.missing_days) for r in series.location_gap_report(observations(spark, rows)).collect()]
+    assert out == [(D0 + dt.timedelta(days=11), D0 + dt.timedelta(days=18), 8)]
