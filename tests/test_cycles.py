@@ -100,3 +100,24 @@ def test_ingest_skips_rows_already_logged(spark):
     assert first.count() == 2
     again = cycles.ingest_cycle(landing, f"{out}/log", f"{out}/rejects", existing_log=read_log(spark, f"{out}/log"))
     assert again.count() == 0 and read_log(spark, f"{out}/log").count() == 2
+
+
+def test_daily_cycle_trends_cover_the_extended_log(spark, data_root):
+    import os
+
+    from stratocast.operators import payloads as pay
+    from stratocast.operators import trends
+    from stratocast.sources.log import read_log
+    from stratocast.sources.tables import read_table
+
+    tables = os.path.join(data_root, "sf0.001")
+    out = work_dir(spark, "test-daily-cycle")
+    trend = jobs.daily_cycle(spark, tables, out_dir=out)
+    obs = read_table(spark, tables, "observations")
+    ingested = read_log(spark, f"{out}/ingested")
+    accepted = pay.accepted_log_rows(read_table(spark, tables, "payloads")).drop("payload_id")
+    assert ingested.count() == cycles.not_yet_logged(accepted, obs).count()
+    expected = trends.temperature_trend(obs.unionByName(ingested))
+    assert sorted(trend.collect()) == sorted(expected.collect())
+    again = cycles.ingest_cycle(read_table(spark, tables, "payloads"), f"{out}/ingested", f"{out}/rejects-2", existing_log=obs.unionByName(ingested))
+    assert again.count() == 0
