@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stratocast.functions.payload import CODE_KEY, CURRENT_KEYS, current_reading
@@ -10,7 +10,7 @@ from stratocast.functions.conditions import decode_conditions
 from stratocast.functions.time import utc_date
 from stratocast.operators import payloads as pay
 from stratocast.sources.storage import exists
-from stratocast.streaming.runner import drain_foreach_batch
+from stratocast.streaming.runner import append_updates, drain_foreach_batch, latest_per_key
 
 LANDED_SCHEMA = "payload_id bigint, date date, time_utc string, location string, temperature_c double, feels_like_c double, humidity_pct double, wind_speed_kmh double, precipitation_mm double, day_min_c double, day_max_c double, conditions string"
 REJECTS_SCHEMA = "payload_id bigint, location string, fetched_at timestamp, reason string"
@@ -72,22 +72,6 @@ def read_rejects(spark: SparkSession, rejects_path: str) -> DataFrame:
     return spark.read.parquet(rejects_path).select("payload_id", "location", "fetched_at", "reason")
 
 
-def _latest_per_key(spark: SparkSession, updates_path: str, keys: list[str], schema: str) -> DataFrame:
-    """Per key, the row written by the newest batch; a replayed batch wrote equal rows."""
-    if not exists(spark, updates_path):
-        return spark.createDataFrame([], schema)
-    rows = spark.read.parquet(updates_path)
-    w = Window.partitionBy(*keys).orderBy(F.col("_batch").desc())
-    return rows.withColumn("_rn", F.row_number().over(w)).where("_rn = 1").drop("_rn", "_batch")
-
-
-def _append_updates(path: str):
-    def handle(batch: DataFrame, epoch_id: int) -> None:
-        batch.withColumn("_batch", F.lit(epoch_id)).write.mode("append").parquet(path)
-
-    return handle
-
-
 def stream_reject_counts(payload_stream: DataFrame, updates_path: str, checkpoint: str) -> None:
     """Running count of distinct rejected payload ids per location and reason.
 
@@ -102,12 +86,12 @@ def stream_reject_counts(payload_stream: DataFrame, updates_path: str, checkpoin
         .dropDuplicates(["payload_id"])
     )
     counts = rejects.groupBy("location", "reason").agg(F.count(F.lit(1)).alias("rejects"))
-    drain_foreach_batch(counts, _append_updates(updates_path), checkpoint, output_mode="update")
+    drain_foreach_batch(counts, append_updates(updates_path), checkpoint, output_mode="update")
 
 
 def read_reject_counts(spark: SparkSession, updates_path: str) -> DataFrame:
     """Current reject counts kept by ``stream_reject_counts``."""
-    return _latest_per_key(spark, updates_path, ["location", "reason"], "location string, reason string, rejects bigint")
+    return latest_per_key(spark, updates_path, ["location", "reason"], "location string, reason string, rejects bigint")
 
 
 def stream_latest_reading(payload_stream: DataFrame, updates_path: str, checkpoint: str) -> None:
@@ -129,9 +113,9 @@ def stream_latest_reading(payload_stream: DataFrame, updates_path: str, checkpoi
         ).alias("_latest")
     )
     rows = latest.select("location", "_latest.fetched_at", "_latest.temperature_c", "_latest.conditions")
-    drain_foreach_batch(rows, _append_updates(updates_path), checkpoint, output_mode="update")
+    drain_foreach_batch(rows, append_updates(updates_path), checkpoint, output_mode="update")
 
 
 def read_latest_reading(spark: SparkSession, updates_path: str) -> DataFrame:
     """Current latest readings kept by ``stream_latest_reading``."""
-    return _latest_per_key(spark, updates_path, ["location"], "location string, fetched_at timestamp, temperature_c double, conditions string")
+    return latest_per_key(spark, updates_path, ["location"], "location string, fetched_at timestamp, temperature_c double, conditions string")

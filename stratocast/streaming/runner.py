@@ -1,10 +1,13 @@
-"""Starting a stream that drains the available input and stops."""
+"""Running a stream that drains the available input and stops, and its append-only update tables."""
 
 from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+
+from stratocast.sources.storage import exists
 
 
 def drain_foreach_batch(stream: DataFrame, handler: Callable[[DataFrame, int], None], checkpoint: str, output_mode: str = "append") -> None:
@@ -21,3 +24,21 @@ def drain_foreach_batch(stream: DataFrame, handler: Callable[[DataFrame, int], N
         .start()
     )
     query.awaitTermination()
+
+
+def latest_per_key(spark: SparkSession, updates_path: str, keys: list[str], schema: str) -> DataFrame:
+    """Per key, the row written by the newest batch; a replayed batch wrote equal rows."""
+    if not exists(spark, updates_path):
+        return spark.createDataFrame([], schema)
+    rows = spark.read.parquet(updates_path)
+    w = Window.partitionBy(*keys).orderBy(F.col("_batch").desc())
+    return rows.withColumn("_rn", F.row_number().over(w)).where("_rn = 1").drop("_rn", "_batch")
+
+
+def append_updates(path: str):
+    """A batch handler appending each batch's changed rows to ``path``, tagged with the batch id."""
+
+    def handle(batch: DataFrame, epoch_id: int) -> None:
+        batch.withColumn("_batch", F.lit(epoch_id)).write.mode("append").parquet(path)
+
+    return handle

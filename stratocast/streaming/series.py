@@ -9,8 +9,7 @@ from stratocast.functions.time import week_ending
 from stratocast.operators.series import first_reading_per_day
 from stratocast.schemas import OBSERVATIONS_SCHEMA
 from stratocast.sources.storage import exists
-from stratocast.streaming.ingest import _append_updates, _latest_per_key
-from stratocast.streaming.runner import drain_foreach_batch
+from stratocast.streaming.runner import append_updates, drain_foreach_batch, latest_per_key
 
 
 def append_daily_candidates(batch: DataFrame, candidates_path: str) -> None:
@@ -51,10 +50,10 @@ def stream_weekly_means(observation_stream: DataFrame, updates_path: str, checkp
         .groupBy("location", week_ending(F.col("date")).alias("week_ending"))
         .agg(F.sum("temperature_c").alias("_sum"), F.count(F.lit(1)).alias("_n"))
     )
-    drain_foreach_batch(sums, _append_updates(updates_path), checkpoint, output_mode="update")
+    drain_foreach_batch(sums, append_updates(updates_path), checkpoint, output_mode="update")
 
 
 def read_weekly_means(spark: SparkSession, updates_path: str) -> DataFrame:
     """Current weekly means kept by ``stream_weekly_means``."""
-    latest = _latest_per_key(spark, updates_path, ["location", "week_ending"], "location string, week_ending date, _sum double, _n bigint")
+    latest = latest_per_key(spark, updates_path, ["location", "week_ending"], "location string, week_ending date, _sum double, _n bigint")
     return latest.select("location", "week_ending", (F.col("_sum") / F.col("_n")).alias("temperature_c"))
