@@ -2,8 +2,8 @@
 
 The log is append-only and dirty: a day can hold several runs, rows repeat
 exactly, and one station can hold a large share of all rows with many readings
-per day. The daily reduction therefore groups on ``(location, date)`` with a
-map-side partial aggregate, so a busy station is collapsed to one candidate per
+per day. The daily reduction therefore works on ``(location, date)`` with a
+map-side partial top-1, so a busy station is collapsed to one candidate per
 day and map task before anything is shuffled; only the one-row-per-day series
 is later shuffled by location for the windowed features.
 """
@@ -25,15 +25,15 @@ def _earliest_run_order(columns: list[str]) -> list[str]:
 def first_reading_per_day(observations: DataFrame) -> DataFrame:
     """One row per (location, date): the whole row of the day's earliest run.
 
-    Ties on ``time_utc`` go to the row that is smallest by the remaining columns
-    in table order, nulls first, so the result does not depend on input order.
-    ``min`` over a struct compares field by field with nulls first, which is
-    exactly that order, and exact repeats collapse on their own.
+    Ties on ``time_utc`` go to the row that is smallest by the remaining
+    columns in table order, nulls first, so the result does not depend on
+    input order, and exact repeats collapse. The top-1 filter on
+    ``row_number`` is planned as a window group limit: each map task keeps
+    one candidate per (location, date) before the shuffle.
     """
     order = _earliest_run_order(observations.columns)
-    first = F.min(F.struct(*order)).alias("_first")
-    daily = observations.groupBy(*_KEY).agg(first)
-    return daily.select(*[F.col(c) if c in _KEY else F.col(f"_first.{c}").alias(c) for c in observations.columns])
+    w = Window.partitionBy(*_KEY).orderBy(*[F.col(c).asc_nulls_first() for c in order])
+    return observations.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).drop("_rn")
 
 
 def dropped_repeat_readings(observations: DataFrame) -> DataFrame:

@@ -66,7 +66,8 @@ def test_registry_coverage_both_directions(spark):
 
 def test_daily_reduction_combines_map_side_before_one_shuffle(spark):
     plan = series.first_reading_per_day(observations(spark, [obs(D0)]))._jdf.queryExecution().executedPlan().toString()
-    assert "partial_min" in plan
+    assert "WindowGroupLimit" in plan and "Partial" in plan
+    assert plan.count("Exchange") == 1
 
 
 def test_gap_report_lists_only_long_gaps(spark):
