@@ -178,16 +178,13 @@ def stamp_utc(payloads: DataFrame) -> DataFrame:
 def daily_series_from_payloads(payloads: DataFrame) -> DataFrame:
     """One row per (location, UTC date): the accepted payload fetched first (ties: smaller id).
 
-    ``min`` over a struct led by the fetch instant and id keeps the whole
-    flattened row; the partial aggregate runs map-side, so copies and a busy
-    station's many fetches collapse before the shuffle.
+    A top-1 per (location, date) that Spark runs map-side before the shuffle,
+    so copies and a busy station's many fetches collapse early.
     """
     parsed = with_parsed(payloads).where(F.col("reason").isNull())
     flat = flatten(parsed, keep=["fetched_at"])
-    rest = [c for c in FLAT_COLUMNS if c not in ("location", "date")]
-    first = F.min(F.struct("fetched_at", *rest)).alias("_first")
-    daily = flat.groupBy("location", "date").agg(first)
-    return daily.select(*[F.col(c) if c in ("location", "date") else F.col(f"_first.{c}").alias(c) for c in FLAT_COLUMNS])
+    w = Window.partitionBy("location", "date").orderBy("fetched_at", "payload_id")
+    return flat.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).select(*FLAT_COLUMNS)
 
 
 # Cross-check SQL (DuckDB) over views named after the tables, stating what these plans return.
