@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from stratocast.sources.storage import exists
+from stratocast.sources.storage import exists, list_children
 
 
 def drain_foreach_batch(stream: DataFrame, handler: Callable[[DataFrame, int], None], checkpoint: str, output_mode: str = "append") -> None:
@@ -26,15 +27,63 @@ def drain_foreach_batch(stream: DataFrame, handler: Callable[[DataFrame, int], N
     query.awaitTermination()
 
 
+def _compacted(spark: SparkSession, updates_path: str) -> tuple[int, str] | None:
+    """The newest complete compaction of an update table: (last batch it covers, its folder)."""
+    root = f"{updates_path.rstrip('/')}_compacted"
+    best = None
+    for name in list_children(spark, root):
+        if name.startswith("upto-") and exists(spark, f"{root}/{name}/_SUCCESS"):
+            upto = int(name.split("-")[1])
+            if best is None or upto > best[0]:
+                best = (upto, f"{root}/{name}")
+    return best
+
+
+def _with_batches(spark: SparkSession, updates_path: str) -> DataFrame | None:
+    """Rows still relevant for the latest value per key: the newest compaction plus later batches."""
+    base = _compacted(spark, updates_path)
+    rows = spark.read.parquet(updates_path) if exists(spark, updates_path) else None
+    if base is None:
+        return rows
+    compacted = spark.read.parquet(base[1])
+    if rows is None:
+        return compacted
+    return compacted.unionByName(rows.where(F.col("_batch") > base[0]))
+
+
 def latest_per_key(spark: SparkSession, updates_path: str, keys: list[str], schema: str) -> DataFrame:
-    """Per key, the row written by the newest batch; a replayed batch wrote equal rows."""
-    if not exists(spark, updates_path):
+    """Per key, the row written by the newest batch; a replayed batch wrote equal rows.
+
+    Starts from the newest compaction, if any, so only batches after it are
+    scanned; each batch's files hold one batch id, so Parquet statistics
+    skip the older ones.
+    """
+    rows = _with_batches(spark, updates_path)
+    if rows is None:
         return spark.createDataFrame([], schema)
-    rows = spark.read.parquet(updates_path)
     w = Window.partitionBy(*keys).orderBy(F.col("_batch").desc())
     return rows.withColumn("_rn", F.row_number().over(w)).where("_rn = 1").drop("_rn", "_batch")
 
 
+def compact_updates(spark: SparkSession, updates_path: str, keys: list[str]) -> int | None:
+    """Write the latest row per key, up to the newest batch, as a new complete compaction.
+
+    Returns the last batch it covers (None when there is nothing to compact).
+    Nothing is removed: older files stay, and readers skip them.
+    """
+    rows = _with_batches(spark, updates_path)
+    if rows is None:
+        return None
+    upto = rows.agg(F.max("_batch")).first()[0]
+    if upto is None:
+        return None
+    w = Window.partitionBy(*keys).orderBy(F.col("_batch").desc())
+    latest = rows.where(F.col("_batch") <= upto).withColumn("_rn", F.row_number().over(w)).where("_rn = 1").drop("_rn")
+    folder = f"{updates_path.rstrip('/')}_compacted/upto-{upto:010d}-{uuid.uuid4().hex[:12]}"
+    latest.write.mode("errorifexists").parquet(folder)
+    return int(upto)
+
+
 def append_updates(path: str):
     """A batch handler appending each batch's changed rows to ``path``, tagged with the batch id."""
 

@@ -120,3 +120,21 @@ def test_stream_forest_cycle_refits_only_touched_locations(spark, small):
     batch = cycles.forecast_cycle(obs, start, as_of, work_dir(spark, "test-batch-forest")).ledger
     _same(streamed, batch)
     assert streamed.where(F.col("predicted_on") == F.lit(as_of)).count() > 0
+
+
+def test_compacted_updates_read_the_same(spark, small):
+    from stratocast.streaming.runner import compact_updates
+
+    obs = read_table(spark, small, "observations")
+    root = work_dir(spark, "test-compact")
+    inbox = f"{root}/inbox"
+    weeks = f"{root}/weeks"
+    _write_parts(obs, inbox, 4, range(2))
+    series.stream_weekly_means(_stream(spark, "observations", f"{inbox}/*"), weeks, f"{root}/ck")
+    assert compact_updates(spark, weeks, ["location", "week_ending"]) is not None
+    _write_parts(obs, inbox, 4, range(2, 4))
+    series.stream_weekly_means(_stream(spark, "observations", f"{inbox}/*"), weeks, f"{root}/ck")
+    got = {(x.location, x.week_ending): x.temperature_c for x in series.read_weekly_means(spark, weeks).collect()}
+    want = {(x.location, x.week_ending): x.temperature_c for x in trends.weekly_means(obs).collect()}
+    assert got.keys() == want.keys()
+    assert all(got[k] == pytest.approx(want[k]) for k in want)
