@@ -24,7 +24,7 @@ from stratocast.schemas import LEDGER_SCHEMA
 from stratocast.sources import ledger_store
 from stratocast.sources.storage import exists, list_children
 from stratocast.streaming.runner import drain_foreach_batch
-from stratocast.streaming.series import append_daily_candidates, read_daily_series
+from stratocast.streaming.series import after_batch, append_daily_candidates, read_daily_series
 
 
 def stream_score_forecasts(observation_stream: DataFrame, starting_ledger: DataFrame, store: str, candidates_path: str, checkpoint: str) -> None:
@@ -32,7 +32,8 @@ def stream_score_forecasts(observation_stream: DataFrame, starting_ledger: DataF
 
     def handle(batch: DataFrame, epoch_id: int) -> None:
         spark = batch.sparkSession
-        append_daily_candidates(batch, candidates_path)
+        append_daily_candidates(batch, candidates_path, epoch_id)
+        after_batch(spark, candidates_path, epoch_id)
         ledger_store.save_ledger(score_forecasts(starting_ledger, read_daily_series(spark, candidates_path)), store)
 
     drain_foreach_batch(observation_stream, handle, checkpoint)
@@ -61,7 +62,8 @@ def stream_forecast_cycle(
     def handle(batch: DataFrame, epoch_id: int) -> None:
         spark = batch.sparkSession
         recent = batch.where(F.col("date") <= F.lit(as_of_d)).persist()
-        append_daily_candidates(recent, candidates_path)
+        append_daily_candidates(recent, candidates_path, epoch_id)
+        after_batch(spark, candidates_path, epoch_id)
         daily = read_daily_series(spark, candidates_path)
         scored = score_forecasts(starting_ledger, daily)
         previous = _previous_new_rows(spark, new_root, epoch_id)

@@ -27,7 +27,7 @@ def drain_foreach_batch(stream: DataFrame, handler: Callable[[DataFrame, int], N
     query.awaitTermination()
 
 
-def _compacted(spark: SparkSession, updates_path: str) -> tuple[int, str] | None:
+def newest_compaction(spark: SparkSession, updates_path: str) -> tuple[int, str] | None:
     """The newest complete compaction of an update table: (last batch it covers, its folder)."""
     root = f"{updates_path.rstrip('/')}_compacted"
     best = None
@@ -39,13 +39,14 @@ def _compacted(spark: SparkSession, updates_path: str) -> tuple[int, str] | None
     return best
 
 
-def _with_batches(spark: SparkSession, updates_path: str) -> DataFrame | None:
-    """Rows still relevant for the latest value per key: the newest compaction plus later batches."""
-    base = _compacted(spark, updates_path)
-    rows = spark.read.parquet(updates_path) if exists(spark, updates_path) else None
+def rows_since_compaction(spark: SparkSession, updates_path: str, schema=None) -> DataFrame | None:
+    """Rows still relevant to readers: the newest compaction plus the batches after it."""
+    base = newest_compaction(spark, updates_path)
+    reader = spark.read.schema(schema) if schema else spark.read
+    rows = reader.parquet(updates_path) if exists(spark, updates_path) else None
     if base is None:
         return rows
-    compacted = spark.read.parquet(base[1])
+    compacted = reader.parquet(base[1])
     if rows is None:
         return compacted
     return compacted.unionByName(rows.where(F.col("_batch") > base[0]))
@@ -58,7 +59,7 @@ def latest_per_key(spark: SparkSession, updates_path: str, keys: list[str], sche
     scanned; each batch's files hold one batch id, so Parquet statistics
     skip the older ones.
     """
-    rows = _with_batches(spark, updates_path)
+    rows = rows_since_compaction(spark, updates_path)
     if rows is None:
         return spark.createDataFrame([], schema)
     w = Window.partitionBy(*keys).orderBy(F.col("_batch").desc())
@@ -71,7 +72,7 @@ def compact_updates(spark: SparkSession, updates_path: str, keys: list[str]) ->
     Returns the last batch it covers (None when there is nothing to compact).
     Nothing is removed: older files stay, and readers skip them.
     """
-    rows = _with_batches(spark, updates_path)
+    rows = rows_since_compaction(spark, updates_path)
     if rows is None:
         return None
     upto = rows.agg(F.max("_batch")).first()[0]
@@ -79,11 +80,15 @@ def compact_updates(spark: SparkSession, updates_path: str, keys: list[str]) ->
         return None
     w = Window.partitionBy(*keys).orderBy(F.col("_batch").desc())
     latest = rows.where(F.col("_batch") <= upto).withColumn("_rn", F.row_number().over(w)).where("_rn = 1").drop("_rn")
-    folder = f"{updates_path.rstrip('/')}_compacted/upto-{upto:010d}-{uuid.uuid4().hex[:12]}"
-    latest.write.mode("errorifexists").parquet(folder)
+    latest.write.mode("errorifexists").parquet(compaction_folder(updates_path, upto))
     return int(upto)
 
 
+def compaction_folder(updates_path: str, upto: int) -> str:
+    """A new folder for a compaction covering batches up to ``upto``."""
+    return f"{updates_path.rstrip('/')}_compacted/upto-{upto:010d}-{uuid.uuid4().hex[:12]}"
+
+
 def append_updates(path: str):
     """A batch handler appending each batch's changed rows to ``path``, tagged with the batch id."""
 

@@ -4,37 +4,62 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from stratocast.functions.time import week_ending
 from stratocast.operators.series import first_reading_per_day
-from stratocast.schemas import OBSERVATIONS_SCHEMA
-from stratocast.sources.storage import exists
-from stratocast.streaming.runner import append_updates, drain_foreach_batch, latest_per_key
+from stratocast.schemas import OBSERVATION_COLUMNS, OBSERVATIONS_SCHEMA
+from stratocast.streaming.runner import append_updates, compaction_folder, drain_foreach_batch, latest_per_key, rows_since_compaction
 
 
-def append_daily_candidates(batch: DataFrame, candidates_path: str) -> None:
-    """Append the batch's earliest run per (location, date) as candidates.
+# Batches between two compactions of a daily-candidate table.
+COMPACT_EVERY = 20
+
+_CANDIDATE_SCHEMA = T.StructType([*OBSERVATIONS_SCHEMA.fields, T.StructField("_batch", T.LongType())])
+
+
+def append_daily_candidates(batch: DataFrame, candidates_path: str, epoch_id: int = 0) -> None:
+    """Append the batch's earliest run per (location, date) as candidates, tagged with the batch id.
 
     The earliest run of a day over all batches is the earliest of the
     per-batch earliest runs, so reading the candidates back through the same
     reduction gives the daily series of everything seen, whatever the arrival
     order. A replayed batch appends equal rows, which the reduction absorbs.
     """
-    first_reading_per_day(batch).write.mode("append").parquet(candidates_path)
+    first_reading_per_day(batch.select(*OBSERVATION_COLUMNS)).withColumn("_batch", F.lit(epoch_id).cast("bigint")).write.mode(
+        "append"
+    ).parquet(candidates_path)
 
 
 def read_daily_series(spark: SparkSession, candidates_path: str) -> DataFrame:
-    """The daily series of everything streamed so far, reduced from the candidates."""
-    if not exists(spark, candidates_path):
+    """The daily series of everything streamed so far, reduced from the newest compaction and later candidates."""
+    rows = rows_since_compaction(spark, candidates_path, _CANDIDATE_SCHEMA)
+    if rows is None:
         return spark.createDataFrame([], OBSERVATIONS_SCHEMA)
-    return first_reading_per_day(spark.read.schema(OBSERVATIONS_SCHEMA).parquet(candidates_path))
+    return first_reading_per_day(rows.select(*OBSERVATION_COLUMNS))
+
+
+def compact_daily_candidates(spark: SparkSession, candidates_path: str, upto: int) -> None:
+    """Write the daily series of batches up to ``upto`` as a compaction later reads start from."""
+    rows = rows_since_compaction(spark, candidates_path, _CANDIDATE_SCHEMA)
+    if rows is None:
+        return
+    daily = first_reading_per_day(rows.where(F.col("_batch") <= upto).select(*OBSERVATION_COLUMNS))
+    daily.withColumn("_batch", F.lit(upto).cast("bigint")).write.mode("errorifexists").parquet(compaction_folder(candidates_path, upto))
+
+
+def after_batch(spark: SparkSession, candidates_path: str, epoch_id: int, compact_every: int = COMPACT_EVERY) -> None:
+    """Compact the candidates every ``compact_every`` batches, so each read covers a bounded tail."""
+    if compact_every and epoch_id > 0 and epoch_id % compact_every == 0:
+        compact_daily_candidates(spark, candidates_path, epoch_id)
 
 
-def stream_daily_series(observation_stream: DataFrame, candidates_path: str, checkpoint: str) -> None:
+def stream_daily_series(observation_stream: DataFrame, candidates_path: str, checkpoint: str, compact_every: int = COMPACT_EVERY) -> None:
     """Maintain the one-reading-per-day series as log rows stream in, late rows included."""
 
     def handle(batch: DataFrame, epoch_id: int) -> None:
-        append_daily_candidates(batch, candidates_path)
+        append_daily_candidates(batch, candidates_path, epoch_id)
+        after_batch(batch.sparkSession, candidates_path, epoch_id, compact_every)
 
     drain_foreach_batch(observation_stream, handle, checkpoint)
 

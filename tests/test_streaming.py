@@ -138,3 +138,13 @@ def test_compacted_updates_read_the_same(spark, small):
     want = {(x.location, x.week_ending): x.temperature_c for x in trends.weekly_means(obs).collect()}
     assert got.keys() == want.keys()
     assert all(got[k] == pytest.approx(want[k]) for k in want)
+
+
+def test_daily_series_with_compaction_every_batch(spark, small):
+    obs = read_table(spark, small, "observations")
+
+    def run(s, r):
+        series.stream_daily_series(s, f"{r}/cand", f"{r}/ck", compact_every=1)
+
+    root = _run_in_two_stops(spark, "observations", obs, run)
+    _same(series.read_daily_series(spark, f"{root}/cand"), first_reading_per_day(obs))
