@@ -90,6 +90,11 @@ def condition_vocabulary(spark, tables_dir):
     return features.condition_vocabulary(_daily(spark, tables_dir))
 
 
+def condition_transitions(spark, tables_dir):
+    """Per location, counts of each condition followed by each other on the next daily row."""
+    return features.condition_transitions(_daily(spark, tables_dir))
+
+
 def one_hot_conditions(spark, tables_dir):
     """One 0/1 indicator per daily row and condition of the location's vocabulary."""
     return features.one_hot_conditions(_daily(spark, tables_dir))

@@ -220,6 +220,21 @@ def eligibility_timeline(daily: DataFrame) -> DataFrame:
     )
 
 
+def condition_transitions(daily: DataFrame) -> DataFrame:
+    """Per location, how often each logged condition is followed by each other on the next daily row.
+
+    The next row comes from the shared feature window, so "next" counts rows,
+    not days; pairs with a missing condition on either side are left out.
+    """
+    nxt = F.lead(F.col("conditions"), 1).over(series_window())
+    pairs = daily.select("location", F.col("conditions").alias("from_condition"), nxt.alias("to_condition"))
+    return (
+        pairs.where(F.col("from_condition").isNotNull() & F.col("to_condition").isNotNull())
+        .groupBy("location", "from_condition", "to_condition")
+        .agg(F.count(F.lit(1)).alias("transitions"))
+    )
+
+
 def condition_vocabulary(daily: DataFrame) -> DataFrame:
     """Per location, its distinct non-null conditions, numbered in code-point order of the text.
 
@@ -361,6 +376,13 @@ SELECT location, row_number() OVER (PARTITION BY location ORDER BY conditions)::
        conditions AS condition, 'cond_' || conditions AS column_name
 FROM (SELECT DISTINCT location, conditions FROM {_daily_sql()} WHERE conditions IS NOT NULL)"""
 
+CONDITION_TRANSITIONS_SQL = f"""
+SELECT location, from_condition, to_condition, count(*) AS transitions
+FROM (SELECT location, conditions AS from_condition,
+             lead(conditions) OVER (PARTITION BY location ORDER BY date) AS to_condition
+      FROM {_daily_sql()})
+WHERE from_condition IS NOT NULL AND to_condition IS NOT NULL GROUP BY ALL"""
+
 ONE_HOT_CONDITIONS_SQL = f"""
 WITH d AS {_daily_sql()},
      v AS (SELECT DISTINCT location, conditions AS condition FROM d WHERE conditions IS NOT NULL)

@@ -22,6 +22,7 @@ QUERIES: dict[str, str] = {
     "seasonal_encoding": features.SEASONAL_ENCODING_SQL,
     "condition_vocabulary": features.CONDITION_VOCABULARY_SQL,
     "one_hot_conditions": features.ONE_HOT_CONDITIONS_SQL,
+    "condition_transitions": features.CONDITION_TRANSITIONS_SQL,
     "feature_table": features.FEATURE_TABLE_SQL,
     "training_rows": features.TRAINING_ROWS_SQL,
     "latest_feature_row": features.LATEST_FEATURE_ROW_SQL,

@@ -126,3 +126,12 @@ def test_missing_reading_column_refuses_and_missing_conditions_still_forecasts(s
     assert {r.status for r in short.collect()} == {"too_little_history"}
     no_conditions = features.with_gates(features.with_features(daily.drop("conditions")))
     assert forest_forecasts(no_conditions.where("status = 'eligible'")).count() == 1
+
+
+def test_condition_transitions_count_next_rows(spark):
+    rows = series_rows([1.0, 2.0, 3.0, 4.0, 5.0])
+    conds = ["Fog", "Fog", "Overcast", None, "Fog"]
+    rows = [obs(r[0], t=r[3], conditions=c) for r, c in zip(rows, conds)]
+    daily = first_reading_per_day(observations(spark, rows))
+    out = sorted((r.from_condition, r.to_condition, r.transitions) for r in features.condition_transitions(daily).collect())
+    assert out == [("Fog", "Fog", 1), ("Fog", "Overcast", 1)]
