@@ -24,6 +24,12 @@ RAW_READERS = [
     "latest_reading_per_location",
     "daily_series_from_payloads",
     "reject_reason_counts",
+    "condition_transitions",
+    "eligibility_timeline",
+    "location_gap_report",
+    "condition_vocabulary",
+    "one_hot_conditions",
+    "dropped_repeat_readings",
 ]
 
 PASS_THROUGH = ("Project", "Filter", "Sort ", "ColumnarToRow", "InputAdapter", "WholeStageCodegen", "Exchange", "AQEShuffleRead")
