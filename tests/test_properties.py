@@ -92,3 +92,23 @@ def test_every_payload_is_accepted_or_rejected_exactly_once(spark, items):
             assert rejected[i] == "request_failed"
         elif body is None:
             assert rejected[i] == "malformed_json"
+
+
+@SETTINGS
+@given(LOGS)
+def test_indicators_mark_exactly_the_row_condition(spark, log):
+    daily = first_reading_per_day(observations(spark, _rows(log)))
+    conditions = {(r.location, r.date): r.conditions for r in daily.collect()}
+    totals = {}
+    for r in features.one_hot_conditions(daily).collect():
+        totals[(r.location, r.date)] = totals.get((r.location, r.date), 0.0) + r.value
+        assert r.value == (1.0 if conditions[(r.location, r.date)] == r.condition else 0.0)
+    for key, cond in conditions.items():
+        assert totals.get(key, 0.0) == (0.0 if cond is None else 1.0)
+    vocab = {}
+    for r in features.condition_vocabulary(daily).collect():
+        vocab.setdefault(r.location, []).append((r.position, r.condition))
+    for loc, entries in vocab.items():
+        entries.sort()
+        assert [p for p, _ in entries] == list(range(1, len(entries) + 1))
+        assert [c for _, c in entries] == sorted({c for (l, _), c in conditions.items() if l == loc and c is not None})
