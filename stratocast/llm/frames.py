@@ -33,6 +33,20 @@ def materialize(frame: DataFrame, name: str) -> DataFrame:
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
 
+#: Rows of a per-group table (a few hundred bytes each) up to which it is sent to every task.
+BROADCAST_GROUPS = 100_000
+
+
+def per_group(groups: DataFrame, name: str) -> DataFrame:
+    """A table with a row per group, computed once and marked for broadcast if it is short.
+
+    Rows then find their group's values where they are, so a group that holds a third of them isn't
+    gathered in one task. A longer table is joined by shuffle, where adaptive execution splits such groups.
+    """
+    groups = materialize(groups, name)
+    return F.broadcast(groups) if groups.count() <= BROADCAST_GROUPS else groups
+
+
 def without(frame: DataFrame, names: Iterable[str]) -> DataFrame:
     """``frame`` without the columns called any of ``names``, in either case."""
     taken = {name.lower() for name in names}

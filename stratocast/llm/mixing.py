@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from stratocast.llm.frames import materialize, running_total, without
+from stratocast.llm.frames import materialize, per_group, running_total, without
 
 #: Relative weights of the sources in the order of their names, repeated as needed.
 WEIGHTS = (3, 1, 2)
@@ -96,7 +96,7 @@ def mix(
     odds = (F.col("uniform") / (1 - F.col("uniform"))) / (F.col("part") / (1 - F.col("part")))
     drawn = (
         keyed.drop("source")
-        .join(rates, "stratum")
+        .join(per_group(rates, "mix-rates"), "stratum")
         .withColumn("expected", F.least(F.col("rate") * F.col("weight"), F.lit(float(most_copies))))
         .withColumn("whole", F.floor("expected"))
         .withColumn("part", F.col("expected") - F.col("whole"))
@@ -107,7 +107,7 @@ def mix(
     certain = drawn.groupBy("stratum").agg(F.sum(F.col("whole") * F.col("size")).alias("certain"))
     order = [F.col("place"), F.col("draw"), F.col("row")]
     optional = F.when(F.col("part") > 0, F.col("size")).otherwise(F.lit(0))
-    ranked = running_total(drawn, ["stratum"], "place", order, optional, "reached").join(certain, "stratum")
+    ranked = running_total(drawn, ["stratum"], "place", order, optional, "reached").join(per_group(certain, "mix-certain"), "stratum")
     # A row is taken if the target lies beyond its middle.
     taken = (F.col("part") > 0) & (F.col("certain") + F.col("reached") - F.col("size") / 2 <= F.col("target"))
     copies = (F.col("whole") + taken.cast("int")).cast("int").alias("copies")

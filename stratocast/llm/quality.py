@@ -13,7 +13,7 @@ from collections import Counter
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stratocast.llm.frames import materialize, with_text_columns, without
+from stratocast.llm.frames import materialize, per_group, with_text_columns, without
 
 MEASURED = "n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long"
 
@@ -99,19 +99,13 @@ def thresholds(measured: DataFrame, lang: str = "lang", source: str = "source")
     )
 
 
-#: Groups up to this many have their cutoffs broadcast (about 64 bytes each); more are joined by shuffle.
-BROADCAST_GROUPS = 100_000
-
-
 def judge(measured: DataFrame, cutoffs: DataFrame, lang: str = "lang", source: str = "source") -> DataFrame:
     """``measured`` with ``base_failed`` (a fixed rule fails) and ``kept``.
 
     A text is kept if it passes the fixed rules and none of its shares lies above its group's cutoff.
     Null languages and sources are groups like any other.
     """
-    cutoffs = materialize(cutoffs, "quality-cutoffs").withColumnsRenamed({"lang": "_lang", "source": "_source"})
-    if cutoffs.count() <= BROADCAST_GROUPS:
-        cutoffs = F.broadcast(cutoffs)
+    cutoffs = per_group(cutoffs.withColumnsRenamed({"lang": "_lang", "source": "_source"}), "quality-cutoffs")
     rows = without(measured, ["base_failed", "kept"]).withColumn("base_failed", _fixed_failure())
     same_group = F.col(lang).eqNullSafe(F.col("_lang")) & F.col(source).eqNullSafe(F.col("_source"))
     within = F.lit(True)

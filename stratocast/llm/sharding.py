@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stratocast.llm.frames import materialize, running_total, without
+from stratocast.llm.frames import materialize, per_group, running_total, without
 
 
 def stratified_shards(rows: DataFrame, shards: int = 8, source: str = "source", seed: int = 0) -> DataFrame:
@@ -30,7 +30,7 @@ def stratified_shards(rows: DataFrame, shards: int = 8, source: str = "source",
     keyed = materialize(labelled.withColumn("place", F.col("draw") / F.lit(2.0**64) + 0.5), "shard-draws")
     order = [F.col("place"), F.col("draw"), F.col("row")]
     ranked = running_total(keyed, ["stratum"], "place", order, F.lit(1), "rank")
-    sizes = keyed.groupBy("stratum").agg(F.count("*").alias("size"))
+    sizes = per_group(keyed.groupBy("stratum").agg(F.count("*").alias("size")), "stratum-sizes")
     spread = ranked.join(sizes, "stratum").select(
         "row", "stratum", ((F.col("rank") - 0.5) / F.col("size")).alias("place"), F.lit(0).alias("all")
     )
