@@ -40,7 +40,7 @@ def quality_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The main text of every page."""
-    return html_text.main_text(read(spark, tables_dir, "pages")).select("page_id", "url", "text", "n_chars", "n_repeated")
+    return html_text.main_text(read(spark, tables_dir, "pages")).select("page_id", "url", "text", "n_chars")
 
 
 def near_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
