@@ -5,7 +5,8 @@ from stratocast.functions.numeric import absolute_error, round2
 from stratocast.functions.payload import (
     current_reading,
     daily_first,
-    parse_body,
+    only_object,
+    parse_enclosed,
 )
 from stratocast.functions.time import (
     day_of_year,
@@ -26,7 +27,8 @@ __all__ = [
     "doy_cos",
     "doy_sin",
     "month_start",
-    "parse_body",
+    "only_object",
+    "parse_enclosed",
     "round2",
     "utc_date",
     "utc_time_text",

@@ -24,15 +24,21 @@ DAILY_MIN_KEY = "temperature_2m_min"
 DAILY_MAX_KEY = "temperature_2m_max"
 
 
-def parse_body(body: Column) -> Column:
-    """VARIANT of a body that is exactly one JSON object; NULL for anything else.
+def parse_enclosed(body: Column) -> Column:
+    """VARIANT of the body as the first element of an array that ends with a marker.
 
-    ``try_parse_json`` rejects broken and cut-off text; the two anchored
-    patterns reject a top-level array or scalar and trailing text after the
-    object.
+    The parser ignores what follows a complete value. In an array, text after
+    the body's object breaks the parse or moves the marker. The two anchored
+    patterns reject a top-level array or scalar.
     """
     looks_like_object = F.regexp_like(body, F.lit(r"^\s*\{")) & F.regexp_like(body, F.lit(r"\}\s*$"))
-    return F.when(looks_like_object, F.try_parse_json(body))
+    return F.when(looks_like_object, F.try_parse_json(F.concat(F.lit("["), body, F.lit(',"end"]'))))
+
+
+def only_object(enclosed: Column) -> Column:
+    """The body of ``parse_enclosed`` if it is exactly one JSON object; NULL for anything else."""
+    alone = (F.try_variant_get(enclosed, "$[1]", "string") == "end") & F.try_variant_get(enclosed, "$[2]", "variant").isNull()
+    return F.when(alone, F.try_variant_get(enclosed, "$[0]", "variant"))
 
 
 def has_path(v: Column, path: str) -> Column:

@@ -10,6 +10,7 @@ ranges default to the end of the tables' period and can be passed explicitly.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -128,7 +129,7 @@ def eligibility_timeline(spark, tables_dir):
 
 def forecast_eligibility(spark, tables_dir, as_of=AS_OF):
     """Per location, whether a forecast can be made as of ``as_of``, else the first failing gate."""
-    return features.forecast_eligibility(features.feature_table(_daily(spark, tables_dir, as_of)))
+    return features.forecast_eligibility(features.with_features(_daily(spark, tables_dir, as_of)))
 
 
 def forest_forecast(spark, tables_dir, as_of=AS_OF):
@@ -223,7 +224,7 @@ def scored_forecasts(spark, tables_dir):
 
 def score_forecasts(spark, tables_dir):
     """The ledger with pending rows scored against the daily series."""
-    return ledger.score_forecasts(_ledger(spark, tables_dir), _daily(spark, tables_dir))
+    return ledger.score_from_log(_ledger(spark, tables_dir), _obs(spark, tables_dir))
 
 
 def locations_due(spark, tables_dir, as_of=AS_OF):
@@ -346,15 +347,20 @@ def ingest_cycle(spark, tables_dir, out_dir: str | None = None):
 
 
 def forecast_cycle(spark, tables_dir, as_of=AS_OF, store: str | None = None):
-    """One forest forecast run over the tables' log and ledger; returns the saved ledger."""
+    """One forest forecast run over the tables' log; returns the saved ledger.
+
+    The run starts from the newest ledger in ``store``, or from the tables' ledger in a new store.
+    """
     store = store or work_dir(spark, "forecast_cycle")
-    return cycles.forecast_cycle(_obs(spark, tables_dir), _ledger(spark, tables_dir), cycles.as_date(as_of), store).ledger
+    current = cycles.current_ledger(spark, store, _ledger(spark, tables_dir))
+    return cycles.forecast_cycle(_obs(spark, tables_dir), current, cycles.as_date(as_of), store).ledger
 
 
 def persistence_forecast_cycle(spark, tables_dir, as_of=AS_OF, store: str | None = None):
     """One forecast run with persistence in place of the forest; returns the saved ledger."""
     store = store or work_dir(spark, "persistence_forecast_cycle")
-    return cycles.persistence_forecast_cycle(_obs(spark, tables_dir), _ledger(spark, tables_dir), cycles.as_date(as_of), store).ledger
+    current = cycles.current_ledger(spark, store, _ledger(spark, tables_dir))
+    return cycles.persistence_forecast_cycle(_obs(spark, tables_dir), current, cycles.as_date(as_of), store).ledger
 
 
 def backfill_persistence_ledger(spark, tables_dir, start=REPLAY_START, end=REPLAY_END, store: str | None = None):
@@ -372,17 +378,22 @@ def replay_forecast_cycles(spark, tables_dir, start=REPLAY_START, end=REPLAY_END
 def daily_cycle(spark, tables_dir, as_of=AS_OF, out_dir: str | None = None):
     """Ingest landed payloads, forecast on the extended log, then rebuild both trend tables.
 
-    Returns the temperature trend; the ledger and the forecast trend are saved
-    beside it.
+    Run it every day with the same ``out_dir``: the log and the ledger in it grow, and each run
+    writes its trend tables to a new folder under ``trends``. Returns the temperature trend.
     """
     out = out_dir or work_dir(spark, "daily_cycle")
-    cycles.ingest_cycle(_payloads(spark, tables_dir), f"{out}/ingested", f"{out}/rejects", existing_log=_obs(spark, tables_dir))
-    log = _obs(spark, tables_dir).unionByName(read_log(spark, f"{out}/ingested"))
-    result = cycles.forecast_cycle(log, _ledger(spark, tables_dir), cycles.as_date(as_of), f"{out}/ledger")
-    temperature, forecast = cycles.trend_tables(log, result.ledger)
-    forecast.write.parquet(f"{out}/forecast_trend")
-    temperature.write.parquet(f"{out}/temperature_trend")
-    return spark.read.parquet(f"{out}/temperature_trend")
+
+    def log():
+        return _obs(spark, tables_dir).unionByName(read_log(spark, f"{out}/ingested"))
+
+    cycles.ingest_cycle(_payloads(spark, tables_dir), f"{out}/ingested", f"{out}/rejects", existing_log=log())
+    current = cycles.current_ledger(spark, f"{out}/ledger", _ledger(spark, tables_dir))
+    result = cycles.forecast_cycle(log(), current, cycles.as_date(as_of), f"{out}/ledger")
+    temperature, forecast = cycles.trend_tables(log(), result.ledger)
+    trends_dir = f"{out}/trends/{cycles.as_date(as_of)}-{uuid.uuid4().hex[:12]}"
+    forecast.write.parquet(f"{trends_dir}/forecast")
+    temperature.write.parquet(f"{trends_dir}/temperature")
+    return spark.read.parquet(f"{trends_dir}/temperature")
 
 
 # --- streams --------------------------------------------------------------------
@@ -395,12 +406,12 @@ def _stream_dirs(spark, name: str) -> tuple[str, str]:
     return root, f"{root}/_checkpoint"
 
 
-def stream_ingest(spark, tables_dir):
+def stream_ingest(spark, tables_dir, files_per_batch: int = 64):
     """Landed payloads streamed into the landed log; returns the rows appended."""
     from stratocast.streaming.ingest import read_landed, stream_ingest as run
 
     root, checkpoint = _stream_dirs(spark, "stream_ingest")
-    run(stream_table(spark, tables_dir, "payloads"), f"{root}/landed", f"{root}/rejects", checkpoint)
+    run(stream_table(spark, tables_dir, "payloads", files_per_batch), f"{root}/landed", f"{root}/rejects", checkpoint)
     return read_landed(spark, f"{root}/landed")
 
 
@@ -409,8 +420,8 @@ def stream_reject_counts(spark, tables_dir):
     from stratocast.streaming.ingest import read_reject_counts, stream_reject_counts as run
 
     root, checkpoint = _stream_dirs(spark, "stream_reject_counts")
-    run(stream_table(spark, tables_dir, "payloads"), f"{root}/counts", checkpoint)
-    return read_reject_counts(spark, f"{root}/counts")
+    run(stream_table(spark, tables_dir, "payloads"), f"{root}/rejects", checkpoint)
+    return read_reject_counts(spark, f"{root}/rejects")
 
 
 def stream_latest_reading(spark, tables_dir):

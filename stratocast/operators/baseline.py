@@ -2,22 +2,25 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
 def _next_day_pairs(daily: DataFrame) -> DataFrame:
     """Pairs of daily rows on consecutive calendar days, both with a temperature.
 
-    An equi-join on (location, date + 1), not a lag, so a gap breaks the pair.
+    The row before comes from a window over the location's rows, so the log is
+    read and reduced once; a gap between the two days breaks the pair.
     """
-    today = daily.where(F.col("temperature_c").isNotNull()).select(
-        "location", F.date_add("date", 1).alias("date"), F.col("temperature_c").alias("_today")
-    )
-    tomorrow = daily.where(F.col("temperature_c").isNotNull()).select(
-        "location", "date", F.col("temperature_c").alias("_tomorrow")
+    w = Window.partitionBy("location").orderBy("date")
+    rows = daily.where(F.col("temperature_c").isNotNull()).select(
+        "location",
+        "date",
+        F.col("temperature_c").alias("_tomorrow"),
+        F.lag("temperature_c").over(w).alias("_today"),
+        F.lag("date").over(w).alias("_day_before"),
     )
-    return tomorrow.join(today, ["location", "date"])
+    return rows.where(F.date_add("_day_before", 1) == F.col("date")).drop("_day_before")
 
 
 def persistence_mae(daily: DataFrame) -> DataFrame:

@@ -180,14 +180,18 @@ def forecast_eligibility(features: DataFrame) -> DataFrame:
     """Per location: daily rows, training rows, latest-row completeness and the first failing gate.
 
     A hash aggregate over the feature rows; ``max_by`` picks the latest row's
-    completeness without a second pass.
+    completeness without a second pass. Rows from ``with_features`` also tell
+    whether the log has every reading column.
     """
+    present = F.bool_and("_readings_present") if "_readings_present" in features.columns else F.lit(True)
     agg = features.groupBy("location").agg(
         F.count(F.lit(1)).alias("days"),
         F.count_if(trainable()).alias("training"),
         F.max_by(complete_features(), F.col("date")).alias("complete"),
+        present.alias("_present"),
     )
-    return agg.select("location", "days", "training", "complete", gate_status(F.col("days"), F.col("training"), F.col("complete")).alias("status"))
+    status = gate_status(F.col("days"), F.col("training"), F.col("complete"), F.col("_present"))
+    return agg.select("location", "days", "training", "complete", status.alias("status"))
 
 
 def eligibility_timeline(daily: DataFrame) -> DataFrame:

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from stratocast.functions.numeric import absolute_error as abs_error_expr
 from stratocast.functions.numeric import round2
+from stratocast.operators.series import first_reading_per_day
 from stratocast.schemas import LEDGER_COLUMNS
 
 
@@ -50,6 +51,12 @@ def score_forecasts(ledger: DataFrame, daily: DataFrame) -> DataFrame:
     return scored_forecasts(ledger).select(*LEDGER_COLUMNS).unionByName(rescored)
 
 
+def score_from_log(ledger: DataFrame, observations: DataFrame) -> DataFrame:
+    """``score_forecasts`` from the raw log, of which only the pending forecasts' target days are reduced."""
+    awaited = pending_forecasts(ledger).select("location", F.col("target_date").alias("date")).distinct()
+    return score_forecasts(ledger, first_reading_per_day(observations.join(awaited, ["location", "date"], "left_semi").select(observations.columns)))
+
+
 def locations_due(observations: DataFrame, ledger: DataFrame, as_of) -> DataFrame:
     """Locations logged on or before ``as_of`` with no ledger row targeting ``as_of + 1``.
 
@@ -112,18 +119,14 @@ def mae_overall(ledger: DataFrame) -> DataFrame:
 def new_key_collisions(ledger: DataFrame, new_rows: DataFrame, target_dates: list | None = None) -> DataFrame:
     """Keys of new rows that repeat within the new rows or already exist in the ledger.
 
-    Only the ledger rows on the new rows' target dates are read (pass
-    ``target_dates`` when they are known, as for a day's forecasts), so the
-    check costs a filtered scan, not a pass over the whole ledger.
+    Pass ``target_dates`` when they are known, as for a day's forecasts: then
+    only the ledger's rows on those dates are read.
     """
     keys = new_rows.groupBy("location", "target_date").agg(F.count(F.lit(1)).alias("_new"))
-    if target_dates is None:
-        target_dates = [r["target_date"] for r in keys.select("target_date").distinct().collect()]
-    existing = (
-        ledger.where(F.col("target_date").isin(target_dates))
-        .groupBy("location", "target_date")
-        .agg(F.count(F.lit(1)).alias("_old"))
-    )
+    if target_dates is not None:
+        ledger = ledger.where(F.col("target_date").isin(target_dates))
+    wanted = ledger.join(new_rows.select("location", "target_date").distinct(), ["location", "target_date"], "left_semi")
+    existing = wanted.groupBy("location", "target_date").agg(F.count(F.lit(1)).alias("_old"))
     joined = keys.join(existing, ["location", "target_date"], "left")
     return joined.where((F.col("_new") > 1) | F.col("_old").isNotNull()).select("location", "target_date")
 

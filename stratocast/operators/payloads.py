@@ -24,7 +24,8 @@ from stratocast.functions.payload import (
     daily_first,
     daily_size,
     has_path,
-    parse_body,
+    only_object,
+    parse_enclosed,
     required_paths,
 )
 from stratocast.functions.time import utc_date, utc_time_text
@@ -56,21 +57,23 @@ def parse_once(payloads: DataFrame) -> DataFrame:
     derived from ``_v`` cannot be pushed below the generator, so the optimizer
     never copies the parse into each predicate that uses it.
     """
-    return payloads.select("*", F.explode(F.array(parse_body(F.col("body")))).alias("_v"))
+    parsed = payloads.select("*", F.explode(F.array(parse_enclosed(F.col("body")))).alias("_v"))
+    return parsed.withColumn("_v", only_object(F.col("_v")))
 
 
 def with_parsed(payloads: DataFrame) -> DataFrame:
     """Add ``_v``, the parsed body, and ``reason``, the first rule a payload fails (NULL if accepted).
 
     Rules, in order: the request failed; the body is not one JSON object; a
-    required key is absent (an explicit JSON null is present); a daily array
-    is empty.
+    required key is absent (an explicit JSON null is present); a daily value
+    is empty or no array.
     """
     parsed = parse_once(payloads)
     v = F.col("_v")
     failed = F.col("http_status").isNull() | (F.col("http_status") != 200) | F.col("error").isNotNull()
     missing = reduce(lambda a, b: a | b, [~has_path(v, p) for p in required_paths()])
-    empty = (daily_size(v, DAILY_MIN_KEY) == 0) | (daily_size(v, DAILY_MAX_KEY) == 0)
+    sizes = [F.coalesce(daily_size(v, key), F.lit(0)) for key in (DAILY_MIN_KEY, DAILY_MAX_KEY)]
+    empty = (sizes[0] == 0) | (sizes[1] == 0)
     reason = (
         F.when(failed, F.lit(REASONS[0]))
         .when(v.isNull(), F.lit(REASONS[1]))

@@ -31,14 +31,18 @@ def first_reading_per_day(observations: DataFrame) -> DataFrame:
     ``row_number`` is planned as a window group limit: each map task keeps
     one candidate per (location, date) before the shuffle.
     """
+    return _ranked_runs(observations).where(F.col("_rn") == 1).drop("_rn")
+
+
+def _ranked_runs(observations: DataFrame) -> DataFrame:
     order = _earliest_run_order(observations.columns)
     w = Window.partitionBy(*_KEY).orderBy(*[F.col(c).asc_nulls_first() for c in order])
-    return observations.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).drop("_rn")
+    return observations.withColumn("_rn", F.row_number().over(w))
 
 
 def dropped_repeat_readings(observations: DataFrame) -> DataFrame:
-    """Log rows the daily reduction discards: the input multiset minus one copy of each kept row."""
-    return observations.exceptAll(first_reading_per_day(observations))
+    """Log rows the daily reduction discards: every run of a day but the one it keeps."""
+    return _ranked_runs(observations).where(F.col("_rn") > 1).drop("_rn")
 
 
 def ordered_series(observations: DataFrame) -> DataFrame:

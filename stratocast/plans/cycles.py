@@ -20,7 +20,7 @@ import uuid
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stratocast.operators import features as feat
@@ -32,7 +32,7 @@ from stratocast.operators.series import first_reading_per_day
 from stratocast.schemas import LEDGER_SCHEMA, OBSERVATION_COLUMNS, OBSERVATIONS_SCHEMA
 from stratocast.sources import ledger_store
 from stratocast.sources.log import append_observations
-from stratocast.sources.storage import exists, list_children
+from stratocast.sources.storage import exists, list_children, make_folder
 
 Forecaster = Callable[[DataFrame], DataFrame]
 
@@ -149,12 +149,20 @@ def forecast_cycle_on_daily(
     led.validate_new_rows(scored, new_rows, [as_of_d + dt.timedelta(days=1)])
     version = ledger_store.save_ledger(led.extend_ledger(scored, new_rows), store)
     saved = ledger_store.read_ledger(spark, store, version)
-    return CycleResult(saved, led.mae_by_location(saved), led.mae_overall(saved), new_rows, version)
+    ledger_store.save_accuracy(led.mae_by_location(saved), led.mae_overall(saved), store, version)
+    by_location, overall = ledger_store.read_accuracy(spark, store, version)
+    return CycleResult(saved, by_location, overall, new_rows, version)
 
 
 def _nothing_written(ledger: DataFrame) -> CycleResult:
-    empty = ledger.limit(0)
-    return CycleResult(empty, led.mae_by_location(empty), led.mae_overall(empty), empty, None)
+    """The ledger as it was, when no reading up to the date gives a run anything to do."""
+    return CycleResult(ledger, led.mae_by_location(ledger), led.mae_overall(ledger), ledger.limit(0), None)
+
+
+def current_ledger(spark: SparkSession, store: str, starting_ledger: DataFrame) -> DataFrame:
+    """The newest ledger saved in ``store``, or ``starting_ledger`` before the first save."""
+    version = ledger_store.latest_version(spark, store)
+    return ledger_store.read_ledger(spark, store, version) if version else starting_ledger
 
 
 def _work_path(store: str, name: str) -> str:
@@ -193,27 +201,17 @@ def replay_cycles(
     day = start_d
     while day <= end_d:
         if day not in done and first_logged is not None and day >= first_logged:
-            current = ledger_store.read_ledger(spark, store) if ledger_store.latest_version(spark, store) else ledger
-            result = forecast_cycle_on_daily(daily, current, day, store, forecaster, known_non_empty=True)
+            result = forecast_cycle_on_daily(daily, current_ledger(spark, store, ledger), day, store, forecaster, known_non_empty=True)
             if result.version is not None:
                 _mark_replayed(spark, store, day, result.version)
             done[day] = result.version
         day += dt.timedelta(days=1)
-    return ledger_store.read_ledger(spark, store) if ledger_store.latest_version(spark, store) else ledger
+    return current_ledger(spark, store, ledger)
 
 
 def _replay_daily_series(observations: DataFrame, store: str, end: dt.date) -> str:
-    """Path of a complete daily series up to ``end`` beside the snapshots, written once per replay.
-
-    A folder left incomplete by a stopped run is ignored, never removed; a new
-    one is written under a fresh name.
-    """
-    spark = observations.sparkSession
-    root = store.rstrip("/")
-    for name in list_children(spark, root):
-        if name.startswith(f"_daily-{end.isoformat()}-") and exists(spark, f"{root}/{name}/_SUCCESS"):
-            return f"{root}/{name}"
-    path = _work_path(root, f"_daily-{end.isoformat()}")
+    """Path of the daily series up to ``end``, written afresh so that each replay sees today's log."""
+    path = _work_path(store, f"_daily-{end.isoformat()}")
     first_reading_per_day(up_to(observations, end)).write.mode("errorifexists").parquet(path)
     return path
 
@@ -232,9 +230,7 @@ def _replayed_days(spark, store: str) -> dict:
 
 
 def _mark_replayed(spark, store: str, day: dt.date, version: int) -> None:
-    jvm = spark.sparkContext._jvm
-    path = jvm.org.apache.hadoop.fs.Path(f"{_marker_root(store)}/day={day.isoformat()}@{version}")
-    path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).mkdirs(path)
+    make_folder(spark, f"{_marker_root(store)}/day={day.isoformat()}@{version}")
 
 
 def not_yet_logged(rows: DataFrame, log: DataFrame) -> DataFrame:
@@ -257,22 +253,30 @@ def not_yet_logged(rows: DataFrame, log: DataFrame) -> DataFrame:
 def ingest_cycle(payloads: DataFrame, log_path: str, rejects_path: str, existing_log: DataFrame | None = None) -> DataFrame:
     """Validate landed payloads, append accepted rows to the log and set rejects aside.
 
-    With ``existing_log``, rows already logged exactly are skipped, so running
-    the ingest again over the same landing appends nothing. Returns the
+    Bodies are parsed once; accepted rows and rejects come from the narrow
+    result. With ``existing_log``, rows already logged exactly are skipped, and
+    payloads already set aside are never set aside again, so running the
+    ingest again over the same landing appends nothing. Returns the
     appended rows with their ``payload_id``, read back from what was written,
     which is also what the run reports (location, temperature and conditions
     per row).
     """
     spark = payloads.sparkSession
-    parsed = pay.with_parsed(payloads)
-    accepted = pay.drop_copies(pay.flatten(parsed.where(F.col("reason").isNull())).select(*pay.FLAT_COLUMNS))
+    run = uuid.uuid4().hex[:12]
+    classified_dir, batch_dir = (f"{log_path.rstrip('/')}_{name}/batch-{run}" for name in ("classified", "landed"))
+    flat = pay.flatten(pay.with_parsed(payloads), keep=["fetched_at", "reason"])
+    pay.drop_copies(flat).write.mode("errorifexists").parquet(classified_dir)
+    classified = spark.read.parquet(classified_dir)
+    accepted = classified.where(F.col("reason").isNull()).select(*pay.FLAT_COLUMNS)
     if existing_log is not None:
         accepted = not_yet_logged(accepted, existing_log)
-    rejected = pay.drop_copies(parsed.where(F.col("reason").isNotNull()).select("payload_id", "location", "fetched_at", "reason"))
-    batch_dir = f"{log_path.rstrip('/')}_landed/batch-{uuid.uuid4().hex[:12]}"
     accepted.write.mode("errorifexists").parquet(batch_dir)
     landed = spark.read.parquet(batch_dir)
     append_observations(landed.select(*OBSERVATION_COLUMNS), log_path)
+    rejected = classified.where(F.col("reason").isNotNull()).select("payload_id", "location", "fetched_at", "reason")
+    if exists(spark, rejects_path):
+        known = spark.read.parquet(rejects_path).select("payload_id")
+        rejected = rejected.join(known, "payload_id", "left_anti")
     rejected.write.mode("append").parquet(rejects_path)
     return landed.select(*pay.FLAT_COLUMNS)
 

@@ -17,28 +17,30 @@ _CSV_OPTIONS = {
     "header": "true",
     "escape": '"',
     "quote": '"',
-    "multiLine": "true",
     "dateFormat": "yyyy-MM-dd",
     "mode": "FAILFAST",
     "enforceSchema": "false",
 }
 
 
-def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """Typed rows from a CSV file or folder; an empty typed table when ``path`` is absent."""
+def read_csv(spark: SparkSession, path: str, schema: StructType, multi_line: bool = True) -> DataFrame:
+    """Typed rows from a CSV file or folder; an empty typed table when ``path`` is absent.
+
+    Fields may hold line breaks. Where none does, ``multi_line=False`` lets several tasks share a large file.
+    """
     if not exists(spark, path):
         return spark.createDataFrame([], schema)
-    return spark.read.options(**_CSV_OPTIONS).schema(schema).csv(path)
+    return spark.read.options(multiLine=multi_line, **_CSV_OPTIONS).schema(schema).csv(path)
 
 
-def scan_history_csv(spark: SparkSession, path: str) -> DataFrame:
+def scan_history_csv(spark: SparkSession, path: str, multi_line: bool = True) -> DataFrame:
     """The observation log kept as CSV."""
-    return read_csv(spark, path, OBSERVATIONS_SCHEMA)
+    return read_csv(spark, path, OBSERVATIONS_SCHEMA, multi_line)
 
 
-def scan_ledger_csv(spark: SparkSession, path: str) -> DataFrame:
+def scan_ledger_csv(spark: SparkSession, path: str, multi_line: bool = True) -> DataFrame:
     """The forecast ledger kept as CSV; empty fields are nulls, never 0 or NaN."""
-    return read_csv(spark, path, LEDGER_SCHEMA)
+    return read_csv(spark, path, LEDGER_SCHEMA, multi_line)
 
 
 def write_csv(df: DataFrame, path: str, line_sep: str = "\n", mode: str = "errorifexists") -> None:
@@ -53,5 +55,7 @@ def write_csv(df: DataFrame, path: str, line_sep: str = "\n", mode: str = "error
         .option("dateFormat", "yyyy-MM-dd")
         .option("emptyValue", "")
         .option("nullValue", "")
+        .option("ignoreLeadingWhiteSpace", "false")
+        .option("ignoreTrailingWhiteSpace", "false")
         .csv(path)
     )

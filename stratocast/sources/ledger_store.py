@@ -58,3 +58,21 @@ def save_ledger(ledger: DataFrame, store: str) -> int:
     rows = ledger.select(*[F.col(f.name).cast(f.dataType) for f in LEDGER_SCHEMA.fields])
     rows.select(*LEDGER_COLUMNS).write.mode("errorifexists").parquet(snapshot_path(store, version))
     return version
+
+
+def _accuracy_path(store: str, version: int) -> str:
+    return f"{store.rstrip('/')}/_accuracy/{_PREFIX}{version:0{_DIGITS}d}"
+
+
+def save_accuracy(by_location: DataFrame, overall: DataFrame, store: str, version: int) -> None:
+    """Write a ledger version's accuracy, per location and pooled, beside it."""
+    located = by_location.select(F.lit("location").alias("scope"), "location", "mae", "scored")
+    pooled = overall.select(F.lit("overall").alias("scope"), F.lit(None).cast("string").alias("location"), "mae", "scored")
+    located.unionByName(pooled).write.mode("errorifexists").parquet(_accuracy_path(store, version))
+
+
+def read_accuracy(spark: SparkSession, store: str, version: int | None = None) -> tuple[DataFrame, DataFrame]:
+    """Saved accuracy per location and pooled, of ``version`` or the newest ledger."""
+    rows = spark.read.parquet(_accuracy_path(store, version or latest_version(spark, store)))
+    by_location = rows.where("scope = 'location'").select("location", "mae", "scored")
+    return by_location, rows.where("scope = 'overall'").select("mae", "scored")

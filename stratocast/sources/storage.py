@@ -58,3 +58,9 @@ def list_children(spark: SparkSession, path: str) -> list[str]:
     if not fs.exists(hpath):
         return []
     return sorted(status.getPath().getName() for status in fs.listStatus(hpath))
+
+
+def make_folder(spark: SparkSession, path: str) -> None:
+    """Create ``path`` and its parents; a folder that exists stays as it is."""
+    fs, hpath = _fs(spark, path)
+    fs.mkdirs(hpath)

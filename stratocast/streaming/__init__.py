@@ -11,7 +11,7 @@ same input, whatever the batch split or arrival order:
   partial results reduced again on read;
 * sinks that must not see a payload twice deduplicate against what is
   already written, restricted to the dates a batch touches;
-* ledgers are recomputed per batch from the starting ledger and the current
-  daily series and saved as a new snapshot, so a replayed batch changes
-  nothing.
+* ledgers are recomputed for the places a batch touches, from the run's first
+  ledger and their daily series, and saved as a new snapshot, so a replayed
+  batch changes nothing.
 """

@@ -36,6 +36,13 @@ def _new_only(spark: SparkSession, batch: DataFrame, sink: str, date_col: str) -
     return batch.join(seen, "payload_id", "left_anti")
 
 
+def _append_rejects(classified: DataFrame, rejects_path: str) -> None:
+    """Set aside the rejected ones of ``classified`` rows, each payload id once."""
+    rejected = classified.where(F.col("reason").isNotNull()).select("payload_id", "location", "fetched_at", "reason")
+    rejected = rejected.distinct().withColumn("date", utc_date(F.col("fetched_at")))
+    _new_only(classified.sparkSession, rejected, rejects_path, "date").write.mode("append").parquet(rejects_path)
+
+
 def stream_ingest(payload_stream: DataFrame, landed_path: str, rejects_path: str, checkpoint: str) -> None:
     """Append every newly landed payload once: accepted rows to the log, rejects aside with a reason.
 
@@ -46,14 +53,12 @@ def stream_ingest(payload_stream: DataFrame, landed_path: str, rejects_path: str
 
     def handle(batch: DataFrame, epoch_id: int) -> None:
         spark = batch.sparkSession
-        parsed = pay.with_parsed(batch).persist()
-        accepted = pay.drop_copies(pay.flatten(parsed.where(F.col("reason").isNull())).select(*pay.FLAT_COLUMNS))
-        rejected = pay.drop_copies(
-            parsed.where(F.col("reason").isNotNull()).select("payload_id", "location", "fetched_at", "reason")
-        ).withColumn("date", utc_date(F.col("fetched_at")))
+        # Only the narrow flattened rows are kept between the two writes, not the bodies.
+        flat = pay.drop_copies(pay.flatten(pay.with_parsed(batch), keep=["fetched_at", "reason"])).persist()
+        accepted = flat.where(F.col("reason").isNull()).select(*pay.FLAT_COLUMNS)
         _new_only(spark, accepted, landed_path, "date").write.mode("append").parquet(landed_path)
-        _new_only(spark, rejected, rejects_path, "date").write.mode("append").parquet(rejects_path)
-        parsed.unpersist()
+        _append_rejects(flat, rejects_path)
+        flat.unpersist()
 
     drain_foreach_batch(payload_stream, handle, checkpoint)
 
@@ -72,26 +77,22 @@ def read_rejects(spark: SparkSession, rejects_path: str) -> DataFrame:
     return spark.read.parquet(rejects_path).select("payload_id", "location", "fetched_at", "reason")
 
 
-def stream_reject_counts(payload_stream: DataFrame, updates_path: str, checkpoint: str) -> None:
-    """Running count of distinct rejected payload ids per location and reason.
+def stream_reject_counts(payload_stream: DataFrame, rejects_path: str, checkpoint: str) -> None:
+    """Set rejects aside as they land, each payload id once, for ``read_reject_counts`` to count.
 
-    Rejected ids are deduplicated in the state store (only rejects are kept
-    there) and counted by a stateful aggregation; each batch appends the
-    counts it changed.
+    Known ids are looked up in the stored rejects of the batch's dates, so no
+    state grows with the stream.
     """
-    rejects = (
-        pay.with_parsed(payload_stream)
-        .where(F.col("reason").isNotNull())
-        .select("payload_id", "location", "reason")
-        .dropDuplicates(["payload_id"])
-    )
-    counts = rejects.groupBy("location", "reason").agg(F.count(F.lit(1)).alias("rejects"))
-    drain_foreach_batch(counts, append_updates(updates_path), checkpoint, output_mode="update")
+
+    def handle(batch: DataFrame, epoch_id: int) -> None:
+        _append_rejects(pay.with_parsed(batch), rejects_path)
+
+    drain_foreach_batch(payload_stream, handle, checkpoint)
 
 
-def read_reject_counts(spark: SparkSession, updates_path: str) -> DataFrame:
-    """Current reject counts kept by ``stream_reject_counts``."""
-    return latest_per_key(spark, updates_path, ["location", "reason"], "location string, reason string, rejects bigint")
+def read_reject_counts(spark: SparkSession, rejects_path: str) -> DataFrame:
+    """Rejected payload ids per location and reason among the rejects set aside so far."""
+    return read_rejects(spark, rejects_path).groupBy("location", "reason").agg(F.count(F.lit(1)).alias("rejects"))
 
 
 def stream_latest_reading(payload_stream: DataFrame, updates_path: str, checkpoint: str) -> None:

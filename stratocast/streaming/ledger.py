@@ -1,12 +1,12 @@
 """Streaming scoring and forecasting: the ledger kept current as log rows stream in.
 
-Each micro-batch appends its daily candidates, then recomputes the ledger
-from the starting ledger and the daily series of everything seen so far, and
-saves it as a new snapshot; forecasts are refitted only for the locations the
-batch touched. The ledger after the last batch is therefore the
-batch job's ledger over the same input, whatever the split or arrival order:
-an earliest reading that arrives late still decides, rows already scored in
-the starting ledger never change, and a replayed batch adds nothing.
+A run starts from the newest ledger in its store. Each micro-batch appends its
+daily candidates and recomputes, from that ledger and everything logged so far,
+the rows of the places it touched; all other rows come from the batch before.
+The ledger after the last batch is therefore the batch job's ledger over the
+same input, whatever the split or arrival order: an earliest reading that
+arrives late still decides, rows already scored at the start never change, and
+a replayed batch adds nothing.
 """
 
 from __future__ import annotations
@@ -14,7 +14,7 @@ from __future__ import annotations
 import datetime as dt
 import uuid
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stratocast.operators.forest import forest_forecasts, persistence_forecasts
@@ -22,21 +22,72 @@ from stratocast.operators.ledger import extend_ledger, new_forecast_rows, score_
 from stratocast.plans.cycles import Forecaster, as_date, forecast_candidates
 from stratocast.schemas import LEDGER_SCHEMA
 from stratocast.sources import ledger_store
-from stratocast.sources.storage import exists, list_children
+from stratocast.sources.storage import list_children, make_folder
 from stratocast.streaming.runner import drain_foreach_batch
-from stratocast.streaming.series import after_batch, append_daily_candidates, read_daily_series
+from stratocast.streaming.series import append_daily_candidates, read_daily_series
 
 
-def stream_score_forecasts(observation_stream: DataFrame, starting_ledger: DataFrame, store: str, candidates_path: str, checkpoint: str) -> None:
-    """Keep the starting ledger scored against the daily series of the streamed log."""
+def _first_version(spark: SparkSession, store: str, run: str) -> int:
+    """The ledger version a run started from (0: none yet), fixed when the run first asks."""
+    root = f"{store.rstrip('/')}/_runs/{run}"
+    for name in list_children(spark, root):
+        return int(name.removeprefix("from-"))
+    version = ledger_store.latest_version(spark, store) or 0
+    make_folder(spark, f"{root}/from-{version}")
+    return version
+
+
+def _drain_into_ledger(
+    observation_stream: DataFrame,
+    starting_ledger: DataFrame,
+    store: str,
+    candidates_path: str,
+    checkpoint: str,
+    as_of: dt.date | None = None,
+    forecaster: Forecaster | None = None,
+) -> None:
+    """Keep the ledger in ``store`` current; with ``as_of`` and ``forecaster``, forecast the day after too."""
+    spark = observation_stream.sparkSession
+    first = _first_version(spark, store, as_of.isoformat() if as_of else "scores")
+
+    def update(spark: SparkSession, touched: DataFrame | None) -> None:
+        base = ledger_store.read_ledger(spark, store, first) if first else starting_ledger
+        newest = ledger_store.latest_version(spark, store) or 0
+        others = None
+        if newest == first:
+            touched = None  # the run's first update covers every place
+        if touched is not None:
+            others = ledger_store.read_ledger(spark, store, newest).join(touched, "location", "left_anti")
+            base = base.join(touched, "location", "left_semi")
+        daily = read_daily_series(spark, candidates_path, touched)
+        if as_of:
+            daily = daily.where(F.col("date") <= F.lit(as_of))
+        ledger = score_forecasts(base, daily)
+        if forecaster:
+            path = f"{store.rstrip('/')}/_new_rows/{as_of}-{uuid.uuid4().hex[:12]}"
+            new_forecast_rows(forecaster(forecast_candidates(daily, ledger, as_of)), as_of).write.mode("errorifexists").parquet(path)
+            new_rows = spark.read.schema(LEDGER_SCHEMA).parquet(path)
+            validate_new_rows(ledger, new_rows, [as_of + dt.timedelta(days=1)])
+            ledger = extend_ledger(ledger, new_rows)
+        ledger_store.save_ledger(ledger if others is None else extend_ledger(ledger, others), store)
 
     def handle(batch: DataFrame, epoch_id: int) -> None:
-        spark = batch.sparkSession
         append_daily_candidates(batch, candidates_path, epoch_id)
-        after_batch(spark, candidates_path, epoch_id)
-        ledger_store.save_ledger(score_forecasts(starting_ledger, read_daily_series(spark, candidates_path)), store)
+        touched = batch.select("location").distinct().persist()
+        update(batch.sparkSession, touched)
+        touched.unpersist()
 
     drain_foreach_batch(observation_stream, handle, checkpoint)
+    if (ledger_store.latest_version(spark, store) or 0) == first:
+        update(spark, None)  # no reading arrived, but the date may have moved on
+
+
+def stream_score_forecasts(observation_stream: DataFrame, starting_ledger: DataFrame, store: str, candidates_path: str, checkpoint: str) -> None:
+    """Keep a ledger scored against the daily series of the streamed log.
+
+    ``starting_ledger`` is used where ``store`` holds no ledger yet.
+    """
+    _drain_into_ledger(observation_stream, starting_ledger, store, candidates_path, checkpoint)
 
 
 def stream_forecast_cycle(
@@ -48,52 +99,15 @@ def stream_forecast_cycle(
     checkpoint: str,
     forecaster: Forecaster = forest_forecasts,
 ) -> None:
-    """Score and forecast for a fixed ``as_of`` as readings arrive; one ledger snapshot per batch.
+    """Score and forecast for ``as_of`` as readings arrive; one ledger snapshot per batch.
 
-    Only locations with rows in the batch can change their daily series, so
-    only they are refitted; every other location keeps the decision of the
-    previous batch (a forecast or none), read from that batch's saved new
-    rows. The due test reads the starting ledger, which never changes.
+    Run it again with the next ``as_of``, the same store and the same
+    checkpoint: that run starts from the newest saved ledger and considers
+    every place, even one without a new reading. Within a run only the places
+    a batch touched are refitted. ``starting_ledger`` is used where ``store``
+    holds no ledger yet.
     """
-    as_of_d = as_date(as_of)
-    new_root = f"{store.rstrip('/')}/_new_rows"
-    tomorrow = as_of_d + dt.timedelta(days=1)
-
-    def handle(batch: DataFrame, epoch_id: int) -> None:
-        spark = batch.sparkSession
-        recent = batch.where(F.col("date") <= F.lit(as_of_d)).persist()
-        append_daily_candidates(recent, candidates_path, epoch_id)
-        after_batch(spark, candidates_path, epoch_id)
-        daily = read_daily_series(spark, candidates_path)
-        scored = score_forecasts(starting_ledger, daily)
-        previous = _previous_new_rows(spark, new_root, epoch_id)
-        if previous is None:
-            new_rows = new_forecast_rows(forecaster(forecast_candidates(daily, scored, as_of_d)), as_of_d)
-        else:
-            touched = recent.select("location").distinct()
-            refitted = daily.join(touched, "location", "left_semi")
-            fresh = new_forecast_rows(forecaster(forecast_candidates(refitted, scored, as_of_d)), as_of_d)
-            new_rows = previous.join(touched, "location", "left_anti").unionByName(fresh)
-        path = f"{new_root}/epoch-{epoch_id:010d}-{uuid.uuid4().hex[:12]}"
-        new_rows.write.mode("errorifexists").parquet(path)
-        new_rows = spark.read.schema(LEDGER_SCHEMA).parquet(path)
-        validate_new_rows(scored, new_rows, [tomorrow])
-        ledger_store.save_ledger(extend_ledger(scored, new_rows), store)
-        recent.unpersist()
-
-    drain_foreach_batch(observation_stream, handle, checkpoint)
-
-
-def _previous_new_rows(spark, new_root: str, epoch_id: int) -> DataFrame | None:
-    """New rows saved by the latest complete batch before ``epoch_id``; None before the first."""
-    best = None
-    for name in list_children(spark, new_root):
-        if not name.startswith("epoch-"):
-            continue
-        epoch = int(name.split("-")[1])
-        if epoch < epoch_id and exists(spark, f"{new_root}/{name}/_SUCCESS") and (best is None or epoch > best[0]):
-            best = (epoch, name)
-    return None if best is None else spark.read.schema(LEDGER_SCHEMA).parquet(f"{new_root}/{best[1]}")
+    _drain_into_ledger(observation_stream, starting_ledger, store, candidates_path, checkpoint, as_date(as_of), forecaster)
 
 
 def stream_persistence_cycle(observation_stream, starting_ledger, as_of, store, candidates_path, checkpoint) -> None:

@@ -8,7 +8,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from stratocast.sources.storage import exists, list_children
+from stratocast.sources.storage import exists, list_children, make_folder
 
 
 def drain_foreach_batch(stream: DataFrame, handler: Callable[[DataFrame, int], None], checkpoint: str, output_mode: str = "append") -> None:
@@ -27,6 +27,26 @@ def drain_foreach_batch(stream: DataFrame, handler: Callable[[DataFrame, int], N
     query.awaitTermination()
 
 
+def batch_number(spark: SparkSession, updates_path: str, epoch_id: int) -> int:
+    """The batch's place among all batches written to an update table.
+
+    A new checkpoint counts its batches from 0 again. Each stream therefore
+    starts after the newest batch that the table held when the stream first
+    wrote to it, which a folder beside the table records.
+    """
+    stream = spark.sparkContext.getLocalProperty("sql.streaming.queryId") or "unnamed"
+    root = f"{updates_path.rstrip('/')}_streams"
+    for name in list_children(spark, root):
+        known, _, start = name.partition("@")
+        if known == stream:
+            return int(start) + epoch_id
+    rows = rows_since_compaction(spark, updates_path)
+    newest = rows.agg(F.max("_batch")).first()[0] if rows is not None else None
+    start = 0 if newest is None else int(newest) + 1
+    make_folder(spark, f"{root}/{stream}@{start}")
+    return start + epoch_id
+
+
 def newest_compaction(spark: SparkSession, updates_path: str) -> tuple[int, str] | None:
     """The newest complete compaction of an update table: (last batch it covers, its folder)."""
     root = f"{updates_path.rstrip('/')}_compacted"
@@ -93,6 +113,7 @@ def append_updates(path: str):
     """A batch handler appending each batch's changed rows to ``path``, tagged with the batch id."""
 
     def handle(batch: DataFrame, epoch_id: int) -> None:
-        batch.withColumn("_batch", F.lit(epoch_id)).write.mode("append").parquet(path)
+        number = batch_number(batch.sparkSession, path, epoch_id)
+        batch.withColumn("_batch", F.lit(number).cast("bigint")).write.mode("append").parquet(path)
 
     return handle

@@ -9,7 +9,7 @@ from pyspark.sql import types as T
 from stratocast.functions.time import week_ending
 from stratocast.operators.series import first_reading_per_day
 from stratocast.schemas import OBSERVATION_COLUMNS, OBSERVATIONS_SCHEMA
-from stratocast.streaming.runner import append_updates, compaction_folder, drain_foreach_batch, latest_per_key, rows_since_compaction
+from stratocast.streaming.runner import append_updates, batch_number, compaction_folder, drain_foreach_batch, latest_per_key, rows_since_compaction
 
 
 # Batches between two compactions of a daily-candidate table.
@@ -18,7 +18,7 @@ COMPACT_EVERY = 20
 _CANDIDATE_SCHEMA = T.StructType([*OBSERVATIONS_SCHEMA.fields, T.StructField("_batch", T.LongType())])
 
 
-def append_daily_candidates(batch: DataFrame, candidates_path: str, epoch_id: int = 0) -> None:
+def append_daily_candidates(batch: DataFrame, candidates_path: str, epoch_id: int = 0, compact_every: int = COMPACT_EVERY) -> None:
     """Append the batch's earliest run per (location, date) as candidates, tagged with the batch id.
 
     The earliest run of a day over all batches is the earliest of the
@@ -26,16 +26,25 @@ def append_daily_candidates(batch: DataFrame, candidates_path: str, epoch_id: in
     reduction gives the daily series of everything seen, whatever the arrival
     order. A replayed batch appends equal rows, which the reduction absorbs.
     """
-    first_reading_per_day(batch.select(*OBSERVATION_COLUMNS)).withColumn("_batch", F.lit(epoch_id).cast("bigint")).write.mode(
-        "append"
-    ).parquet(candidates_path)
+    spark = batch.sparkSession
+    number = batch_number(spark, candidates_path, epoch_id)
+    daily = first_reading_per_day(batch.select(*OBSERVATION_COLUMNS))
+    daily.withColumn("_batch", F.lit(number).cast("bigint")).write.mode("append").parquet(candidates_path)
+    # Compacting now and then keeps each later read to a bounded tail.
+    if compact_every and number > 0 and number % compact_every == 0:
+        compact_daily_candidates(spark, candidates_path, number)
 
 
-def read_daily_series(spark: SparkSession, candidates_path: str) -> DataFrame:
-    """The daily series of everything streamed so far, reduced from the newest compaction and later candidates."""
+def read_daily_series(spark: SparkSession, candidates_path: str, locations: DataFrame | None = None) -> DataFrame:
+    """The daily series of everything streamed so far, reduced from the newest compaction and later candidates.
+
+    With ``locations``, only theirs is reduced.
+    """
     rows = rows_since_compaction(spark, candidates_path, _CANDIDATE_SCHEMA)
     if rows is None:
         return spark.createDataFrame([], OBSERVATIONS_SCHEMA)
+    if locations is not None:
+        rows = rows.join(locations, "location", "left_semi")
     return first_reading_per_day(rows.select(*OBSERVATION_COLUMNS))
 
 
@@ -48,18 +57,11 @@ def compact_daily_candidates(spark: SparkSession, candidates_path: str, upto: in
     daily.withColumn("_batch", F.lit(upto).cast("bigint")).write.mode("errorifexists").parquet(compaction_folder(candidates_path, upto))
 
 
-def after_batch(spark: SparkSession, candidates_path: str, epoch_id: int, compact_every: int = COMPACT_EVERY) -> None:
-    """Compact the candidates every ``compact_every`` batches, so each read covers a bounded tail."""
-    if compact_every and epoch_id > 0 and epoch_id % compact_every == 0:
-        compact_daily_candidates(spark, candidates_path, epoch_id)
-
-
 def stream_daily_series(observation_stream: DataFrame, candidates_path: str, checkpoint: str, compact_every: int = COMPACT_EVERY) -> None:
     """Maintain the one-reading-per-day series as log rows stream in, late rows included."""
 
     def handle(batch: DataFrame, epoch_id: int) -> None:
-        append_daily_candidates(batch, candidates_path, epoch_id)
-        after_batch(batch.sparkSession, candidates_path, epoch_id, compact_every)
+        append_daily_candidates(batch, candidates_path, epoch_id, compact_every)
 
     drain_foreach_batch(observation_stream, handle, checkpoint)
 

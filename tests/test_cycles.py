@@ -9,6 +9,8 @@ from stratocast import jobs
 from stratocast.operators import ledger as led
 from stratocast.operators.forest import persistence_forecasts
 from stratocast.plans import cycles
+from stratocast.sources import ledger_store
+from stratocast.sources.log import read_log
 from stratocast.sources.storage import work_dir
 from tests.compare import duckdb_result
 from tests.rows import D0, ledger, obs, observations
@@ -90,7 +92,6 @@ def test_forest_cycle_differs_from_persistence_only_in_new_values(spark, sf001):
 
 
 def test_ingest_skips_rows_already_logged(spark):
-    from stratocast.sources.log import read_log
     from tests.rows import payloads
     from tests.test_payloads import _body, _row
 
@@ -107,7 +108,6 @@ def test_daily_cycle_trends_cover_the_extended_log(spark, data_root):
 
     from stratocast.operators import payloads as pay
     from stratocast.operators import trends
-    from stratocast.sources.log import read_log
     from stratocast.sources.tables import read_table
 
     tables = os.path.join(data_root, "sf0.001")
@@ -121,3 +121,54 @@ def test_daily_cycle_trends_cover_the_extended_log(spark, data_root):
     assert sorted(trend.collect()) == sorted(expected.collect())
     again = cycles.ingest_cycle(read_table(spark, tables, "payloads"), f"{out}/ingested", f"{out}/rejects-2", existing_log=obs.unionByName(ingested))
     assert again.count() == 0
+
+
+def _history(days):
+    """Made-up daily readings of two places."""
+    rows = [obs(D0 + i * DAY, location=place, t=float((i * step) % 11)) for i in range(days) for place, step in (("A, x", 7), ("B, y", 5))]
+    return rows
+
+
+def test_two_daily_runs_in_one_store_equal_a_backfill(spark, tmp_path):
+    log, start = observations(spark, _history(20)), ledger(spark, [("A, x", D0 + 14 * DAY, D0 + 15 * DAY, 1.0, None, None)])
+    tables, store = str(tmp_path / "tables"), work_dir(spark, "test-two-runs")
+    log.write.parquet(f"{tables}/observations.parquet")
+    start.write.parquet(f"{tables}/forecasts.parquet")
+    first, second = D0 + 16 * DAY, D0 + 17 * DAY
+    jobs.persistence_forecast_cycle(spark, tables, first, store)
+    got = jobs.persistence_forecast_cycle(spark, tables, second, store)
+    want = jobs.backfill_persistence_ledger(spark, tables, first, second)
+    assert sorted(got.collect(), key=str) == sorted(want.collect(), key=str)
+    assert got.where(F.col("predicted_on") == F.lit(first)).count() == 2
+    by_location, overall = ledger_store.read_accuracy(spark, store)
+    assert by_location.count() == 2 and overall.first().scored == 3
+
+
+def test_daily_cycle_runs_again_in_the_same_folder(spark, tmp_path):
+    from tests.rows import payloads
+    from tests.test_payloads import _body, _row
+
+    tables, out = str(tmp_path / "tables"), work_dir(spark, "test-daily-again")
+    observations(spark, _history(20)).write.parquet(f"{tables}/observations.parquet")
+    ledger(spark, []).write.parquet(f"{tables}/forecasts.parquet")
+    payloads(spark, [_row(1, _body()), _row(2, "{", location="B, y")]).write.parquet(f"{tables}/payloads.parquet")
+    jobs.daily_cycle(spark, tables, D0 + 16 * DAY, out)
+    jobs.daily_cycle(spark, tables, D0 + 17 * DAY, out)
+    assert read_log(spark, f"{out}/ingested").count() == 1
+    assert spark.read.parquet(f"{out}/rejects").count() == 1
+    made = {r.predicted_on for r in ledger_store.read_ledger(spark, f"{out}/ledger").collect()}
+    assert made == {D0 + 16 * DAY, D0 + 17 * DAY}
+
+
+def test_replay_sees_places_logged_after_an_earlier_run(spark):
+    store, day = work_dir(spark, "test-replay-log"), D0 + 16 * DAY
+    rows = _history(18)
+    cycles.persistence_forecast_cycle(observations(spark, [r for r in rows if r[2] == "A, x"]), ledger(spark, []), day, store)
+    got = cycles.replay_cycles(observations(spark, rows), ledger(spark, []), day, day, store, persistence_forecasts)
+    assert sorted(r.location for r in got.collect()) == ["A, x", "B, y"]
+
+
+def test_empty_log_leaves_the_ledger_as_it_is(spark):
+    start = ledger(spark, [("A, x", D0, D0 + DAY, 1.0, None, None)])
+    result = cycles.forecast_cycle(observations(spark, []), start, D0, work_dir(spark, "test-empty"))
+    assert result.ledger.collect() == start.collect() and result.version is None

@@ -42,6 +42,7 @@ def test_every_location_lands_one_row_and_flows_into_ingest(spark):
     assert set(rows) == {"Good, One", "Busy, Two", "Down, Three"}
     assert rows["Busy, Two"].http_status == 429
     assert rows["Down, Three"].http_status is None and "timed out" in rows["Down, Three"].error
+    assert all(r.landed_at >= r.fetched_at for r in rows.values())
     assert landed.select(F.countDistinct("payload_id")).first()[0] == 3
     flat = pay.flatten_payloads(landed).collect()
     assert [(r.location, r.temperature_c, r.conditions) for r in flat] == [("Good, One", 12.5, "Slight rain")]

@@ -59,3 +59,18 @@ def test_no_raw_rows_are_shuffled_by_location_alone(spark, small, name):
     plan = getattr(jobs, name)(spark, small)._jdf.queryExecution().executedPlan().toString()
     for op in _location_only_exchanges(plan):
         assert op.startswith(("SortAggregate", "HashAggregate", "ObjectHashAggregate", "WindowGroupLimit", "Window")), (name, op)
+
+
+@pytest.mark.parametrize(
+    ("name", "scans"),
+    [("persistence_mae", 1), ("skill_vs_persistence", 2), ("dropped_repeat_readings", 1), ("reject_reason_counts", 1)],
+)
+def test_each_table_is_read_once(spark, data_root, name, scans):
+    frame = getattr(jobs, name)(spark, os.path.join(data_root, "sf0.001"))
+    plan = frame._jdf.queryExecution().sparkPlan().toString()
+    assert plan.count("FileScan parquet") == scans
+
+
+def test_scoring_reduces_only_awaited_days(spark, data_root):
+    plan = jobs.score_forecasts(spark, os.path.join(data_root, "sf0.001"))._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.index("row_number") < plan.index("LeftSemi")

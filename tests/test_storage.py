@@ -17,6 +17,7 @@ def test_history_csv_round_trip_keeps_awkward_names(spark):
         obs(D0, location="O'Brien's Rest, Ærø"),
         obs(D0, location="Line\nBreak, Somewhere", t=None, conditions="Unknown"),
         obs(D0, location="Long " * 30 + ", Region"),
+        obs(D0, location=" Lead, Trail "),
     ]
     rows = rows + rows[:1]
     folder = work_dir(spark, "test-csv")

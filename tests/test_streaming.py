@@ -1,5 +1,6 @@
 """Streams equal the batch result whatever the batch split and arrival order, across a restart."""
 
+import datetime as dt
 import os
 
 import pytest
@@ -148,3 +149,37 @@ def test_daily_series_with_compaction_every_batch(spark, small):
 
     root = _run_in_two_stops(spark, "observations", obs, run)
     _same(series.read_daily_series(spark, f"{root}/cand"), first_reading_per_day(obs))
+
+
+def test_cycle_moves_on_to_the_next_day(spark):
+    """Two days from one checkpoint equal two batch runs, though only one place is read on the second day."""
+    from tests.rows import D0, ledger, obs, observations
+
+    day = lambda i: D0 + dt.timedelta(days=i)
+    rows = [obs(day(i), location=place, t=float(i % 5)) for i in range(17) for place in ("A, x", "B, y")]
+    late = [obs(day(17), location="A, x", t=9.0)]
+    root, start = work_dir(spark, "test-next-day"), ledger(spark, [])
+    for more, as_of in ((rows, day(16)), (late, day(17)), ([], day(18))):
+        if more:
+            observations(spark, more).coalesce(1).write.parquet(f"{root}/inbox/{as_of}")
+        stream = _stream(spark, "observations", f"{root}/inbox/*")
+        stream_ledger.stream_persistence_cycle(stream, start, as_of, f"{root}/ledger", f"{root}/cand", f"{root}/ck")
+    want = start
+    for log, as_of in ((rows, day(16)), (rows + late, day(17)), (rows + late, day(18))):
+        want = cycles.persistence_forecast_cycle(observations(spark, log), want, as_of, f"{root}/batch").ledger
+    got = ledger_store.read_ledger(spark, f"{root}/ledger")
+    assert sorted(map(str, got.collect())) == sorted(map(str, want.collect())) and got.count() == 6
+
+
+def test_new_checkpoint_loses_nothing(spark):
+    from stratocast.streaming.runner import compact_updates
+    from tests.rows import D0, obs, observations
+
+    root = work_dir(spark, "test-new-checkpoint")
+    for i, place in enumerate(("A, x", "B, y", "C, z")):
+        observations(spark, [obs(D0, location=place, t=float(i))]).coalesce(1).write.parquet(f"{root}/inbox/{i}")
+        series.stream_daily_series(_stream(spark, "observations", f"{root}/inbox/*"), f"{root}/cand", f"{root}/ck-{i}", compact_every=1)
+        series.stream_weekly_means(_stream(spark, "observations", f"{root}/inbox/*"), f"{root}/weeks", f"{root}/weeks-ck-{i}")
+        compact_updates(spark, f"{root}/weeks", ["location", "week_ending"])
+    assert {r.location for r in series.read_daily_series(spark, f"{root}/cand").collect()} == {"A, x", "B, y", "C, z"}
+    assert {r.location: r.temperature_c for r in series.read_weekly_means(spark, f"{root}/weeks").collect()} == {"A, x": 0.0, "B, y": 1.0, "C, z": 2.0}
