@@ -15,7 +15,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stratocast.operators import baseline, features, ledger, payloads, series, trends
+from stratocast.operators import baseline, features, forest, ledger, payloads, series, trends
 from stratocast.operators.forest import forest_forecasts, persistence_forecasts
 from stratocast.plans import cycles
 from stratocast.schemas import BASE_FEATURE_COLUMNS
@@ -143,6 +143,11 @@ def forest_forecast(spark, tables_dir, as_of=AS_OF):
     )
 
 
+def forecast_spread(spark, tables_dir, start=REPLAY_START, end=REPLAY_END):
+    """Per location and day, how far the trees behind the day's forecast disagree."""
+    return forest.forecast_spread(features.with_features(_daily(spark, tables_dir, end)), cycles.as_date(start), cycles.as_date(end))
+
+
 # --- history audits -------------------------------------------------------------
 
 
@@ -337,6 +342,11 @@ def daily_series_from_payloads(spark, tables_dir):
     return payloads.daily_series_from_payloads(_payloads(spark, tables_dir))
 
 
+def provider_forecast_error(spark, tables_dir):
+    """How far the provider's own daily extremes miss, per location and days ahead."""
+    return payloads.provider_forecast_error(_payloads(spark, tables_dir))
+
+
 # --- cycles ---------------------------------------------------------------------
 
 
@@ -396,6 +406,19 @@ def daily_cycle(spark, tables_dir, as_of=AS_OF, out_dir: str | None = None):
     return spark.read.parquet(f"{trends_dir}/temperature")
 
 
+def run_daily_cycles(spark, tables_dir, start=REPLAY_START, end=REPLAY_END, out_dir: str | None = None):
+    """The daily job run for each day of a range from landed payloads alone; returns what each run did."""
+    return cycles.run_daily_cycles(_payloads(spark, tables_dir), start, end, out_dir or work_dir(spark, "run_daily_cycles"))
+
+
+def recover_missing_days(spark, tables_dir, out_dir: str | None = None):
+    """Days missing from the log filled from landed payloads, with the forecasts each one scored."""
+    out = out_dir or work_dir(spark, "recover_missing_days")
+    log = _obs(spark, tables_dir).unionByName(read_log(spark, f"{out}/log"))
+    current = cycles.current_ledger(spark, f"{out}/ledger", _ledger(spark, tables_dir))
+    return cycles.recover_missing_days(_payloads(spark, tables_dir), log, current, f"{out}/log", f"{out}/ledger")
+
+
 # --- streams --------------------------------------------------------------------
 # Each reads its table as a file stream, drains it into a fresh work folder and
 # returns the maintained result.

@@ -23,7 +23,7 @@ import sys
 import numpy as np
 import pandas as pd
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from stratocast.schemas import BASE_FEATURE_COLUMNS, MIN_HISTORY_DAYS, MIN_TRAINING_ROWS
@@ -113,26 +113,30 @@ def _path_value(XT, B, y, q, qb, weights, order, tie_keys) -> float:
     return float(wy[node].sum() / weights[node].sum())
 
 
-def forest_predict(X: np.ndarray, y: np.ndarray, q: np.ndarray, n_trees: int = N_TREES, seed: int = SEED) -> float:
+def forest_predict(X: np.ndarray, y: np.ndarray, q: np.ndarray, n_trees: int = N_TREES, seed: int = SEED, trees: np.ndarray | None = None) -> float:
     """Mean leaf value over ``n_trees`` bootstrap trees for the single query row ``q``.
 
     Columns that are constant over the training rows can never split and are
     set aside; columns holding only 0 and 1 take the indicator path. The
     result lies within ``[min(y), max(y)]`` and equals ``c`` when every target
-    equals ``c``.
+    equals ``c``. Pass ``trees`` when their predictions are known already.
     """
-    X = np.asarray(X, dtype=np.float64)
     y = np.asarray(y, dtype=np.float64)
-    q = np.asarray(q, dtype=np.float64)
-    if y.min() == y.max():
-        return float(y[0])
-    XT, B, qn, qb, W, order, tie_keys = _prepare(X, y, q, n_trees, seed)
-    preds = np.array([_path_value(XT, B, y, qn, qb, W[t], order, tie_keys[t]) for t in range(n_trees)])
+    preds = tree_predictions(X, y, q, n_trees, seed) if trees is None else trees
     if preds.min() == preds.max():
         return float(preds[0])
     return float(np.clip(preds.mean(), y.min(), y.max()))
 
 
+def tree_predictions(X: np.ndarray, y: np.ndarray, q: np.ndarray, n_trees: int = N_TREES, seed: int = SEED) -> np.ndarray:
+    """The leaf value of each of the forest's trees for the query row ``q``."""
+    X, y, q = (np.asarray(a, dtype=np.float64) for a in (X, y, q))
+    if y.min() == y.max():
+        return np.full(n_trees, y[0])
+    XT, B, qn, qb, W, order, tie_keys = _prepare(X, y, q, n_trees, seed)
+    return np.array([_path_value(XT, B, y, qn, qb, W[t], order, tie_keys[t]) for t in range(n_trees)])
+
+
 def _prepare(X, y, q, n_trees, seed):
     """Split columns into numeric and 0/1 ones, draw bootstrap weights and tie-breaking keys.
 
@@ -185,6 +189,15 @@ def _forecast_group(key: tuple, pdf: pd.DataFrame) -> pd.DataFrame:
     return pd.DataFrame({"location": [key[0]], "predicted_temp_c": [forest_predict(X, y, q)]})
 
 
+def _spread_group(key: tuple, pdf: pd.DataFrame) -> pd.DataFrame:
+    rows = []
+    if (design := location_design(pdf)) is not None:
+        X, y, q = design
+        trees = tree_predictions(X, y, q)
+        rows.append((*key, forest_predict(X, y, q, trees=trees), trees.min(), trees.max(), trees.std() if trees.min() < trees.max() else 0.0))
+    return pd.DataFrame(rows, columns=["location", "predicted_on", "predicted_temp_c", "lowest_c", "highest_c", "stddev_c"])
+
+
 # Python workers receive this module's functions by value, so executors need
 # only NumPy and pandas, not an installed copy of this package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -211,3 +224,28 @@ def persistence_forecasts(features: DataFrame) -> DataFrame:
     ``features`` must carry the gate columns of ``with_gates``.
     """
     return features.where(F.col("is_latest")).select("location", F.col("temperature_c").alias("predicted_temp_c"))
+
+
+def forecast_spread(features: DataFrame, start, end) -> DataFrame:
+    """How far the trees of each location's forest disagree, for every day from ``start`` to ``end``.
+
+    Each day's forest is the one ``forest_forecasts`` fits as of that day. Features only look back, so they
+    are computed once; a day's history is the rows up to it, the last of them without a target. Days and
+    locations that fail a gate have no row; ``forecast_eligibility`` names the gate.
+    """
+    if "conditions" not in features.columns:
+        features = features.withColumn("conditions", F.lit(None).cast("string"))
+    if "_readings_present" in features.columns:
+        features = features.where("_readings_present")
+    first, last = (F.lit(d).cast("date") for d in (start, end))
+    rows = features.withColumn("_next", F.lead("date").over(Window.partitionBy("location").orderBy("date"))).where(F.col("date") <= last)
+    days = F.explode(F.sequence(F.greatest(first, F.col("date")), last)).alias("predicted_on")
+    asked = rows.select(*FOREST_INPUT_COLUMNS, "_next", days).withColumn(
+        "target", F.when(F.col("_next") <= F.col("predicted_on"), F.col("target"))
+    )
+    parts = int(features.sparkSession.conf.get("spark.sql.shuffle.partitions")) * 4
+    schema = "location string, predicted_on date, predicted_temp_c double, lowest_c double, highest_c double, stddev_c double"
+    spread = asked.drop("_next").repartition(parts, "location", "predicted_on").groupBy("location", "predicted_on").applyInPandas(_spread_group, schema)
+    return spread.select(
+        "location", "predicted_on", F.date_add("predicted_on", 1).alias("target_date"), "predicted_temp_c", "lowest_c", "highest_c", "stddev_c"
+    )

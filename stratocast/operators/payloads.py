@@ -190,6 +190,34 @@ def daily_series_from_payloads(payloads: DataFrame) -> DataFrame:
     return flat.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).select(*FLAT_COLUMNS)
 
 
+def provider_forecast_error(payloads: DataFrame) -> DataFrame:
+    """How far the provider's daily extremes miss, per location and days ahead.
+
+    A payload forecasts the extremes of its own local day and those after it.
+    Each later day is compared with what the first payload of that day says.
+    """
+    parsed = with_parsed(payloads).where(F.col("reason").isNull())
+    v = F.col("_v")
+    forecasts = parsed.select(
+        "location",
+        "fetched_at",
+        "payload_id",
+        F.transform(F.try_variant_get(v, "$.daily.time", "array<string>"), lambda t: t.try_cast("date")).alias("day"),
+        F.try_variant_get(v, f"$.daily.{DAILY_MAX_KEY}", "array<double>").alias("high"),
+        F.try_variant_get(v, f"$.daily.{DAILY_MIN_KEY}", "array<double>").alias("low"),
+    ).withColumn("own_day", F.get("day", F.lit(0)))
+    first = Window.partitionBy("location", "own_day").orderBy("fetched_at", "payload_id")
+    counted = forecasts.where(F.col("own_day").isNotNull()).withColumn("_rn", F.row_number().over(first)).where("_rn = 1")
+    ahead = counted.select("location", F.posexplode(F.arrays_zip("day", "high", "low")).alias("days_ahead", "said")).where("days_ahead > 0")
+    seen = counted.select("location", F.col("own_day").alias("day"), F.get("high", F.lit(0)).alias("_high"), F.get("low", F.lit(0)).alias("_low"))
+    pairs = ahead.select("location", "days_ahead", "said.*").dropna().join(seen.dropna(), ["location", "day"])
+    return pairs.groupBy("location", "days_ahead").agg(
+        F.count(F.lit(1)).alias("pairs"),
+        F.avg(F.abs(F.col("high") - F.col("_high"))).alias("max_mae_c"),
+        F.avg(F.abs(F.col("low") - F.col("_low"))).alias("min_mae_c"),
+    )
+
+
 # Cross-check SQL (DuckDB) over views named after the tables, stating what these plans return.
 
 

@@ -281,6 +281,82 @@ def ingest_cycle(payloads: DataFrame, log_path: str, rejects_path: str, existing
     return landed.select(*pay.FLAT_COLUMNS)
 
 
+def recover_missing_days(payloads: DataFrame, observations: DataFrame, ledger: DataFrame, log_path: str, store: str) -> DataFrame:
+    """Log the days that only landed payloads know, and score the forecasts that waited for them.
+
+    A day counts as logged if the log has any row for it. Returns the
+    recovered rows with ``scored``, the number of forecasts each one scored.
+    """
+    spark = payloads.sparkSession
+    path = f"{log_path.rstrip('/')}_recovered/run-{uuid.uuid4().hex[:12]}"
+    logged = observations.select("location", "date").distinct()
+    pay.daily_series_from_payloads(payloads).join(logged, ["location", "date"], "left_anti").write.parquet(path)
+    recovered = spark.read.parquet(path).select(*pay.FLAT_COLUMNS)
+    waiting = led.pending_forecasts(ledger).groupBy("location", F.col("target_date").alias("date")).agg(F.count(F.lit(1)).alias("_waiting"))
+    scored = F.when(F.col("temperature_c").isNotNull(), F.coalesce("_waiting", F.lit(0))).otherwise(F.lit(0)).cast("bigint")
+    report_path = f"{path}-report"
+    recovered.join(waiting, ["location", "date"], "left").select(*pay.FLAT_COLUMNS, scored.alias("scored")).write.parquet(report_path)
+    ledger_store.save_ledger(led.score_forecasts(ledger, recovered), store)
+    append_observations(recovered.select(*OBSERVATION_COLUMNS), log_path)
+    return spark.read.parquet(report_path)
+
+
+def run_daily_cycles(payloads: DataFrame, start, end, out: str, forecaster: Forecaster = forest_forecasts) -> DataFrame:
+    """The whole daily job for each day of a range, from landed payloads alone; returns what each run did.
+
+    A run takes in the payloads that landed since the run before (the first
+    one: all until then), forecasts on the log so far and rebuilds the trend
+    tables. Log, rejects, trends and report have a folder per run under
+    ``out``, so a stopped range goes on with the first day that has no report,
+    and finished days are never repeated. One row per run and location logged
+    by then: log rows appended, the forecast made, and its scored forecasts.
+    """
+    spark = payloads.sparkSession
+    out, day, previous = out.rstrip("/"), as_date(start), None
+    while day <= as_date(end):
+        if not exists(spark, f"{out}/report/run_date={day}/_SUCCESS"):
+            _run_day(payloads, day, previous, out, forecaster)
+        previous, day = day, day + dt.timedelta(days=1)
+    report = spark.read.schema(f"{_REPORT_SCHEMA}, run_date date").parquet(f"{out}/report")
+    inside = report.where(F.col("run_date").between(F.lit(as_date(start)), F.lit(as_date(end))))
+    return inside.select("run_date", "location", "logged", "predicted_temp_c", "scored", "mae_c")
+
+
+_REPORT_SCHEMA = "location string, logged bigint, predicted_temp_c double, scored bigint, mae_c double"
+
+
+def _write_once(rows: DataFrame, path: str) -> None:
+    """Write a run's table unless a stopped attempt of the same run finished it."""
+    if not exists(rows.sparkSession, f"{path}/_SUCCESS"):
+        rows.write.mode("append").parquet(path)
+
+
+def _run_day(payloads: DataFrame, day: dt.date, previous: dt.date | None, out: str, forecaster: Forecaster) -> None:
+    spark = payloads.sparkSession
+    midnight = lambda d: F.lit(dt.datetime.combine(d + dt.timedelta(days=1), dt.time(), dt.timezone.utc))
+    landed = payloads.where(F.col("landed_at") < midnight(day))
+    classified = f"{out}/classified"
+    if previous is not None:
+        landed = landed.where(F.col("landed_at") >= midnight(previous))
+    flat = pay.drop_copies(pay.flatten(pay.with_parsed(landed), keep=["fetched_at", "reason"]))
+    if previous is not None:
+        known = spark.read.parquet(classified).where(F.col("run_date") < F.lit(day)).select("payload_id")
+        flat = flat.join(known, "payload_id", "left_anti")
+    _write_once(flat, f"{classified}/run_date={day}")
+    rows = spark.read.parquet(classified).where(F.col("run_date") <= F.lit(day))
+    log = rows.where(F.col("reason").isNull())
+    store = f"{out}/ledger"
+    result = forecast_cycle(log.select(*OBSERVATION_COLUMNS), current_ledger(spark, store, spark.createDataFrame([], LEDGER_SCHEMA)), day, store, forecaster)
+    temperature, forecast = trend_tables(log.select(*OBSERVATION_COLUMNS), result.ledger)
+    _write_once(temperature, f"{out}/trends/temperature/run_date={day}")
+    _write_once(forecast, f"{out}/trends/forecast/run_date={day}")
+    logged = log.groupBy("location").agg(F.count_if(F.col("run_date") == F.lit(day)).alias("logged"))
+    made = result.ledger.where(F.col("predicted_on") == F.lit(day)).select("location", "predicted_temp_c")
+    accuracy = result.mae_by_location.withColumnRenamed("mae", "mae_c")
+    report = logged.join(made, "location", "left").join(accuracy, "location", "left").withColumn("scored", F.coalesce("scored", F.lit(0)))
+    _write_once(report.select("location", "logged", "predicted_temp_c", "scored", "mae_c"), f"{out}/report/run_date={day}")
+
+
 def trend_tables(observations: DataFrame, ledger: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The temperature trend of the log and the forecast trend of the ledger."""
     return trends.temperature_trend(observations), trends.forecast_vs_actual_trend(ledger)

@@ -13,7 +13,8 @@ from stratocast.sources import ledger_store
 from stratocast.sources.log import read_log
 from stratocast.sources.storage import work_dir
 from tests.compare import duckdb_result
-from tests.rows import D0, ledger, obs, observations
+from tests.rows import D0, ledger, obs, observations, payloads
+from tests.test_payloads import _body, _row
 
 DAY = dt.timedelta(days=1)
 
@@ -92,9 +93,6 @@ def test_forest_cycle_differs_from_persistence_only_in_new_values(spark, sf001):
 
 
 def test_ingest_skips_rows_already_logged(spark):
-    from tests.rows import payloads
-    from tests.test_payloads import _body, _row
-
     landing = payloads(spark, [_row(1, _body()), _row(2, _body(current__temperature_2m=5.0))])
     out = work_dir(spark, "test-ingest")
     first = cycles.ingest_cycle(landing, f"{out}/log", f"{out}/rejects")
@@ -145,9 +143,6 @@ def test_two_daily_runs_in_one_store_equal_a_backfill(spark, tmp_path):
 
 
 def test_daily_cycle_runs_again_in_the_same_folder(spark, tmp_path):
-    from tests.rows import payloads
-    from tests.test_payloads import _body, _row
-
     tables, out = str(tmp_path / "tables"), work_dir(spark, "test-daily-again")
     observations(spark, _history(20)).write.parquet(f"{tables}/observations.parquet")
     ledger(spark, []).write.parquet(f"{tables}/forecasts.parquet")
@@ -172,3 +167,40 @@ def test_empty_log_leaves_the_ledger_as_it_is(spark):
     start = ledger(spark, [("A, x", D0, D0 + DAY, 1.0, None, None)])
     result = cycles.forecast_cycle(observations(spark, []), start, D0, work_dir(spark, "test-empty"))
     assert result.ledger.collect() == start.collect() and result.version is None
+
+
+def _landing(days, late=()):
+    """Made-up payloads: one per day, landed at once or, for the days in ``late``, a day later."""
+    rows = []
+    for i in range(days):
+        fetched = dt.datetime.combine(D0 + i * DAY, dt.time(6), dt.timezone.utc)
+        body = _body(current__temperature_2m=float((i * 7) % 11))
+        rows.append((i, "A, x", fetched, 200, body, None, fetched + DAY * (i in late)))
+    return rows + [(500, "A, x", rows[-1][2], 200, "{", None, rows[-1][2]), rows[3]]
+
+
+def test_daily_cycles_carry_over_and_resume(spark):
+    landing, start, end = payloads(spark, _landing(20, late=(17,))), D0 + 16 * DAY, D0 + 19 * DAY
+    whole, stopped = work_dir(spark, "test-whole"), work_dir(spark, "test-stopped")
+    want = cycles.run_daily_cycles(landing, start, end, whole, persistence_forecasts).collect()
+    cycles.run_daily_cycles(landing, start, start + DAY, stopped, persistence_forecasts)
+    got = cycles.run_daily_cycles(landing, start, end, stopped, persistence_forecasts).collect()
+    assert sorted(got) == sorted(want)
+    by_day = {r.run_date: r for r in want}
+    assert [by_day[start + i * DAY].logged for i in range(4)] == [17, 0, 2, 1]
+    assert by_day[end].predicted_temp_c == (19 * 7) % 11 and by_day[end].scored == 3
+    again = cycles.run_daily_cycles(landing, start, end, whole, persistence_forecasts).collect()
+    assert sorted(again) == sorted(want)
+
+
+def test_missing_days_are_recovered_once(spark, tmp_path):
+    tables, out = str(tmp_path), work_dir(spark, "test-recover")
+    payloads(spark, _landing(6)).write.parquet(f"{tables}/payloads.parquet")
+    observations(spark, [obs(D0 + i * DAY, location="A, x", t=None) for i in (0, 1, 3)]).write.parquet(f"{tables}/observations.parquet")
+    waiting = ("A, x", D0 + DAY, D0 + 2 * DAY, 1.0, None, None)
+    ledger(spark, [waiting, waiting, ("A, x", D0, D0 + DAY, 1.0, None, None)]).write.parquet(f"{tables}/forecasts.parquet")
+    got = jobs.recover_missing_days(spark, tables, out).collect()
+    assert {(r.date - D0).days: r.scored for r in got} == {2: 2, 4: 0, 5: 0}
+    saved = ledger_store.read_ledger(spark, f"{out}/ledger").collect()
+    assert sorted((r.actual_temp_c or 0, r.abs_error_c or 0) for r in saved) == [(0, 0), (3.0, 2.0), (3.0, 2.0)]
+    assert jobs.recover_missing_days(spark, tables, out).count() == 0

@@ -7,7 +7,7 @@ from stratocast.operators import features
 from stratocast.operators.forest import forest_forecasts, forest_predict, location_design
 from stratocast.operators.series import first_reading_per_day
 from stratocast.plans.cycles import spread_locations
-from tests.rows import observations, series_rows
+from tests.rows import D0, observations, series_rows
 
 
 def _brute_force_tree(X, y, w, q, tie_keys):
@@ -145,3 +145,20 @@ def test_close_to_spark_ml_forest_on_one_location(spark):
         ours = forest_predict(X, y, q)
         theirs = model.predict(Vectors.dense(q))
         assert abs(ours - theirs) < 0.1 * spread
+
+
+def test_spread_surrounds_each_days_forecast(spark):
+    from stratocast.operators.forest import forecast_spread
+
+    temps = [float((i * 7) % 11) for i in range(24)]
+    log = observations(spark, series_rows(temps) + series_rows([5.0] * 24, location="Flat, South"))
+    days = [D0 + dt.timedelta(days=i) for i in (20, 21)]
+    spread = {(r.location, r.predicted_on): r for r in forecast_spread(features.with_features(log), days[0], days[1]).collect()}
+    assert len(spread) == 4
+    for day in days:
+        known = features.with_features(log.where(log.date <= day))
+        for r in forest_forecasts(known).collect():
+            s = spread[r.location, day]
+            assert s.predicted_temp_c == r.predicted_temp_c and s.lowest_c <= s.predicted_temp_c <= s.highest_c
+            assert 0 <= s.stddev_c <= (s.highest_c - s.lowest_c) / 2 + 1e-9
+            assert s.location != "Flat, South" or s.stddev_c == 0

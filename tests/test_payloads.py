@@ -112,3 +112,21 @@ def test_text_after_the_object_and_daily_values_that_are_no_arrays_are_rejected(
     out = {r.payload_id: r.reason for r in pay.reject_bad_payloads(payloads(spark, [_row(i, b) for i, b in enumerate(bodies)])).collect()}
     assert out == {0: "malformed_json", 1: "malformed_json", 2: "malformed_json", 3: "malformed_json", 5: "empty_daily", 6: "empty_daily"}
     assert {r.payload_id for r in pay.decode_payload_conditions(payloads(spark, [_row(i, b) for i, b in enumerate(bodies)])).collect()} == {4, 5, 6}
+
+
+def test_provider_forecasts_are_compared_with_the_days_they_foretold(spark):
+    def body(day, highs, lows):
+        days = [f"2025-07-{day + k:02d}" for k in range(len(highs))]
+        return _body(daily__time=days, daily__temperature_2m_max=highs, daily__temperature_2m_min=lows)
+
+    at = lambda day, hour: dt.datetime(2025, 7, day, hour, tzinfo=dt.timezone.utc)
+    row = lambda pid, when, text: (pid, "A, x", when, 200, text, None, when)
+    rows = [
+        row(1, at(1, 6), body(1, [20, 22, 25], [10, 11, None])),
+        row(2, at(1, 9), body(1, [99, 99, 99], [0, 0, 0])),
+        row(3, at(2, 6), body(2, [21, 28], [12, 13])),
+        row(4, at(3, 6), body(3, [26], [14])),
+        row(5, at(4, 6), _body(daily__time=[])),
+    ]
+    got = {r.days_ahead: (r.pairs, r.max_mae_c, r.min_mae_c) for r in pay.provider_forecast_error(payloads(spark, rows)).collect()}
+    assert got == {1: (2, 1.5, 1.0)}
