@@ -117,5 +117,5 @@ def leaked_items(documents: DataFrame, benchmark: DataFrame, id: str = "doc_id")
 
 def drop_leaks(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     """The rows of ``documents`` that hold no benchmark item, with their columns unchanged."""
-    whole = documents.select(F.struct("*").alias("row"), "text")
-    return with_leaks(whole, benchmark).filter(F.size("leaks") == 0).select("row.*")
+    whole = documents.select(F.struct("*").alias("row"))
+    return with_leaks(whole, benchmark, "row.text").filter(F.size("leaks") == 0).select("row.*")

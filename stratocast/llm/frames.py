@@ -53,11 +53,16 @@ def without(frame: DataFrame, names: Iterable[str]) -> DataFrame:
     return frame.select([F.col(f"`{c}`") for c in frame.columns if c.lower() not in taken])
 
 
+#: Rows computed and handed back together, so that a task holds few texts twice.
+ROWS_AT_ONCE = 500
+
+
 def with_text_columns(
     rows: DataFrame, text: str, added: str, compute: Callable[[], Callable[[str | None], tuple]]
 ) -> DataFrame:
     """``rows`` with columns computed in Python from each whole text.
 
+    ``text`` names a column, or a field of a struct column as ``column.field``.
     ``added`` is the schema of the new columns, which replace input columns of the same name.
     ``compute`` is called once per task and returns the function applied to each text, so that
     what it prepares (patterns, lookup tables) is built once.
@@ -65,14 +70,16 @@ def with_text_columns(
     new = StructType.fromDDL(added)
     kept = [f for f in rows.schema if f.name.lower() not in {n.lower() for n in new.names}]
     arrow = to_arrow_schema(new)
-    place = rows.columns.index(text)
+    column, _, field = (text, "", "") if text in rows.columns else text.partition(".")
+    place = rows.columns.index(column)
     places = [rows.columns.index(f.name) for f in kept]
     names = [f.name for f in kept] + new.names
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         one = compute()
-        for batch in batches:
-            values = [one(t.as_py()) for t in batch.column(place)]
+        for batch in (b.slice(start, ROWS_AT_ONCE) for b in batches for start in range(0, max(b.num_rows, 1), ROWS_AT_ONCE)):
+            texts = batch.column(place).field(field) if field else batch.column(place)
+            values = [one(t.as_py()) for t in texts]
             columns = zip(*values, strict=True) if values else [()] * len(arrow)
             made = [pa.array(c, type=f.type) for c, f in zip(columns, arrow, strict=True)]
             yield pa.RecordBatch.from_arrays([batch.column(i) for i in places] + made, names=names)

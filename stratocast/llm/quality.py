@@ -121,5 +121,5 @@ def keep_good(documents: DataFrame) -> DataFrame:
     An empty table stays empty; texts without words go; repeated rows share one fate.
     """
     slim = measure(documents.select("text", "lang", "source")).drop("text")
-    whole = documents.select(F.struct("*").alias("row"), "text", "lang", "source")
-    return judge(measure(whole), thresholds(slim)).filter("kept").select("row.*")
+    whole = documents.select(F.struct("*").alias("row"), "lang", "source")
+    return judge(measure(whole, "row.text"), thresholds(slim)).filter("kept").select("row.*")
