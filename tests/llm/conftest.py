@@ -3,10 +3,10 @@ import pytest
 
 @pytest.fixture(scope="session")
 def documents(spark):
-    """Builds a small documents table; texts default to distinct ids, English and one source."""
+    """Builds a small documents table from rows that may leave out language, source and length."""
 
     def build(rows):
-        full = [(r + ("en", "a", 0)[len(r) - 2 :]) if isinstance(r, tuple) else r for r in rows]
+        full = [row + ("en", "a", 0)[len(row) - 2 :] for row in rows]
         return spark.createDataFrame(full, "doc_id long, text string, lang string, source string, n_chars long")
 
     return build
