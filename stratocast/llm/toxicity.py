@@ -98,9 +98,11 @@ class ToxicityModel:
 
 def _fit(rows: list[tuple[bytes, bytes | None]], labels: np.ndarray, steadiness: float) -> ToxicityModel:
     texts = [np.frombuffer(row[0], np.int32) for row in rows]
-    every, codes = np.unique(np.concatenate([*texts, np.empty(0, np.int32)]), return_inverse=True)
-    of = np.repeat(np.arange(len(texts)), [len(t) for t in texts])
-    toxic, texts_with = np.bincount(codes, labels[of], len(every)), np.bincount(codes, minlength=len(every))
+    none = np.empty(0, np.int32)
+    every, texts_with = np.unique(np.concatenate([*texts, none]), return_counts=True)
+    in_toxic, counts = np.unique(np.concatenate([*(t for t, y in zip(texts, labels, strict=True) if y), none]), return_counts=True)
+    toxic = np.zeros(len(every))
+    toxic[np.searchsorted(every, in_toxic)] = counts
     share = labels.mean() if len(labels) else 0.0
     # How far a feature's toxic texts exceed or miss their expected number, in standard deviations.
     telling = np.abs(toxic - texts_with * share) / np.sqrt(texts_with * share * (1 - share) + 1e-9)
@@ -112,8 +114,8 @@ def _fit(rows: list[tuple[bytes, bytes | None]], labels: np.ndarray, steadiness:
     def entries(packed: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
         """(row, column) of each kept feature present."""
         found = [np.frombuffer(p, np.int32) for p in packed]
-        rows = np.repeat(np.arange(len(found)), [len(f) for f in found])
-        present = np.concatenate([*found, np.empty(0, np.int32)])
+        rows = np.repeat(np.arange(len(found), dtype=np.int32), [len(f) for f in found])
+        present = np.concatenate([*found, none])
         here = np.isin(present, kept)
         return rows[here].astype(int), np.searchsorted(kept, present[here])
 
