@@ -26,7 +26,7 @@ from pyspark.sql.types import StructField, StructType
 from xxhash import xxh3_128_digest
 
 from stratocast.llm.components import connected_components
-from stratocast.llm.frames import materialize, with_text_columns
+from stratocast.llm.frames import materialize, per_group, with_text_columns
 from stratocast.llm.shingles import minhash, multipliers, shingles
 
 #: Intersection over union from which two documents are linked, in percent.
@@ -87,6 +87,14 @@ def _linked(ids: list, blocks: list[int], signatures: np.ndarray, sets: list[np.
     group = np.arange(len(ids))
     block = np.array(blocks)
     across = block.min() != block.max()
+
+    def linked(others: np.ndarray) -> np.ndarray:
+        """Groups of those of ``others`` that share enough with the set now held."""
+        if not len(others):
+            return others
+        common = np.add.reduceat(held[np.concatenate([members[j] for j in others])], np.r_[0, np.cumsum(sizes[others])[:-1]], dtype=np.int64)
+        return group[others[common * 100 >= (sizes[others] + size - common) * percent]]
+
     for i in range(1, len(ids)):
         size = sizes[i]
         near = (sizes[:i] * 100 >= size * percent) & (sizes[:i] * percent <= size * 100)
@@ -99,16 +107,23 @@ def _linked(ids: list, blocks: list[int], signatures: np.ndarray, sets: list[np.
         if not len(rest):
             continue
         held[members[i]] = True
-        common = np.add.reduceat(held[np.concatenate([members[j] for j in rest])], np.r_[0, np.cumsum(sizes[rest])[:-1]], dtype=np.int64)
+        # One link to a group is enough, so the likeliest member of each is checked first and the others only if it fails.
+        rest = rest[np.argsort(-equal, kind="stable")]
+        likeliest = np.unique(group[rest], return_index=True)[1]
+        found = linked(rest[likeliest])
+        rest = np.delete(rest, likeliest)
+        found = np.r_[found, linked(rest[~np.isin(group[rest], found)])]
         held[members[i]] = False
-        found = group[rest[common * 100 >= (sizes[rest] + size - common) * percent]]
         if len(found):
             group[np.isin(group, np.r_[found, group[i]])] = min(found.min(), group[i])
     return ((ids[i], ids[g]) for i, g in enumerate(group) if i != g)
 
 
 def _verify(members: DataFrame, percent: int) -> DataFrame:
-    """Links between members (``family``, ``task``, ``block``, ``id``, ``signature``, ``text``) of each task."""
+    """Links between members (``family``, ``task``, ``block``, ``id``, ``shingle_set``, ``signature``, ``text``) of each task.
+
+    Rows of one id may hold several texts. Each signature is used with its own text, and repeated rows count once.
+    """
     kind = members.schema["id"].dataType
     schema = StructType([StructField("a", kind), StructField("b", kind)])
     arrow = to_arrow_schema(schema)
@@ -116,12 +131,18 @@ def _verify(members: DataFrame, percent: int) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = (row for batch in batches for piece in _pieces(batch) for row in piece.to_pylist())
         for _, task in groupby(rows, lambda row: (row["family"], row["task"])):
-            ids, blocks, signatures, sets = [], [], [], []
+            ids, blocks, signatures, sets, last = [], [], [], [], None
             for row in task:
+                if (row["id"], row["shingle_set"]) == last:
+                    continue
+                found = np.unique(shingles(row["text"]))
+                if xxh3_128_digest(found.tobytes()) != row["shingle_set"]:
+                    continue
+                last = row["id"], row["shingle_set"]
                 ids.append(row["id"])
                 blocks.append(row["block"])
                 signatures.append(np.frombuffer(row["signature"], np.uint8))
-                sets.append(np.unique(shingles(row["text"])))
+                sets.append(found)
             if len(ids) > 1:
                 found = list(_linked(ids, blocks, np.stack(signatures), sets, percent))
                 yield pa.RecordBatch.from_pylist([{"a": a, "b": b} for a, b in found], schema=arrow)
@@ -153,8 +174,8 @@ def near_duplicates(documents: DataFrame, id: str = "doc_id", text: str = "text"
     families = connected_components(keys.join(shared, "key").filter("id <> lead").select("id", "lead"))
     families = families.unionByName(families.select(F.col("component").alias("node"), "component").distinct())
 
-    placed = firsts.select("id", "n_shingles", "signature").join(families.withColumnRenamed("node", "id"), "id")
-    placed = materialize(placed.withColumnRenamed("component", "family").dropDuplicates(["id"]), "families")
+    placed = firsts.select("id", "shingle_set", "n_shingles", "signature").join(families.withColumnRenamed("node", "id"), "id")
+    placed = materialize(placed.withColumnRenamed("component", "family").dropDuplicates(["id", "shingle_set"]), "families")
     blocks = placed.groupBy("family").agg(F.ceil(F.sum("n_shingles") / BLOCK_SHINGLES).cast("int").alias("blocks"))
     dealt = (
         placed.drop("n_shingles")
@@ -164,7 +185,7 @@ def near_duplicates(documents: DataFrame, id: str = "doc_id", text: str = "text"
         .withColumn("task", F.struct(F.least("block", "other").alias("a"), F.greatest("block", "other").alias("b")))
         .drop("blocks", "other")
     )
-    members = texts.join(dealt, "id").repartition("family", "task").sortWithinPartitions("family", "task", "id")
+    members = texts.join(dealt, "id").repartition("family", "task").sortWithinPartitions("family", "task", "id", "shingle_set")
     components = connected_components(_verify(members, percent))
 
     reached = classes.join(components.withColumnRenamed("node", "first"), "first", "left")
@@ -178,6 +199,14 @@ def near_duplicates(documents: DataFrame, id: str = "doc_id", text: str = "text"
 
 
 def keep_one_of_each(documents: DataFrame) -> DataFrame:
-    """The rows of ``documents`` without those whose text nearly repeats that of a kept one."""
-    gone = near_duplicates(documents).filter("not kept").select(F.col("doc_id").alias("_gone"))
-    return documents.join(gone, F.col("doc_id") == F.col("_gone"), "left_anti")
+    """The rows of ``documents`` without those whose text nearly repeats that of a kept one.
+
+    Of rows that repeat both id and text one stays; rows without an id all stay.
+    """
+    gone = near_duplicates(documents).filter("not kept").select(F.col("doc_id").alias("_id"))
+    gone = materialize(gone.distinct(), "near-copies")
+    ids = documents.filter("doc_id is not null").groupBy(F.col("doc_id").alias("_id")).count()
+    repeated = per_group(ids.filter("count > 1").select("_id").join(gone, "_id", "left_anti"), "repeated-ids")
+    same_id = F.col("doc_id") == F.col("_id")
+    once = documents.join(gone, same_id, "left_anti").join(repeated, same_id, "left_anti")
+    return once.unionByName(documents.join(repeated, same_id, "left_semi").dropDuplicates(["doc_id", "text"]))

@@ -71,6 +71,19 @@ def test_near_duplicates_of_odd_tables(documents, spark):
     assert sorted((r.doc_id or 0, r.component_id or 0, r.kept) for r in got) == [(0, 0, True), (7, 7, True), (7, 7, True)]
 
 
+def test_near_duplicates_of_an_id_with_two_texts(documents):
+    one, two = words(31, 90), words(32, 90)
+    rows = [(7, " ".join(one)), (7, " ".join(two)), (8, " ".join(one[:-1])), (9, " ".join(two[:-1])), (10, " ".join(words(33, 90)))]
+    got = near_dups.near_duplicates(documents(rows)).collect()
+    assert {(r.doc_id, r.component_id) for r in got} == {(7, 7), (8, 7), (9, 7), (10, 10)}
+
+
+def test_keep_one_of_each_drops_repeated_rows(documents):
+    docs = documents([(1, "a b c d e f")] * 3 + [(1, "other words under the same id"), (2, "A b c d e f"), (None, "a b c d e f"), (3, None), (3, None)])
+    got = near_dups.keep_one_of_each(docs).collect()
+    assert sorted((r.doc_id or 0, r.text or "") for r in got) == [(0, "a b c d e f"), (1, "a b c d e f"), (1, "other words under the same id"), (3, "")]
+
+
 def test_keep_one_of_each_keeps_columns(documents):
     docs = documents([(1, "a b c d e f"), (2, "A b c d e f"), (3, "something else")])
     got = near_dups.keep_one_of_each(docs)
