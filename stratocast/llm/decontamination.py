@@ -67,7 +67,7 @@ class ItemIndex:
                 least = np.minimum.reduceat(least, np.arange(0, least.shape[1], 2), axis=1)
                 size *= 2
             windows = np.minimum(least[:, :-1], least[:, 1:]) if least.shape[1] > 1 else least
-            seen = self._keys(windows)[present[windows & np.uint32(len(present) - 1)]]
+            seen = np.unique(self._keys(windows)[present[windows & np.uint32(len(present) - 1)]])
             low, high = np.searchsorted(keys, seen, "left"), np.searchsorted(keys, seen, "right")
             for a, b in zip(low[low < high], high[low < high], strict=True):
                 found.update(places[a:b].tolist())

@@ -9,7 +9,9 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from itertools import groupby
 
+import numpy as np
 import regex
 from pyspark.sql import DataFrame
 
@@ -85,22 +87,27 @@ def _scanner():
     def scan(text: str | None):
         words = (text or "").encode().translate(_PLAIN).split()
         plain = b" %s " % b" ".join(words)
-        starts, base = [], set()
-        for phrase, label in phrases:
-            for at in _places(plain, phrase):
-                starts.append(plain.count(b" ", 0, at))
-                base.add(label)
-        labels, score, spans = set(base), float(bool(base)), []
+        places = [(at, label) for phrase, label in phrases for at in _places(plain, phrase)]
         every = list(notices(plain))
-        for start, end, edits, label, length in every:
-            if any(a < end and start < b and fewer < edits for a, b, fewer, *_ in every):
-                continue  # another notice fits here better
-            if not spans:
-                bounds = [m.span() for m in _WORD.finditer(text)]
-            first, last = (plain.count(b" ", 0, at) - 1 for at in (start + 1, end))
-            spans.append({"label": label, "start": bounds[max(first, 0)][0], "end": bounds[min(last, len(bounds) - 1)][1], "edits": edits})
-            labels.add(label)
-            score = max(score, 1 - edits / length)
+        if not places and not every:
+            return len(words), 0, None, None, "", "", 0.0, []
+        spaces = np.flatnonzero(np.frombuffer(plain, np.uint8) == 0x20)
+        starts = np.searchsorted(spaces, [at for at, _ in places]).tolist()
+        base = {label for _, label in places}
+        labels, score, spans = set(base), float(bool(base)), []
+        bounds = [m.span() for m in _WORD.finditer(text)] if every else []
+        better = bytearray(len(plain))
+        for edits, alike in groupby(sorted(every, key=lambda match: match[2]), key=lambda match: match[2]):
+            alike = list(alike)
+            for start, end, _, label, length in alike:
+                if better.find(1, start, end) >= 0:
+                    continue  # another notice fits here better
+                first, last = (np.searchsorted(spaces, [start + 1, end]) - 1).tolist()
+                spans.append({"label": label, "start": bounds[max(first, 0)][0], "end": bounds[min(last, len(bounds) - 1)][1], "edits": edits})
+                labels.add(label)
+                score = max(score, 1 - edits / length)
+            for start, end, *_ in alike:
+                better[start:end] = b"\1" * (end - start)
         spans.sort(key=lambda s: (s["start"], s["label"]))
         low, high = (min(starts), max(starts)) if starts else (None, None)
         return len(words), len(starts), low, high, ",".join(sorted(base)), ",".join(sorted(labels)), score, spans

@@ -31,7 +31,7 @@ _SPELLED = re.compile(
     r"(?<![\w.])[A-Za-z0-9._-]{2,64}\x20?(?:@|[(\[]at[)\]]|\x20at\x20)\x20?[A-Za-z0-9-]{2,63}"
     r"(?:\x20?(?:\.|[(\[]dot[)\]]|\x20dot\x20)\x20?[A-Za-z0-9-]{2,63}){1,4}(?!\w)"
 )
-_NUMBER = re.compile(r"(?<![\w.,/-])(?:\([0-9]{2,5}\)|[0-9]{2,})(?:[\x20./-]{0,2}[0-9]{2,}){1,7}(?![\w/-])")
+_NUMBER = re.compile(r"(?<![\w.,/-])(?:\([0-9]{2,5}\)|[0-9]{2,}+)(?:[\x20./-]{0,2}[0-9]{2,}+){0,7}(?![\w/-])")
 
 #: Words that tend to stand before personal numbers, and before other numbers.
 PERSONAL = ("phone", "tel", "telephone", "call", "mobile", "cell", "fax", "contact", "reach", "whatsapp", "card", "visa", "amex", "mail", "email", "write")
@@ -176,10 +176,15 @@ def _finder(model: BoostedTrees, threshold: float):
         base = sorted(_strict(text))
         chosen = dict.fromkeys(base, 1.0)
         if loose := [span for span in _proposed(text) if span not in chosen]:
+            covered = bytearray(len(text))
+            for _, start, end in base:
+                covered[start:end] = b"\1" * (end - start)
             scores = model.predict(np.array([_features(text, *span) for span in loose], float))
             for score, span in sorted(zip(scores.tolist(), loose, strict=True), reverse=True):
-                if score >= threshold and not any(a < span[2] and span[1] < b for _, a, b in chosen):
+                _, start, end = span
+                if score >= threshold and covered.find(1, start, end) < 0:
                     chosen[span] = score
+                    covered[start:end] = b"\1" * (end - start)
         every = sorted(chosen)
         counts = [sum(kind == k for kind, _, _ in base) for k in range(len(KINDS))]
         found = [{"kind": KINDS[k], "start": a, "end": b, "probability": chosen[k, a, b]} for k, a, b in every]

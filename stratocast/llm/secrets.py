@@ -33,6 +33,9 @@ MOST_INFLATED = 1 << 26
 _TOKEN = re.compile(r"\S+")
 _ESCAPED = re.compile(r"%[0-9A-Fa-f]{2}")
 _UNICODE = re.compile(r"\\u([0-9A-Fa-f]{4})|\\x([0-9A-Fa-f]{2})")
+#: Escapes of the escape sign itself, however often nested, are undone in one step.
+_NESTED_PERCENT = re.compile(r"%(?:25)+(?=[0-9A-Fa-f]{2})")
+_NESTED_BACKSLASH = re.compile(r"\\(?:u005[Cc]|x5[Cc])+(?=u[0-9A-Fa-f]{4}|x[0-9A-Fa-f]{2})")
 _BASE64 = re.compile(r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{24,}+={0,2}")
 
 FOUND = (
@@ -83,11 +86,12 @@ def _layers(text: str) -> Iterator[tuple[int, int, str]]:
     if _ESCAPED.search(text):
         for m in _TOKEN.finditer(text):
             if _ESCAPED.search(m[0]):
-                yield m.start(), m.end(), unquote(m[0])
+                yield m.start(), m.end(), unquote(_NESTED_PERCENT.sub("%", m[0]))
     if _UNICODE.search(text):
         for m in _TOKEN.finditer(text):
             if _UNICODE.search(m[0]):
-                yield m.start(), m.end(), _UNICODE.sub(lambda c: chr(int(c[1] or c[2], 16)), m[0])
+                escaped = _NESTED_BACKSLASH.sub(r"\\", m[0])
+                yield m.start(), m.end(), _UNICODE.sub(lambda c: chr(int(c[1] or c[2], 16)), escaped)
     for m in _BASE64.finditer(text):
         if inner := _unpacked(m[0]):
             yield m.start(), m.end(), inner
