@@ -39,6 +39,8 @@ BATCHES = (32, 64, 128, 256)
 MISS = 1e-6
 #: Shingles of a family in one block: 32 MB of hashes.
 BLOCK_SHINGLES = 4_000_000
+#: Texts of a family in one block, which bounds the pairs of signatures that a task compares.
+BLOCK_TEXTS = 10_000
 
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 
@@ -176,7 +178,8 @@ def near_duplicates(documents: DataFrame, id: str = "doc_id", text: str = "text"
 
     placed = firsts.select("id", "shingle_set", "n_shingles", "signature").join(families.withColumnRenamed("node", "id"), "id")
     placed = materialize(placed.withColumnRenamed("component", "family").dropDuplicates(["id", "shingle_set"]), "families")
-    blocks = placed.groupBy("family").agg(F.ceil(F.sum("n_shingles") / BLOCK_SHINGLES).cast("int").alias("blocks"))
+    needed = F.greatest(F.sum("n_shingles") / BLOCK_SHINGLES, F.count("*") / BLOCK_TEXTS)
+    blocks = placed.groupBy("family").agg(F.ceil(needed).cast("int").alias("blocks"))
     dealt = (
         placed.drop("n_shingles")
         .join(blocks, "family")

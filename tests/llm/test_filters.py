@@ -55,9 +55,9 @@ def families():
     return rows + [(1, None), (2, ""), (3, " \n\t"), (4, "four words stand here"), (5, "Four  words\nstand here"), (6, "one")]
 
 
-@pytest.mark.parametrize("block", [near_dups.BLOCK_SHINGLES, 400])
-def test_near_duplicates_equal_all_pairs(documents, families, monkeypatch, block):
-    monkeypatch.setattr(near_dups, "BLOCK_SHINGLES", block)
+@pytest.mark.parametrize("bound, most", [("BLOCK_TEXTS", near_dups.BLOCK_TEXTS), ("BLOCK_TEXTS", 5), ("BLOCK_SHINGLES", 400)])
+def test_near_duplicates_equal_all_pairs(documents, families, monkeypatch, bound, most):
+    monkeypatch.setattr(near_dups, bound, most)
     got = near_dups.near_duplicates(documents(families)).collect()
     assert {r.doc_id: r.component_id for r in got} == plain_components(families, near_dups.SIMILARITY)
     assert {r.doc_id: r.n_shingles for r in got} == {i: len(shingle_set(t)) for i, t in families}
