@@ -2,7 +2,7 @@
 
 Every text gets a few measures. Mergeable quantile sketches of each measure are kept per language and
 source; a group's own spread sets its cutoffs, so a source of terse tables isn't judged by the standards
-of a source of essays. Sketches of small sources are merged into one for their language.
+of a source of essays. The fewer texts a source has, the more the spread of its whole language counts.
 """
 
 from __future__ import annotations
@@ -28,8 +28,9 @@ SHARES = {
 
 #: A cutoff lies this many interquartile ranges above the upper quartile.
 RANGES = 3.0
-#: Sources with fewer texts in a language take the cutoffs of the whole language.
-LEAST_TEXTS = 200
+#: With so many texts in a language, a source's own quartiles count as much as those of the whole language; with
+#: three times as many, nine times as much.
+LEAST_TEXTS = 10
 #: Fixed rules that no cutoff relaxes.
 LEAST_WORDS = 50
 MOST_REPEATED = 0.5
@@ -89,8 +90,9 @@ def thresholds(measured: DataFrame, lang: str = "lang", source: str = "source")
     by_lang = by_source.groupBy("lang").agg(*(F.kll_merge_agg_double(k).alias(f"{k}_lang") for k in SHARES))
 
     def cutoff(name: str, least: float):
-        sketch = F.when(F.col("texts") >= LEAST_TEXTS, F.col(name)).otherwise(F.col(f"{name}_lang"))
-        low, high = (F.kll_sketch_get_quantile_double(sketch, F.lit(q)) for q in (0.25, 0.75))
+        own = 1 / (1 + F.pow(LEAST_TEXTS / F.col("texts"), F.lit(2.0)))
+        quantile = lambda sketch, q: F.kll_sketch_get_quantile_double(F.col(sketch), F.lit(q))
+        low, high = (own * quantile(name, q) + (1 - own) * quantile(f"{name}_lang", q) for q in (0.25, 0.75))
         return (high + F.greatest(RANGES * (high - low), F.lit(least))).alias(f"most_{name}")
 
     joined = by_source.alias("s").join(by_lang.alias("l"), F.col("s.lang").eqNullSafe(F.col("l.lang")))

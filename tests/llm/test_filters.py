@@ -126,6 +126,13 @@ def test_quality_cutoffs_follow_the_group(documents):
     assert quality.keep_good(documents([])).count() == 0
 
 
+def test_quality_cutoffs_of_small_sources(documents):
+    essays = [(i, " ".join(words(i, 60)), "en", "essays", 0) for i in range(800)]
+    tables = [(1000 + i, " | ".join(words(i, 60)), "en", "many" if i < 199 else "some", 0) for i in range(229)]
+    lone = [(2000, " | ".join(words(5, 60)), "en", "lone", 0)]
+    assert {r.doc_id for r in quality.keep_good(documents(essays + tables + lone)).collect()} == {r[0] for r in essays + tables}
+
+
 def test_leaks_equal_plain_containment(documents, spark):
     items = [(i, " ".join(words(1000 + i, 12 + 9 * i))) for i in range(9)] + [(50, None), (51, ""), (52, "tiny item")]
     docs = [(i, " ".join(words(i, 3000 if i % 2 else 40) + items[i][1].split() + words(i + 70, 100))) for i in range(9)]
