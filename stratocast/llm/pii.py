@@ -31,7 +31,11 @@ _SPELLED = re.compile(
     r"(?<![\w.])[A-Za-z0-9._-]{2,64}\x20?(?:@|[(\[]at[)\]]|\x20at\x20)\x20?[A-Za-z0-9-]{2,63}"
     r"(?:\x20?(?:\.|[(\[]dot[)\]]|\x20dot\x20)\x20?[A-Za-z0-9-]{2,63}){1,4}(?!\w)"
 )
-_NUMBER = re.compile(r"(?<![\w.,/-])(?:\([0-9]{2,5}\)|[0-9]{2,}+)(?:[\x20./-]{0,2}[0-9]{2,}+){0,7}(?![\w/-])")
+#: Numbers in groups of any length, and those without single digits, which may be a number of their own beside it.
+_NUMBERS = (
+    re.compile(r"(?<![\w.,/-])(?:\([0-9]{1,5}\)|[0-9]++)(?:[\x20./-]{0,2}(?:\([0-9]{1,5}\)|[0-9]++)){0,18}(?![\w/-])"),
+    re.compile(r"(?<![\w.,/-])(?:\([0-9]{2,5}\)|[0-9]{2,}+)(?:[\x20./-]{0,2}[0-9]{2,}+){0,7}(?![\w/-])"),
+)
 
 #: Words that tend to stand before personal numbers, and before other numbers.
 PERSONAL = ("phone", "tel", "telephone", "call", "mobile", "cell", "fax", "contact", "reach", "whatsapp", "card", "visa", "amex", "mail", "email", "write")
@@ -84,12 +88,12 @@ def _proposed(text: str) -> list[tuple[int, int, int]]:
     found = []
     if "@" in text or re.search(r"(?:\bat\b).{2,70}(?:\.|\bdot\b)", text):
         found += [(0, *m.span()) for m in _SPELLED.finditer(text)]
-    for m in _NUMBER.finditer(text):
-        digits = sum(map(str.isdigit, m[0]))
+    for start, end in sorted({m.span() for pattern in _NUMBERS for m in pattern.finditer(text)}):
+        digits = sum(map(str.isdigit, text[start:end]))
         if 7 <= digits <= 12:
-            found.append((3, *m.span()))
+            found.append((3, start, end))
         if 12 <= digits <= 19:
-            found.append((2, *m.span()))
+            found.append((2, start, end))
     return found
 
 
@@ -136,9 +140,9 @@ def _example(draw: random.Random) -> tuple[str, bool]:
             span = f"{word()} at {word()}{draw.choice(['. ', ' . '])}{word().capitalize()}"
     elif shape == 1:
         a, b, c = digits(3), digits(3), digits(4)
-        span = draw.choice([f"({a}) {b}-{c}", f"{a}-{b}-{c}", f"{a}.{b}.{c}", f"0{a[:2]} {b}{c}", f"0{a}/{b}{c}"])
+        span = draw.choice([f"({a}) {b}-{c}", f"{a}-{b}-{c}", f"{a}.{b}.{c}", f"0{a[:2]} {b}{c}", f"0{a}/{b}{c}", f"1-{a}-{b}-{c}", f"1.{a}.{b}.{c}", f"1 ({a}) {b}-{c}", f"0{a[:2]}/{b}{c[:2]}-{c[3]}"])
         if not personal:
-            span = draw.choice([f"20{a[:2]}-0{b[0]}-1{c[0]}", digits(draw.randint(7, 12)), f"{a}-{b}{c}", f"{a} {b} {digits(3)}", f"{a}.{b}.{digits(2)}"])
+            span = draw.choice([f"20{a[:2]}-0{b[0]}-1{c[0]}", digits(draw.randint(7, 12)), f"{a}-{b}{c}", f"{a} {b} {digits(3)}", f"{a}.{b}.{digits(2)}", f"{a[0]}-{b}-{c}{a[1]}-{c[0]}", f"{a[0]}.{b[0]}.{c[0]}.{digits(5)}", " ".join(digits(8))])
     else:
         number = draw.choice("345") + digits(draw.choice([12, 13, 14]))
         number += next(d for d in "0123456789" if _luhn(number + d) == personal)
