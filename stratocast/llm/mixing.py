@@ -101,8 +101,9 @@ def mix(
         .withColumn("whole", F.floor("expected"))
         .withColumn("part", F.col("expected") - F.col("whole"))
         .withColumn("uniform", uniform)
-        .withColumn("odds", F.when(F.col("part") > 0, odds).otherwise(F.lit(float("inf"))))
-        .withColumn("place", F.when(F.col("part") > 0, F.col("odds") / (1 + F.col("odds"))).otherwise(F.lit(1.0)))
+        .withColumn("odds", F.when(F.col("part") > 0, odds))
+        # Rows without a fraction add nothing to the total, so they may stand anywhere and are spread evenly.
+        .withColumn("place", F.coalesce(F.col("odds") / (1 + F.col("odds")), F.col("uniform")))
     )
     certain = drawn.groupBy("stratum").agg(F.sum(F.col("whole") * F.col("size")).alias("certain"))
     order = [F.col("place"), F.col("draw"), F.col("row")]

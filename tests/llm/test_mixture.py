@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from stratocast.llm import mixing, sharding
+from stratocast.llm.frames import running_total
 
 
 @pytest.fixture(scope="module")
@@ -49,6 +50,19 @@ def test_mix_meets_targets_and_repeats_itself(corpus):
     assert mixing.mix(corpus.limit(0)).count() == 0
 
 
+def test_mix_spreads_sources_that_are_taken_whole(corpus, monkeypatch):
+    places = []
+
+    def watched(rows, group, position, *rest):
+        places.extend(rows.filter("part = 0").select(position).collect())
+        return running_total(rows, group, position, *rest)
+
+    monkeypatch.setattr(mixing, "running_total", watched)
+    mixed = mixing.mix(corpus.filter("source = 'b'"), epochs=2.0)
+    assert {r.copies for r in mixed.collect()} == {2}
+    assert len(places) == 400 and max(Counter(int(p[0] * 10) for p in places).values()) < 80
+
+
 def test_mix_prefers_heavier_rows(corpus):
     favoured = mixing.mix(corpus, weight=F.when(F.col("doc_id") % 2 == 0, 3.0).otherwise(1.0), epochs=0.3)
     means = {r.even: r.copies for r in favoured.groupBy((F.col("doc_id") % 2 == 0).alias("even")).agg(F.avg("copies").alias("copies")).collect()}
