@@ -1 +1,8 @@
-"""Operators that prepare large text corpora for training language models."""
+"""Operators that prepare text corpora for training language models."""
+
+import sys
+
+from pyspark import cloudpickle
+
+# Python workers receive this package's functions by value, so executors need no installed copy of it.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

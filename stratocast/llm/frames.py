@@ -87,6 +87,23 @@ def with_text_columns(
     return rows.mapInArrow(run, StructType(kept + new.fields))
 
 
+def ranked(rows: DataFrame, order: list[str], name: str) -> DataFrame:
+    """``rows``, written once, with ``name``: each row's place from 0 in ``order``, nulls first.
+
+    Spark samples the order to cut the rows into even ranges. A row's place within its range is counted as it is written, so
+    only the sizes of the ranges are summed up afterwards.
+    """
+    keys = [F.col(f"`{c}`").asc_nulls_first() for c in order]
+    sorted_rows = rows.repartitionByRange(*keys).sortWithinPartitions(*keys).withColumn(name, F.monotonically_increasing_id())
+    written = materialize(sorted_rows, "ranked")
+    span, within = F.shiftright(name, 33), F.col(name).bitwiseAND(F.lit((1 << 33) - 1))
+    before = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    sizes = written.groupBy(span.alias("_range")).agg(F.count("*").alias("_rows"))
+    starts = sizes.select("_range", F.coalesce(F.sum("_rows").over(before), F.lit(0)).alias("_start"))
+    placed = written.withColumn("_range", span).join(per_group(starts, "range-starts"), "_range")
+    return placed.withColumn(name, F.col("_start") + within).drop("_range", "_start")
+
+
 def running_total(rows: DataFrame, group: list[str], position: str, order: list[Column], value: Column, name: str) -> DataFrame:
     """Adds ``name``: the sum of ``value`` over the rows of the group up to and including this one.
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stratocast.llm import decontamination, html_text, licenses, mixing, near_dups, pii, quality, secrets, sharding, toxicity
+from stratocast.llm import decontamination, html_text, licenses, manifest, mixing, near_dups, nearest, pii, quality, secrets, sharding, toxicity, whitening
 from stratocast.llm.frames import materialize, read
 
 
@@ -75,3 +75,30 @@ def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
     documents = read(spark, tables_dir, "documents").select("doc_id", "source", mixing.count_words().alias("words"))
     mixed = mixing.mix(documents, size=F.col("words"))
     return mixed.select("doc_id", "size", "source_size", "target", (F.col("copies") * F.col("size")).alias("taken"))
+
+
+def change_proofs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's place in a manifest by language, and whether a copy that lost its capitals is told from the original.
+
+    The copies of a third of the documents, chosen by their ids, have A-Z lower-cased.
+    """
+    documents = read(spark, tables_dir, "documents")
+    capitals = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
+    row = lambda text: manifest.row_digest(F.col("doc_id"), F.col("source"), F.col("lang"), F.col("n_chars"), text)
+    altered = F.crc32(F.col("doc_id").cast("string")) % 3 == 0
+    lower = F.translate("text", capitals, capitals.lower())
+    leaves = documents.select(
+        F.col("lang").alias("group"), F.col("doc_id").alias("id"), row(F.col("text")).alias("leaf"), F.when(altered, row(lower)).alias("changed")
+    )
+    return manifest.with_proofs(leaves).withColumnRenamed("id", "doc_id")
+
+
+def whitened_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every embedding's coordinates along the corpus's leading directions, each of variance 1."""
+    return whitening.whitened(read(spark, tables_dir, "embeddings"))
+
+
+def nearest_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten nearest embeddings of every hundredth one."""
+    embeddings = read(spark, tables_dir, "embeddings")
+    return nearest.nearest(embeddings, embeddings.filter("vec_id % 100 = 0"))
