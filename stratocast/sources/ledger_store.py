@@ -46,17 +46,40 @@ def read_ledger(spark: SparkSession, store: str, version: int | None = None) ->
     return spark.read.schema(LEDGER_SCHEMA).parquet(snapshot_path(store, version))
 
 
-def save_ledger(ledger: DataFrame, store: str) -> int:
+def _mark(run: str) -> str:
+    """Column of a snapshot that marks the rows a run scored or added. Readers of the ledger don't see it."""
+    return f"_own_{run}"
+
+
+def newest_marked(spark: SparkSession, store: str, run: str, after: int = 0) -> int | None:
+    """Newest complete version later than ``after`` that ``run`` saved with marks."""
+    for version in reversed(_versions(spark, store)):
+        if version <= after:
+            return None
+        path = snapshot_path(store, version)
+        if exists(spark, f"{path}/_SUCCESS") and _mark(run) in spark.read.parquet(path).columns:
+            return version
+    return None
+
+
+def read_marked(spark: SparkSession, store: str, version: int, run: str) -> DataFrame:
+    """The ledger that ``run`` saved as ``version``, with its marks as ``_own``."""
+    return spark.read.parquet(snapshot_path(store, version)).select(*LEDGER_COLUMNS, F.col(f"`{_mark(run)}`").alias("_own"))
+
+
+def save_ledger(ledger: DataFrame, store: str, marked_by: str | None = None) -> int:
     """Write ``ledger`` as a new complete snapshot and return its version.
 
     Versions only grow; a folder left by a failed save is skipped, never
-    reused or removed.
+    reused or removed. With ``marked_by``, a run's name, the column ``_own`` is
+    saved as that run's marks.
     """
     spark = ledger.sparkSession
     existing = _versions(spark, store)
     version = (existing[-1] + 1) if existing else 1
-    rows = ledger.select(*[F.col(f.name).cast(f.dataType) for f in LEDGER_SCHEMA.fields])
-    rows.select(*LEDGER_COLUMNS).write.mode("errorifexists").parquet(snapshot_path(store, version))
+    marks = [F.col("_own").alias(_mark(marked_by))] if marked_by else []
+    rows = ledger.select(*[F.col(f.name).cast(f.dataType) for f in LEDGER_SCHEMA.fields], *marks)
+    rows.write.mode("errorifexists").parquet(snapshot_path(store, version))
     return version
 
 

@@ -183,3 +183,54 @@ def test_new_checkpoint_loses_nothing(spark):
         compact_updates(spark, f"{root}/weeks", ["location", "week_ending"])
     assert {r.location for r in series.read_daily_series(spark, f"{root}/cand").collect()} == {"A, x", "B, y", "C, z"}
     assert {r.location: r.temperature_c for r in series.read_weekly_means(spark, f"{root}/weeks").collect()} == {"A, x": 0.0, "B, y": 1.0, "C, z": 2.0}
+
+
+def test_streams_keep_what_other_jobs_did_to_the_ledger(spark):
+    """Another job adds a forecast, scores one and corrects one between two batches; a late reading still rescores the stream's own row."""
+    from tests.rows import D0, ledger, obs, observations
+
+    day = lambda i: D0 + dt.timedelta(days=i)
+    pending = lambda place, i, t=5.0: (place, day(i - 1), day(i), t, None, None)
+    root = work_dir(spark, "test-shared-ledger")
+    store = f"{root}/ledger"
+
+    def score(name, rows):
+        observations(spark, rows).coalesce(1).write.parquet(f"{root}/inbox/{name}")
+        stream = _stream(spark, "observations", f"{root}/inbox/*")
+        stream_ledger.stream_score_forecasts(stream, ledger(spark, [pending("A", 1), pending("A", 1), pending("B", 1), pending("A", 2), pending("A", 3)]), store, f"{root}/cand", f"{root}/ck")
+        return sorted(map(tuple, ledger_store.read_ledger(spark, store).collect()), key=str)
+
+    score("first", [obs(day(1), "12:00:00", location="A", t=7.0), obs(day(1), location="B", t=6.0)])
+    # The other job's changes: a row of A scored by hand, B's score corrected, a forecast added.
+    by_hand, corrected, added = ("A", day(1), day(2), 5.0, 1.0, 4.0), ("B", day(0), day(1), 5.0, 9.0, 4.0), pending("A", 4)
+    own = [("A", day(0), day(1), 5.0, 7.0, 2.0)] * 2
+    ledger_store.save_ledger(ledger(spark, [*own, corrected, by_hand, pending("A", 3), added]), store)
+    # A's first day gets an earlier reading, its second and third day their first one, B's first day an earlier one.
+    late = [obs(day(1), "01:00:00", location="A", t=8.0), obs(day(2), location="A", t=3.0), obs(day(3), location="A", t=5.5), obs(day(1), "01:00:00", location="B", t=2.0)]
+    got = score("second", late)
+    want = [("A", day(0), day(1), 5.0, 8.0, 3.0)] * 2 + [corrected, by_hand, ("A", day(2), day(3), 5.0, 5.5, 0.5), added]
+    assert got == sorted(want, key=str)
+    assert score("third", [obs(day(4), location="A", t=5.0)]) == sorted([*want[:-1], ("A", day(3), day(4), 5.0, 5.0, 0.0)], key=str)
+
+
+def test_forecast_stream_keeps_rows_scored_and_added_elsewhere(spark):
+    from tests.rows import D0, obs, observations, series_rows
+
+    day = lambda i: D0 + dt.timedelta(days=i)
+    root = work_dir(spark, "test-shared-cycle")
+    store, as_of = f"{root}/ledger", day(16)
+
+    def cycle(name, rows):
+        observations(spark, rows).coalesce(1).write.parquet(f"{root}/inbox/{name}")
+        stream = _stream(spark, "observations", f"{root}/inbox/*")
+        stream_ledger.stream_persistence_cycle(stream, ledger_store.read_ledger(spark, store), as_of, store, f"{root}/cand", f"{root}/ck")
+        return {r.location: tuple(r)[1:] for r in ledger_store.read_ledger(spark, store).collect()}
+
+    temps = [float(i % 5) for i in range(17)]
+    first = cycle("first", series_rows(temps, location="A") + series_rows(temps, location="B"))
+    assert first == {place: (as_of, day(17), 1.0, None, None) for place in "AB"}
+    # Another job scores A's forecast and adds one for C.
+    other = [("A", as_of, day(17), 1.0, 4.0, 3.0), ("B", *first["B"]), ("C", as_of, day(17), 2.0, None, None)]
+    ledger_store.save_ledger(spark.createDataFrame(other, ledger_store.LEDGER_SCHEMA), store)
+    late = [obs(as_of, "01:00:00", location=place, t=9.0) for place in "ABC"]
+    assert cycle("second", late) == {"A": other[0][1:], "B": (as_of, day(17), 9.0, None, None), "C": other[2][1:]}
