@@ -8,6 +8,8 @@ which the reject rules need and a struct schema would lose.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -24,6 +26,10 @@ DAILY_MIN_KEY = "temperature_2m_min"
 DAILY_MAX_KEY = "temperature_2m_max"
 
 
+# Ends the array that a body is parsed in. Drawn anew by each process, so that no body can hold it.
+_END = uuid.uuid4().hex
+
+
 def parse_enclosed(body: Column) -> Column:
     """VARIANT of the body as the first element of an array that ends with a marker.
 
@@ -32,12 +38,12 @@ def parse_enclosed(body: Column) -> Column:
     patterns reject a top-level array or scalar.
     """
     looks_like_object = F.regexp_like(body, F.lit(r"^\s*\{")) & F.regexp_like(body, F.lit(r"\}\s*$"))
-    return F.when(looks_like_object, F.try_parse_json(F.concat(F.lit("["), body, F.lit(',"end"]'))))
+    return F.when(looks_like_object, F.try_parse_json(F.concat(F.lit("["), body, F.lit(f',"{_END}"]'))))
 
 
 def only_object(enclosed: Column) -> Column:
     """The body of ``parse_enclosed`` if it is exactly one JSON object; NULL for anything else."""
-    alone = (F.try_variant_get(enclosed, "$[1]", "string") == "end") & F.try_variant_get(enclosed, "$[2]", "variant").isNull()
+    alone = (F.try_variant_get(enclosed, "$[1]", "string") == _END) & F.try_variant_get(enclosed, "$[2]", "variant").isNull()
     return F.when(alone, F.try_variant_get(enclosed, "$[0]", "variant"))
 
 

@@ -304,19 +304,22 @@ def recover_missing_days(payloads: DataFrame, observations: DataFrame, ledger: D
 def run_daily_cycles(payloads: DataFrame, start, end, out: str, forecaster: Forecaster = forest_forecasts) -> DataFrame:
     """The whole daily job for each day of a range, from landed payloads alone; returns what each run did.
 
-    A run takes in the payloads that landed since the run before (the first
-    one: all until then), forecasts on the log so far and rebuilds the trend
+    A run takes in the payloads that landed since the newest finished run before
+    it (the first one: all until then), forecasts on the log so far and rebuilds the trend
     tables. Log, rejects, trends and report have a folder per run under
-    ``out``, so a stopped range goes on with the first day that has no report,
-    and finished days are never repeated. One row per run and location logged
+    ``out``, so a stopped range goes on with the first day that has no report, a
+    later range goes on from an earlier one, and finished days are never repeated. One row per run and location logged
     by then: log rows appended, the forecast made, and its scored forecasts.
     """
     spark = payloads.sparkSession
-    out, day, previous = out.rstrip("/"), as_date(start), None
+    out, day = out.rstrip("/"), as_date(start)
+    days = [as_date(name.removeprefix("run_date=")) for name in list_children(spark, f"{out}/report") if name.startswith("run_date=")]
+    finished = {d for d in days if exists(spark, f"{out}/report/run_date={d}/_SUCCESS")}
     while day <= as_date(end):
-        if not exists(spark, f"{out}/report/run_date={day}/_SUCCESS"):
-            _run_day(payloads, day, previous, out, forecaster)
-        previous, day = day, day + dt.timedelta(days=1)
+        if day not in finished:
+            _run_day(payloads, day, max((d for d in finished if d < day), default=None), out, forecaster)
+            finished.add(day)
+        day += dt.timedelta(days=1)
     report = spark.read.schema(f"{_REPORT_SCHEMA}, run_date date").parquet(f"{out}/report")
     inside = report.where(F.col("run_date").between(F.lit(as_date(start)), F.lit(as_date(end))))
     return inside.select("run_date", "location", "logged", "predicted_temp_c", "scored", "mae_c")

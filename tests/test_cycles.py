@@ -191,6 +191,10 @@ def test_daily_cycles_carry_over_and_resume(spark):
     assert by_day[end].predicted_temp_c == (19 * 7) % 11 and by_day[end].scored == 3
     again = cycles.run_daily_cycles(landing, start, end, whole, persistence_forecasts).collect()
     assert sorted(again) == sorted(want)
+    # Two ranges one after the other equal one range over both.
+    parts = [(start, start + DAY), (start + 2 * DAY, end)]
+    later = [r for first, last in parts for r in cycles.run_daily_cycles(landing, first, last, f"{whole}-later", persistence_forecasts).collect()]
+    assert sorted(later) == sorted(want)
 
 
 def test_missing_days_are_recovered_once(spark, tmp_path):
