@@ -3,8 +3,9 @@
 1. Every text becomes a set of five-word shingles, a signature and band keys. Texts with equal sets
    are one class from here on, so thousands of exact copies cost one row.
 2. Classes that share a band key form families, found as connected components.
-3. Within a family, signatures are compared batch by batch. A pair is dropped as soon as its similarity is
-   over the threshold with less than the chosen miss probability; the rest are checked on their full sets.
+3. Within a family, signatures of classes that share a band key are compared batch by batch. A pair is dropped as soon as
+   its similarity is over the threshold with less than the chosen miss probability; the rest are checked on their full sets.
+   Of classes that links have joined already, one confirmed link is enough.
 4. Confirmed links join into components.
 
 A family's sets may outgrow a task. Such a family is dealt into blocks of bounded size, and each pair of
@@ -79,7 +80,7 @@ def least_matches(compared: int, similarity: float, miss: float) -> int:
     return compared
 
 
-def _linked(ids: list, blocks: list[int], signatures: np.ndarray, sets: list[np.ndarray], percent: int) -> Iterator[tuple]:
+def _linked(ids: list, blocks: list[int], signatures: np.ndarray, bands: np.ndarray, sets: list[np.ndarray], percent: int) -> Iterator[tuple]:
     """Each id with the first id of its group, for groups joined by links among these members."""
     least = [(n, least_matches(n, percent / 100, MISS)) for n in BATCHES]
     sizes = np.array([len(s) for s in sets])
@@ -89,6 +90,12 @@ def _linked(ids: list, blocks: list[int], signatures: np.ndarray, sets: list[np.
     group = np.arange(len(ids))
     block = np.array(blocks)
     across = block.min() != block.max()
+    # For each band, the members in order of their key, and for each member where those with its key begin and where it stands.
+    orders = np.argsort(bands, axis=0, kind="stable").T
+    ranked = [bands[order, b] for b, order in enumerate(orders)]
+    starts = np.stack([np.searchsorted(keys, bands[:, b]) for b, keys in enumerate(ranked)], axis=1).tolist()
+    places = np.argsort(orders, axis=1).T.tolist()
+    candidate = np.zeros(len(ids), bool)
 
     def linked(others: np.ndarray) -> np.ndarray:
         """Groups of those of ``others`` that share enough with the set now held."""
@@ -99,10 +106,14 @@ def _linked(ids: list, blocks: list[int], signatures: np.ndarray, sets: list[np.
 
     for i in range(1, len(ids)):
         size = sizes[i]
-        near = (sizes[:i] * 100 >= size * percent) & (sizes[:i] * percent <= size * 100)
+        for order, first, here in zip(orders, starts[i], places[i], strict=True):
+            candidate[order[first:here]] = True
+        rest = np.flatnonzero(candidate[:i])
+        candidate[rest] = False
+        near = (sizes[rest] * 100 >= size * percent) & (sizes[rest] * percent <= size * 100)
         if across:
-            near &= block[:i] != block[i]
-        rest, start, equal = np.flatnonzero(near), 0, 0
+            near &= block[rest] != block[i]
+        rest, start, equal = rest[near], 0, 0
         for end, fewest in least:
             equal = equal + (signatures[rest, start:end] == signatures[i, start:end]).sum(axis=1)
             rest, equal, start = rest[equal >= fewest], equal[equal >= fewest], end
@@ -122,7 +133,7 @@ def _linked(ids: list, blocks: list[int], signatures: np.ndarray, sets: list[np.
 
 
 def _verify(members: DataFrame, percent: int) -> DataFrame:
-    """Links between members (``family``, ``task``, ``block``, ``id``, ``shingle_set``, ``signature``, ``text``) of each task.
+    """Links between members (``family``, ``task``, ``block``, ``id``, ``shingle_set``, ``signature``, ``bands``, ``text``) of each task.
 
     Rows of one id may hold several texts. Each signature is used with its own text, and repeated rows count once.
     """
@@ -133,7 +144,7 @@ def _verify(members: DataFrame, percent: int) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = (row for batch in batches for piece in _pieces(batch) for row in piece.to_pylist())
         for _, task in groupby(rows, lambda row: (row["family"], row["task"])):
-            ids, blocks, signatures, sets, last = [], [], [], [], None
+            ids, blocks, signatures, bands, sets, last = [], [], [], [], [], None
             for row in task:
                 if (row["id"], row["shingle_set"]) == last:
                     continue
@@ -144,9 +155,10 @@ def _verify(members: DataFrame, percent: int) -> DataFrame:
                 ids.append(row["id"])
                 blocks.append(row["block"])
                 signatures.append(np.frombuffer(row["signature"], np.uint8))
+                bands.append(row["bands"])
                 sets.append(found)
             if len(ids) > 1:
-                found = list(_linked(ids, blocks, np.stack(signatures), sets, percent))
+                found = list(_linked(ids, blocks, np.stack(signatures), np.array(bands), sets, percent))
                 yield pa.RecordBatch.from_pylist([{"a": a, "b": b} for a, b in found], schema=arrow)
 
     return members.mapInArrow(run, schema)
@@ -156,15 +168,8 @@ def _pieces(batch: pa.RecordBatch, rows: int = 64) -> Iterator[pa.RecordBatch]:
     return (batch.slice(start, rows) for start in range(0, batch.num_rows, rows))
 
 
-def near_duplicates(documents: DataFrame, id: str = "doc_id", text: str = "text", percent: int = SIMILARITY) -> DataFrame:
-    """``id``, ``n_shingles``, ``component_id`` and ``kept`` for each row of ``documents``.
-
-    Documents whose shingle sets share at least ``percent`` of their union are linked, and
-    ``component_id`` is the least id that links reach; ``kept`` marks the row that has this id. A text of
-    under five words is one shingle. Null and wordless texts and null ids are linked with nothing and
-    kept. Rows that repeat an id count as one document. An empty table gives an empty result.
-    """
-    texts = documents.select(F.col(id).alias("id"), F.col(text).alias("text"))
+def _groups(texts: DataFrame, percent: int) -> DataFrame:
+    """Each row of ``texts`` (``id``, ``text``) as ``id``, ``n_shingles``, ``shingle_set`` and ``reached``, the least id that links reach."""
     added = "n_shingles long, shingle_set binary, bands array<long>, signature binary"
     sketched = materialize(with_text_columns(texts, "text", added, _sketcher).drop("text"), "sketches")
     linkable = sketched.filter("n_shingles > 0 and id is not null")
@@ -176,7 +181,7 @@ def near_duplicates(documents: DataFrame, id: str = "doc_id", text: str = "text"
     families = connected_components(keys.join(shared, "key").filter("id <> lead").select("id", "lead"))
     families = families.unionByName(families.select(F.col("component").alias("node"), "component").distinct())
 
-    placed = firsts.select("id", "shingle_set", "n_shingles", "signature").join(families.withColumnRenamed("node", "id"), "id")
+    placed = firsts.select("id", "shingle_set", "n_shingles", "signature", "bands").join(families.withColumnRenamed("node", "id"), "id")
     placed = materialize(placed.withColumnRenamed("component", "family").dropDuplicates(["id", "shingle_set"]), "families")
     needed = F.greatest(F.sum("n_shingles") / BLOCK_SHINGLES, F.count("*") / BLOCK_TEXTS)
     blocks = placed.groupBy("family").agg(F.ceil(needed).cast("int").alias("blocks"))
@@ -193,23 +198,35 @@ def near_duplicates(documents: DataFrame, id: str = "doc_id", text: str = "text"
 
     reached = classes.join(components.withColumnRenamed("node", "first"), "first", "left")
     reached = reached.select("shingle_set", F.coalesce("component", "first").alias("reached"))
-    return (
-        sketched.select("id", "n_shingles", F.when(F.col("id").isNotNull(), F.col("shingle_set")).alias("shingle_set"))
-        .join(reached, "shingle_set", "left")
-        .select("id", "n_shingles", F.coalesce("reached", "id").alias("component_id"))
-        .select(F.col("id").alias(id), "n_shingles", "component_id", F.coalesce(F.col("id") == F.col("component_id"), F.lit(True)).alias("kept"))
-    )
+    sketched = sketched.select("id", "n_shingles", F.when(F.col("id").isNotNull(), F.col("shingle_set")).alias("shingle_set"))
+    return sketched.join(reached, "shingle_set", "left").select("id", "n_shingles", "shingle_set", F.coalesce("reached", "id").alias("reached"))
+
+
+def near_duplicates(documents: DataFrame, id: str = "doc_id", text: str = "text", percent: int = SIMILARITY) -> DataFrame:
+    """``id``, ``n_shingles``, ``component_id`` and ``kept`` for each row of ``documents``.
+
+    Documents whose shingle sets share at least ``percent`` of their union are linked, and
+    ``component_id`` is the least id that links reach; ``kept`` marks the row that has this id. A text of
+    under five words is one shingle. Null and wordless texts and null ids are linked with nothing and
+    kept. Rows that repeat an id count as one document. An empty table gives an empty result.
+    """
+    groups = _groups(documents.select(F.col(id).alias("id"), F.col(text).alias("text")), percent)
+    kept = F.coalesce(F.col("id") == F.col("reached"), F.lit(True)).alias("kept")
+    return groups.select(F.col("id").alias(id), "n_shingles", F.col("reached").alias("component_id"), kept)
 
 
 def keep_one_of_each(documents: DataFrame) -> DataFrame:
     """The rows of ``documents`` without those whose text nearly repeats that of a kept one.
 
-    Of rows that repeat both id and text one stays; rows without an id all stay.
+    Of each group of near copies the first row stays, by id and then by its text's hash. Texts are judged one by one, also
+    where several have the same id. Rows without an id and those without words stay, but rows that repeat both id and text
+    count once.
     """
-    gone = near_duplicates(documents).filter("not kept").select(F.col("doc_id").alias("_id"))
-    gone = materialize(gone.distinct(), "near-copies")
-    ids = documents.filter("doc_id is not null").groupBy(F.col("doc_id").alias("_id")).count()
-    repeated = per_group(ids.filter("count > 1").select("_id").join(gone, "_id", "left_anti"), "repeated-ids")
-    same_id = F.col("doc_id") == F.col("_id")
-    once = documents.join(gone, same_id, "left_anti").join(repeated, same_id, "left_anti")
-    return once.unionByName(documents.join(repeated, same_id, "left_semi").dropDuplicates(["doc_id", "text"]))
+    key = F.when(F.col("doc_id").isNotNull(), F.struct("doc_id", F.xxhash64("text").alias("hash")))
+    named = documents.select(F.struct("*").alias("row"), key.alias("key"))
+    groups = _groups(documents.select(key.alias("id"), "text"), SIMILARITY)
+    gone = materialize(groups.filter("id <> reached").select(F.col("id").alias("key")).distinct(), "near-copies")
+    repeated = named.filter("key is not null").groupBy("key").count().filter("count > 1").select("key").join(gone, "key", "left_anti")
+    repeated = per_group(repeated, "repeated-rows")
+    once = named.join(gone, "key", "left_anti").join(repeated, "key", "left_anti")
+    return once.unionByName(named.join(repeated, "key", "left_semi").dropDuplicates(["key"])).select("row.*")

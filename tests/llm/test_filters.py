@@ -84,6 +84,12 @@ def test_keep_one_of_each_drops_repeated_rows(documents):
     assert sorted((r.doc_id or 0, r.text or "") for r in got) == [(0, "a b c d e f"), (1, "a b c d e f"), (1, "other words under the same id"), (3, "")]
 
 
+def test_keep_one_of_each_judges_texts_of_one_id_apart(documents):
+    copied, own = "these words stand under two ids", "these only under the second one"
+    got = near_dups.keep_one_of_each(documents([(3, copied), (5, copied), (5, own), (5, own)]).withColumnRenamed("source", "_id")).collect()
+    assert sorted((r.doc_id, r.text) for r in got) == [(3, copied), (5, own)]
+
+
 def test_keep_one_of_each_keeps_columns(documents):
     docs = documents([(1, "a b c d e f"), (2, "A b c d e f"), (3, "something else")])
     got = near_dups.keep_one_of_each(docs)
