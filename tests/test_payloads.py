@@ -107,10 +107,10 @@ def test_body_is_parsed_once_per_row(spark):
 
 
 def test_text_after_the_object_and_daily_values_that_are_no_arrays_are_rejected(spark):
-    bodies = [_body() + end for end in (' {"x":1}', ',"end"] }', " junk }", "}", ', {"x":1}', "  \n")]
-    bodies += [_body(daily__temperature_2m_min=5), _body(daily__temperature_2m_max=None)]
+    bodies = [_body() + end for end in (' {"x":1}', " junk }", "}", ', {"x":1}', "  \n")]
+    bodies += [_body(daily__temperature_2m_min=5), _body(daily__temperature_2m_max=None), _body() + ',"end"] }']
     out = {r.payload_id: r.reason for r in pay.reject_bad_payloads(payloads(spark, [_row(i, b) for i, b in enumerate(bodies)])).collect()}
-    assert out == {0: "malformed_json", 1: "malformed_json", 2: "malformed_json", 3: "malformed_json", 5: "empty_daily", 6: "empty_daily"}
+    assert out == {0: "malformed_json", 1: "malformed_json", 2: "malformed_json", 3: "malformed_json", 5: "empty_daily", 6: "empty_daily", 7: "malformed_json"}
     assert {r.payload_id for r in pay.decode_payload_conditions(payloads(spark, [_row(i, b) for i, b in enumerate(bodies)])).collect()} == {4, 5, 6}
 
 
