@@ -1,7 +1,7 @@
 """Mixing sources to target weights by Pareto order sampling.
 
-Each source gets a target number of words. A document's expected copies are its source's target over its
-source's size, times its own weight if it has one. Whole copies are certain. For the fraction left, the
+Each source gets a target number of words. A document's expected copies are in proportion to its weight, at a level that
+gives its source the target; longer documents weigh more, as they hold more context. Whole copies are certain. For the fraction left, the
 documents are ranked by random odds over inclusion odds, and the first ones are taken until the source's
 target is met: a sample of fixed size with unequal probabilities, without a pass per draw.
 """
@@ -26,6 +26,11 @@ def count_words(text: str = "text") -> Column:
     return F.coalesce(F.regexp_count(F.col(text), F.lit(r"[^\x20\x09-\x0D]+")), F.lit(0)).cast("long")
 
 
+def length_weight(size: Column) -> Column:
+    """A document's weight by its number of words: a fragment of 6 words has a third of that of a text of 500."""
+    return F.log2(size + 2)
+
+
 def targets(
     sizes: DataFrame, weights: tuple[float, ...] = WEIGHTS, epochs: float = EPOCHS, most_copies: float = MOST_COPIES
 ) -> DataFrame:
@@ -53,6 +58,24 @@ def targets(
     return leveled.select("source", "source_size", F.coalesce(F.least("full", F.col("level") * F.col("weight")), F.col("full")).alias("target"))
 
 
+def _expected_copies(classes: DataFrame, most_copies: float) -> DataFrame:
+    """``classes`` (``stratum``, ``weight``, ``rows``, ``words``, ``target``) with ``expected``, the copies of each of its rows.
+
+    Copies are in proportion to the weight, but at most ``most_copies``. As in ``targets`` the classes fill up in turn, here from
+    the largest weight on, and the first that doesn't sets the level of the rest.
+    """
+    filling = Window.partitionBy("stratum").orderBy(F.desc("weight"))
+    before, everything = filling.rowsBetween(Window.unboundedPreceding, -1), Window.partitionBy("stratum")
+    weighed = F.col("words") * F.col("weight")
+    left = F.col("target") - F.coalesce(F.sum(F.col("words") * float(most_copies)).over(before), F.lit(0.0))
+    sharing = F.sum(weighed).over(everything) - F.coalesce(F.sum(weighed).over(before), F.lit(0.0))
+    level = F.when(F.col("sharing") > 0, F.greatest(F.col("left"), F.lit(0.0)) / F.col("sharing"))
+    leveled = classes.withColumn("left", left).withColumn("sharing", sharing).withColumn("open", F.when(level * F.col("weight") < most_copies - 1e-9, level))
+    level = F.first("open", ignorenulls=True).over(filling.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
+    expected = F.least(F.coalesce(level * F.col("weight"), F.lit(float(most_copies))), F.lit(float(most_copies)))
+    return leveled.withColumn("expected", expected).drop("left", "sharing", "open")
+
+
 def mix(
     rows: DataFrame,
     size: Column | None = None,
@@ -65,10 +88,10 @@ def mix(
 ) -> DataFrame:
     """``rows`` with ``size``, ``source_size``, ``target`` and ``copies``, the times the mix takes each row.
 
-    ``size`` counts a row's words (by default those of ``text``). ``weight`` favours rows within their source; by
-    default all are alike. A source's taken words end within half a document of its target. Rows of
-    size 0 add nothing to a source and are taken as their rank has it. Reruns agree: draws are
-    hashes of the seed and the row. Input columns with the names of new ones are replaced; a null source is a
+    ``size`` counts a row's words (by default those of ``text``). ``weight`` favours rows within their source, by default
+    as ``length_weight`` does; it is rounded to steps of about a fifth, and must be above 0. A source's taken words end within
+    half a document of its target. Rows of size 0 add nothing to a source and are taken as their rank has it. Reruns agree:
+    draws are hashes of the seed and the row. Input columns with the names of new ones are replaced; a null source is a
     source; an empty table stays empty.
     """
     new = ["size", "source_size", "target", "copies"]
@@ -77,33 +100,35 @@ def mix(
     drawn_rows = rows.select(
         F.struct(*(F.col(f"`{c}`") for c in kept.columns)).alias("row"),
         words.alias("size"),
-        (F.lit(1.0) if weight is None else weight.cast("double")).alias("weight"),
+        F.pow(F.lit(2.0), F.round(F.log2(length_weight(words) if weight is None else weight) * 4) / 4).alias("weight"),
         F.col(source).cast("string").alias("source"),
         F.coalesce(F.concat(F.lit("="), F.col(source).cast("string")), F.lit("")).alias("stratum"),
         F.xxhash64(F.lit(seed), *(F.col(f"`{c}`") for c in kept.columns)).alias("draw"),
     )
     keyed = materialize(drawn_rows, "mix-draws")
-    sizes = keyed.groupBy("stratum", "source").agg(
-        F.sum("size").alias("source_size"), F.sum(F.col("size") * F.col("weight")).alias("weighed_size")
-    )
-    shares = targets(sizes.select("source", "source_size"), weights, epochs, most_copies)
-    rates = (
-        sizes.drop("source_size")
-        .join(shares.withColumnRenamed("source", "_source"), F.col("source").eqNullSafe(F.col("_source")))
-        .select("stratum", "source_size", "target", (F.col("target") / F.greatest("weighed_size", F.lit(1e-9))).alias("rate"))
-    )
+    classes = materialize(keyed.groupBy("stratum", "source", "weight").agg(F.count("*").alias("rows"), F.sum("size").alias("words")), "mix-classes")
+    sizes = classes.groupBy("stratum", "source").agg(F.sum("words").alias("source_size"))
+    shares = targets(sizes.select("source", "source_size"), weights, epochs, most_copies).withColumnRenamed("source", "_source")
+    shares = sizes.drop("source_size").join(shares, F.col("source").eqNullSafe(F.col("_source"))).drop("source", "_source")
+    rates = _expected_copies(classes.drop("source").join(shares, "stratum"), most_copies)
+    rates = rates.withColumn("whole", F.floor("expected")).withColumn("part", F.col("expected") - F.col("whole"))
+    inclusion = F.when(F.col("part") > 0, F.col("part") / (1 - F.col("part")))
+    rates = materialize(rates.withColumn("inclusion", inclusion).drop("expected", "words"), "mix-rates")
+    drawing = rates.filter("part > 0").groupBy("stratum").agg(F.collect_list(F.struct("rows", "inclusion")).alias("drawing"), F.sum("rows").alias("drawn"))
+    rates = rates.drop("rows").join(drawing, "stratum", "left")
+
     uniform = (F.col("draw") / F.lit(2.0**64) + 0.5) * (1 - 2e-9) + 1e-9
-    odds = (F.col("uniform") / (1 - F.col("uniform"))) / (F.col("part") / (1 - F.col("part")))
+    # The share of the source's rows that are ranked before this one on average, so that places are spread evenly.
+    odds = F.col("odds")
+    rank = F.aggregate("drawing", F.lit(0.0), lambda sum, c: sum + c["rows"] * (odds * c["inclusion"] / (1 + odds * c["inclusion"])))
     drawn = (
         keyed.drop("source")
-        .join(per_group(rates, "mix-rates"), "stratum")
-        .withColumn("expected", F.least(F.col("rate") * F.col("weight"), F.lit(float(most_copies))))
-        .withColumn("whole", F.floor("expected"))
-        .withColumn("part", F.col("expected") - F.col("whole"))
+        .join(per_group(rates, "mix-drawing"), ["stratum", "weight"])
         .withColumn("uniform", uniform)
-        .withColumn("odds", F.when(F.col("part") > 0, odds))
-        # Rows without a fraction add nothing to the total, so they may stand anywhere and are spread evenly.
-        .withColumn("place", F.coalesce(F.col("odds") / (1 + F.col("odds")), F.col("uniform")))
+        .withColumn("odds", F.col("uniform") / (1 - F.col("uniform")) / F.col("inclusion"))
+        # Rows without a fraction add nothing to the total, so they may stand anywhere.
+        .withColumn("place", F.when(F.col("part") > 0, F.least(rank / F.col("drawn"), F.lit(1 - 1e-12))).otherwise(F.col("uniform")))
+        .drop("drawing", "drawn", "inclusion", "uniform", "weight")
     )
     certain = drawn.groupBy("stratum").agg(F.sum(F.col("whole") * F.col("size")).alias("certain"))
     order = [F.col("place"), F.col("draw"), F.col("row")]
@@ -113,3 +138,10 @@ def mix(
     taken = (F.col("part") > 0) & (F.col("certain") + F.col("reached") - F.col("size") / 2 <= F.col("target"))
     copies = (F.col("whole") + taken.cast("int")).cast("int").alias("copies")
     return ranked.select("row.*", "size", "source_size", "target", copies)
+
+
+def take_mix(documents: DataFrame) -> DataFrame:
+    """The rows of ``documents`` (``text``, ``source``), each as often as the mix takes it, with their columns unchanged."""
+    whole = documents.select(F.struct("*").alias("row"), "source", count_words().alias("words"))
+    mixed = mix(whole, size=F.col("words")).filter("copies > 0")
+    return mixed.withColumn("copy", F.explode(F.sequence(F.lit(1), "copies"))).select("row.*")

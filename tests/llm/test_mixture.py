@@ -65,10 +65,35 @@ def test_mix_spreads_sources_that_are_taken_whole(corpus, monkeypatch):
 
 def test_mix_prefers_heavier_rows(corpus):
     favoured = mixing.mix(corpus, weight=F.when(F.col("doc_id") % 2 == 0, 3.0).otherwise(1.0), epochs=0.3)
-    means = {r.even: r.copies for r in favoured.groupBy((F.col("doc_id") % 2 == 0).alias("even")).agg(F.avg("copies").alias("copies")).collect()}
+    # The small sources are taken twice as a whole, whatever their rows weigh.
+    means = {r.even: r.copies for r in favoured.filter("target < 2 * source_size").groupBy((F.col("doc_id") % 2 == 0).alias("even")).agg(F.avg("copies").alias("copies")).collect()}
     assert means[True] > 2 * means[False]
 
 
+def test_inclusion_follows_the_weights_and_slices_are_even(spark, monkeypatch):
+    """Weights 1, 2 and 4 in one source; near a whole number of copies the odds of most rows are tiny."""
+    places = []
+
+    def watched(rows, group, position, *rest):
+        places.extend(p for (p,) in rows.select(position).collect())
+        return running_total(rows, group, position, *rest)
+
+    monkeypatch.setattr(mixing, "running_total", watched)
+    rows = spark.range(9000).select("id", F.lit("a").alias("source"), F.lit(10).cast("long").alias("n"), F.pow(F.lit(2.0), F.col("id") % 3).alias("w"))
+    for epochs, want in ((0.7, {1: 0.3, 2: 0.6, 4: 1.2}), (1.4, {1: 0.733, 2: 1.467, 4: 2.0}), (0.0035, {1: 0.0015, 2: 0.003, 4: 0.006})):
+        places.clear()
+        mixed = mixing.mix(rows, size=F.col("n"), weight=F.col("w"), epochs=epochs).groupBy("w").agg(F.avg("copies").alias("copies")).collect()
+        assert {r.w: r.copies for r in mixed} == {w: pytest.approx(e, abs=0.004 + 0.07 * min(e, 1)) for w, e in want.items()}
+        assert len(places) == 9000 and max(Counter(int(p * 90) for p in places).values()) < 200
+
+
+def test_taking_the_mix_keeps_columns(documents):
+    named = documents([(i, "one two three") for i in range(30)]).withColumnRenamed("n_chars", "copies").withColumnRenamed("lang", "size")
+    taken = mixing.take_mix(named.withColumn("target", F.lit("t")))
+    assert taken.columns == ["doc_id", "text", "size", "source", "copies", "target"]
+    assert {(r.size, r.copies, r.target) for r in taken.collect()} == {("en", 0, "t")} and taken.count() == 45
+
+
 def test_shards_hold_the_mixture(corpus):
     shaded = corpus.withColumnRenamed("n_chars", "slot")
     rows = sharding.stratified_shards(shaded, shards=8).collect()
