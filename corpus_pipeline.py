@@ -1,16 +1,18 @@
 """From raw documents to training shards.
 
-Each stage takes the rows that the one before it kept. Stages are written as Parquet and read again, so a
-run that stops can go on from the last finished stage.
+Each stage takes the rows that the one before it kept. Stages are written as Parquet and read again. A run that is given
+the folder of a stopped one goes on from its last finished stage.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from stratocast.llm import decontamination, mixing, near_dups, quality, sharding
-from stratocast.llm.frames import materialize, read
+from stratocast.llm.frames import read
+from stratocast.sources.storage import exists, list_children, work_dir
 
 
 def keep_good_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -30,8 +32,7 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Each document as often as the training mix takes it."""
-    mixed = mixing.mix(docs).filter("copies > 0")
-    return mixed.withColumn("copy", F.explode(F.sequence(F.lit(1), "copies"))).select(docs.columns)
+    return mixing.take_mix(docs)
 
 
 def deal_into_shards(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -48,9 +49,19 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """All stages applied to the ``documents`` table of ``sf_dir``."""
+def run(spark: SparkSession, sf_dir: str, out: str | None = None) -> DataFrame:
+    """All stages applied to the ``documents`` table of ``sf_dir``.
+
+    ``out`` names a shared folder for the stages, by default a new one. Stages that an earlier run over the same tables
+    finished there are read instead of computed.
+    """
+    out = (out or work_dir(spark, "corpus")).rstrip("/")
     docs = read(spark, sf_dir, "documents")
-    for name, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir), name)
+    for number, (name, stage) in enumerate(STAGES, 1):
+        folder = f"{out}/{number}-{name}"
+        finished = [run for run in list_children(spark, folder) if exists(spark, f"{folder}/{run}/_SUCCESS")]
+        path = f"{folder}/{finished[0] if finished else uuid.uuid4().hex[:12]}"
+        if not finished:
+            stage(spark, docs, sf_dir).write.parquet(path)
+        docs = spark.read.parquet(path)
     return docs
