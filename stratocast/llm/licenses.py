@@ -36,11 +36,28 @@ NOTICES = {
     "licensed under cc by sa 4 0": "cc-by-sa",
     "licensed under cc by nc 4 0": "cc-by-nc",
     "licensed under cc by nd 4 0": "cc-by-nd",
+    "licensed under cc by nc sa 4 0": "cc-by-nc-sa",
+    "licensed under cc by nc nd 4 0": "cc-by-nc-nd",
     "licensed under a creative commons attribution": "creative-commons",
+    "cc0 1 0 universal": "cc0",
+    "creative commons zero": "cc0",
     "dedicated to the public domain": "public-domain",
+    "this is free and unencumbered software released into the public domain": "unlicense",
+    "boost software license": "boost",
+    "eclipse public license": "epl",
+    "european union public licence": "eupl",
+    "this software is provided as is without any express or implied warranty": "zlib",
 }
 CHARACTERS_PER_EDIT = 15
 
+#: How license identifiers begin, with their signs turned into spaces. They differ by single letters, so they must match exactly.
+IDENTIFIERS = {
+    "0bsd": "bsd", "agpl": "agpl", "apache": "apache", "bsd": "bsd", "bsl": "boost", "cc by 4 0": "cc-by", "cc by nc 4 0": "cc-by-nc",
+    "cc by nc nd 4 0": "cc-by-nc-nd", "cc by nc sa 4 0": "cc-by-nc-sa", "cc by nd 4 0": "cc-by-nd", "cc by sa 4 0": "cc-by-sa", "cc0": "cc0",
+    "epl": "epl", "eupl": "eupl", "gpl": "gpl", "isc": "isc", "lgpl": "lgpl", "mit": "mit", "mpl": "mpl", "unlicense": "unlicense", "zlib": "zlib",
+}
+_TAG = "spdx license identifier"
+
 FOUND = (
     "n_words long, n_base long, first_word long, last_word long, base_labels string, labels string, score double, "
     "notices array<struct<label:string,start:int,end:int,edits:int>>"
@@ -68,8 +85,9 @@ def _places(text: bytes, piece: bytes) -> Iterator[int]:
 def _scanner():
     phrases = [(f" {phrase} ".encode(), label) for phrase, label in PHRASES.items()]
     searches = []
-    for notice, label in NOTICES.items():
-        edits = len(notice) // CHARACTERS_PER_EDIT
+    tagged = {f" {_TAG} {identifier} ": label for identifier, label in IDENTIFIERS.items()}
+    for notice, label in {**NOTICES, **tagged}.items():
+        edits = 0 if notice in tagged else len(notice) // CHARACTERS_PER_EDIT
         pattern = regex.compile(b"(?b)(?:%s){e<=%d}" % (notice.encode(), edits))
         searches.append((label, len(notice), edits, pattern, list(_pieces(notice.encode(), edits))))
 
@@ -120,7 +138,7 @@ def scan_licenses(documents: DataFrame, text: str = "text") -> DataFrame:
 
     ``n_base`` counts the places of ``PHRASES``, whose first and last start are ``first_word`` and
     ``last_word`` (null without any) and whose labels are ``base_labels``. ``notices`` holds the spans of
-    ``NOTICES`` in code points with their edits, ``labels`` all labels, and ``score`` the best agreement,
+    ``NOTICES`` and of tagged ``IDENTIFIERS`` in code points with their edits, ``labels`` all labels, and ``score`` the best agreement,
     from 0 for none to 1. A null text is an empty one.
     """
     return with_text_columns(documents, text, FOUND, _scanner)

@@ -3,7 +3,7 @@
 Email addresses, IP addresses, payment cards and international phone numbers in strict form are always
 reported. Generators with high recall also propose looser spans (a spelled-out email address, a number
 in national form), which may overlap. Boosted trees judge each by its format and the words around it, and a
-threshold calibrated on held-out examples picks those to redact.
+threshold for each kind, calibrated on held-out examples, picks those to redact.
 """
 
 from __future__ import annotations
@@ -38,11 +38,18 @@ _NUMBERS = (
 )
 
 #: Words that tend to stand before personal numbers, and before other numbers.
-PERSONAL = ("phone", "tel", "telephone", "call", "mobile", "cell", "fax", "contact", "reach", "whatsapp", "card", "visa", "amex", "mail", "email", "write")
-OTHER = ("order", "invoice", "version", "ticket", "item", "isbn", "page", "pages", "year", "total", "article", "part", "serial", "section", "build", "id")
-
-#: A span is redacted where the classifier was right at least this often on held-out examples.
-PRECISION = 0.97
+PERSONAL = (
+    "phone", "tel", "telephone", "call", "mobile", "cell", "fax", "contact", "reach", "whatsapp", "card", "visa", "amex", "mail", "email", "write",
+    "telefon", "handy", "anrufen", "karte", "tél", "téléphone", "appelez", "portable", "carte", "teléfono", "móvil", "llame", "tarjeta", "correo",
+)
+OTHER = ("order", "invoice", "version", "ticket", "item", "isbn", "page", "pages", "year", "total", "article", "part", "serial", "section", "build", "id", "from", "between", "on", "since")
+#: Dates, times and spans of years.
+_DATE = re.compile(r"(?<![0-9])(?:[0-9]{1,2}([./-])[0-9]{1,2}\1(?:[0-9]{4}|[0-9]{2})|(?:19|20)[0-9]{2}([./-])[0-9]{1,2}\2[0-9]{1,2})(?![0-9])")
+_YEAR = re.compile(r"(?<![0-9])(?:1[5-9]|20)[0-9]{2}(?![0-9])")
+
+#: A span is redacted where the classifier was right at least this often on held-out examples of its kind, and is at least
+#: this sure of it.
+PRECISION, LEAST_SURE = 0.97, 0.6
 #: Invented examples that the classifier learns from.
 EXAMPLES = 6000
 
@@ -99,7 +106,7 @@ def _proposed(text: str) -> list[tuple[int, int, int]]:
 
 def _features(text: str, kind: int, start: int, end: int) -> list[float]:
     span = text[start:end]
-    before = re.findall(r"[a-z]+", text[max(0, start - 40) : start].lower())[-4:]
+    before = re.findall(r"[^\W\d_]+", text[max(0, start - 40) : start].lower())[-4:]
     groups = re.findall(r"[0-9]+", span)
     digits = "".join(groups)
     sizes = [len(g) for g in groups] or [0]
@@ -124,6 +131,11 @@ def _features(text: str, kind: int, start: int, end: int) -> list[float]:
         any(w in PERSONAL for w in before),
         any(w in OTHER for w in before),
         text[end : end + 1].isalnum(),
+        bool(_DATE.search(span)),
+        len(_YEAR.findall(span)),
+        sizes.count(2),
+        digits[:1] == "0",
+        digits[:1] in ("6", "7", "8", "9"),
     ]
 
 
@@ -139,10 +151,21 @@ def _example(draw: random.Random) -> tuple[str, bool]:
         if not personal:
             span = f"{word()} at {word()}{draw.choice(['. ', ' . '])}{word().capitalize()}"
     elif shape == 1:
-        a, b, c = digits(3), digits(3), digits(4)
-        span = draw.choice([f"({a}) {b}-{c}", f"{a}-{b}-{c}", f"{a}.{b}.{c}", f"0{a[:2]} {b}{c}", f"0{a}/{b}{c}", f"1-{a}-{b}-{c}", f"1.{a}.{b}.{c}", f"1 ({a}) {b}-{c}", f"0{a[:2]}/{b}{c[:2]}-{c[3]}"])
-        if not personal:
-            span = draw.choice([f"20{a[:2]}-0{b[0]}-1{c[0]}", digits(draw.randint(7, 12)), f"{a}-{b}{c}", f"{a} {b} {digits(3)}", f"{a}.{b}.{digits(2)}", f"{a[0]}-{b}-{c}{a[1]}-{c[0]}", f"{a[0]}.{b[0]}.{c[0]}.{digits(5)}", " ".join(digits(8))])
+        a, b, c, two = digits(3), digits(3), digits(4), lambda: digits(2)
+        year, month, day = draw.randint(1500, 2099), f"{draw.randint(1, 12):02}", f"{draw.randint(1, 28):02}"
+        national = [
+            f"({a}) {b}-{c}", f"{a}-{b}-{c}", f"{a}.{b}.{c}", f"1-{a}-{b}-{c}", f"1.{a}.{b}.{c}", f"1 ({a}) {b}-{c}",
+            f"0{a[:2]} {b}{c}", f"0{a}/{b}{c}", f"0{a[:2]}/{b}{c[:2]}-{c[3]}", f"0{a} {b} {two()} {two()}",
+            *(f"0{draw.choice('123456789')}{gap}{two()}{gap}{two()}{gap}{two()}{gap}{two()}" for gap in " ."),
+            *(f"{draw.choice('6789')}{first} {second}" for first, second in ((a[:2], f"{b} {digits(3)}"), (a[:2], f"{two()} {two()} {two()}"))),
+        ]
+        other = [
+            f"{year}-{month}-{day}", f"{day}.{month}.{year}", f"{month}/{day}/{year}", f"{year}-{month}-{day} {draw.randint(0, 23):02}",
+            f"{year}-{year + draw.randint(1, 9)}", f"{year}/{year + 1}", f"{year} - {year + draw.randint(1, 90)}", f"{day}.{month}.{str(year)[2:]} {digits(2)}",
+            digits(draw.randint(7, 12)), f"{a}-{b}{c}", f"{draw.choice('12345')}{a[:2]} {b} {digits(3)}", f"{a}.{b}.{digits(2)}", f"{draw.choice('12345')} {a} {b}",
+            f"{a[0]}-{b}-{c}{a[1]}-{c[0]}", f"{a[0]}.{b[0]}.{c[0]}.{digits(5)}", " ".join(digits(8)),
+        ]
+        span = draw.choice(national if personal else other)
     else:
         number = draw.choice("345") + digits(draw.choice([12, 13, 14]))
         number += next(d for d in "0123456789" if _luhn(number + d) == personal)
@@ -151,11 +174,11 @@ def _example(draw: random.Random) -> tuple[str, bool]:
     return f"{word()} {word()} {cue}{draw.choice([' ', ': '])}{span}{draw.choice(['', ',', '.'])} {word()}", personal
 
 
-def fit(examples: int = EXAMPLES, precision: float = PRECISION, seed: int = 7) -> tuple[BoostedTrees, float]:
-    """A classifier of proposed spans and its threshold, learned from ``examples`` invented ones.
+def fit(examples: int = EXAMPLES, precision: float = PRECISION, seed: int = 7) -> tuple[BoostedTrees, np.ndarray]:
+    """A classifier of proposed spans and a threshold for each kind, learned from ``examples`` invented ones.
 
-    A fifth of them is held out. The threshold is the lowest at which the held-out spans at or above it are
-    personal with at least the wanted ``precision``.
+    A fifth of them is held out. A kind's threshold is the lowest, from ``LEAST_SURE`` on, at which its held-out spans at or
+    above it are personal with at least the wanted ``precision``.
     """
     draw = random.Random(seed)
     made = [(text, personal) for text, personal in (_example(draw) for _ in range(examples))]
@@ -163,18 +186,22 @@ def fit(examples: int = EXAMPLES, precision: float = PRECISION, seed: int = 7) -
     x, y = np.array([r[0] for r in rows], float), np.array([r[1] for r in rows], float)
     held = np.arange(len(y)) % 5 == 0
     model = BoostedTrees().fit(x[~held], y[~held])
-    scores = model.predict(x[held])
-    order = np.argsort(-scores, kind="stable")
-    right = np.cumsum(y[held][order]) / np.arange(1, len(order) + 1)
-    good = np.flatnonzero(right >= precision)
-    return model, float(scores[order[good[-1]]]) if len(good) else 1.0
+    thresholds = np.ones(len(KINDS))
+    for kind in range(len(KINDS)):
+        mine = held & (x[:, 0] == kind)
+        scores = model.predict(x[mine])
+        order = np.argsort(-scores, kind="stable")
+        right = np.cumsum(y[mine][order]) / np.arange(1, len(order) + 1)
+        good = np.flatnonzero(right >= precision)
+        thresholds[kind] = max(LEAST_SURE, scores[order[good[-1]]]) if len(good) else 1.0
+    return model, thresholds
 
 
 def _join(spans: list[tuple[int, int, int]]) -> str:
     return ",".join(f"{KINDS[kind]}:{start}:{end}" for kind, start, end in spans)
 
 
-def _finder(model: BoostedTrees, threshold: float):
+def _finder(model: BoostedTrees, thresholds: np.ndarray):
     def find(text: str | None):
         text = text or ""
         base = sorted(_strict(text))
@@ -185,8 +212,8 @@ def _finder(model: BoostedTrees, threshold: float):
                 covered[start:end] = b"\1" * (end - start)
             scores = model.predict(np.array([_features(text, *span) for span in loose], float))
             for score, span in sorted(zip(scores.tolist(), loose, strict=True), reverse=True):
-                _, start, end = span
-                if score >= threshold and covered.find(1, start, end) < 0:
+                kind, start, end = span
+                if score >= thresholds[kind] and covered.find(1, start, end) < 0:
                     chosen[span] = score
                     covered[start:end] = b"\1" * (end - start)
         every = sorted(chosen)
@@ -204,5 +231,5 @@ def find_personal_data(documents: DataFrame, text: str = "text") -> DataFrame:
     the loose ones that the classifier picks, best first where proposals overlap. Spans are
     in code points, end exclusive, ordered by kind and start. A null text is an empty one.
     """
-    model, threshold = fit()
-    return with_text_columns(documents, text, FOUND, lambda: _finder(model, threshold))
+    model, thresholds = fit()
+    return with_text_columns(documents, text, FOUND, lambda: _finder(model, thresholds))

@@ -18,6 +18,7 @@ from bisect import bisect_right
 from codecs import getincrementaldecoder
 from collections.abc import Callable, Iterator
 from hashlib import sha256
+from string import ascii_letters, digits
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame
@@ -33,8 +34,12 @@ _HEX = re.compile(r"[0-9a-f]{24,}")
 
 #: A compressed layer is searched in pieces of this many bytes, so that a small text can't fill a task's memory.
 INFLATED_AT_ONCE = 1 << 26
-#: Characters that each piece repeats of the one before, for what stands across the cut.
+#: Characters that each piece repeats of the one before, for what stands across the cut. Encoded text that a cut would part
+#: is left to the next piece as a whole.
 OVERLAP = 1 << 20
+_CODE = ascii_letters + digits + "+/_-=\r\n"
+#: Share of odd characters up to which decoded bytes are taken for text.
+ODD = 0.2
 
 #: Escapes of the escape sign itself, however often nested, are undone in one step.
 _ESCAPE = re.compile(
@@ -43,6 +48,7 @@ _ESCAPE = re.compile(
 )
 _NESTED_PERCENT = re.compile(r"%(?:25)+")
 _BASE64 = re.compile(r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{16,}+={0,2}")
+_PATH_PART = re.compile(r"[A-Za-z0-9+_-]{16,}+={0,2}")
 #: Line breaks may be written as escapes, and lines may be quoted, commented or indented.
 _WRAPPED = re.compile(
     r"""(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{16,}+(?:["']?[\x20\t]*(?:\r?\n|(?:\\r)?\\n)[\x20\t>#*"']*+[A-Za-z0-9+/_-]++)++={0,2}"""
@@ -77,22 +83,35 @@ def _inflated(data: bytes) -> Iterator[str]:
     """The text of compressed data in overlapping pieces; nothing if it isn't compressed."""
     decoder, tail = getincrementaldecoder("utf-8")("replace"), ""
     worker = _inflater(data)
+    if not worker:
+        return
     while worker:
         try:
             out = worker.decompress(data, INFLATED_AT_ONCE)
         except (zlib.error, OSError, lzma.LZMAError, EOFError):
-            return
+            break
         if out:
             piece = tail + decoder.decode(out)
-            yield piece
-            tail = piece[-OVERLAP:]
+            cut = len(piece.rstrip(_CODE))
+            yield piece[:cut]
+            tail = piece[max(0, cut - OVERLAP) :]
         if worker.eof:
             data = worker.unused_data
             worker = _inflater(data)
         elif out:
             data = getattr(worker, "unconsumed_tail", b"")
         else:
-            return
+            break
+    yield tail
+
+
+def _text(data: bytes) -> str | None:
+    """The text that bytes hold in UTF-8 or UTF-16, stray bytes replaced; None if they hold none."""
+    every_other = [data[place::2].count(0) * 4 > len(data) for place in (1, 0)]
+    coding = "utf-16-le" if every_other[0] else "utf-16-be" if every_other[1] else "utf-8"
+    text = data.decode(coding, "replace")
+    odd = sum(c == "\ufffd" or not (c.isprintable() or c.isspace()) for c in text)
+    return text if odd <= ODD * len(text) else None
 
 
 def _unpacked(code: str) -> Iterator[str]:
@@ -108,11 +127,7 @@ def _unpacked(code: str) -> Iterator[str]:
         yield piece
     if compressed:
         return
-    try:
-        text = data.decode()
-    except UnicodeDecodeError:
-        return
-    if all(c.isprintable() or c.isspace() for c in text):
+    if text := _text(data):
         yield text
 
 
@@ -189,8 +204,14 @@ def _layers(text: str, path: tuple | None) -> Iterator[tuple[str, tuple]]:
         while high <= m.start():
             low, high = next(covers)
         if m.start() < low:
+            whole = False
             for inner in _unpacked(m[0]):
+                whole = True
                 yield inner, fixed(*m.span())
+            # In a web address the code is one part of the path.
+            for part in () if whole or "/" not in m[0] else _PATH_PART.finditer(text, *m.span()):
+                for inner in _unpacked(part[0]):
+                    yield inner, fixed(*part.span())
     if _ESCAPE.search(text):
         inner, step = _unescaped(text)
         yield inner, (step, path)
