@@ -132,17 +132,26 @@ def forecast_eligibility(spark, tables_dir, as_of=AS_OF):
     return features.forecast_eligibility(features.with_features(_daily(spark, tables_dir, as_of)))
 
 
+def _eligible_features(spark, tables_dir, as_of):
+    """Feature rows of every location that passes the forecast gates."""
+    daily = _daily(spark, tables_dir, as_of)
+    return features.with_gates(features.with_features(cycles.spread_locations(daily))).where(F.col("status") == "eligible")
+
+
 def forest_forecast(spark, tables_dir, as_of=AS_OF):
     """Unrounded forest forecasts for every eligible location, made on ``as_of`` for the next day."""
-    daily = _daily(spark, tables_dir, as_of)
-    gated = features.with_gates(features.with_features(cycles.spread_locations(daily))).where(F.col("status") == "eligible")
-    forecasts = forest_forecasts(gated)
+    forecasts = forest_forecasts(_eligible_features(spark, tables_dir, as_of))
     as_of_col = F.lit(cycles.as_date(as_of))
     return forecasts.select(
         "location", as_of_col.alias("predicted_on"), F.date_add(as_of_col, 1).alias("target_date"), "predicted_temp_c"
     )
 
 
+def forest_feature_importance(spark, tables_dir, as_of=AS_OF):
+    """Per eligible location, how much each model input contributes to the forest behind its forecast."""
+    return forest.forest_feature_importance(_eligible_features(spark, tables_dir, as_of))
+
+
 def forecast_spread(spark, tables_dir, start=REPLAY_START, end=REPLAY_END):
     """Per location and day, how far the trees behind the day's forecast disagree."""
     return forest.forecast_spread(features.with_features(_daily(spark, tables_dir, end)), cycles.as_date(start), cycles.as_date(end))

@@ -42,75 +42,147 @@ def _node_rows(order: np.ndarray, keep: np.ndarray) -> np.ndarray:
     return order[mask].reshape(order.shape[0], -1)
 
 
+def _best_split(XT, B, y, weights, rows, tie_key) -> tuple[int, float, float] | None:
+    """The split of a node that lowers its squared error most: (feature, threshold, fall in squared error).
+
+    ``XT`` holds the numeric features as (features x rows) and ``rows`` each feature's rows of the node in sorted order. Every
+    split between two distinct consecutive values is scored with the weighted squared-error proxy ``SL^2/WL + SR^2/WR``, and
+    the threshold is the midpoint of the two values. ``B`` holds 0/1 features, whose one possible split (at 0.5) is scored
+    with two matrix-vector products. Ties between features, within rounding noise, are broken by ``tie_key``, as a random
+    visiting order would. None for a node that is pure or can't be split.
+    """
+    n_num = XT.shape[0]
+    node = rows[0]
+    y_node = y[node]
+    if node.size < 2 or y_node.min() == y_node.max():
+        return None
+    w_node = weights[node]
+    wy_node = w_node * y_node
+    w_total = w_node.sum()
+    s_total = wy_node.sum()
+    candidates = []
+    if n_num:
+        x_sorted = XT[np.arange(n_num)[:, None], rows]
+        w_sorted = weights[rows]
+        w_left = np.cumsum(w_sorted, axis=1)[:, :-1]
+        s_left = np.cumsum(w_sorted * y[rows], axis=1)[:, :-1]
+        w_right = w_total - w_left
+        s_right = s_total - s_left
+        proxy = s_left * s_left / w_left + s_right * s_right / w_right
+        proxy[x_sorted[:, 1:] == x_sorted[:, :-1]] = -np.inf
+        best_j = proxy.argmax(axis=1)
+        candidates.append(proxy[np.arange(n_num), best_j])
+    if B.shape[1]:
+        b_node = B[node]
+        w_one = w_node @ b_node
+        s_one = wy_node @ b_node
+        w_zero = w_total - w_one
+        with np.errstate(divide="ignore", invalid="ignore"):
+            candidates.append(
+                np.where((w_one > 0) & (w_zero > 0), (s_total - s_one) ** 2 / w_zero + s_one * s_one / w_one, -np.inf)
+            )
+    scores = np.concatenate(candidates)
+    best = scores.max()
+    if not np.isfinite(best):
+        return None
+    tied = np.flatnonzero(scores >= best - _TIE * abs(best))
+    f = int(tied[tie_key % tied.size])
+    threshold = 0.5
+    if f < n_num:
+        lo, hi = x_sorted[f, best_j[f]], x_sorted[f, best_j[f] + 1]
+        threshold = (lo + hi) / 2.0
+        if threshold == hi:
+            threshold = lo
+    return f, threshold, float(scores[f] - s_total * s_total / w_total)
+
+
+def _at_root(XT, weights, order) -> np.ndarray:
+    alive = weights > 0
+    return _node_rows(order, alive) if XT.shape[0] else np.flatnonzero(alive)[None, :]
+
+
 def _path_value(XT, B, y, q, qb, weights, order, tie_keys) -> float:
     """Grow one tree along the query's path only and return the leaf value it reaches.
 
-    ``XT`` holds the numeric features as (features x rows) and ``order`` each
-    feature's rows in sorted order, restricted at each node to the node's
-    rows. At a node every split between two distinct consecutive values is
-    scored with the weighted squared-error proxy ``SL^2/WL + SR^2/WR``, and the
-    threshold is the midpoint of the two values. ``B`` holds 0/1 features,
-    whose one possible split (at 0.5) is scored with two matrix-vector
-    products. Ties between features, within rounding noise, are broken by the
-    tree's key for that depth, as a random visiting order would.
+    ``order`` holds each feature's rows in sorted order, restricted at each node to the node's rows.
     """
     n_num = XT.shape[0]
-    feat = np.arange(n_num)[:, None]
-    wy = weights * y
-    alive = weights > 0
-    rows = _node_rows(order, alive) if n_num else np.flatnonzero(alive)[None, :]
-    depth = 0
-    while True:
-        node = rows[0]
-        k = node.size
-        y_node = y[node]
-        if k < 2 or y_node.min() == y_node.max():
-            break
-        w_node = weights[node]
-        w_total = w_node.sum()
-        s_total = wy[node].sum()
-        candidates = []
-        if n_num:
-            x_sorted = XT[feat, rows]
-            w_left = np.cumsum(weights[rows], axis=1)[:, :-1]
-            s_left = np.cumsum(wy[rows], axis=1)[:, :-1]
-            w_right = w_total - w_left
-            s_right = s_total - s_left
-            proxy = s_left * s_left / w_left + s_right * s_right / w_right
-            proxy[x_sorted[:, 1:] == x_sorted[:, :-1]] = -np.inf
-            best_j = proxy.argmax(axis=1)
-            candidates.append(proxy[np.arange(n_num), best_j])
-        if B.shape[1]:
-            b_node = B[node]
-            w_one = w_node @ b_node
-            s_one = wy[node] @ b_node
-            w_zero = w_total - w_one
-            with np.errstate(divide="ignore", invalid="ignore"):
-                candidates.append(
-                    np.where((w_one > 0) & (w_zero > 0), (s_total - s_one) ** 2 / w_zero + s_one * s_one / w_one, -np.inf)
-                )
-        scores = np.concatenate(candidates)
-        best = scores.max()
-        if not np.isfinite(best):
-            break
-        tied = np.flatnonzero(scores >= best - _TIE * abs(best))
-        f = tied[tie_keys[depth] % tied.size]
-        depth += 1
+    rows, depth = _at_root(XT, weights, order), 0
+    while split := _best_split(XT, B, y, weights, rows, tie_keys[depth]):
+        f, threshold, _ = split
         if f < n_num:
-            j = best_j[f]
-            lo, hi = x_sorted[f, j], x_sorted[f, j + 1]
-            threshold = (lo + hi) / 2.0
-            if threshold == hi:
-                threshold = lo
             keep = (XT[f] <= threshold) == (q[f] <= threshold)
         else:
             keep = B[:, f - n_num] == qb[f - n_num]
-        rows = _node_rows(rows, keep)
+        rows, depth = _node_rows(rows, keep), depth + 1
     node = rows[0]
     y_node = y[node]
     if y_node.min() == y_node.max():
         return float(y_node[0])
-    return float(wy[node].sum() / weights[node].sum())
+    return float((weights[node] * y_node).sum() / weights[node].sum())
+
+
+def _split_falls(Z, y, weights, order, tie_keys) -> np.ndarray:
+    """Grow one whole tree and return the fall in squared error at all splits on each feature.
+
+    ``Z`` holds all features as (features x rows), ``order`` each one's rows in sorted order. The nodes of a level are split
+    together: their rows stand one node after the other, and sums run on through all of them. Splits and ties are decided as
+    in ``_best_split``.
+    """
+    falls, node = np.zeros(len(Z)), np.zeros(len(y), int)
+    order, depth = _node_rows(order, weights > 0), 0
+    while order.size:
+        starts = np.flatnonzero(np.r_[True, np.diff(node[order[0]]) != 0])
+        here, last = np.arange(order.shape[1]), np.r_[starts[1:], order.shape[1]] - 1
+        inside = np.repeat(np.arange(len(starts)), last - starts + 1)
+        x, w = np.take_along_axis(Z, order, axis=1), weights[order]
+        w_run, s_run = np.cumsum(w, axis=1), np.cumsum(w * y[order], axis=1)
+        w_before, s_before = (run[:, starts] - first[:, starts] for run, first in ((w_run, w), (s_run, w * y[order])))
+        w_total, s_total = w_run[:, last] - w_before, s_run[:, last] - s_before
+        w_left, s_left = w_run - w_before[:, inside], s_run - s_before[:, inside]
+        w_right, s_right = w_total[:, inside] - w_left, s_total[:, inside] - s_left
+        w_right[:, last] = 1.0
+        proxy = s_left * s_left / w_left + s_right * s_right / w_right
+        proxy[:, :-1][x[:, 1:] == x[:, :-1]] = -np.inf
+        proxy[:, last] = -np.inf
+        scores = np.maximum.reduceat(proxy, starts, axis=1)
+        best = scores.max(axis=0)
+        y_node = y[order[0]]
+        split = np.isfinite(best) & (np.minimum.reduceat(y_node, starts) < np.maximum.reduceat(y_node, starts))
+        tied = scores >= best - _TIE * np.where(split, np.abs(best), 0.0)
+        f = (np.cumsum(tied, axis=0) > tie_keys[depth] % tied.sum(axis=0)).argmax(axis=0)
+        nodes = np.arange(len(starts))
+        falls += np.bincount(f[split], np.maximum(best - s_total[0] ** 2 / w_total[0], 0.0)[split], len(Z))
+        at = np.minimum.reduceat(np.where(proxy[f[inside], here] == scores[f, nodes][inside], here, order.shape[1]), starts)
+        low, high = x[f, at], x[f, np.minimum(at + 1, order.shape[1] - 1)]
+        threshold = np.where((low + high) / 2.0 == high, low, (low + high) / 2.0)
+        rows = order[0]
+        open_rows = np.zeros(len(y), bool)
+        open_rows[rows] = split[inside]
+        node[rows] = 2 * inside + (Z[f[inside], rows] > threshold[inside])
+        order = _node_rows(order, open_rows)
+        order = np.take_along_axis(order, np.argsort(node[order], axis=1, kind="stable"), axis=1)
+        depth += 1
+    return falls
+
+
+def feature_importances(X: np.ndarray, y: np.ndarray, q: np.ndarray, n_trees: int = N_TREES, seed: int = SEED) -> np.ndarray:
+    """Each column's share of the fall in squared error, averaged over the trees that split; all 0 if none does.
+
+    The trees are those that ``tree_predictions`` grows for the query row ``q``.
+    """
+    X, y, q = (np.asarray(a, dtype=np.float64) for a in (X, y, q))
+    shares = np.zeros(X.shape[1])
+    if y.min() == y.max():
+        return shares
+    _, _, _, _, W, _, tie_keys, columns = _prepare(X, y, q, n_trees, seed)
+    Z = np.ascontiguousarray(X[:, columns].T)
+    order = np.argsort(Z, axis=1, kind="stable")
+    falls = np.array([_split_falls(Z, y, W[t], order, tie_keys[t]) for t in range(n_trees)])
+    totals = falls.sum(axis=1)
+    if (totals > 0).any():
+        shares[columns] = (falls[totals > 0] / totals[totals > 0, None]).mean(axis=0)
+    return shares
 
 
 def forest_predict(X: np.ndarray, y: np.ndarray, q: np.ndarray, n_trees: int = N_TREES, seed: int = SEED, trees: np.ndarray | None = None) -> float:
@@ -133,7 +205,7 @@ def tree_predictions(X: np.ndarray, y: np.ndarray, q: np.ndarray, n_trees: int =
     X, y, q = (np.asarray(a, dtype=np.float64) for a in (X, y, q))
     if y.min() == y.max():
         return np.full(n_trees, y[0])
-    XT, B, qn, qb, W, order, tie_keys = _prepare(X, y, q, n_trees, seed)
+    XT, B, qn, qb, W, order, tie_keys, _ = _prepare(X, y, q, n_trees, seed)
     return np.array([_path_value(XT, B, y, qn, qb, W[t], order, tie_keys[t]) for t in range(n_trees)])
 
 
@@ -154,7 +226,8 @@ def _prepare(X, y, q, n_trees, seed):
     W = np.stack([np.bincount(rng.integers(0, n, size=n), minlength=n) for _ in range(n_trees)]).astype(np.float64)
     tie_keys = rng.integers(0, 2**31 - 1, size=(n_trees, n + 1))
     order = np.ascontiguousarray(np.argsort(XT, axis=1, kind="stable"))
-    return XT, B, q[numeric], q[binary], W, order, tie_keys
+    columns = np.r_[np.flatnonzero(numeric), np.flatnonzero(binary)]
+    return XT, B, q[numeric], q[binary], W, order, tie_keys, columns
 
 
 def location_design(pdf: pd.DataFrame) -> tuple[np.ndarray, np.ndarray, np.ndarray] | None:
@@ -198,6 +271,14 @@ def _spread_group(key: tuple, pdf: pd.DataFrame) -> pd.DataFrame:
     return pd.DataFrame(rows, columns=["location", "predicted_on", "predicted_temp_c", "lowest_c", "highest_c", "stddev_c"])
 
 
+def _importance_group(key: tuple, pdf: pd.DataFrame) -> pd.DataFrame:
+    names, shares = [], []
+    if (design := location_design(pdf)) is not None:
+        names = BASE_FEATURE_COLUMNS + [f"cond_{condition}" for condition in sorted(set(pdf["conditions"].dropna()))]
+        shares = feature_importances(*design)
+    return pd.DataFrame({"location": [key[0]] * len(names), "feature": names, "importance": np.asarray(shares, dtype=np.float64)})
+
+
 # Python workers receive this module's functions by value, so executors need
 # only NumPy and pandas, not an installed copy of this package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -218,6 +299,16 @@ def forest_forecasts(features: DataFrame) -> DataFrame:
     return features.select(*FOREST_INPUT_COLUMNS).groupBy("location").applyInPandas(_forecast_group, FORECAST_SCHEMA)
 
 
+def forest_feature_importance(features: DataFrame) -> DataFrame:
+    """``(location, feature, importance)``: what drives the forest that ``forest_forecasts`` fits for each location.
+
+    A feature's importance is its share of the fall in squared error, averaged over the trees. Here every tree is grown whole,
+    which takes some ten times as long as a forecast.
+    """
+    rows = features.select(*FOREST_INPUT_COLUMNS)
+    return rows.groupBy("location").applyInPandas(_importance_group, "location string, feature string, importance double")
+
+
 def persistence_forecasts(features: DataFrame) -> DataFrame:
     """``(location, predicted_temp_c)``: the latest daily temperature, as a stand-in model.
 

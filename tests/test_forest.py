@@ -162,3 +162,34 @@ def test_spread_surrounds_each_days_forecast(spark):
             assert s.predicted_temp_c == r.predicted_temp_c and s.lowest_c <= s.predicted_temp_c <= s.highest_c
             assert 0 <= s.stddev_c <= (s.highest_c - s.lowest_c) / 2 + 1e-9
             assert s.location != "Flat, South" or s.stddev_c == 0
+
+
+def test_importances_add_up_and_follow_what_drives_the_target():
+    from stratocast.operators.forest import feature_importances
+
+    draw = np.random.default_rng(4)
+    X = np.c_[draw.normal(size=(120, 3)), draw.integers(0, 2, 120), np.ones(120)]
+    y = 5 * X[:, 1] + 2 * X[:, 3] + 0.1 * draw.normal(size=120)
+    got = feature_importances(X, y, X[0], n_trees=40)
+    assert got.sum() == pytest.approx(1) and got.argmax() == 1 and got[3] > max(got[0], got[2]) and got[4] == 0 and (got >= 0).all()
+    assert not feature_importances(X, np.full(120, 3.0), X[0], n_trees=5).any()
+
+
+def test_importance_of_a_tree_equals_splitting_node_by_node():
+    """Leaves are pure here, so the splits also take away all of the bootstrap rows' squared error."""
+    from stratocast.operators import forest
+
+    draw = np.random.default_rng(9)
+    X, y = np.c_[draw.normal(size=(60, 2)), draw.integers(0, 2, 60)], draw.normal(size=60)
+    XT, B, _, _, W, order, keys, columns = forest._prepare(X, y, X[0], 5, 1)
+    Z = X[:, columns].T
+    for t in range(5):
+        want, nodes = np.zeros(3), [(forest._at_root(XT, W[t], order), 0)]
+        while nodes:
+            rows, depth = nodes.pop()
+            if split := forest._best_split(XT, B, y, W[t], rows, keys[t][depth]):
+                want[split[0]] += split[2]
+                left = Z[split[0]] <= split[1]
+                nodes += [(forest._node_rows(rows, side), depth + 1) for side in (left, ~left)]
+        got = forest._split_falls(Z, y, W[t], np.argsort(Z, axis=1, kind="stable"), keys[t])
+        assert got == pytest.approx(want) and got.sum() == pytest.approx(W[t] @ (y - (W[t] @ y) / W[t].sum()) ** 2)
