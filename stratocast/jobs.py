@@ -15,9 +15,9 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stratocast.operators import baseline, features, forest, ledger, payloads, series, trends
+from stratocast.operators import baseline, features, forest, ledger, payloads, places, series, trends
 from stratocast.operators.forest import forest_forecasts, persistence_forecasts
-from stratocast.plans import cycles
+from stratocast.plans import cycles, upkeep
 from stratocast.schemas import BASE_FEATURE_COLUMNS
 from stratocast.sources import ledger_store
 from stratocast.sources.log import read_log
@@ -293,6 +293,28 @@ def ledger_duplicate_keys(spark, tables_dir):
     return ledger.ledger_duplicate_keys(_ledger(spark, tables_dir))
 
 
+def recheck_accuracy(spark, tables_dir):
+    """Per location, stored forecast accuracy against what today's log would give."""
+    return ledger.recheck_accuracy(_ledger(spark, tables_dir), _daily(spark, tables_dir))
+
+
+def forecast_all_places(spark, tables_dir, as_of=AS_OF):
+    """Tomorrow's forecast for every registered place, borrowed from the nearest one where it has none."""
+    return places.forecast_all_places(read_table(spark, tables_dir, "locations"), _ledger(spark, tables_dir), cycles.as_date(as_of))
+
+
+def repair_ledger(spark, tables_dir, store: str | None = None):
+    """The ledger saved with one row per forecast and fresh errors; surplus rows are set aside."""
+    return upkeep.repair_ledger(_ledger(spark, tables_dir), store or work_dir(spark, "repair_ledger"))
+
+
+def retire_locations(spark, tables_dir, out_dir: str | None = None):
+    """Log and ledger rows of unregistered places moved to an archive; returns what each place had."""
+    locations = read_table(spark, tables_dir, "locations")
+    out = out_dir or work_dir(spark, "retire_locations")
+    return upkeep.retire_locations(locations, _obs(spark, tables_dir), _ledger(spark, tables_dir), out)
+
+
 def persistence_mae(spark, tables_dir):
     """Per location, the error of forecasting tomorrow as today's first reading."""
     return baseline.persistence_mae(_daily(spark, tables_dir))

@@ -8,7 +8,7 @@ the whole ledger.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from stratocast.functions.numeric import absolute_error as abs_error_expr
@@ -187,6 +187,37 @@ def ledger_duplicate_keys(ledger: DataFrame) -> DataFrame:
     return per_key.where(F.col("rows") > 1)
 
 
+def mended_forecasts(ledger: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The ledger with one row per forecast key and every error in step with its actual, and the surplus rows, unchanged.
+
+    Of several rows with a key the forecast made first stays, since a forecast once made is never replaced; then one that is
+    scored; then the lowest values. Mending the result again changes nothing.
+    """
+    order = [F.col("predicted_on"), F.col("actual_temp_c").isNull(), F.col("predicted_temp_c"), F.col("actual_temp_c"), F.col("abs_error_c")]
+    ranked = ledger.select(*LEDGER_COLUMNS, F.row_number().over(Window.partitionBy("location", "target_date").orderBy(*order)).alias("_place"))
+    error = abs_error_expr(F.col("predicted_temp_c"), F.col("actual_temp_c"))
+    return ranked.where("_place = 1").drop("_place").withColumn("abs_error_c", error), ranked.where("_place > 1").drop("_place")
+
+
+def recheck_accuracy(ledger: DataFrame, daily: DataFrame) -> DataFrame:
+    """Per location, the accuracy of scored forecasts as it was stored and as today's daily series would give it.
+
+    Late readings and corrections change the log after a forecast is scored, while the ledger keeps the actual it was scored with.
+    Both means cover the forecasts whose target day still has a temperature (``confirmable``). The stored error isn't read, so
+    rows that lack it count too.
+    """
+    today = daily.where(F.col("temperature_c").isNotNull()).select("location", F.col("date").alias("target_date"), F.col("temperature_c").alias("_today"))
+    both = scored_forecasts(ledger).join(today, ["location", "target_date"], "left")
+    known = F.col("_today").isNotNull()
+    return both.groupBy("location").agg(
+        F.count(F.lit(1)).alias("scored"),
+        F.count("_today").alias("confirmable"),
+        F.count_if(F.col("actual_temp_c") != F.col("_today")).alias("changed"),
+        F.avg(F.when(known, F.abs(F.col("predicted_temp_c") - F.col("actual_temp_c")))).alias("stored_mae_c"),
+        F.avg(F.abs(F.col("predicted_temp_c") - F.col("_today"))).alias("current_mae_c"),
+    )
+
+
 # Cross-check SQL (DuckDB) over views named after the tables, stating what these plans return.
 
 
@@ -255,3 +286,19 @@ EXTEND_LEDGER_SQL = f"SELECT * FROM forecasts UNION ALL SELECT * FROM {new_rows_
 PERSISTENCE_FORECAST_CYCLE_SQL = f"""
 WITH scored AS {scored_ledger_sql(_daily('2025-12-31'))}
 SELECT * FROM scored UNION ALL SELECT * FROM {new_rows_sql('2025-12-31', 'scored')}"""
+REPAIR_LEDGER_SQL = """
+SELECT location, predicted_on, target_date, predicted_temp_c, actual_temp_c, round(abs(predicted_temp_c - actual_temp_c), 2) AS abs_error_c
+FROM forecasts QUALIFY row_number() OVER (
+  PARTITION BY location, target_date ORDER BY predicted_on, actual_temp_c IS NULL, predicted_temp_c, actual_temp_c) = 1"""
+RECHECK_ACCURACY_SQL = f"""
+SELECT f.location, count(*) AS scored, count(d.temperature_c) AS confirmable,
+       count(*) FILTER (WHERE f.actual_temp_c <> d.temperature_c) AS changed,
+       avg(abs(f.predicted_temp_c - f.actual_temp_c)) FILTER (WHERE d.temperature_c IS NOT NULL) AS stored_mae_c,
+       avg(abs(f.predicted_temp_c - d.temperature_c)) AS current_mae_c
+FROM forecasts f LEFT JOIN {_daily()} d ON f.location = d.location AND f.target_date = d.date
+WHERE f.actual_temp_c IS NOT NULL GROUP BY f.location"""
+RETIRE_LOCATIONS_SQL = """
+WITH log AS (SELECT location, count(*) AS readings, max(date) AS last_date FROM observations GROUP BY location),
+     made AS (SELECT location, count(*) AS forecasts, count(*) - count(actual_temp_c) AS pending FROM forecasts GROUP BY location)
+SELECT location, coalesce(readings, 0) AS readings, last_date, coalesce(forecasts, 0) AS forecasts, coalesce(pending, 0) AS pending
+FROM log FULL JOIN made USING (location) WHERE location NOT IN (SELECT location FROM locations)"""

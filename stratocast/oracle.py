@@ -5,7 +5,7 @@ The SQL runs over views named after the tables (``observations``,
 the Spark plans; default parameters (``as_of`` 2025-12-31) are written in.
 """
 
-from stratocast.operators import baseline, features, ledger, payloads, series, trends
+from stratocast.operators import baseline, features, ledger, payloads, places, series, trends
 
 QUERIES: dict[str, str] = {
     "first_reading_per_day": series.FIRST_READING_PER_DAY_SQL,
@@ -50,6 +50,10 @@ QUERIES: dict[str, str] = {
     "ledger_duplicate_keys": ledger.LEDGER_DUPLICATE_KEYS_SQL,
     "forecast_error_by_condition": ledger.FORECAST_ERROR_BY_CONDITION_SQL,
     "forecast_bias_by_location": ledger.FORECAST_BIAS_BY_LOCATION_SQL,
+    "recheck_accuracy": ledger.RECHECK_ACCURACY_SQL,
+    "repair_ledger": ledger.REPAIR_LEDGER_SQL,
+    "retire_locations": ledger.RETIRE_LOCATIONS_SQL,
+    "forecast_all_places": places.FORECAST_ALL_PLACES_SQL,
     "persistence_mae": baseline.PERSISTENCE_MAE_SQL,
     "skill_vs_persistence": baseline.SKILL_VS_PERSISTENCE_SQL,
     "dedupe_payloads": payloads.DEDUPE_PAYLOADS_SQL,
@@ -70,6 +74,7 @@ QUERIES: dict[str, str] = {
     "stream_score_forecasts": ledger.SCORE_FORECASTS_SQL,
     "stream_persistence_cycle": ledger.PERSISTENCE_FORECAST_CYCLE_SQL,
     "scan_history_csv": "SELECT * FROM observations",
+    "import_csv_log": "SELECT * FROM observations WHERE right(time_utc, 2) NOT IN ('07', '13', '21')",
     "scan_ledger_csv": "SELECT * FROM forecasts",
     "append_observations": "SELECT * FROM observations",
     "save_ledger": "SELECT * FROM forecasts",

@@ -7,10 +7,12 @@ declared schema, never inferred types, and an absent path is an empty table.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from stratocast.schemas import LEDGER_SCHEMA, OBSERVATIONS_SCHEMA
+from stratocast.schemas import LEDGER_SCHEMA, OBSERVATION_COLUMNS, OBSERVATIONS_SCHEMA, READING_COLUMNS
+from stratocast.sources.log import read_log
 from stratocast.sources.storage import exists
 
 _CSV_OPTIONS = {
@@ -59,3 +61,62 @@ def write_csv(df: DataFrame, path: str, line_sep: str = "\n", mode: str = "error
         .option("ignoreTrailingWhiteSpace", "false")
         .csv(path)
     )
+
+
+_NUMBER = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+#: Column of imported log rows that names their file. Readers of the log don't see it.
+_IMPORTED = "_imported_from"
+
+
+def classify_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Every line of the CSV logs under ``path`` but each file's header: ``file``, ``line``, ``reason`` and the 11 log columns.
+
+    ``reason`` is null for a good line, else ``field_count``, ``bad_date`` or ``bad_reading``, the first that applies. A header
+    that comes again within a file has ``repeated_header``. Empty readings and NaN are nulls. A field can't hold a line break here, so that one
+    broken line never swallows the next and several tasks can share a large file.
+    """
+    text = ", ".join(f"{c} string" for c in OBSERVATION_COLUMNS)
+    options = {"quote": '"', "escape": '"', "mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_broken"}
+    lines = spark.read.text(path).select(F.col("_metadata.file_path").alias("file"), F.col("value").alias("line"))
+    fields = lines.withColumn("_f", F.from_csv("line", f"{text}, _broken string", options))
+    same = [F.trim(F.regexp_replace(F.col(f"_f.{c}"), "^\ufeff", "")).eqNullSafe(F.lit(c)) for c in OBSERVATION_COLUMNS]
+    is_header = F.forall(F.array(*same), lambda s: s)
+    date = F.when(F.col("_f.date").rlike("^[0-9]{4}-[0-9]{2}-[0-9]{2}$"), F.col("_f.date").try_cast("date"))
+    bad_reading = F.exists(F.array(*[F.col(f"_f.{c}") for c in READING_COLUMNS]), lambda v: v.isNotNull() & (v != "NaN") & ~v.rlike(_NUMBER))
+    reason = (
+        F.when(is_header, "repeated_header")
+        .when((F.trim("line") == "") | F.col("_f._broken").isNotNull(), "field_count")
+        .when(date.isNull(), "bad_date")
+        .when(F.coalesce(bad_reading, F.lit(False)), "bad_reading")
+    )
+
+    def value(column: str) -> Column:
+        if column == "date":
+            return date
+        return F.when(F.col(f"_f.{column}").rlike(_NUMBER), F.col(f"_f.{column}").try_cast("double")) if column in READING_COLUMNS else F.col(f"_f.{column}")
+
+    judged = fields.select("file", "line", reason.alias("reason"), *[value(c).alias(c) for c in OBSERVATION_COLUMNS])
+    header = F.col("reason").eqNullSafe("repeated_header")
+    numbered = judged.where(header).withColumn("_n", F.row_number().over(Window.partitionBy("file").orderBy("line")))
+    return judged.where(~header).unionByName(numbered.where("_n > 1").drop("_n"))
+
+
+def import_csv_log(spark: SparkSession, path: str, log_path: str, aside_path: str) -> DataFrame:
+    """Append the good lines of the CSV logs under ``path`` to the observation log and set the others aside; returns the log.
+
+    Lines set aside keep their text, with ``file`` and ``reason``. A file's rows carry its name within the log, written in the same
+    commit, so a file that was imported before adds nothing, even if the earlier run stopped half way. A file is known by its path.
+    """
+    lines = classify_lines(spark, path)
+
+    def not_in(rows: DataFrame, folder: str, column: str) -> DataFrame:
+        if not exists(spark, folder):
+            return rows
+        known = spark.read.schema(f"{column} string").parquet(folder).select(F.col(column).alias("file")).distinct()
+        return rows.join(known, "file", "left_anti")
+
+    bad = lines.where(F.col("reason").isNotNull()).select("file", "line", "reason")
+    not_in(bad, aside_path, "file").write.mode("append").parquet(aside_path)
+    good = not_in(lines.where(F.col("reason").isNull()), log_path, _IMPORTED)
+    good.select(*OBSERVATION_COLUMNS, F.col("file").alias(_IMPORTED)).write.mode("append").parquet(log_path)
+    return read_log(spark, log_path)
