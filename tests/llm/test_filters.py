@@ -3,6 +3,7 @@
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from stratocast.llm import decontamination, near_dups, quality
 from stratocast.llm.components import connected_components
@@ -150,10 +151,19 @@ def test_leaks_equal_plain_containment(documents, spark):
     }
     got = decontamination.leaked_items(documents(docs), benchmark).collect()
     assert {(r.doc_id, r.item_id) for r in got} == expected and len(expected) >= 11
-    decontamination.ITEMS_PER_PASS, old = 4, decontamination.ITEMS_PER_PASS
-    try:
-        kept = decontamination.drop_leaks(documents(docs), benchmark)
-        assert {r.doc_id for r in kept.collect()} == {d for d, _ in docs} - {d for d, _ in expected}
-    finally:
-        decontamination.ITEMS_PER_PASS = old
+    kept = decontamination.drop_leaks(documents(docs), benchmark)
+    assert {r.doc_id for r in kept.collect()} == {d for d, _ in docs} - {d for d, _ in expected}
     assert decontamination.drop_leaks(documents(docs), benchmark.limit(0)).count() == len(docs)
+    assert decontamination.leaked_items(documents([]), benchmark).count() == 0
+
+
+def test_leaks_of_repeated_texts_and_a_full_filter(documents, spark, monkeypatch):
+    item, other = " ".join(words(1, 30)), " ".join(words(2, 9))
+    benchmark = spark.createDataFrame([(1, item), (2, item), (3, other)], "item_id long, text string")
+    docs = documents([(1, f"a b {item}"), (2, f"a b {item}"), (2, other), (3, " ".join(words(3, 90)))]).withColumn("digest", F.lit("kept"))
+    # With so few bits most keys pass, and the joins alone decide.
+    monkeypatch.setattr(decontamination, "FILTER_BITS", 18)
+    got = decontamination.leaked_items(docs, benchmark).collect()
+    assert sorted((r.doc_id, r.item_id, r.containment) for r in got) == [(1, 1, 1.0), (1, 2, 1.0), (2, 1, 1.0), (2, 2, 1.0), (2, 3, 1.0)]
+    kept = decontamination.drop_leaks(docs, benchmark)
+    assert kept.columns == docs.columns and [(r.doc_id, r.digest) for r in kept.collect()] == [(3, "kept")]
