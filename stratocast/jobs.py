@@ -157,6 +157,17 @@ def forecast_spread(spark, tables_dir, start=REPLAY_START, end=REPLAY_END):
     return forest.forecast_spread(features.with_features(_daily(spark, tables_dir, end)), cycles.as_date(start), cycles.as_date(end))
 
 
+def forecast_skips(spark, tables_dir, start=REPLAY_START, end=REPLAY_END):
+    """Each location and day of a range without a forecast, and the first gate it fails."""
+    return features.forecast_skips(_daily(spark, tables_dir, end), cycles.as_date(start), cycles.as_date(end))
+
+
+def history_length_test(spark, tables_dir, start=REPLAY_START, end=REPLAY_END):
+    """Per location, the forecast error on held-out days after learning from long and short histories."""
+    daily = cycles.spread_locations(_daily(spark, tables_dir, end))
+    return forest.history_length_test(features.with_features(daily), cycles.as_date(start), cycles.as_date(end))
+
+
 # --- history audits -------------------------------------------------------------
 
 

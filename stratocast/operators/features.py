@@ -224,6 +224,29 @@ def eligibility_timeline(daily: DataFrame) -> DataFrame:
     )
 
 
+def forecast_skips(daily: DataFrame, start, end) -> DataFrame:
+    """Each location and day from ``start`` to ``end`` without a forecast, and the first gate it fails as of that day.
+
+    A daily row is the latest one until the next, so its running counts hold for all days between. A location is
+    reported from its first logged day on; a log that lacks a reading column fails ``missing_columns``.
+    """
+    w = series_window()
+    before = w.rowsBetween(Window.unboundedPreceding, -1)
+    first, last = (F.lit(d).cast("date") for d in (start, end))
+    latest = with_features(daily).select(
+        "location",
+        F.greatest(first, F.col("date")).alias("_from"),
+        F.least(last, F.date_sub(F.lead("date").over(w), 1)).alias("_to"),
+        F.row_number().over(w).cast("bigint").alias("days"),
+        F.coalesce(F.sum(trainable().cast("int")).over(before), F.lit(0)).alias("training"),
+        complete_features().alias("_complete"),
+        "_readings_present",
+    )
+    status = gate_status(F.col("days"), F.col("training"), F.col("_complete"), F.col("_readings_present"))
+    skipped = latest.withColumn("status", status).where("status <> 'eligible' AND _from <= _to")
+    return skipped.select("location", F.explode(F.sequence("_from", "_to")).alias("predicted_on"), "days", "training", "status")
+
+
 def condition_transitions(daily: DataFrame) -> DataFrame:
     """Per location, how often each logged condition is followed by each other on the next daily row.
 
@@ -280,6 +303,7 @@ __all__ = [
     "condition_vocabulary",
     "feature_table",
     "forecast_eligibility",
+    "forecast_skips",
     "latest_feature_row",
     "next_reading_target",
     "one_hot_conditions",
@@ -370,6 +394,20 @@ SELECT location, days, training, complete,
             WHEN NOT complete THEN 'latest_row_incomplete' ELSE 'eligible' END AS status
 FROM {eligibility_sql('2025-12-31')}"""
 
+FORECAST_SKIPS_SQL = f"""
+WITH t AS (SELECT location, date, ({_COMPLETE_SQL}) AS complete, count(*) OVER past AS days, lead(date) OVER w AS next,
+                  count(*) FILTER (WHERE {_COMPLETE_SQL} AND target IS NOT NULL) OVER earlier AS training
+           FROM {feature_rows_sql(_daily_sql())}
+           WINDOW w AS (PARTITION BY location ORDER BY date),
+                  past AS (PARTITION BY location ORDER BY date ROWS UNBOUNDED PRECEDING),
+                  earlier AS (PARTITION BY location ORDER BY date ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)),
+     asked AS (SELECT unnest(generate_series(DATE '2025-12-01', DATE '2025-12-31', INTERVAL 1 DAY))::DATE AS day)
+SELECT location, day AS predicted_on, days, training,
+       CASE WHEN days < 10 THEN 'too_little_history' WHEN training < 5 THEN 'too_few_training_rows'
+            ELSE 'latest_row_incomplete' END AS status
+FROM t JOIN asked ON date <= day AND (next IS NULL OR next > day)
+WHERE days < 10 OR training < 5 OR NOT complete"""
+
 SEASONAL_ENCODING_SQL = """
 SELECT date, dayofyear(date)::INTEGER AS day_of_year,
        sin(2 * pi() * dayofyear(date) / 365.25) AS doy_sin, cos(2 * pi() * dayofyear(date) / 365.25) AS doy_cos

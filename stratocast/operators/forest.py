@@ -31,6 +31,9 @@ from stratocast.schemas import BASE_FEATURE_COLUMNS, MIN_HISTORY_DAYS, MIN_TRAIN
 N_TREES = 300
 SEED = 42
 
+#: Lengths of history that ``history_length_test`` compares, in days before the first tested one.
+HISTORIES = {"all": None, "365": 365, "90": 90, "30": 30}
+
 FORECAST_SCHEMA = "location string, predicted_temp_c double"
 # Relative difference below which two split scores count as tied.
 _TIE = 1e-12
@@ -122,48 +125,91 @@ def _path_value(XT, B, y, q, qb, weights, order, tie_keys) -> float:
     return float((weights[node] * y_node).sum() / weights[node].sum())
 
 
-def _split_falls(Z, y, weights, order, tie_keys) -> np.ndarray:
-    """Grow one whole tree and return the fall in squared error at all splits on each feature.
+def _split_level(Z, y, weights, order, node, tie_key) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Split all nodes of a tree's level together: each row's node, and per node if it splits, on what, with what fall, and where.
 
-    ``Z`` holds all features as (features x rows), ``order`` each one's rows in sorted order. The nodes of a level are split
-    together: their rows stand one node after the other, and sums run on through all of them. Splits and ties are decided as
-    in ``_best_split``.
+    ``Z`` holds all features as (features x rows), ``order`` each one's rows in sorted order, one node after the other. Sums
+    run on through all nodes. Splits and ties are decided as in ``_best_split``.
     """
-    falls, node = np.zeros(len(Z)), np.zeros(len(y), int)
+    starts = np.flatnonzero(np.r_[True, np.diff(node[order[0]]) != 0])
+    here, last = np.arange(order.shape[1]), np.r_[starts[1:], order.shape[1]] - 1
+    inside = np.repeat(np.arange(len(starts)), last - starts + 1)
+    x, w = np.take_along_axis(Z, order, axis=1), weights[order]
+    w_run, s_run = np.cumsum(w, axis=1), np.cumsum(w * y[order], axis=1)
+    w_before, s_before = (run[:, starts] - first[:, starts] for run, first in ((w_run, w), (s_run, w * y[order])))
+    w_total, s_total = w_run[:, last] - w_before, s_run[:, last] - s_before
+    w_left, s_left = w_run - w_before[:, inside], s_run - s_before[:, inside]
+    w_right, s_right = w_total[:, inside] - w_left, s_total[:, inside] - s_left
+    w_right[:, last] = 1.0
+    proxy = s_left * s_left / w_left + s_right * s_right / w_right
+    proxy[:, :-1][x[:, 1:] == x[:, :-1]] = -np.inf
+    proxy[:, last] = -np.inf
+    scores = np.maximum.reduceat(proxy, starts, axis=1)
+    best = scores.max(axis=0)
+    y_node = y[order[0]]
+    split = np.isfinite(best) & (np.minimum.reduceat(y_node, starts) < np.maximum.reduceat(y_node, starts))
+    tied = scores >= best - _TIE * np.where(split, np.abs(best), 0.0)
+    f = (np.cumsum(tied, axis=0) > tie_key % tied.sum(axis=0)).argmax(axis=0)
+    falls = np.maximum(best - s_total[0] ** 2 / w_total[0], 0.0)
+    at = np.minimum.reduceat(np.where(proxy[f[inside], here] == scores[f, np.arange(len(starts))][inside], here, order.shape[1]), starts)
+    at = np.minimum(at, order.shape[1] - 1)
+    low, high = x[f, at], x[f, np.minimum(at + 1, order.shape[1] - 1)]
+    threshold = np.where((low + high) / 2.0 == high, low, (low + high) / 2.0)
+    return inside, split, f, falls, threshold
+
+
+def _next_level(Z, order, node, inside, f, threshold, kept) -> np.ndarray:
+    """Send rows on to the children of their nodes, numbered in ``node``; the new ``order`` has only the ``kept`` children."""
+    rows = order[0]
+    node[rows] = 2 * inside + (Z[f[inside], rows] > threshold[inside])
+    going_on = np.zeros(len(node), bool)
+    going_on[rows] = kept[node[rows]]
+    order = _node_rows(order, going_on)
+    return np.take_along_axis(order, np.argsort(node[order], axis=1, kind="stable"), axis=1)
+
+
+def _split_falls(Z, y, weights, order, tie_keys) -> np.ndarray:
+    """Grow one whole tree and return the fall in squared error at all splits on each feature."""
+    total, node = np.zeros(len(Z)), np.zeros(len(y), int)
     order, depth = _node_rows(order, weights > 0), 0
     while order.size:
-        starts = np.flatnonzero(np.r_[True, np.diff(node[order[0]]) != 0])
-        here, last = np.arange(order.shape[1]), np.r_[starts[1:], order.shape[1]] - 1
-        inside = np.repeat(np.arange(len(starts)), last - starts + 1)
-        x, w = np.take_along_axis(Z, order, axis=1), weights[order]
-        w_run, s_run = np.cumsum(w, axis=1), np.cumsum(w * y[order], axis=1)
-        w_before, s_before = (run[:, starts] - first[:, starts] for run, first in ((w_run, w), (s_run, w * y[order])))
-        w_total, s_total = w_run[:, last] - w_before, s_run[:, last] - s_before
-        w_left, s_left = w_run - w_before[:, inside], s_run - s_before[:, inside]
-        w_right, s_right = w_total[:, inside] - w_left, s_total[:, inside] - s_left
-        w_right[:, last] = 1.0
-        proxy = s_left * s_left / w_left + s_right * s_right / w_right
-        proxy[:, :-1][x[:, 1:] == x[:, :-1]] = -np.inf
-        proxy[:, last] = -np.inf
-        scores = np.maximum.reduceat(proxy, starts, axis=1)
-        best = scores.max(axis=0)
-        y_node = y[order[0]]
-        split = np.isfinite(best) & (np.minimum.reduceat(y_node, starts) < np.maximum.reduceat(y_node, starts))
-        tied = scores >= best - _TIE * np.where(split, np.abs(best), 0.0)
-        f = (np.cumsum(tied, axis=0) > tie_keys[depth] % tied.sum(axis=0)).argmax(axis=0)
-        nodes = np.arange(len(starts))
-        falls += np.bincount(f[split], np.maximum(best - s_total[0] ** 2 / w_total[0], 0.0)[split], len(Z))
-        at = np.minimum.reduceat(np.where(proxy[f[inside], here] == scores[f, nodes][inside], here, order.shape[1]), starts)
-        low, high = x[f, at], x[f, np.minimum(at + 1, order.shape[1] - 1)]
-        threshold = np.where((low + high) / 2.0 == high, low, (low + high) / 2.0)
-        rows = order[0]
-        open_rows = np.zeros(len(y), bool)
-        open_rows[rows] = split[inside]
-        node[rows] = 2 * inside + (Z[f[inside], rows] > threshold[inside])
-        order = _node_rows(order, open_rows)
-        order = np.take_along_axis(order, np.argsort(node[order], axis=1, kind="stable"), axis=1)
-        depth += 1
-    return falls
+        inside, split, f, falls, threshold = _split_level(Z, y, weights, order, node, tie_keys[depth])
+        total += np.bincount(f[split], falls[split], len(Z))
+        order, depth = _next_level(Z, order, node, inside, f, threshold, np.repeat(split, 2)), depth + 1
+    return total
+
+
+def _leaf_values(Z, y, weights, order, tie_keys, Q) -> np.ndarray:
+    """The values one tree gives the columns of ``Q``. Only branches that one of them falls into are grown."""
+    values, node = np.zeros(Q.shape[1]), np.zeros(len(y), int)
+    asked, at = np.arange(Q.shape[1]), np.zeros(Q.shape[1], int)
+    order, depth = _node_rows(order, weights > 0), 0
+    while asked.size:
+        inside, split, f, _, threshold = _split_level(Z, y, weights, order, node, tie_keys[depth])
+        w = weights[order[0]]
+        means = np.bincount(inside, w * y[order[0]]) / np.bincount(inside, w)
+        ends = ~split[at]
+        values[asked[ends]] = means[at[ends]]
+        asked, at = asked[~ends], at[~ends]
+        child = 2 * at + (Q[f[at], asked] > threshold[at])
+        kept = np.bincount(child, minlength=2 * len(split)) > 0
+        order, depth = _next_level(Z, order, node, inside, f, threshold, kept), depth + 1
+        at = np.searchsorted(np.flatnonzero(kept), child)
+    return values
+
+
+def forest_predictions(X: np.ndarray, y: np.ndarray, Q: np.ndarray, n_trees: int = N_TREES, seed: int = SEED) -> np.ndarray:
+    """What the forest of ``forest_predict``, fitted once, forecasts for each row of ``Q``."""
+    X, y, Q = (np.asarray(a, dtype=np.float64) for a in (X, y, Q))
+    _, _, _, _, W, _, tie_keys, columns = _prepare(X, y, X[0], n_trees, seed)
+    if y.min() == y.max():
+        return np.full(len(Q), y[0])
+    if not columns.size:
+        return np.full(len(Q), (W @ y / W.sum(axis=1)).mean())
+    Z, asked = np.ascontiguousarray(X[:, columns].T), Q[:, columns].T
+    order = np.argsort(Z, axis=1, kind="stable")
+    total = sum(_leaf_values(Z, y, W[t], order, tie_keys[t], asked) for t in range(n_trees))
+    return np.clip(total / n_trees, y.min(), y.max())
 
 
 def feature_importances(X: np.ndarray, y: np.ndarray, q: np.ndarray, n_trees: int = N_TREES, seed: int = SEED) -> np.ndarray:
@@ -230,20 +276,25 @@ def _prepare(X, y, q, n_trees, seed):
     return XT, B, q[numeric], q[binary], W, order, tie_keys, columns
 
 
+def _model_inputs(pdf: pd.DataFrame) -> np.ndarray:
+    """Base features and an indicator column per condition in sorted order; a row with no condition gets zeros."""
+    base = pdf[BASE_FEATURE_COLUMNS].to_numpy(dtype=np.float64, na_value=np.nan)
+    vocab = sorted(set(pdf["conditions"].dropna()))
+    cond = pdf["conditions"].to_numpy(dtype=object)
+    indicators = np.array([[1.0 if c == v else 0.0 for v in vocab] for c in cond]).reshape(len(pdf), len(vocab))
+    return np.hstack([base, indicators])
+
+
 def location_design(pdf: pd.DataFrame) -> tuple[np.ndarray, np.ndarray, np.ndarray] | None:
     """Training matrix, targets and the latest row for one location, or None if a gate fails.
 
-    Indicator columns come from the location's own conditions, latest row
-    included, in sorted order; a row with no condition gets zeros.
+    Indicator columns come from the location's own conditions, latest row included.
     """
     pdf = pdf.sort_values("date", kind="stable").reset_index(drop=True)
     if len(pdf) < MIN_HISTORY_DAYS:
         return None
-    base = pdf[BASE_FEATURE_COLUMNS].to_numpy(dtype=np.float64, na_value=np.nan)
-    vocab = sorted(set(pdf["conditions"].dropna()))
-    cond = pdf["conditions"].to_numpy(dtype=object)
-    indicators = np.array([[1.0 if c == v else 0.0 for v in vocab] for c in cond]).reshape(len(pdf), len(vocab))
-    X = np.hstack([base, indicators])
+    X = _model_inputs(pdf)
+    base = X[:, : len(BASE_FEATURE_COLUMNS)]
     target = pdf["target"].to_numpy(dtype=np.float64, na_value=np.nan)
     train = ~np.isnan(base).any(axis=1) & ~np.isnan(target)
     if train.sum() < MIN_TRAINING_ROWS:
@@ -279,6 +330,23 @@ def _importance_group(key: tuple, pdf: pd.DataFrame) -> pd.DataFrame:
     return pd.DataFrame({"location": [key[0]] * len(names), "feature": names, "importance": np.asarray(shares, dtype=np.float64)})
 
 
+def _history_group(key: tuple, pdf: pd.DataFrame) -> pd.DataFrame:
+    pdf = pdf.sort_values("date", kind="stable").reset_index(drop=True)
+    X, y, age = _model_inputs(pdf), pdf["target"].to_numpy(np.float64), pdf["days_before"].to_numpy()
+    tested = age <= 0
+    persistence = np.abs(pdf["temperature_c"].to_numpy(np.float64) - y)[tested].mean() if tested.any() else None
+    rows, errors = [], {}
+    for history, days in HISTORIES.items():
+        learned = ~tested & (age <= (days or np.inf))
+        size = int(learned.sum())
+        if tested.any() and size >= MIN_TRAINING_ROWS:
+            # Histories are nested, so those of one size hold the same rows.
+            if size not in errors:
+                errors[size] = np.abs(forest_predictions(X[learned], y[learned], X[tested]) - y[tested]).mean()
+            rows.append((key[0], history, size, int(tested.sum()), errors[size], persistence))
+    return pd.DataFrame(rows, columns=["location", "history", "training", "tested", "mae_c", "persistence_mae_c"])
+
+
 # Python workers receive this module's functions by value, so executors need
 # only NumPy and pandas, not an installed copy of this package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -322,7 +390,7 @@ def forecast_spread(features: DataFrame, start, end) -> DataFrame:
 
     Each day's forest is the one ``forest_forecasts`` fits as of that day. Features only look back, so they
     are computed once; a day's history is the rows up to it, the last of them without a target. Days and
-    locations that fail a gate have no row; ``forecast_eligibility`` names the gate.
+    locations that fail a gate have no row; ``features.forecast_skips`` names the gate.
     """
     if "conditions" not in features.columns:
         features = features.withColumn("conditions", F.lit(None).cast("string"))
@@ -340,3 +408,21 @@ def forecast_spread(features: DataFrame, start, end) -> DataFrame:
     return spread.select(
         "location", "predicted_on", F.date_add("predicted_on", 1).alias("target_date"), "predicted_temp_c", "lowest_c", "highest_c", "stddev_c"
     )
+
+
+def history_length_test(features: DataFrame, start, end) -> DataFrame:
+    """Whether forests that learn from a longer history forecast the days from ``start`` to ``end`` better.
+
+    Per location and length of history: the rows learned from and tested, and the mean absolute errors of the forest and of
+    repeating the day's own temperature. Only readings before ``start`` are learned from, targets included, and none after
+    ``end`` count. A location needs ``MIN_TRAINING_ROWS`` rows to learn from and one to test.
+    """
+    if "conditions" not in features.columns:
+        features = features.withColumn("conditions", F.lit(None).cast("string"))
+    first, last = (F.lit(d).cast("date") for d in (start, end))
+    rows = features.withColumn("_next", F.lead("date").over(Window.partitionBy("location").orderBy("date")))
+    learned, tested = F.col("_next") < first, (F.col("date") >= first) & (F.col("_next") <= last)
+    usable = rows.where(learned | tested).dropna(subset=[*BASE_FEATURE_COLUMNS, "target"])
+    schema = "location string, history string, training bigint, tested bigint, mae_c double, persistence_mae_c double"
+    asked = usable.select(*FOREST_INPUT_COLUMNS, F.datediff(first, "date").alias("days_before"))
+    return asked.groupBy("location").applyInPandas(_history_group, schema)

@@ -29,6 +29,7 @@ QUERIES: dict[str, str] = {
     "todays_model_inputs": features.TODAYS_MODEL_INPUTS_SQL,
     "forecast_eligibility": features.FORECAST_ELIGIBILITY_SQL,
     "eligibility_timeline": features.ELIGIBILITY_TIMELINE_SQL,
+    "forecast_skips": features.FORECAST_SKIPS_SQL,
     "span_resolution": trends.SPAN_RESOLUTION_SQL,
     "forecast_span_resolution": trends.FORECAST_SPAN_RESOLUTION_SQL,
     "weekly_means": trends.WEEKLY_MEANS_SQL,

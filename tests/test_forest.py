@@ -193,3 +193,50 @@ def test_importance_of_a_tree_equals_splitting_node_by_node():
                 nodes += [(forest._node_rows(rows, side), depth + 1) for side in (left, ~left)]
         got = forest._split_falls(Z, y, W[t], np.argsort(Z, axis=1, kind="stable"), keys[t])
         assert got == pytest.approx(want) and got.sum() == pytest.approx(W[t] @ (y - (W[t] @ y) / W[t].sum()) ** 2)
+
+
+def test_one_fitted_forest_forecasts_many_rows_as_one_by_one():
+    from stratocast.operators.forest import forest_predictions
+
+    draw = np.random.default_rng(12)
+    X, y = np.c_[draw.normal(size=(70, 3)), draw.integers(0, 2, 70), np.ones(70)], draw.normal(size=70)
+    asked = np.r_[X[:4] + np.array([0.3, -0.2, 0.1, 0, 0]), X[5:8], X[5:6]]
+    one_by_one = [forest_predict(X, y, q, n_trees=25) for q in asked]
+    assert forest_predictions(X, y, asked, n_trees=25) == pytest.approx(one_by_one)
+    assert (forest_predictions(X, np.full(70, 2.5), asked, n_trees=5) == 2.5).all()
+    same = forest_predictions(np.ones((6, 2)), np.arange(6.0), np.zeros((2, 2)), n_trees=5)
+    assert same[0] == same[1] and 0 <= same[0] <= 5
+
+
+def test_history_length_test_learns_only_from_days_before_the_tested_ones(spark):
+    from stratocast.operators.forest import history_length_test
+
+    temps = [float((i * 7) % 11) for i in range(60)]
+    start, end = D0 + dt.timedelta(days=50), D0 + dt.timedelta(days=56)
+    rows = series_rows(temps) + series_rows([5.0] * 60, location="Flat, South") + series_rows(temps[:40], location="Ended, East")
+    log = observations(spark, rows + series_rows(temps[:12], location="New, West", start=start - dt.timedelta(days=5)))
+    got = {(r.location, r.history): r for r in history_length_test(features.with_features(log), start, end).collect()}
+    assert {place for place, _ in got} == {"Alpha, North", "Flat, South"} and len(got) == 8
+    assert [got["Alpha, North", h].training for h in ("all", "365", "90", "30")] == [42, 42, 42, 29]
+    assert got["Alpha, North", "all"].mae_c == got["Alpha, North", "90"].mae_c
+    known = features.with_features(log.where((log.location == "Alpha, North") & (log.date <= end))).orderBy("date").collect()
+    tested = [r for r in known if r.date >= start and r.target is not None]
+    assert got["Alpha, North", "30"].tested == len(tested) == 6
+    assert got["Alpha, North", "30"].persistence_mae_c == pytest.approx(np.mean([abs(r.temperature_c - r.target) for r in tested]))
+    assert got["Flat, South", "all"].mae_c == got["Flat, South", "all"].persistence_mae_c == 0
+    changed = log.withColumn("temperature_c", features.F.when(log.date > end, 99.0).otherwise(log.temperature_c))
+    assert {(r.location, r.history): r for r in history_length_test(features.with_features(changed), start, end).collect()} == got
+
+
+def test_skips_and_spread_cover_every_logged_day(spark):
+    temps = [float((i * 5) % 9) for i in range(20)]
+    rows = series_rows(temps)
+    log = observations(spark, rows[:13] + rows[16:])
+    days = [D0 + dt.timedelta(days=i) for i in range(-2, 22)]
+    skipped = {r.predicted_on: r.status for r in features.forecast_skips(log, days[0], days[-1]).collect()}
+    for day in days[2:]:
+        [gate] = features.forecast_eligibility(features.with_features(log.where(log.date <= day))).collect()
+        assert skipped.get(day, "eligible") == gate.status
+    assert min(skipped) == D0
+    bare = features.forecast_skips(log.drop("humidity_pct"), days[-1], days[-1]).collect()
+    assert [r.status for r in bare] == ["missing_columns"]
