@@ -208,9 +208,12 @@ def provider_forecast_error(payloads: DataFrame) -> DataFrame:
     ).withColumn("own_day", F.get("day", F.lit(0)))
     first = Window.partitionBy("location", "own_day").orderBy("fetched_at", "payload_id")
     counted = forecasts.where(F.col("own_day").isNotNull()).withColumn("_rn", F.row_number().over(first)).where("_rn = 1")
-    ahead = counted.select("location", F.posexplode(F.arrays_zip("day", "high", "low")).alias("days_ahead", "said")).where("days_ahead > 0")
-    seen = counted.select("location", F.col("own_day").alias("day"), F.get("high", F.lit(0)).alias("_high"), F.get("low", F.lit(0)).alias("_low"))
-    pairs = ahead.select("location", "days_ahead", "said.*").dropna().join(seen.dropna(), ["location", "day"])
+    entries = counted.select("location", F.posexplode(F.arrays_zip("day", "high", "low")).alias("days_ahead", "said"))
+    said = entries.select("location", "days_ahead", "said.*").dropna()
+    # All that is said about a day meets here: one row per payload that looked ahead to it, and the day's own.
+    about = Window.partitionBy("location", "day")
+    seen = {f"_{c}": F.max(F.when(F.col("days_ahead") == 0, F.col(c))).over(about) for c in ("high", "low")}
+    pairs = said.withColumns(seen).where("days_ahead > 0").dropna()
     return pairs.groupBy("location", "days_ahead").agg(
         F.count(F.lit(1)).alias("pairs"),
         F.avg(F.abs(F.col("high") - F.col("_high"))).alias("max_mae_c"),
