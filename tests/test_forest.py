@@ -240,3 +240,40 @@ def test_skips_and_spread_cover_every_logged_day(spark):
     assert min(skipped) == D0
     bare = features.forecast_skips(log.drop("humidity_pct"), days[-1], days[-1]).collect()
     assert [r.status for r in bare] == ["missing_columns"]
+
+
+@pytest.mark.parametrize("decimals", [1, 12])
+def test_trees_grown_together_equal_trees_grown_alone(decimals):
+    """With one decimal many splits tie; the second 0/1 column overlaps the others, so it can't share their code."""
+    from stratocast.operators import forest, growth
+
+    draw = np.random.default_rng(21)
+    kind = draw.integers(0, 4, 90)
+    X = np.c_[np.round(draw.normal(size=(90, 3)), 1), np.round(draw.normal(size=90), 1) > 0, kind == 0, kind == 1, kind == 2].astype(float)
+    y = np.round(3 * X[:, 0] + draw.normal(size=90), decimals)
+    XT, B, _, _, W, order, keys, columns = forest._prepare(X, y, X[0], 70, 3)
+    Z, Q = np.ascontiguousarray(X[:, columns].T), np.round(draw.normal(size=(7, 6)), 1)
+    Q[3:] = Q[3:] > 0
+    together = growth.Forest(Z, B.shape[1], y, growth.whole_steps(y))
+    assert together.codes == 3 and together.sorted == 4
+    alone = np.argsort(Z, axis=1, kind="stable")
+    values = np.array([forest._leaf_values(Z, y, W[t], alone, keys[t], Q) for t in range(70)])
+    falls = np.array([forest._split_falls(Z, y, W[t], alone, keys[t]) for t in range(70)])
+    got = together.predictions(W, keys, Q)
+    # Splits of one column that tie exactly are told apart by rounding noise when a tree grows alone.
+    assert np.isclose(got, values).mean() > (0.97 if decimals == 1 else 0.999)
+    step = 0.1 if decimals == 1 else (y.max() - y.min()) / 2**24
+    assert together.falls(W, keys).sum(axis=1) * step**2 == pytest.approx(falls.sum(axis=1), rel=1e-5)
+
+
+def test_targets_become_whole_steps_unless_sums_would_lose_digits():
+    from stratocast.operators.growth import whole_steps
+
+    assert whole_steps(np.array([1.5, -0.5, 2.25])).tolist() == [200, 0, 275]
+    assert whole_steps(np.array([0.0, 1 / 3, 1.0])).tolist() == [0, round(2**24 / 3), 2**24]
+    assert whole_steps(np.random.default_rng(0).normal(size=20_000)) is None
+
+
+def test_constant_inputs_give_the_samples_means():
+    y = np.arange(6.0)
+    assert 0 < forest_predict(np.ones((6, 2)), y, np.ones(2)) < 5
