@@ -52,14 +52,15 @@ def up_to(observations: DataFrame, as_of) -> DataFrame:
 
 
 def spread_locations(daily: DataFrame) -> DataFrame:
-    """Hash-partition the daily series by location into the session's shuffle partition count.
+    """Hash-partition the daily series by location into four times the session's shuffle partitions.
 
     The feature windows and the per-location model reuse this partitioning, so
     it is the only exchange before the model. An explicit partition count is
     kept as it is by adaptive execution, which would otherwise merge these
-    small-in-bytes but compute-heavy partitions into a few tasks.
+    small-in-bytes but compute-heavy partitions into a few tasks. More partitions
+    than cores keep the tasks short and the cores evenly busy.
     """
-    partitions = int(daily.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    partitions = 4 * int(daily.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return daily.repartition(partitions, "location")
 
 
