@@ -224,17 +224,17 @@ def eligibility_timeline(daily: DataFrame) -> DataFrame:
     )
 
 
-def forecast_skips(daily: DataFrame, start, end) -> DataFrame:
-    """Each location and day from ``start`` to ``end`` without a forecast, and the first gate it fails as of that day.
+def gates_by_day(daily: DataFrame, start, end) -> DataFrame:
+    """Each location's gate inputs and ``status`` for the days from ``start`` to ``end``: ``temperature_c`` is the latest one's.
 
-    A daily row is the latest one until the next, so its running counts hold for all days between. A location is
-    reported from its first logged day on; a log that lacks a reading column fails ``missing_columns``.
+    A daily row is the latest one until the next, so its running counts hold for all days between, ``_from`` to ``_to``.
     """
     w = series_window()
     before = w.rowsBetween(Window.unboundedPreceding, -1)
     first, last = (F.lit(d).cast("date") for d in (start, end))
     latest = with_features(daily).select(
         "location",
+        "temperature_c",
         F.greatest(first, F.col("date")).alias("_from"),
         F.least(last, F.date_sub(F.lead("date").over(w), 1)).alias("_to"),
         F.row_number().over(w).cast("bigint").alias("days"),
@@ -243,7 +243,15 @@ def forecast_skips(daily: DataFrame, start, end) -> DataFrame:
         "_readings_present",
     )
     status = gate_status(F.col("days"), F.col("training"), F.col("_complete"), F.col("_readings_present"))
-    skipped = latest.withColumn("status", status).where("status <> 'eligible' AND _from <= _to")
+    return latest.withColumn("status", status).where("_from <= _to")
+
+
+def forecast_skips(daily: DataFrame, start, end) -> DataFrame:
+    """Each location and day from ``start`` to ``end`` without a forecast, and the first gate it fails as of that day.
+
+    A location is reported from its first logged day on; a log that lacks a reading column fails ``missing_columns``.
+    """
+    skipped = gates_by_day(daily, start, end).where("status <> 'eligible'")
     return skipped.select("location", F.explode(F.sequence("_from", "_to")).alias("predicted_on"), "days", "training", "status")
 
 

@@ -29,6 +29,7 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from stratocast.operators.features import gates_by_day, with_features
 from stratocast.operators.growth import Forest, whole_steps
 from stratocast.schemas import BASE_FEATURE_COLUMNS, MIN_HISTORY_DAYS, MIN_TRAINING_ROWS
 
@@ -349,6 +350,13 @@ def _spread_group(key: tuple, pdf: pd.DataFrame, days: list[dt.date]) -> pd.Data
     return pd.DataFrame(rows, columns=["location", "predicted_on", "predicted_temp_c", "lowest_c", "highest_c", "stddev_c"])
 
 
+def _days_group(key: tuple, pdf: pd.DataFrame, made: pd.DataFrame, days: list[dt.date]) -> pd.DataFrame:
+    made = set(made["predicted_on"])
+    due = [day for day in days if day not in made] if len(pdf) else []
+    rows = [(key[0], day, forest_predict(*design)) for day, design in _designs_by_day(pdf, due)]
+    return pd.DataFrame(rows, columns=["location", "predicted_on", "predicted_temp_c"])
+
+
 def _importance_group(key: tuple, pdf: pd.DataFrame) -> pd.DataFrame:
     names, shares = [], []
     if (design := location_design(pdf)) is not None:
@@ -436,6 +444,29 @@ def forecast_spread(features: DataFrame, start, end) -> DataFrame:
     )
 
 
+def forest_forecasts_by_day(daily: DataFrame, start: dt.date, end: dt.date, made: DataFrame) -> DataFrame:
+    """What ``forest_forecasts`` gives as of each day from ``start`` to ``end``, as ``(location, predicted_on, predicted_temp_c)``.
+
+    Nothing is fitted for the pairs of location and ``predicted_on`` in ``made``. ``daily`` is the daily series.
+    """
+    features, days = with_features(daily), _days(start, end)
+    rows = features.where(F.col("_readings_present")).select(*FOREST_INPUT_COLUMNS).groupBy("location")
+    schema = "location string, predicted_on date, predicted_temp_c double"
+    groups = rows.cogroup(made.select("location", "predicted_on").groupBy("location"))
+    return groups.applyInPandas(lambda key, pdf, known: _days_group(key, pdf, known, days), schema)
+
+
+def persistence_forecasts_by_day(daily: DataFrame, start: dt.date, end: dt.date, made: DataFrame) -> DataFrame:
+    """As ``forest_forecasts_by_day``, for ``persistence_forecasts``."""
+    eligible = gates_by_day(daily, start, end).where("status = 'eligible'")
+    days = eligible.select("location", F.explode(F.sequence("_from", "_to")).alias("predicted_on"), F.col("temperature_c").alias("predicted_temp_c"))
+    return days.join(made, ["location", "predicted_on"], "left_anti")
+
+
+#: Forecasters that can do all days of a replay in one job.
+BY_DAY = {forest_forecasts: forest_forecasts_by_day, persistence_forecasts: persistence_forecasts_by_day}
+
+
 def history_length_test(features: DataFrame, start, end) -> DataFrame:
     """Whether forests that learn from a longer history forecast the days from ``start`` to ``end`` better.
 

@@ -27,7 +27,7 @@ from stratocast.operators import features as feat
 from stratocast.operators import ledger as led
 from stratocast.operators import payloads as pay
 from stratocast.operators import trends
-from stratocast.operators.forest import forest_forecasts, persistence_forecasts
+from stratocast.operators.forest import BY_DAY, forest_forecasts, persistence_forecasts
 from stratocast.operators.series import first_reading_per_day
 from stratocast.schemas import LEDGER_SCHEMA, OBSERVATION_COLUMNS, OBSERVATIONS_SCHEMA
 from stratocast.sources import ledger_store
@@ -138,12 +138,17 @@ def forecast_cycle_on_daily(
     The model runs once: its rows are written beside the snapshots, checked
     against the ledger's keys, then saved with the scored ledger.
     """
-    spark = daily.sparkSession
     as_of_d = as_date(as_of)
     daily = daily.where(F.col("date") <= F.lit(as_of_d))
     if not known_non_empty and daily.isEmpty():
         return _nothing_written(ledger)
     scored, new_rows, _ = next_ledger_from_daily(daily, ledger, as_of_d, forecaster)
+    return _save_cycle(scored, new_rows, as_of_d, store)
+
+
+def _save_cycle(scored: DataFrame, new_rows: DataFrame, as_of_d: dt.date, store: str) -> CycleResult:
+    """Check a run's new rows, save them with the scored ledger, and report its accuracy."""
+    spark = scored.sparkSession
     path = _work_path(store, f"_new-{as_of_d.isoformat()}")
     new_rows.write.mode("errorifexists").parquet(path)
     new_rows = spark.read.schema(LEDGER_SCHEMA).parquet(path)
@@ -193,23 +198,40 @@ def replay_cycles(
     A day's earliest reading depends only on that day's runs, so the daily
     series up to ``end`` is written once beside the snapshots and each day
     reads it filtered to its ``as_of``, instead of reducing the raw log again.
+    What a day forecasts depends on the log alone, so all days' forecasts that the
+    ledger lacks are made in one job; each day adds those still due in the ledger
+    it reads. After a first day only newer readings can score a forecast.
     """
     spark = observations.sparkSession
     start_d, end_d = as_date(start), as_date(end)
     daily = spark.read.schema(OBSERVATIONS_SCHEMA).parquet(_replay_daily_series(observations, store, end_d))
     first_logged = daily.agg(F.min("date")).first()[0]
     done = _replayed_days(spark, store)
-    day = start_d
-    while day <= end_d:
-        if day not in done and first_logged is not None and day >= first_logged:
-            result = forecast_cycle_on_daily(daily, current_ledger(spark, store, ledger), day, store, forecaster, known_non_empty=True)
-            if result.version is not None:
-                _mark_replayed(spark, store, day, result.version)
-            done[day] = result.version
-        day += dt.timedelta(days=1)
+    days = [start_d + dt.timedelta(days=n) for n in range((end_d - start_d).days + 1)]
+    days = [day for day in days if day not in done and first_logged is not None and day >= first_logged]
+    if days:
+        forecasts = _forecasts_by_day(daily, current_ledger(spark, store, ledger), days[0], days[-1], store, forecaster)
+    scored_to = None
+    for day in days:
+        current = current_ledger(spark, store, ledger)
+        unscored = daily.where(F.col("date") > F.lit(scored_to)) if scored_to else daily
+        due = forecasts.where(F.col("predicted_on") == F.lit(day)).join(led.targets_of(current, day), "location", "left_anti")
+        scored = led.score_forecasts(current, up_to(unscored, day))
+        result = _save_cycle(scored, led.new_forecast_rows(due, day), day, store)
+        _mark_replayed(spark, store, day, result.version)
+        scored_to = day
     return current_ledger(spark, store, ledger)
 
 
+def _forecasts_by_day(daily: DataFrame, ledger: DataFrame, start: dt.date, end: dt.date, store: str, forecaster: Forecaster) -> DataFrame:
+    """``(location, predicted_on, predicted_temp_c)`` for every day of a range that ``ledger`` has no forecast from."""
+    path = _work_path(store, f"_forecasts-{end.isoformat()}")
+    made = ledger.select("location", F.date_sub("target_date", 1).alias("predicted_on")).distinct()
+    made = made.where(F.col("predicted_on").between(F.lit(start), F.lit(end)))
+    BY_DAY[forecaster](spread_locations(daily), start, end, made).write.mode("errorifexists").parquet(path)
+    return daily.sparkSession.read.parquet(path)
+
+
 def _replay_daily_series(observations: DataFrame, store: str, end: dt.date) -> str:
     """Path of the daily series up to ``end``, written afresh so that each replay sees today's log."""
     path = _work_path(store, f"_daily-{end.isoformat()}")
