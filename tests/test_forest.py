@@ -277,3 +277,21 @@ def test_targets_become_whole_steps_unless_sums_would_lose_digits():
 def test_constant_inputs_give_the_samples_means():
     y = np.arange(6.0)
     assert 0 < forest_predict(np.ones((6, 2)), y, np.ones(2)) < 5
+
+
+def test_days_forecast_in_one_job_equal_forecasts_made_day_by_day(spark):
+    from stratocast.operators.forest import BY_DAY, persistence_forecasts
+
+    temps = [float((i * 7) % 11) for i in range(22)]
+    log = observations(spark, series_rows(temps) + series_rows(temps[:15], location="Late, West", start=D0 + dt.timedelta(days=6)))
+    days = [D0 + dt.timedelta(days=i) for i in (18, 19, 20)]
+    made = spark.createDataFrame([("Alpha, North", days[1])], "location string, predicted_on date")
+    for forecaster in (forest_forecasts, persistence_forecasts):
+        want = {
+            (r.location, day, r.predicted_temp_c)
+            for day in days
+            for r in forecaster(features.with_gates(features.with_features(log.where(log.date <= day))).where("status = 'eligible'")).collect()
+            if (r.location, day) != ("Alpha, North", days[1])
+        }
+        assert len(want) > 2
+        assert {tuple(r) for r in BY_DAY[forecaster](log, days[0], days[-1], made).collect()} == want
