@@ -7,7 +7,7 @@ declared schema, never inferred types, and an absent path is an empty table.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -75,30 +75,40 @@ def classify_lines(spark: SparkSession, path: str) -> DataFrame:
     that comes again within a file has ``repeated_header``. Empty readings and NaN are nulls. A field can't hold a line break here, so that one
     broken line never swallows the next and several tasks can share a large file.
     """
+    lines = spark.read.text(path).select(F.col("_metadata.file_path").alias("file"), F.col("value").alias("line"))
+    header = F.col("reason").eqNullSafe("repeated_header")
+    # Headers are read again on their own, so that only they are numbered; no other line holds all column names.
+    headers = _judged(lines.where(F.col("line").contains(OBSERVATION_COLUMNS[1]))).where(header)
+    numbered = headers.withColumn("_n", F.row_number().over(Window.partitionBy("file").orderBy("line")))
+    return _judged(lines).where(~header).unionByName(numbered.where("_n > 1").drop("_n"))
+
+
+def _judged(lines: DataFrame) -> DataFrame:
+    """``lines`` with their ``reason`` and the 11 log columns; every header has ``repeated_header``.
+
+    The result is the output of a one-element ``explode``. Filters on the reason can't be pushed below it, so a line is split
+    and judged once and not again for each field that they look at.
+    """
     text = ", ".join(f"{c} string" for c in OBSERVATION_COLUMNS)
     options = {"quote": '"', "escape": '"', "mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_broken"}
-    lines = spark.read.text(path).select(F.col("_metadata.file_path").alias("file"), F.col("value").alias("line"))
     fields = lines.withColumn("_f", F.from_csv("line", f"{text}, _broken string", options))
-    same = [F.trim(F.regexp_replace(F.col(f"_f.{c}"), "^\ufeff", "")).eqNullSafe(F.lit(c)) for c in OBSERVATION_COLUMNS]
-    is_header = F.forall(F.array(*same), lambda s: s)
+    names = F.array(*[F.lit(c) for c in OBSERVATION_COLUMNS])
+    found = F.transform(F.array(*[F.col(f"_f.{c}") for c in OBSERVATION_COLUMNS]), lambda v: F.trim(F.regexp_replace(v, "^\ufeff", "")))
+    is_header = F.col("line").contains(OBSERVATION_COLUMNS[1]) & (found == names)
     date = F.when(F.col("_f.date").rlike("^[0-9]{4}-[0-9]{2}-[0-9]{2}$"), F.col("_f.date").try_cast("date"))
-    bad_reading = F.exists(F.array(*[F.col(f"_f.{c}") for c in READING_COLUMNS]), lambda v: v.isNotNull() & (v != "NaN") & ~v.rlike(_NUMBER))
+    readings = F.array(*[F.col(f"_f.{c}") for c in READING_COLUMNS])
+    numbers = F.transform(readings, lambda v: F.when(v.rlike(_NUMBER), v.try_cast("double")))
+    bad_reading = F.size(F.filter(readings, lambda v: v != "NaN")) > F.size(F.filter(numbers, F.isnotnull))
     reason = (
         F.when(is_header, "repeated_header")
         .when((F.trim("line") == "") | F.col("_f._broken").isNotNull(), "field_count")
         .when(date.isNull(), "bad_date")
-        .when(F.coalesce(bad_reading, F.lit(False)), "bad_reading")
+        .when(bad_reading, "bad_reading")
     )
-
-    def value(column: str) -> Column:
-        if column == "date":
-            return date
-        return F.when(F.col(f"_f.{column}").rlike(_NUMBER), F.col(f"_f.{column}").try_cast("double")) if column in READING_COLUMNS else F.col(f"_f.{column}")
-
-    judged = fields.select("file", "line", reason.alias("reason"), *[value(c).alias(c) for c in OBSERVATION_COLUMNS])
-    header = F.col("reason").eqNullSafe("repeated_header")
-    numbered = judged.where(header).withColumn("_n", F.row_number().over(Window.partitionBy("file").orderBy("line")))
-    return judged.where(~header).unionByName(numbered.where("_n > 1").drop("_n"))
+    texts = [F.col(f"_f.{c}").alias(c) for c in OBSERVATION_COLUMNS if c not in ("date", *READING_COLUMNS)]
+    judged = fields.select("file", "line", F.struct(reason.alias("reason"), date.alias("date"), *texts, numbers.alias("_numbers")).alias("_judged"))
+    judged = judged.select("file", "line", F.explode(F.array("_judged")).alias("_judged")).select("file", "line", "_judged.*")
+    return judged.withColumns({c: F.col("_numbers")[n] for n, c in enumerate(READING_COLUMNS)}).select("file", "line", "reason", *OBSERVATION_COLUMNS)
 
 
 def import_csv_log(spark: SparkSession, path: str, log_path: str, aside_path: str) -> DataFrame:

@@ -6,6 +6,7 @@ import re
 import pytest
 
 from stratocast import jobs
+from stratocast.sources import csv
 
 RAW_READERS = [
     "first_reading_per_day",
@@ -74,3 +75,11 @@ def test_each_table_is_read_once(spark, data_root, name, scans):
 def test_scoring_reduces_only_awaited_days(spark, data_root):
     plan = jobs.score_forecasts(spark, os.path.join(data_root, "sf0.001"))._jdf.queryExecution().optimizedPlan().toString()
     assert plan.index("row_number") < plan.index("LeftSemi")
+
+
+def test_csv_lines_are_split_once_however_they_are_filtered(spark, tmp_path):
+    (tmp_path / "log.csv").write_text(",".join(csv.OBSERVATION_COLUMNS) + "\n")
+    good = csv.classify_lines(spark, str(tmp_path)).where("reason is null")
+    plan = good._jdf.queryExecution().optimizedPlan().toString()
+    # Once for all lines, and once for the few that can be headers.
+    assert plan.count("from_csv(") == 2
