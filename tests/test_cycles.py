@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from stratocast import jobs
 from stratocast.operators import ledger as led
-from stratocast.operators.forest import persistence_forecasts
+from stratocast.operators import payloads as pay
+from stratocast.operators.forest import persistence_forecasts, persistence_forecasts_by_day
 from stratocast.plans import cycles
 from stratocast.sources import ledger_store
 from stratocast.sources.log import read_log
@@ -197,6 +198,31 @@ def test_daily_cycles_carry_over_and_resume(spark):
     assert sorted(later) == sorted(want)
 
 
+def test_daily_runs_forecast_in_one_job_what_each_day_would_forecast(spark):
+    # Made up for the test: the day before a run lands late or never, and an earlier reading of a logged day lands afterwards.
+    landing = _landing(20, late=(15, 17))
+    early = dt.datetime.combine(D0 + 16 * DAY, dt.time(3), dt.timezone.utc)
+    landing.append((600, "A, x", early, 200, _body(current__temperature_2m=-9.0), None, early + 2 * DAY))
+    start, end, calls = D0 + 15 * DAY, D0 + 19 * DAY, []
+
+    def counted(*given):
+        calls.append(given)
+        return persistence_forecasts_by_day(*given)
+
+    def forecaster(features):
+        raise AssertionError("a day was forecast on its own")
+
+    cycles.BY_DAY[forecaster] = counted
+    got = cycles.run_daily_cycles(payloads(spark, landing), start, end, work_dir(spark, "test-one-job"), forecaster).collect()
+    del cycles.BY_DAY[forecaster]
+    assert len(calls) == 1
+    for row in got:
+        midnight = dt.datetime.combine(row.run_date + DAY, dt.time(), dt.timezone.utc)
+        known = pay.accepted_log_rows(payloads(spark, [r for r in landing if r[6] < midnight])).drop("payload_id")
+        alone = cycles.persistence_forecast_cycle(known, ledger(spark, []), row.run_date, work_dir(spark, "test-alone"))
+        assert [r.predicted_temp_c for r in alone.new_rows.collect()] == [v for v in [row.predicted_temp_c] if v is not None]
+
+
 def test_missing_days_are_recovered_once(spark, tmp_path):
     tables, out = str(tmp_path), work_dir(spark, "test-recover")
     payloads(spark, _landing(6)).write.parquet(f"{tables}/payloads.parquet")
