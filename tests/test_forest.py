@@ -279,6 +279,23 @@ def test_constant_inputs_give_the_samples_means():
     assert 0 < forest_predict(np.ones((6, 2)), y, np.ones(2)) < 5
 
 
+def test_days_without_a_new_reading_share_one_forest(monkeypatch):
+    import pandas as pd
+
+    from stratocast.operators import forest
+
+    n, first = 20, dt.date(2024, 1, 1)
+    pdf = pd.DataFrame({"date": [first + dt.timedelta(days=i) for i in range(n)], "target": np.arange(n) % 7.0, "conditions": "Fog"})
+    pdf = pdf.assign(**{c: (np.arange(n) * 3 % 11).astype(float) for c in features.BASE_FEATURE_COLUMNS})
+    days = [first + dt.timedelta(days=i) for i in range(n - 2, n + 6)]
+    alone = [forest._days_group(("A, x",), pdf, pd.DataFrame({"predicted_on": []}), [day]) for day in days]
+    fitted = []
+    monkeypatch.setattr(forest, "forest_predict", lambda *design: fitted.append(1) or forest_predict(*design))
+    together = forest._days_group(("A, x",), pdf, pd.DataFrame({"predicted_on": []}), days)
+    assert together.equals(pd.concat(alone, ignore_index=True)) and list(together["predicted_on"]) == days
+    assert len(fitted) == 2
+
+
 def test_days_forecast_in_one_job_equal_forecasts_made_day_by_day(spark):
     from stratocast.operators.forest import BY_DAY, persistence_forecasts
 
