@@ -53,28 +53,35 @@ def up_to(observations: DataFrame, as_of) -> DataFrame:
     return observations.where(F.col("date") <= F.lit(as_date(as_of)))
 
 
-def spread_locations(daily: DataFrame) -> DataFrame:
-    """Hash-partition the daily series by location into four times the session's shuffle partitions.
+#: Places whose forests one task fits, about half a minute's work.
+LOCATIONS_PER_TASK = 100
+
+
+def spread_locations(daily: DataFrame, log: DataFrame | None = None) -> DataFrame:
+    """Hash-partition the daily series by location into four times the session's shuffle partitions, or more for many places.
 
     The feature windows and the per-location model reuse this partitioning, so
     it is the only exchange before the model. An explicit partition count is
     kept as it is by adaptive execution, which would otherwise merge these
     small-in-bytes but compute-heavy partitions into a few tasks. More partitions
-    than cores keep the tasks short and the cores evenly busy.
+    than cores keep the tasks short and the cores evenly busy. Given ``log``, stored rows
+    of the same places, partitions also grow with their number, so that no task does.
     """
     partitions = 4 * int(daily.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    if log is not None:
+        partitions = max(partitions, log.select("location").distinct().count() // LOCATIONS_PER_TASK)
     return daily.repartition(partitions, "location")
 
 
-def forecast_candidates(daily: DataFrame, ledger: DataFrame, as_of) -> DataFrame:
-    """Feature rows of every location that is due and passes the gates.
+def forecast_candidates(daily: DataFrame, ledger: DataFrame, as_of, log: DataFrame | None = None) -> DataFrame:
+    """Feature rows of every location that is due and passes the gates. ``log`` is as in ``spread_locations``.
 
     The due test, an anti-join against ledger rows targeting ``as_of + 1``,
     runs first: features are computed per location, so dropping whole
     locations before the windows changes no value and spares their feature
     work. The gates are window aggregates over the same location partitions.
     """
-    due = spread_locations(daily).join(led.targets_of(ledger, as_of), "location", "left_anti")
+    due = spread_locations(daily, log).join(led.targets_of(ledger, as_of), "location", "left_anti")
     gated = feat.with_gates(feat.with_features(due))
     return gated.where(F.col("status") == "eligible")
 
@@ -95,10 +102,12 @@ def next_ledger(observations: DataFrame, ledger: DataFrame, as_of, forecaster: F
     return next_ledger_from_daily(first_reading_per_day(up_to(observations, as_of)), ledger, as_of, forecaster)
 
 
-def next_ledger_from_daily(daily: DataFrame, ledger: DataFrame, as_of, forecaster: Forecaster) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """As ``next_ledger``, from a daily series already limited to ``as_of``."""
+def next_ledger_from_daily(
+    daily: DataFrame, ledger: DataFrame, as_of, forecaster: Forecaster, log: DataFrame | None = None
+) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """As ``next_ledger``, from a daily series already limited to ``as_of``. ``log`` is as in ``spread_locations``."""
     scored = led.score_forecasts(ledger, daily)
-    candidates = forecast_candidates(daily, scored, as_of)
+    candidates = forecast_candidates(daily, scored, as_of, log)
     new_rows = led.new_forecast_rows(forecaster(candidates), as_of)
     return scored, new_rows, led.extend_ledger(scored, new_rows)
 
@@ -144,7 +153,7 @@ def forecast_cycle_on_daily(
     daily = daily.where(F.col("date") <= F.lit(as_of_d))
     if not known_non_empty and daily.isEmpty():
         return _nothing_written(ledger)
-    scored, new_rows, _ = next_ledger_from_daily(daily, ledger, as_of_d, forecaster)
+    scored, new_rows, _ = next_ledger_from_daily(daily, ledger, as_of_d, forecaster, log=daily)
     return _save_cycle(scored, new_rows, as_of_d, store)
 
 
@@ -230,7 +239,7 @@ def _forecasts_by_day(daily: DataFrame, ledger: DataFrame, start: dt.date, end:
     path = _work_path(store, f"_forecasts-{end.isoformat()}")
     made = ledger.select("location", F.date_sub("target_date", 1).alias("predicted_on")).distinct()
     made = made.where(F.col("predicted_on").between(F.lit(start), F.lit(end)))
-    BY_DAY[forecaster](spread_locations(daily), start, end, made).write.mode("errorifexists").parquet(path)
+    BY_DAY[forecaster](spread_locations(daily, log=daily), start, end, made).write.mode("errorifexists").parquet(path)
     return daily.sparkSession.read.parquet(path)
 
 
@@ -404,7 +413,7 @@ def _forecasts_by_run(landed: DataFrame, days: list[dt.date], out: str, forecast
     others = stretches.select(name.alias("location"), "_from", "_to", F.explode(F.sequence(start, end)).alias("predicted_on"))
     others = others.where(~F.col("predicted_on").between(F.col("_from"), F.col("_to")) | ~F.col("predicted_on").isin(days))
     path = _work_path(store, f"_forecasts-{days[-1].isoformat()}")
-    made = BY_DAY[forecaster](spread_locations(daily), days[0], days[-1], others.select("location", "predicted_on"))
+    made = BY_DAY[forecaster](spread_locations(daily, log=daily), days[0], days[-1], others.select("location", "predicted_on"))
     made.withColumn("location", F.expr("substring(location, 12)")).write.parquet(path)
     return spark.read.parquet(path)
 

@@ -127,6 +127,16 @@ def test_spark_forecasts_do_not_depend_on_partitioning(spark):
     assert plan.count("Exchange") <= 2
 
 
+def test_tasks_do_not_grow_with_the_number_of_places(spark, monkeypatch):
+    from stratocast.plans import cycles
+
+    log = observations(spark, [row for i in range(60) for row in series_rows([5.0], location=f"Place {i}, X")])
+    usual = 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))
+    assert spread_locations(log, log=log).rdd.getNumPartitions() == usual
+    monkeypatch.setattr(cycles, "LOCATIONS_PER_TASK", 1)
+    assert spread_locations(log, log=log).rdd.getNumPartitions() == 60 > usual
+
+
 def test_close_to_spark_ml_forest_on_one_location(spark):
     from pyspark.ml.linalg import Vectors
     from pyspark.ml.regression import RandomForestRegressor
