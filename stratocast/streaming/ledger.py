@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from stratocast.operators.forest import forest_forecasts, persistence_forecasts
 from stratocast.operators.ledger import new_forecast_rows, pending_forecasts, score_forecasts, scored_forecasts, validate_new_rows
 from stratocast.plans.cycles import Forecaster, as_date, forecast_candidates
-from stratocast.schemas import LEDGER_COLUMNS, LEDGER_SCHEMA
+from stratocast.schemas import LEDGER_COLUMNS, LEDGER_SCHEMA, OBSERVATIONS_SCHEMA
 from stratocast.sources import ledger_store
 from stratocast.sources.storage import list_children, make_folder
 from stratocast.streaming.runner import drain_foreach_batch
@@ -92,11 +92,15 @@ def _drain_into_ledger(
         daily = read_daily_series(spark, candidates_path, touched)
         if as_of:
             daily = daily.where(F.col("date") <= F.lit(as_of))
+        if forecaster:  # scoring, the due test and the features all read the series
+            path = f"{store.rstrip('/')}/_daily/{as_of}-{uuid.uuid4().hex[:12]}"
+            daily.write.mode("errorifexists").parquet(path)
+            daily = spark.read.schema(OBSERVATIONS_SCHEMA).parquet(path)
         scored = score_forecasts(pending_forecasts(base), daily).withColumn("_own", F.col("actual_temp_c").isNotNull())
         ledger = scored_forecasts(base).select(*LEDGER_COLUMNS, F.lit(False).alias("_own")).unionByName(scored)
         if forecaster:
             path = f"{store.rstrip('/')}/_new_rows/{as_of}-{uuid.uuid4().hex[:12]}"
-            new_forecast_rows(forecaster(forecast_candidates(daily, ledger, as_of)), as_of).write.mode("errorifexists").parquet(path)
+            new_forecast_rows(forecaster(forecast_candidates(daily, ledger, as_of, log=daily)), as_of).write.mode("errorifexists").parquet(path)
             new_rows = spark.read.schema(LEDGER_SCHEMA).parquet(path)
             validate_new_rows(ledger, new_rows, [as_of + dt.timedelta(days=1)])
             ledger = ledger.unionByName(new_rows.withColumn("_own", F.lit(True)))

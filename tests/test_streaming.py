@@ -13,7 +13,7 @@ from stratocast.operators.series import first_reading_per_day
 from stratocast.plans import cycles
 from stratocast.sources import ledger_store
 from stratocast.sources.storage import work_dir
-from stratocast.sources.tables import TABLE_SCHEMAS, read_table
+from stratocast.sources.tables import TABLE_SCHEMAS, read_table, stream_table
 from stratocast.streaming import ingest, series
 from stratocast.streaming import ledger as stream_ledger
 
@@ -123,6 +123,20 @@ def test_stream_forest_cycle_refits_only_touched_locations(spark, small):
     assert streamed.where(F.col("predicted_on") == F.lit(as_of)).count() > 0
 
 
+def test_forecast_stream_reduces_a_batch_once(spark, small, monkeypatch):
+    plans, candidates = [], stream_ledger.forecast_candidates
+
+    def planned(daily, *args, **more):
+        plans.append(daily._jdf.queryExecution().optimizedPlan().toString())
+        return candidates(daily, *args, **more)
+
+    monkeypatch.setattr(stream_ledger, "forecast_candidates", planned)
+    root = work_dir(spark, "reduced_once")
+    stream = stream_table(spark, small, "observations")
+    stream_ledger.stream_persistence_cycle(stream, read_table(spark, small, "forecasts"), "2025-12-31", f"{root}/ledger", f"{root}/cand", f"{root}/ck")
+    assert plans and not any("row_number" in plan for plan in plans)
+
+
 def test_compacted_updates_read_the_same(spark, small):
     from stratocast.streaming.runner import compact_updates
 
